@@ -1,0 +1,68 @@
+"""A stored table of window counts and decisions that takes in further reports, however late.
+
+The table keeps undecided groups too, since a later report may decide them. It is partitioned by
+day, so a merge reads only the days that its reports fall on, and writes only the groups they touch.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardpulse.functions.aggregates import sums
+from wardpulse.functions.rules import is_decided, kind_counts
+from wardpulse.functions.time import utc_date
+from wardpulse.operators.decisions import aggregate_windows, dated_reports, with_decision
+from wardpulse.operators.joins import join_on
+from wardpulse.schemas import BOOLEAN, DATE, GROUP, GROUP_SCHEMA, LONG, STRING, schema_of
+from wardpulse.session import materialize
+from wardpulse.sinks.tables import KeyedTable
+
+# An increment that falls on more days than this reads the whole table instead of naming them.
+MOST_NAMED_DAYS = 1_000
+
+COUNTS_SCHEMA = schema_of(
+    GROUP_SCHEMA,
+    new_count=LONG,
+    end_count=LONG,
+    decision_reason=STRING,
+    old_reason=STRING,
+    ever_decided=BOOLEAN,
+    window_date=DATE,
+)
+
+
+def counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table at ``path``. ``old_reason`` is a group's decision before its latest change."""
+    return KeyedTable(spark, path, COUNTS_SCHEMA, GROUP, partition_by=["window_date"])
+
+
+def _on_days_of(groups: DataFrame) -> Column:
+    days = groups.select(F.unix_date(utc_date("window_start"))).distinct().take(MOST_NAMED_DAYS + 1)
+    if len(days) > MOST_NAMED_DAYS:
+        return F.lit(True)
+    return F.unix_date("window_date").isin([day for (day,) in days])
+
+
+def merge_reports(table: KeyedTable, reports: DataFrame, batch_id: int) -> None:
+    """Add archived ``reports`` to the table as batch ``batch_id``, unless that has been done."""
+    if table.has_batch(batch_id):
+        return
+    counts = aggregate_windows(dated_reports(reports), *kind_counts()).withColumns(
+        {"decision_reason": F.lit(None).cast(STRING), "ever_decided": F.lit(False)}
+    )
+    if table.batches():
+        arrived = materialize(counts)
+        on_days = _on_days_of(arrived)
+        stored = table.read(lambda rows: join_on(rows.where(on_days), arrived, GROUP, "semi"))
+        counts = arrived.unionByName(stored.select(*arrived.columns))
+    merged = counts.groupBy(*GROUP).agg(
+        *sums("new_count", "end_count"),
+        F.max("decision_reason").alias("old_reason"),
+        F.bool_or("ever_decided").alias("ever_decided"),
+    )
+    changes = with_decision(merged).withColumns(
+        {
+            "ever_decided": F.col("ever_decided") | is_decided(),
+            "window_date": utc_date("window_start"),
+        }
+    )
+    table.upsert(changes, batch_id)
