@@ -39,22 +39,18 @@ def aggregate_windows(
     leaves the state when event time has passed its end by ``delay``. Each task aggregates before
     the one shuffle, so a busy group costs one row per task.
     """
-    if not reports.isStreaming and slide is None:
-        return with_window(reports, size).groupBy("window_start", *ZONE_AND_TYPE).agg(*measures)
+    window = F.window("event_ts", interval(size), interval(slide or size))
+    group = [F.col("window.start").alias("window_start"), *ZONE_AND_TYPE]
+    if not reports.isStreaming:
+        return reports.withColumn("window", window).groupBy(*group).agg(*measures)
 
+    windows = reports.withWatermark("event_ts", interval(delay)).withColumn("window", window)
     # A stream's first watermark is the epoch, which would drop reports dated before 1970 although
-    # nothing is late yet. They are moved up by whole windows, and moved back afterwards.
-    lift = F.greatest(-F.unix_micros(slot_start("event_ts", size)), F.lit(0))
-    groups = (
-        reports.withColumns({"_lift": lift, "_clock": shifted("event_ts", lift)})
-        .withWatermark("_clock", interval(delay))
-        .groupBy(
-            F.window("_clock", interval(size), interval(slide or size)), "_lift", *ZONE_AND_TYPE
-        )
-        .agg(*measures)
+    # nothing is late yet. So the watermark is tied to a window end that is never that early.
+    closes_at = F.greatest("window.end", F.timestamp_micros(F.lit(size))).alias(
+        "closes_at", metadata=windows.schema["event_ts"].metadata
     )
-    window_start = shifted("window.start", -F.col("_lift")).alias("window_start")
-    return groups.select(window_start, "*").drop("window", "_lift")
+    return windows.groupBy(*group, closes_at).agg(*measures).drop("closes_at")
 
 
 def with_decision(groups: DataFrame) -> DataFrame:
