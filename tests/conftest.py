@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.support import settings, write_tables
 from tests.tangled import tangled_tables
 from wardpulse.schemas import TABLE_SCHEMAS
-from wardpulse.session import BROADCAST_BYTES, ROWS_PER_TASK
+from wardpulse.session import ROWS_PER_TASK
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def spark():
 def as_if_huge(spark):
     """Make a few rows take the paths of huge tables: no broadcasts, split keys and many chunks."""
     huge = {
-        BROADCAST_BYTES: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         ROWS_PER_TASK: "20",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

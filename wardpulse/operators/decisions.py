@@ -11,7 +11,7 @@ from wardpulse.functions.rules import (
     kind_counts,
 )
 from wardpulse.functions.time import interval, shifted, slot_start
-from wardpulse.schemas import DECISION_SCHEMA, ZONE_AND_TYPE
+from wardpulse.schemas import DECISION_SCHEMA, GROUP
 
 
 def dated_reports(archive: DataFrame) -> DataFrame:
@@ -39,18 +39,27 @@ def aggregate_windows(
     leaves the state when event time has passed its end by ``delay``. Each task aggregates before
     the one shuffle, so a busy group costs one row per task.
     """
-    window = F.window("event_ts", interval(size), interval(slide or size))
-    group = [F.col("window.start").alias("window_start"), *ZONE_AND_TYPE]
+    shape = interval(size), interval(slide or size)
+    placed = reports.withColumn("window_start", F.window("event_ts", *shape).start)
     if not reports.isStreaming:
-        return reports.withColumn("window", window).groupBy(*group).agg(*measures)
+        return placed.groupBy(*GROUP).agg(*measures)
 
-    windows = reports.withWatermark("event_ts", interval(delay)).withColumn("window", window)
     # A stream's first watermark is the epoch, which would drop reports dated before 1970 although
-    # nothing is late yet. So the watermark is tied to a window end that is never that early.
-    closes_at = F.greatest("window.end", F.timestamp_micros(F.lit(size))).alias(
-        "closes_at", metadata=windows.schema["event_ts"].metadata
+    # nothing is late yet. Their windows are kept open along with the first window of 1970.
+    is_ancient = F.unix_micros("window_start") + size <= 0
+
+    def since_1970(ts: str) -> Column:
+        return F.when(is_ancient, F.timestamp_micros(F.lit(0))).otherwise(F.col(ts))
+
+    return (
+        placed.withColumn("clock", since_1970("event_ts"))
+        .withWatermark("clock", interval(delay))
+        .withColumn("window", F.window("clock", *shape))
+        .where(F.col("window.start") == since_1970("window_start"))
+        .groupBy("window", *GROUP)
+        .agg(*measures)
+        .drop("window")
     )
-    return windows.groupBy(*group, closes_at).agg(*measures).drop("closes_at")
 
 
 def with_decision(groups: DataFrame) -> DataFrame:

@@ -33,6 +33,19 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _marked_text(value: Column) -> Column:
+    """UTF-8 text that ends in a brace, with the key ``_last`` put before that; otherwise null.
+
+    Spark's parser ignores whatever follows the first object. It sees this key only if the final
+    brace is the one that closes the object.
+    """
+    raw = value.cast("string")
+    text = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(_JSON_SPACE)))
+    unclosed = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
+    mark = F.when(raw.contains('"'), ',"_last":true}').otherwise('"_last":true}')
+    return F.when(F.is_valid_utf8(raw) & text.endswith("}"), F.concat(unclosed, mark))
+
+
 def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.names) -> DataFrame:
     """Add the report ``fields`` in ``msg_value``, ``event_ts`` and ``is_well_formed``.
 
@@ -43,16 +56,9 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
     declared = StructType([REPORT_SCHEMA[name] for name in fields])
     schema = schema_of(declared, _last=BOOLEAN, _suspect=STRING)
 
-    # The parser ignores whatever follows the first object. A key put before the final brace is
-    # only seen if that brace is the one that closes the object.
-    text = F.btrim(F.col("msg_value").cast("string"), F.lit(_JSON_SPACE))
-    unclosed = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
-    comma = F.when(text.rlike(rf"\A\{{[{_JSON_SPACE}]*\}}\z"), "").otherwise(",")
-    marked = F.when(
-        text.endswith("}") & F.is_valid_utf8(text),
-        F.concat(unclosed, comma, F.lit('"_last":true}')),
+    parsed = records.withColumn("_text", _marked_text(F.col("msg_value"))).withColumn(
+        "_json", _computed_once(F.from_json("_text", schema, _STRICT_JSON))
     )
-    parsed = records.withColumn("_json", _computed_once(F.from_json(marked, schema, _STRICT_JSON)))
 
     # Bad syntax and mistyped fields are flagged alike; a second look at those few tells them apart.
     suspect = F.col("_json._suspect")

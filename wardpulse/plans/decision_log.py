@@ -19,7 +19,7 @@ from wardpulse.operators.decision_log import final_decisions, latest_per_event
 from wardpulse.operators.joins import join_on
 from wardpulse.operators.spans import group_runs
 from wardpulse.schemas import GROUP, ZONE, ZONE_AND_TYPE
-from wardpulse.session import output_folder, rows_per_task
+from wardpulse.session import materialize, output_folder, rows_per_task
 from wardpulse.sinks.decision_csv import CSV_SCHEMA, append_csv, read_csv
 from wardpulse.sinks.tables import publish
 from wardpulse.sources.tables import read_table
@@ -33,7 +33,10 @@ def export_csv(log: DataFrame, folder: str, file_count: int | None = None) -> No
     rows = log.select(*CSV_SCHEMA.names).distinct()
     if files.exists(spark, folder):
         as_written = rows.withColumn("window_start", slot_start("window_start", MILLISECOND))
-        rows = join_on(as_written, read_csv(spark, folder), ["batch_id", *GROUP], "anti")
+        exported = read_csv(spark, folder)
+        rows = materialize(join_on(as_written, exported, ["batch_id", *GROUP], "anti"))
+        if rows.isEmpty():
+            return
     append_csv(rows, folder, file_count)
 
 
