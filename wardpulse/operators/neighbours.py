@@ -127,6 +127,7 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     closest, farthest = (_length([sides[axis] for axis in _SPACE]) for sides in (gap, span))
     touched = (gap["t"] <= reach.duration) & (closest <= reach.chord + SLACK)
     covered = (span["t"] <= reach.duration) & (farthest <= reach.chord - SLACK)
+    own_weight = F.when((closest == 0) & (gap["t"] == 0), point.weight).otherwise(0)
 
     uncounted = F.col("uncounted")
     seen = (
@@ -138,7 +139,7 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
             "part",
             closest.alias("closest"),
             _chord_to_member(reach).alias("witnessed"),
-            F.when(uncounted & covered, F.col("weight")).alias("near"),
+            F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
             (uncounted & ~covered).alias("uncounted"),
         )
     )
