@@ -3,14 +3,19 @@
 Nothing here, or anywhere in the library, deletes or overwrites a file.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -20,10 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    system, resolved = _resolve(spark, path)
+    return system.isFile(resolved)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files under a folder."""
     system, resolved = _resolve(spark, path)
-    return system.isDirectory(resolved)
+    return system.getContentSummary(resolved).getLength()
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -31,9 +42,12 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     system, resolved = _resolve(spark, folder)
     if not system.exists(resolved):
         return []
-    prefix = f"{column}="
-    names = [status.getPath().getName() for status in system.listStatus(resolved)]
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    # The listing leaves the JVM as one text, since every call into it is a round trip.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        system.listStatus(resolved)
+    )
+    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+    return re.findall(rf"/{re.escape(column)}=([^/\n]*)$", listing, re.MULTILINE)
 
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:

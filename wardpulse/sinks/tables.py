@@ -1,31 +1,35 @@
-"""Parquet outputs that are safe against reruns, replayed micro-batches and interruptions.
+"""Parquet tables that batch jobs publish, safe against reruns and interruptions.
 
-Every write adds one complete subfolder and leaves the earlier ones alone:
-
-- a *published* table gains ``version=N``, and readers take the newest;
-- a *batch log* gains ``batch_id=N``, and readers take them all;
-- a ``KeyedTable`` is a batch log of changed rows, and readers take the newest row per key.
+Every run adds one complete folder ``version=N`` and leaves the earlier ones alone. Readers take
+the newest.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardpulse import files
-from wardpulse.operators.joins import join_on
-from wardpulse.schemas import BOOLEAN, LONG, schema_of
 
 
-def write_parquet_once(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the folder ``target``, unless that has been done, and read it."""
+def write_parquet_once(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as the folder ``target``, unless that has been done."""
     if partition_by:
         # Small partitions get one file each, while a large one is still shared by many tasks.
         rows = rows.hint("rebalance", *partition_by)
     files.write_once(rows.sparkSession, target, rows.write.partitionBy(*partition_by).parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def read_folders(
+    spark: SparkSession, base: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The rows of some folders under ``base``, whose partition columns ``schema`` may name."""
+    if not folders:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).select(*nulls).limit(0)
+    reader = spark.read.schema(schema).option("basePath", base)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def published_versions(spark: SparkSession, table: str) -> list[str]:
@@ -46,9 +50,11 @@ def next_version(spark: SparkSession, table: str) -> str:
     return f"{table}/version={max(files.partition_numbers(spark, table, 'version'), default=0) + 1}"
 
 
-def publish(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, table: str) -> DataFrame:
     """Store ``rows`` as the next version of ``table`` and return them as stored."""
-    return write_parquet_once(rows, next_version(rows.sparkSession, table), partition_by)
+    version = next_version(rows.sparkSession, table)
+    write_parquet_once(rows, version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
@@ -56,6 +62,11 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(newest_version(spark, table))
 
 
+def publish_partitions(rows: DataFrame, table: str, column: str) -> None:
+    """Let ``rows`` replace those partitions of ``table`` by ``column`` that they fall into."""
+    write_parquet_once(rows, next_version(rows.sparkSession, table), [column])
+
+
 def read_published_partitions(
     spark: SparkSession, table: str, column: str, schema: StructType
 ) -> DataFrame:
@@ -65,83 +76,4 @@ def read_published_partitions(
         for version in published_versions(spark, table)
         for value in files.partition_values(spark, version, column)
     }
-    return _read_folders(spark, table, list(newest.values()), schema)
-
-
-def append_batch(
-    rows: DataFrame, log: str, batch_id: int, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add a micro-batch's rows to a batch log, once, and return them as stored."""
-    return write_parquet_once(rows, f"{log}/batch_id={batch_id}", partition_by)
-
-
-def read_batches(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
-    """All rows of a batch log; ``schema`` may name ``batch_id``. No folder means no rows."""
-    return _read_folders(spark, log, [log] if files.exists(spark, log) else [], schema)
-
-
-def _read_folders(
-    spark: SparkSession, base: str, folders: list[str], schema: StructType
-) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("basePath", base)
-    return reader.parquet(*folders).select(*schema.names)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that micro-batches upsert into by writing only the rows that they change."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    partition_by: Sequence[str] = ()
-
-    def batches(self) -> list[int]:
-        """The ids of the batches that have been applied, ascending."""
-        return files.partition_numbers(self.spark, self.path, "batch_id")
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch has been applied. A new one must follow all that have."""
-        applied = self.batches()
-        if applied and batch_id < applied[-1] and batch_id not in applied:
-            raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {applied[-1]}")
-        return batch_id in applied
-
-    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Store ``rows``, one per key, and take out the ``removed`` rows. Replays do nothing."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias("is_removed"))
-        if removed is not None:
-            changes = changes.union(removed.select(*self.schema.names, F.lit(True)))
-        write_parquet_once(changes, f"{self.path}/batch_id={batch_id}", self.partition_by)
-
-    def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
-        changed = join_on(new, old, self.schema.names, "anti")
-        self.upsert(changed, batch_id, removed=join_on(old, new, self.keys, "anti"))
-
-    def history(self) -> DataFrame:
-        """Every row that was ever stored, with its ``batch_id``."""
-        stored = self._versions([self.path] if self.batches() else [])
-        return stored.where(~F.col("is_removed")).drop("is_removed")
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        stored = self._versions([f"{self.path}/batch_id={batch_id}"])
-        return stored.where(~F.col("is_removed")).select(*self.schema.names)
-
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``only`` narrows the keys before their versions are shuffled."""
-        batches = self.batches()
-        rows = only(self._versions([self.path] if batches else []))
-        if len(batches) > 1:
-            values = [name for name in rows.columns if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.where(~F.col("is_removed")).select(*self.schema.names)
-
-    def _versions(self, folders: list[str]) -> DataFrame:
-        schema = schema_of(self.schema, is_removed=BOOLEAN, batch_id=LONG)
-        return _read_folders(self.spark, self.path, folders, schema)
+    return read_folders(spark, table, list(newest.values()), schema)

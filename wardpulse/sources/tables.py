@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardpulse import files
 from wardpulse.schemas import TABLE_SCHEMAS
 
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies. Raises ``FileNotFoundError`` if it isn't there."""
@@ -27,8 +30,21 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet file or folder at ``path`` as a stream with the columns of ``table``."""
-    if files.exists(spark, path) and not files.is_folder(spark, path):
+    """The Parquet file, folder or pattern at ``path`` as a stream with the columns of ``table``."""
+    if files.is_file(spark, path):
         # The file source takes only folders and patterns, so name the one file by a pattern.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
     return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(path)
+
+
+def on_all_cores(rows: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Deal out the ``rows`` of ``path`` by ``columns``, if reading them leaves most cores idle.
+
+    For costly work per row. A large table is read by many tasks as it is, and is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.exists(spark, path) and (
+        files.size_in_bytes(spark, path) < cores / 2 * ROW_GROUP_BYTES
+    )
+    return rows.repartition(cores, *columns) if is_small else rows
