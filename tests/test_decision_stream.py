@@ -17,7 +17,7 @@ from wardpulse.streaming.decisions import (
     BatchReport,
     decisions_live_service,
     decisions_stream_restart,
-    read_deliveries,
+    deliveries_log,
     start_decisions,
 )
 from wardpulse.streaming.decisions_sql import STREAMED_PAYLOADS
@@ -126,7 +126,7 @@ def test_failed_calls_are_reported_and_stop_nothing(spark, job, out):
 
     assert len(job.take(*[report(type=t) for t in ("fine", "refused", "unknown")], send=send)) == 3
     assert job.batches[0] == BatchReport(0, 3, 2)
-    assert rows(read_deliveries(spark, out), "status_code", "ok", "error") == [
+    assert rows(deliveries_log(spark, out).read(), "status_code", "ok", "error") == [
         (None, False, "KeyError('unknown')"),
         (204, True, None),
         (500, False, None),

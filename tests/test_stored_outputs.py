@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, files_in, logged, report, rows, write_tables
-from wardpulse.operators.refresh import counts_table
 from wardpulse.operators.zone_files import check_files, load_lines
 from wardpulse.plans.api import delivery_retry_queue, merge_into_store
 from wardpulse.plans.decision_log import decision_csv_export, latest_decisions
 from wardpulse.plans.decisions import apply_increment, decisions_backfill
 from wardpulse.plans.reports import merge_into_archive
 from wardpulse.plans.zone_catalog import merge_into_catalog
+from wardpulse.sinks.decision_counts import counts_table
 from wardpulse.sinks.tables import publish, read_published
 from wardpulse.sources.tables import read_table
 

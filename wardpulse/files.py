@@ -46,8 +46,8 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         system.listStatus(resolved)
     )
-    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-    return re.findall(rf"/{re.escape(column)}=([^/\n]*)$", listing, re.MULTILINE)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(rf"/{re.escape(column)}=([^/,]*)[,}}]", listing)
 
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:

@@ -8,10 +8,11 @@ from wardpulse.functions.rules import is_decided
 from wardpulse.functions.time import instant, utc_date
 from wardpulse.operators.decisions import dated_reports, decide, judge_windows
 from wardpulse.operators.messages import dated_messages
-from wardpulse.operators.refresh import counts_table, merge_reports
 from wardpulse.schemas import DECISION_SCHEMA, GROUP, POSITION, ZONE_AND_TYPE
 from wardpulse.session import output_folder
-from wardpulse.sinks.tables import KeyedTable, publish, read_published_partitions
+from wardpulse.sinks.batches import KeyedTable
+from wardpulse.sinks.decision_counts import counts_table, merge_reports
+from wardpulse.sinks.tables import publish_partitions, read_published_partitions
 from wardpulse.sources.tables import read_table
 
 DEFAULT_INCREMENT_START = "2025-03-28T19:05:00Z"
@@ -36,7 +37,8 @@ def store_days(reports: DataFrame, table: str) -> None:
     replaced like any other.
     """
     groups = judge_windows(dated_reports(reports))
-    publish(groups.withColumn("window_date", utc_date("window_start")), table, ["window_date"])
+    by_day = groups.withColumn("window_date", utc_date("window_start"))
+    publish_partitions(by_day, table, "window_date")
 
 
 def read_days(spark: SparkSession, table: str) -> DataFrame:

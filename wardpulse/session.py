@@ -1,4 +1,4 @@
-"""The Spark session, the library's two tuning settings and its shared working storage."""
+"""The Spark session, the library's tuning settings and its shared working storage."""
 
 import tempfile
 import uuid
@@ -6,6 +6,7 @@ import uuid
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+BATCHES_PER_PACK = "spark.wardpulse.batchesPerPack"
 BROADCAST_BYTES = "spark.wardpulse.broadcastBytes"
 ROWS_PER_TASK = "spark.wardpulse.rowsPerTask"
 
@@ -40,6 +41,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def batches_per_pack(spark: SparkSession) -> int:
+    """Micro-batches after which a stream's small files are copied into large ones."""
+    return int(spark.conf.get(BATCHES_PER_PACK, "30"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

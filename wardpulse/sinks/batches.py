@@ -3,7 +3,7 @@
 Every micro-batch adds one complete folder ``batch_id=N`` and leaves the earlier ones alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardpulse import files
-from wardpulse.operators.joins import join_on
+from wardpulse.operators.joins import Lookup, join_on
 from wardpulse.schemas import BOOLEAN, LONG, schema_of
 from wardpulse.session import batches_per_pack
 from wardpulse.sinks.tables import read_folders, write_parquet_once
 
+# A search that touches more partitions than this reads them all instead of naming them.
+MOST_NAMED_PARTITIONS = 1_000
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that micro-batches append to.
-
-    A stream leaves thousands of small folders a day. So they are copied into *packs* of large
-    files as they accumulate, each row once, and a read opens the packs and the few folders since.
-    """
+    """A table that micro-batches append to."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
 
     def batches(self) -> list[int]:
         """The ids of the batches that have been appended, ascending."""
@@ -38,10 +37,10 @@ class BatchLog:
         """Add a micro-batch's rows. A replay of the batch adds nothing."""
         folder = f"{self.path}/batch_id={batch_id}"
         write_parquet_once(rows.select(*self.schema.names), folder, self.partition_by)
-        _, loose = self._packs_and_loose_batches()
-        if len(loose) >= batches_per_pack(self.spark):
-            pack = f"{self._pack_dir}/through={loose[-1]}"
-            write_parquet_once(self._read_batches(loose).hint("rebalance"), pack, self.partition_by)
+
+    def read(self) -> DataFrame:
+        """All rows, each after its ``batch_id``."""
+        return self._read_batches(self.batches())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -52,8 +51,31 @@ class BatchLog:
         earlier = [number for number in self.batches() if number < batch_id]
         return self._read_batches(earlier[-1:]).drop("batch_id")
 
+    def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        folders = [f"{self.path}/batch_id={number}" for number in batch_ids]
+        schema = schema_of(schema_of(batch_id=LONG), self.schema)
+        return read_folders(self.spark, self.path, folders, schema)
+
+
+@dataclass(frozen=True)
+class PackedLog(BatchLog):
+    """A ``BatchLog`` that is read again and again, such as a stream's memory.
+
+    A stream leaves thousands of small folders a day. So they are copied into *packs* of large
+    files as they accumulate, each row once, and a read opens the packs and the few folders since.
+    Packs are partitioned by ``pack_by``, a whole number such as that of a day.
+    """
+
+    pack_by: str | None = None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        super().append(rows, batch_id)
+        _, loose = self._packs_and_loose_batches()
+        if len(loose) >= batches_per_pack(self.spark):
+            pack = f"{self._pack_dir}/through={loose[-1]}"
+            write_parquet_once(self._read_batches(loose).hint("rebalance"), pack, self.pack_by)
+
     def read(self) -> DataFrame:
-        """All rows, each after its ``batch_id``."""
         packs, loose = self._packs_and_loose_batches()
         rows = self._read_batches(loose)
         if not packs:
@@ -61,6 +83,16 @@ class BatchLog:
         folders = [f"{self._pack_dir}/through={number}" for number in packs]
         return rows.union(read_folders(self.spark, self._pack_dir, folders, rows.schema))
 
+    def search(self, wanted: Lookup) -> DataFrame:
+        """The rows with one of the ``wanted`` keys. If ``pack_by`` is among these, the other
+        partitions are not read."""
+        rows = self.read()
+        if self.pack_by in wanted.keys:
+            named = wanted.rows.select(self.pack_by).distinct().take(MOST_NAMED_PARTITIONS + 1)
+            if len(named) <= MOST_NAMED_PARTITIONS:
+                rows = rows.where(F.col(self.pack_by).isin([value for (value,) in named]))
+        return wanted.join(rows, "semi")
+
     @property
     def _pack_dir(self) -> str:
         # The underscore hides the packs from those who read the table as plain Parquet.
@@ -70,11 +102,6 @@ class BatchLog:
         packs = files.partition_numbers(self.spark, self._pack_dir, "through")
         return packs, [number for number in self.batches() if not packs or number > packs[-1]]
 
-    def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = [f"{self.path}/batch_id={number}" for number in batch_ids]
-        schema = schema_of(schema_of(batch_id=LONG), self.schema)
-        return read_folders(self.spark, self.path, folders, schema)
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -84,7 +111,7 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
+    pack_by: str | None = None
 
     def batches(self) -> list[int]:
         """The ids of the batches that have been applied, ascending."""
@@ -117,13 +144,15 @@ class KeyedTable:
         """The rows that one batch stored."""
         return self._log.read_batch(batch_id).where(~F.col("is_removed")).drop("is_removed")
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._log.read())
+
+    def search(self, wanted: Lookup) -> DataFrame:
+        """The current rows that match ``wanted``, in columns that no upsert changes."""
+        return self._newest(self._log.search(wanted))
 
-        ``only`` narrows the versions before they are shuffled. With any version of a key, it must
-        keep all later ones.
-        """
-        rows = only(self._log.read())
+    def _newest(self, rows: DataFrame) -> DataFrame:
         if len(self.batches()) > 1:
             values = [name for name in rows.columns if name not in self.keys]
             newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
@@ -131,6 +160,6 @@ class KeyedTable:
         return rows.where(~F.col("is_removed")).select(*self.schema.names)
 
     @property
-    def _log(self) -> BatchLog:
+    def _log(self) -> PackedLog:
         schema = schema_of(self.schema, is_removed=BOOLEAN)
-        return BatchLog(self.spark, self.path, schema, self.partition_by)
+        return PackedLog(self.spark, self.path, schema, pack_by=self.pack_by)

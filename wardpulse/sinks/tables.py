@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from wardpulse import files
 
 
-def write_parquet_once(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet_once(rows: DataFrame, target: str, partition_by: str | None = None) -> None:
     """Write ``rows`` as the folder ``target``, unless that has been done."""
+    writer = rows.write
     if partition_by:
         # Small partitions get one file each, while a large one is still shared by many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    files.write_once(rows.sparkSession, target, rows.write.partitionBy(*partition_by).parquet)
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    files.write_once(rows.sparkSession, target, writer.parquet)
 
 
 def read_folders(
@@ -64,7 +65,7 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 
 def publish_partitions(rows: DataFrame, table: str, column: str) -> None:
     """Let ``rows`` replace those partitions of ``table`` by ``column`` that they fall into."""
-    write_parquet_once(rows, next_version(rows.sparkSession, table), [column])
+    write_parquet_once(rows, next_version(rows.sparkSession, table), column)
 
 
 def read_published_partitions(

@@ -1,7 +1,8 @@
 """Matching the stream of emitted decisions with the stream of calls to the API.
 
 An outer join of two streams would show an unanswered decision only once the watermark had passed
-it. Here a decision is in the table at once, and is updated whenever a call for it arrives.
+it, and would gather all calls for one event in one task. Here a decision is in the table at once,
+and is updated whenever a call for it arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +10,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.functions.payload import call_succeeded, event_id
-from wardpulse.functions.time import MINUTE, elapsed
+from wardpulse.functions.rules import TRIGGER
+from wardpulse.functions.time import HOUR, MINUTE, elapsed, floor_div
 from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import LONG, STRING, TIMESTAMP, schema_of
 from wardpulse.session import output_folder
-from wardpulse.sinks.tables import KeyedTable, append_batch, read_batches
+from wardpulse.sinks.batches import KeyedTable, PackedLog
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
 ACK_HORIZON = 10 * MINUTE
 
-# ``emitted_in`` is the deciding job's batch id, which has nothing to do with this job's own.
-_MATCH = ("event_id", "emitted_in")
-_DECISION = (*_MATCH, "batch_ts")
-ACK_SCHEMA = schema_of(event_id=STRING, emitted_in=LONG, batch_ts=TIMESTAMP, first_ack_ts=TIMESTAMP)
+# ``emitted_in`` is the deciding job's batch id, which has nothing to do with this job's own. A
+# ``period`` is an hour's worth of those, and a micro-batch reads only the periods that it touches.
+_MATCH = schema_of(event_id=STRING, emitted_in=LONG, period=LONG)
+_DECISION = (*_MATCH.names, "batch_ts")
+_CALL_SCHEMA = schema_of(_MATCH, sent_ts=TIMESTAMP)
+ACK_SCHEMA = schema_of(_MATCH, batch_ts=TIMESTAMP, first_ack_ts=TIMESTAMP)
 
 
 def acks_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of all decisions, each with its first timely acknowledgement or null."""
-    return KeyedTable(spark, f"{output_dir}/acknowledgements", ACK_SCHEMA, _DECISION)
+    path = f"{output_dir}/acknowledgements"
+    return KeyedTable(spark, path, ACK_SCHEMA, _DECISION, pack_by="period")
 
 
 def _match(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    spark, call_log = batch.sparkSession, f"{output_dir}/accepted_calls"
+    spark = batch.sparkSession
     table = acks_table(spark, output_dir)
     if table.has_batch(batch_id):
         return
-    calls = append_batch(batch.select(*_MATCH, "sent_ts").dropna(), call_log, batch_id)
-    decisions = batch.select(*_DECISION).dropna()
+    call_log = PackedLog(spark, f"{output_dir}/accepted_calls", _CALL_SCHEMA, pack_by="period")
+    call_log.append(batch.where(F.col("sent_ts").isNotNull()), batch_id)
+
+    calls = call_log.read_batch(batch_id)
+    decisions = batch.where(F.col("batch_ts").isNotNull()).select(*_DECISION)
     if table.batches():
-        called = Lookup(calls.select(*_MATCH).distinct(), _MATCH)
-        decisions = decisions.union(called.join(table.history().select(*_DECISION), "semi"))
-        calls = read_batches(spark, call_log, calls.schema)
-    open_decisions = Lookup(decisions.distinct(), _MATCH)
+        touched = Lookup(batch.select(*_MATCH.names).distinct(), _MATCH.names)
+        calls = call_log.search(touched)
+        decisions = decisions.union(table.search(touched).select(*_DECISION))
+    open_decisions = Lookup(decisions.distinct(), _MATCH.names)
     in_time = elapsed("batch_ts", "sent_ts").between(0, ACK_HORIZON)
     answers = (
         open_decisions.join(calls, condition=in_time)
@@ -57,9 +65,11 @@ def start_acknowledgements(
 ) -> StreamingQuery:
     """Keep ``acks_table`` from streams of the decision log and the delivery log, in any order."""
     emitted_in = F.col("batch_id").alias("emitted_in")
-    both = decisions.select(event_id().alias("event_id"), emitted_in, "batch_ts").unionByName(
-        calls.where(call_succeeded()).select("event_id", emitted_in, "sent_ts"),
-        allowMissingColumns=True,
+    accepted = calls.where(call_succeeded()).select("event_id", emitted_in, "sent_ts")
+    both = (
+        decisions.select(event_id().alias("event_id"), emitted_in, "batch_ts")
+        .unionByName(accepted, allowMissingColumns=True)
+        .withColumn("period", floor_div(F.col("emitted_in"), HOUR // TRIGGER))
     )
     writer = both.writeStream.foreachBatch(lambda batch, number: _match(batch, number, output_dir))
     return start(writer, f"{output_dir}/checkpoint", trigger)

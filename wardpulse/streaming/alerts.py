@@ -1,7 +1,8 @@
 """Alerts for incidents that nobody confirms or closes within half an hour of their first report.
 
-Time is arrival time, since client clocks err. An alert fires when the stream as a whole has moved
-past the deadline by the watermark delay, so it needs no further report for its incident.
+Time is arrival time, since client clocks err. An incident is *settled* when the stream as a whole
+has moved past its deadline by the watermark delay, so an alert needs no further report for its
+incident. Until then each micro-batch hands it on to the next; afterwards only its id is remembered.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from wardpulse.functions.aggregates import max_if, min_if
+from wardpulse.functions.aggregates import min_if
 from wardpulse.functions.rules import END, NEW, WATERMARK_DELAY, is_end, is_new
 from wardpulse.functions.time import MINUTE, shifted
 from wardpulse.operators.joins import Lookup
-from wardpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
-from wardpulse.session import materialize, output_folder
-from wardpulse.sinks.tables import KeyedTable, append_batch, read_batches
+from wardpulse.schemas import BOOLEAN, STRING, TIMESTAMP, schema_of
+from wardpulse.session import output_folder
+from wardpulse.sinks.batches import BatchLog, PackedLog
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
@@ -26,12 +27,21 @@ EVIDENCE_ROWS = 4
 
 ALERT_SCHEMA = schema_of(incident_id=STRING, opened_ts=TIMESTAMP, deadline_ts=TIMESTAMP)
 _EVIDENCE = schema_of(report_kind=STRING, reporter_id=STRING, kafka_ts=TIMESTAMP)
-_WATCH_SCHEMA = schema_of(ALERT_SCHEMA, is_attended=BOOLEAN, evidence=ArrayType(_EVIDENCE))
-_CLOCK_SCHEMA = schema_of(batch_id=LONG, watermark=TIMESTAMP)
+_WATCH_SCHEMA = schema_of(
+    ALERT_SCHEMA, is_attended=BOOLEAN, is_settled=BOOLEAN, evidence=ArrayType(_EVIDENCE)
+)
 
 
-def _watch(reports: DataFrame) -> DataFrame:
-    """Per incident: its deadline, whether it was attended by then, and the reports that show it."""
+def alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The alerts, each under the micro-batch that raised it."""
+    return BatchLog(spark, f"{output_dir}/alerts", ALERT_SCHEMA)
+
+
+def _watch(reports: DataFrame, watermark: Column) -> DataFrame:
+    """Per incident: its deadline, whether it was attended by then, and the reports that show it.
+
+    An incident with a closing but no opening is attended, whenever that comes.
+    """
     unnamed_first = Window.partitionBy("incident_id").orderBy(
         F.col("reporter_id").isNotNull(), "kafka_ts", "reporter_id"
     )
@@ -39,7 +49,7 @@ def _watch(reports: DataFrame) -> DataFrame:
     confirmed_ts = F.get(F.sort_array(F.collect_list(named_at)), 1)
     attended_ts = F.least(confirmed_ts, min_if(is_end(), "kafka_ts"))
     opened_ts = min_if(is_new(), "kafka_ts")
-    deadline_ts = shifted(opened_ts, PATIENCE)
+    deadline_ts = shifted(F.coalesce(opened_ts, attended_ts), PATIENCE)
     return (
         reports.groupBy("incident_id", "report_kind", "reporter_id")
         .agg(F.min("kafka_ts").alias("kafka_ts"))
@@ -50,44 +60,43 @@ def _watch(reports: DataFrame) -> DataFrame:
             opened_ts.alias("opened_ts"),
             deadline_ts.alias("deadline_ts"),
             F.coalesce(attended_ts <= deadline_ts, F.lit(False)).alias("is_attended"),
+            (deadline_ts < watermark).alias("is_settled"),
             F.collect_list(F.struct(*_EVIDENCE.names)).alias("evidence"),
         )
     )
 
 
-def _advance_clock(batch: DataFrame, clock_log: str, batch_id: int) -> list[Column]:
-    """Log the batch's watermark, and give the stream's watermarks before and after it."""
-    own = batch.agg(shifted(F.max("kafka_ts"), -WATERMARK_DELAY).alias("watermark"))
-    append_batch(own, clock_log, batch_id)
-    watermarks = read_batches(batch.sparkSession, clock_log, _CLOCK_SCHEMA).agg(
-        F.unix_micros(max_if(F.col("batch_id") < batch_id, "watermark")),
-        F.unix_micros(F.max("watermark")),
-    )
-    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in watermarks.first()]
+def _advance_watermark(batch: DataFrame, batch_id: int, output_dir: str) -> Column:
+    """Store the latest arrival through this batch, and give the watermark that it sets."""
+    clock = BatchLog(batch.sparkSession, f"{output_dir}/clock", schema_of(kafka_ts=TIMESTAMP))
+    arrivals = batch.select("kafka_ts").union(clock.read_before(batch_id))
+    clock.append(arrivals.agg(F.max("kafka_ts").alias("kafka_ts")), batch_id)
+    return shifted(clock.read_batch(batch_id).scalar(), -WATERMARK_DELAY)
 
 
 def _raise_alerts(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    spark, alert_log = batch.sparkSession, f"{output_dir}/alerts"
-    watched = KeyedTable(spark, f"{output_dir}/watched", _WATCH_SCHEMA, ["incident_id"])
-    earlier_watermark, watermark = _advance_clock(batch, f"{output_dir}/clock", batch_id)
-    is_overdue = ~F.col("is_attended") & (F.col("deadline_ts") < watermark)
+    spark = batch.sparkSession
+    watched = BatchLog(spark, f"{output_dir}/watched", _WATCH_SCHEMA)
+    settled_ids = PackedLog(spark, f"{output_dir}/settled", schema_of(incident_id=STRING))
 
+    pending = watched.read_before(batch_id).where(~F.col("is_settled"))
     reports = batch.where(F.col("incident_id").isNotNull() & F.col("report_kind").isin(NEW, END))
-    alerted = read_batches(spark, alert_log, ALERT_SCHEMA).select("incident_id")
-    if watched.batches():
-        expiring = watched.history().where(is_overdue & (F.col("deadline_ts") >= earlier_watermark))
-        ids = reports.select("incident_id").union(expiring.select("incident_id"))
-        touched = Lookup(ids.distinct(), ["incident_id"])
-        stored = watched.read(lambda rows: touched.join(rows, "semi"))
-        reports = reports.unionByName(stored.select("incident_id", F.inline("evidence")))
-        alerted = touched.join(alerted, "semi")
-    watched.upsert(_watch(reports), batch_id)
-    overdue = watched.changes(batch_id).where(is_overdue).select(*ALERT_SCHEMA.names)
-    append_batch(overdue.join(alerted, "incident_id", "anti"), alert_log, batch_id)
+    incidents = _watch(
+        reports.unionByName(pending.select("incident_id", F.inline("evidence"))),
+        _advance_watermark(batch, batch_id, output_dir),
+    )
+    if settled_ids.batches():
+        touched = Lookup(incidents, ["incident_id"])
+        incidents = touched.rows.join(settled_ids.search(touched), "incident_id", "anti")
+    watched.append(incidents, batch_id)
+
+    settled = watched.read_batch(batch_id).where("is_settled")
+    settled_ids.append(settled, batch_id)
+    alert_log(spark, output_dir).append(settled.where(~F.col("is_attended")), batch_id)
 
 
 def start_alerts(reports: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
-    """Watch a stream of typed reports and append each alert once to ``output_dir/alerts``."""
+    """Watch a stream of typed reports and append each alert once to ``alert_log``."""
     reporter_id = F.when(is_new(), F.col("reporter.id")).alias("reporter_id")
     writer = reports.select(
         "incident_id", "report_kind", reporter_id, "kafka_ts"
@@ -101,4 +110,4 @@ def unattended_timeout_stream(
     """Raise an alert for each incident that nobody confirms or closes within 30 minutes."""
     folder = output_folder(spark, output_dir, "unattended_timeout_stream")
     finish(start_alerts(stream_table(spark, data_dir, "reports"), folder))
-    return read_batches(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    return alert_log(spark, folder).read().drop("batch_id")

@@ -20,11 +20,11 @@ from wardpulse.functions.rules import is_decided
 from wardpulse.operators.decisions import judge_windows
 from wardpulse.operators.delivery import OUTCOME_SCHEMA, Sender, deliver
 from wardpulse.operators.messages import dated_messages
-from wardpulse.schemas import DECISION_SCHEMA, GROUP, LONG, schema_of
+from wardpulse.schemas import DECISION_SCHEMA, GROUP
 from wardpulse.session import output_folder
 from wardpulse.sinks.api import HttpSender, dry_run
+from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_csv import append_csv_batch
-from wardpulse.sinks.tables import KeyedTable, append_batch, read_batches
 from wardpulse.sources.tables import table_path
 from wardpulse.sources.topic import read_topic
 from wardpulse.streaming.runner import cached, finish, replay_in_two, run_until, start
@@ -55,10 +55,9 @@ def groups_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/groups", DECISION_SCHEMA, GROUP)
 
 
-def read_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The outcome of every call that the job has made, by ``batch_id``."""
-    schema = schema_of(schema_of(batch_id=LONG), OUTCOME_SCHEMA)
-    return read_batches(spark, f"{output_dir}/deliveries", schema)
+def deliveries_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The outcome of every call that the job has made."""
+    return BatchLog(spark, f"{output_dir}/deliveries", OUTCOME_SCHEMA)
 
 
 def emit_batch(batch: DataFrame, batch_id: int, config: JobConfig, send: Sender) -> BatchReport:
@@ -75,7 +74,9 @@ def emit_batch(batch: DataFrame, batch_id: int, config: JobConfig, send: Sender)
         decisions = changed.where(is_decided())
         append_csv_batch(decisions, f"{config.output_dir}/csv", batch_id, config.files_per_batch)
         calls = deliver(decisions.select(*payload_columns(config.city)), send)
-        outcomes = append_batch(calls, f"{config.output_dir}/deliveries", batch_id)
+        deliveries = deliveries_log(batch.sparkSession, config.output_dir)
+        deliveries.append(calls, batch_id)
+        outcomes = deliveries.read_batch(batch_id)
         return BatchReport(batch_id, decided, outcomes.where(~F.col("ok")).count())
 
 
@@ -169,4 +170,4 @@ def decisions_live_service(
     config = replace(config, trigger=JobConfig.trigger)
     query = start_decisions(read_topic(spark, config), config, send)
     run_until(query, should_stop=lambda: query.lastProgress is not None)
-    return read_deliveries(spark, config.output_dir)
+    return deliveries_log(spark, config.output_dir).read()

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,8 @@ from wardpulse.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from wardpulse.session import materialize, output_folder
-from wardpulse.sinks.tables import KeyedTable, append_batch, read_batches
+from wardpulse.session import output_folder
+from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming.runner import cached, finish, start
 
@@ -40,9 +40,18 @@ POSITION_SCHEMA = schema_of(
 log = logging.getLogger(__name__)
 
 
+def landed_reports(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The usable reports with all their fields, by event date."""
+    return BatchLog(spark, f"{output_dir}/reports", LANDED_SCHEMA, partition_by="event_date")
+
+
+def quarantine(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The records that can never count toward a decision, with their raw bytes and the reason."""
+    return BatchLog(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
+
+
 def start_ingest(records: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
-    """Land usable reports in ``output_dir/reports`` by event date, and put every other record in
-    ``output_dir/quarantine`` with its raw bytes and the reason."""
+    """Put each of a stream's topic records either in ``landed_reports`` or in ``quarantine``."""
     outcome = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_well_formed"), "malformed")
@@ -54,10 +63,9 @@ def start_ingest(records: DataFrame, output_dir: str, trigger: str | None = None
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as judged:
-            accepted = judged.where(is_accepted).select(*LANDED_SCHEMA.names)
-            append_batch(accepted, f"{output_dir}/reports", batch_id, ["event_date"])
-            refused = judged.where(~is_accepted).select(*QUARANTINE_SCHEMA.names)
-            append_batch(refused, f"{output_dir}/quarantine", batch_id)
+            spark = judged.sparkSession
+            landed_reports(spark, output_dir).append(judged.where(is_accepted), batch_id)
+            quarantine(spark, output_dir).append(judged.where(~is_accepted), batch_id)
 
     judged_records = (
         parse_reports(records)
@@ -73,55 +81,53 @@ def report_ingest_stream(
     """Land the report stream in a typed table, and quarantine records that can never count."""
     folder = output_folder(spark, output_dir, "report_ingest_stream")
     finish(start_ingest(stream_table(spark, data_dir, "report_topic"), folder))
-    landed = read_batches(spark, f"{folder}/reports", LANDED_SCHEMA)
-    refused = read_batches(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
     return (
-        landed.withColumn("outcome", F.lit(ACCEPTED))
-        .unionByName(refused, allowMissingColumns=True)
+        landed_reports(spark, folder)
+        .read()
+        .withColumn("outcome", F.lit(ACCEPTED))
+        .unionByName(quarantine(spark, folder).read(), allowMissingColumns=True)
         .select(*RECORD_ID, "outcome", "report_id", "event_date")
     )
 
 
 def unique_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of each report's first record. A report without an id is keyed by its record."""
-    return KeyedTable(spark, f"{output_dir}/reports", UNIQUE_SCHEMA, ["report_id", "unnamed_record"])
+    keys = ["report_id", "unnamed_record"]
+    return KeyedTable(spark, f"{output_dir}/reports", UNIQUE_SCHEMA, keys)
 
 
 def start_dedup(records: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
     """Keep in ``unique_reports`` the record of each report id that arrived first.
 
-    Retries may come days apart, so ids are remembered by the table itself and not in a state store.
+    Retries may come days apart, so the state store never forgets an id, and holds nothing but the
+    position of its first record. Each micro-batch gets those positions along with its reports, and
+    keeps the reports that one of them points to.
     """
-    arrival = ("kafka_ts", *RECORD_ID)
-
-    def keep_first(batch: DataFrame, batch_id: int) -> None:
-        table = unique_reports(batch.sparkSession, output_dir)
-        others = [name for name in _MESSAGE.names if name not in ("report_id", *arrival)]
-        firsts = (
-            batch.groupBy(*table.keys)
-            .agg(F.min(F.struct(*arrival, *others)).alias("first"))
-            .select(*table.keys, "first.*")
-        )
-        if table.batches():
-            firsts = materialize(firsts)
-            known = (
-                Lookup(firsts.select("report_id").dropna(), ["report_id"])
-                .join(table.history().select("report_id", *arrival), "semi")
-                .select(F.col("report_id").alias("known_id"), F.struct(*arrival).alias("known_at"))
-            )
-            is_retry = (F.col("known_id") == F.col("report_id")) & (
-                F.col("known_at") <= F.struct(*arrival)
-            )
-            firsts = firsts.join(known, is_retry, "anti")
-        table.upsert(firsts, batch_id)
-
+    first_positions = (
+        parse_reports(records, ["report_id"])
+        .where(F.col("report_id").isNotNull())
+        .groupBy("report_id")
+        .agg(F.min(F.struct("kafka_ts", *RECORD_ID)).alias("first"))
+        .select(*[f"first.{name}" for name in RECORD_ID])
+    )
     reports = (
         parse_reports(records)
         .where("is_well_formed")
         .withColumn("unnamed_record", F.when(F.col("report_id").isNull(), F.struct(*RECORD_ID)))
         .select(*UNIQUE_SCHEMA.names)
     )
-    return start(reports.writeStream.foreachBatch(keep_first), f"{output_dir}/checkpoint", trigger)
+    is_pointed_to = F.count("*").over(Window.partitionBy(*RECORD_ID)) > 1
+    is_kept = F.when(F.col("report_id").isNotNull(), is_pointed_to).otherwise(
+        F.col("unnamed_record").isNotNull()
+    )
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.withColumn("is_kept", is_kept).where("is_kept")
+        unique_reports(batch.sparkSession, output_dir).upsert(kept, batch_id)
+
+    both = first_positions.unionByName(reports, allowMissingColumns=True)
+    writer = both.writeStream.outputMode("update").foreachBatch(keep_first)
+    return start(writer, f"{output_dir}/checkpoint", trigger)
 
 
 def report_dedup_stream(
@@ -160,7 +166,8 @@ def start_resumed_reader(
     def read(batch: DataFrame, batch_id: int) -> None:
         table = positions_table(batch.sparkSession, output_dir)
         arrived = commits.join(batch, "left")
-        append_batch(arrived.where(is_due).drop("committed"), f"{output_dir}/records", batch_id)
+        copies = BatchLog(batch.sparkSession, f"{output_dir}/records", batch.schema)
+        copies.append(arrived.where(is_due), batch_id)
         progress = arrived.groupBy("partition_id").agg(
             F.coalesce(F.max("committed"), F.min("msg_offset")).alias("resume_offset"),
             F.count_if(is_due).alias("records_read"),

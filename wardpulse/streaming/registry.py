@@ -26,7 +26,7 @@ from wardpulse.schemas import (
     schema_of,
 )
 from wardpulse.session import materialize, output_folder
-from wardpulse.sinks.tables import KeyedTable, append_batch, read_batches
+from wardpulse.sinks.batches import KeyedTable, PackedLog
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
@@ -53,7 +53,7 @@ def _revise(table: KeyedTable, arrived: DataFrame, signals: DataFrame, batch_id:
     sent, opened = _moment(*SIGNAL_ORDER), _moment("opened_ts", "incident_id")
     since = F.col("since")
     touched = Lookup(arrived.groupBy(*ZONE_AND_TYPE).agg(F.min(sent).alias("since")), ZONE_AND_TYPE)
-    stored = materialize(table.read(lambda rows: touched.join(rows, "semi")))
+    stored = materialize(table.search(touched))
     openings = touched.join(stored, "semi", opened <= since).groupBy(*ZONE_AND_TYPE)
     replayed = Lookup(
         touched.rows.union(openings.agg(F.max(opened)))
@@ -71,13 +71,14 @@ def start_registry(
     """Upsert the incidents that a stream of signals changes into ``registry_table``."""
 
     def register(batch: DataFrame, batch_id: int) -> None:
-        spark, signal_log = batch.sparkSession, f"{output_dir}/signals"
-        table = registry_table(spark, output_dir)
+        table = registry_table(batch.sparkSession, output_dir)
         if table.has_batch(batch_id):
             return
-        arrived = append_batch(batch, signal_log, batch_id)
+        signal_log = PackedLog(batch.sparkSession, f"{output_dir}/signals", batch.schema)
+        signal_log.append(batch, batch_id)
+        arrived = signal_log.read_batch(batch_id)
         if table.batches():
-            _revise(table, arrived, read_batches(spark, signal_log, arrived.schema), batch_id)
+            _revise(table, arrived, signal_log.read().drop("batch_id"), batch_id)
         else:
             table.upsert(incident_registry(correlate(arrived)), batch_id)
 

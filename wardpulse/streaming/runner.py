@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardpulse.functions.time import instant
-from wardpulse.sinks.tables import KeyedTable, write_parquet_once
+from wardpulse.sinks.batches import KeyedTable
+from wardpulse.sinks.tables import write_parquet_once
 from wardpulse.sources.tables import read_table, stream_files
 
 POLL_SECONDS = 0.1

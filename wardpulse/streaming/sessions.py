@@ -1,24 +1,27 @@
 """Bursts of reports for a zone and type, which end after a quiet spell.
 
-Spark's own session windows show a session only when it has closed, and gather all reports of a key
-in one task. Here open sessions are in the table too, and reports are first counted per slot as
-long as the gap: those of one slot are always in one session.
+Spark's own session windows show a session only when it has closed, and drop late reports. Here open
+sessions are in the table too, and no report is too late. Reports are first counted per slot as long
+as the gap, since those of one slot are always in one session. Sessions are stored in *pieces* that
+are cut at midnight, so that a micro-batch reads and merges only the days that it touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.functions.aggregates import sums
 from wardpulse.functions.rules import kind_counts
-from wardpulse.functions.time import MINUTE, elapsed, slot_number
+from wardpulse.functions.time import DAY, MINUTE, elapsed, slot_number
 from wardpulse.operators.decisions import dated_reports
 from wardpulse.operators.joins import Lookup
 from wardpulse.operators.ordered import preceding
 from wardpulse.operators.spans import group_runs
 from wardpulse.schemas import LONG, TIMESTAMP, ZONE_AND_TYPE, ZONE_AND_TYPE_SCHEMA, schema_of
 from wardpulse.session import materialize, output_folder
-from wardpulse.sinks.tables import KeyedTable
+from wardpulse.sinks.batches import KeyedTable
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
@@ -32,60 +35,69 @@ SESSION_SCHEMA = schema_of(
     new_count=LONG,
     end_count=LONG,
 )
+_DAY_OF_KEY = (*ZONE_AND_TYPE, "day_no")
 
 
-def sessions_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table of all sessions, open ones included."""
-    keys = [*ZONE_AND_TYPE, "first_event_ts"]
-    return KeyedTable(spark, f"{output_dir}/sessions", SESSION_SCHEMA, keys)
+def _pieces_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    schema, keys = schema_of(SESSION_SCHEMA, day_no=LONG), [*_DAY_OF_KEY, "first_event_ts"]
+    return KeyedTable(spark, f"{output_dir}/sessions", schema, keys, pack_by="day_no")
 
 
 def _slot_sessions(reports: DataFrame) -> DataFrame:
-    slots = reports.groupBy(*ZONE_AND_TYPE, slot_number("event_ts", SESSION_GAP)).agg(
-        F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.count("*").alias("report_count"),
-        *kind_counts(),
+    return (
+        reports.withColumn("day_no", slot_number("event_ts", DAY))
+        .groupBy(*_DAY_OF_KEY, slot_number("event_ts", SESSION_GAP).alias("slot"))
+        .agg(
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
+            F.count("*").alias("report_count"),
+            *kind_counts(),
+        )
+        .drop("slot")
     )
-    return slots.select(*SESSION_SCHEMA.names)
 
 
-def merge_sessions(sessions: DataFrame) -> DataFrame:
-    """Merge sessions of a zone and type that overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy(*ZONE_AND_TYPE).orderBy("first_event_ts")
+def merge_sessions(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge sessions with the same ``keys`` that overlap or lie at most the gap apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_event_ts")
     reached = F.max("last_event_ts").over(preceding(in_order))
     continues = elapsed(reached, "first_event_ts") <= SESSION_GAP
-    merged = group_runs(sessions, ZONE_AND_TYPE, in_order, continues).agg(
+    merged = group_runs(sessions, keys, in_order, continues).agg(
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),
         *sums("report_count", "new_count", "end_count"),
     )
-    return merged.select(*SESSION_SCHEMA.names)
+    return merged.drop("run_no")
 
 
 def start_sessions(
     reports: DataFrame, output_dir: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Let a stream of typed reports, however late, open, extend and join ``sessions_table``'s rows."""
+    """Let a stream of typed reports, however late, open, extend and join the stored sessions."""
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        table = sessions_table(batch.sparkSession, output_dir)
+        table = _pieces_table(batch.sparkSession, output_dir)
         if not table.batches():
-            table.upsert(merge_sessions(_slot_sessions(batch)), batch_id)
+            table.upsert(merge_sessions(_slot_sessions(batch), _DAY_OF_KEY), batch_id)
         elif not table.has_batch(batch_id):
-            arrived = materialize(_slot_sessions(batch))
-            touched = Lookup(arrived.select(*ZONE_AND_TYPE).distinct(), ZONE_AND_TYPE)
-            stored = materialize(table.read(lambda rows: touched.join(rows, "semi")))
-            table.replace(stored, materialize(merge_sessions(stored.union(arrived))), batch_id)
+            arrived = Lookup(_slot_sessions(batch), _DAY_OF_KEY)
+            stored = materialize(table.search(arrived))
+            merged = merge_sessions(stored.unionByName(arrived.rows), _DAY_OF_KEY)
+            table.replace(stored, materialize(merged), batch_id)
 
     needed = dated_reports(reports).select(*ZONE_AND_TYPE, "event_ts", "report_kind")
     return start(needed.writeStream.foreachBatch(extend), f"{output_dir}/checkpoint", trigger)
 
 
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All sessions so far, open ones included, with their pieces joined across midnight."""
+    return merge_sessions(_pieces_table(spark, output_dir).read(), ZONE_AND_TYPE)
+
+
 def report_sessions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group a zone and type's streamed reports into bursts that end after 15 quiet minutes."""
     folder = output_folder(spark, output_dir, "report_sessions_stream")
     finish(start_sessions(stream_table(spark, data_dir, "reports"), folder))
-    return sessions_table(spark, folder).read()
+    return read_sessions(spark, folder)

@@ -16,7 +16,6 @@ from wardpulse.functions.rules import (
 from wardpulse.functions.time import MINUTE
 from wardpulse.operators.decisions import aggregate_windows, dated_reports, with_decision
 from wardpulse.operators.messages import dated_messages
-from wardpulse.operators.refresh import counts_table, merge_reports
 from wardpulse.operators.spatial import ZoneGrid
 from wardpulse.schemas import (
     GROUP,
@@ -30,7 +29,8 @@ from wardpulse.schemas import (
     schema_of,
 )
 from wardpulse.session import output_folder
-from wardpulse.sinks.tables import KeyedTable, append_batch
+from wardpulse.sinks.batches import BatchLog, KeyedTable
+from wardpulse.sinks.decision_counts import counts_table, merge_reports
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming.runner import finish, replay_in_two, start, start_upserts
 
@@ -40,6 +40,7 @@ SLIDE = 5 * MINUTE
 _COUNTS = schema_of(GROUP_SCHEMA, new_count=LONG, end_count=LONG)
 CLOSED_SCHEMA = schema_of(_COUNTS, decision_reason=STRING)
 GEO_SCHEMA = schema_of(_COUNTS, moved_count=LONG)
+_PLACED = schema_of(GEO_SCHEMA, event_ts=TIMESTAMP)
 SLIDING_SCHEMA = schema_of(_COUNTS, first_new_ts=TIMESTAMP, last_new_ts=TIMESTAMP)
 
 
@@ -131,7 +132,7 @@ def start_placing(
             F.count_if("moved").alias("moved_count"),
             F.max("event_ts").alias("event_ts"),
         )
-        append_batch(counts, f"{output_dir}/placed", batch_id)
+        BatchLog(batch.sparkSession, f"{output_dir}/placed", _PLACED).append(counts, batch_id)
 
     needed = dated_reports(reports).select("event_ts", "report_kind", *ZONE_AND_TYPE, *POSITION)
     return start(needed.writeStream.foreachBatch(place), f"{output_dir}/checkpoint/placed", trigger)
@@ -146,8 +147,7 @@ def start_geo_decisions(
     spark: SparkSession, output_dir: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Add up what ``start_placing`` counts into ``geo_table``, under the usual watermark."""
-    schema = schema_of(GEO_SCHEMA, event_ts=TIMESTAMP)
-    placed = spark.readStream.schema(schema).parquet(f"{output_dir}/placed/batch_id=*")
+    placed = spark.readStream.schema(_PLACED).parquet(f"{output_dir}/placed/batch_id=*")
     groups = aggregate_windows(placed, *sums("new_count", "end_count", "moved_count"))
     checkpoint_dir = f"{output_dir}/checkpoint/groups"
     return start_upserts(groups, geo_table(spark, output_dir), checkpoint_dir, trigger)
