@@ -5,17 +5,21 @@ That needs no walk through the signals: after ``fresh`` or ``reuse`` something i
 and every ``end`` flips between active and not. So the state before a signal follows from the
 number of ``end`` signals directly before it, which window functions can count.
 
-The signals of a busy zone and type are spread over many chunks. Each chunk is summed up for both
-states that it might start in, and those few summaries settle how it really starts.
+A *stretch* is a run of signals that one task sorts: normally all those of a zone and type. The
+signals of a busy one are cut into many stretches. Each of those is summed up for both states that
+it might start in, and the few summaries settle how it really starts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import max_if
 from wardpulse.functions.rules import END, NEW, is_end
+from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import join_on
-from wardpulse.operators.ordered import CHUNK, in_chunks, preceding, so_far
+from wardpulse.operators.ordered import CHUNK, Chunks, preceding, so_far
 from wardpulse.schemas import ZONE_AND_TYPE
 
 FRESH = "fresh"
@@ -42,10 +46,39 @@ def _opens(starts_active: Column) -> Column:
     return (F.col("intent") == FRESH) | ~active
 
 
+def _placed(signals: DataFrame, stretch: Sequence[str]) -> DataFrame:
+    """The signals, copies once, with their ``_place`` in the stretch and that of the last signal
+    before them that left an incident active for sure."""
+    in_order = Window.partitionBy(*stretch).orderBy(*SIGNAL_ORDER)
+    is_copy = F.lag("signal_id").over(in_order).eqNullSafe(F.col("signal_id"))
+    activated_at = max_if(F.col("intent") != END, "_place").over(preceding(in_order))
+    return (
+        signals.withColumns({"_place": F.dense_rank().over(in_order), "_is_copy": is_copy})
+        .where(~F.col("_is_copy"))
+        .withColumn("_activated_at", activated_at)
+    )
+
+
+def _tied(placed: DataFrame, stretch: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Placed signals with their incidents, given their stretch's columns from ``_borders``."""
+    in_order = Window.partitionBy(*stretch).orderBy(*SIGNAL_ORDER)
+    opens = F.col("opens_incident")
+    opener = F.last(F.when(opens, F.col("signal_id")), ignorenulls=True).over(so_far(in_order))
+    ends_stretch = F.lead("signal_id").over(in_order).isNull()
+    starts_active = F.coalesce("_starts_active", F.lit(False))
+    return placed.withColumn("opens_incident", _opens(starts_active)).select(
+        *columns,
+        F.coalesce(opener, "_inherited_id").alias("incident_id"),
+        F.when((F.col("intent") == END) & ~opens, END).otherwise(NEW).alias("report_kind"),
+        opens,
+        (ends_stretch & F.col("_next_chunk").isNull()).alias("is_latest"),
+    )
+
+
 def _borders(placed: DataFrame) -> DataFrame:
     """How each stretch at a chunk border starts, and whether its zone and type go on after it.
 
-    There are at most two such stretches per chunk.
+    There are at most two such stretches per chunk, so they are few enough to broadcast.
     """
 
     def last_opener(starts_active: bool) -> Column:
@@ -79,38 +112,31 @@ def _borders(placed: DataFrame) -> DataFrame:
     )
 
 
+def _correlate_whole(signals: DataFrame) -> DataFrame:
+    no_border = dict.fromkeys(("_starts_active", "_inherited_id", "_next_chunk"), F.lit(None))
+    placed = _placed(signals, ZONE_AND_TYPE).withColumns(no_border)
+    return _tied(placed, ZONE_AND_TYPE, signals.columns)
+
+
+def _correlate_in_chunks(signals: DataFrame) -> DataFrame:
+    chunks = Chunks(signals.distinct(), [*ZONE_AND_TYPE, *SIGNAL_ORDER])
+    placed = _placed(chunks.one_per_task(), _STRETCH)
+    bordered = join_on(placed, F.broadcast(_borders(placed)), _STRETCH, "left")
+    return _tied(bordered, _STRETCH, signals.columns)
+
+
 def correlate(signals: DataFrame) -> DataFrame:
     """The taken signals, copies once, each with the incident that it opens, joins or closes.
 
     Adds ``incident_id`` (the id of the signal that opened it), ``report_kind``, ``opens_incident``
     and ``is_latest``, which marks the last signal of each zone and type.
     """
-    in_order = Window.partitionBy(*_STRETCH).orderBy(*SIGNAL_ORDER)
-    activated_at = max_if(F.col("intent") != END, "_place").over(preceding(in_order))
-    placed = (
-        in_chunks(taken_signals(signals).distinct(), [*ZONE_AND_TYPE, *SIGNAL_ORDER])
-        .withColumn("_place", F.row_number().over(in_order))
-        .withColumn("_activated_at", activated_at)
-    )
-
-    opens = F.col("opens_incident")
-    opener = F.last(F.when(opens, F.col("signal_id")), ignorenulls=True).over(so_far(in_order))
-    ends_stretch = F.lead("signal_id").over(in_order).isNull()
-    return (
-        join_on(placed, F.broadcast(_borders(placed)), _STRETCH, "left")
-        .withColumn("opens_incident", _opens(F.coalesce("_starts_active", F.lit(False))))
-        .select(
-            *signals.columns,
-            F.coalesce(opener, "_inherited_id").alias("incident_id"),
-            F.when((F.col("intent") == END) & ~opens, END).otherwise(NEW).alias("report_kind"),
-            opens,
-            (ends_stretch & F.col("_next_chunk").isNull()).alias("is_latest"),
-        )
-    )
+    taken = taken_signals(signals)
+    return HotKeys(taken, ZONE_AND_TYPE).apply(taken, _correlate_whole, _correlate_in_chunks)
 
 
 def incident_registry(correlated: DataFrame, *measures: Column) -> DataFrame:
-    """One row per incident of correlated signals: its span, size, state and further ``measures``."""
+    """One row per incident of correlated signals: its span, size, state and ``measures``."""
     state = (
         F.when(F.bool_or(is_end()), "closed")
         .when(F.bool_or("is_latest"), "active")

@@ -6,7 +6,7 @@ lengthens the mean distance, so solving the summary gives a floor that proves th
 good enough, or else a better position to try.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from math import pi
 
 import numpy as np
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import DOUBLE, schema_of
-from wardpulse.session import materialize, rows_per_task
+from wardpulse.session import materialize
 
 # A median's mean distance is at most (1 + RELATIVE_ERROR) times the least, plus ABSOLUTE_ERROR.
 RELATIVE_ERROR = 1e-3
@@ -28,6 +29,7 @@ RINGS_PER_DOUBLING = 16
 INNERMOST_RING = ABSOLUTE_ERROR / 10
 MOST_TRIALS = 30
 
+_MEDIAN = ("point_count", "median_lat", "median_lon", "mean_distance")
 _SOLUTION = schema_of(median_lat=DOUBLE, median_lon=DOUBLE, mean_distance=DOUBLE, floor=DOUBLE)
 
 
@@ -94,32 +96,33 @@ def _try_positions(points: DataFrame, key: str, trials: Lookup) -> DataFrame:
     )
 
 
-def geometric_medians(points: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` of rows with finite ``lat`` and ``lon``: its ``point_count``, ``median_lat``,
-    ``median_lon`` and the ``mean_distance`` from there."""
-    columns = (key, "point_count", "median_lat", "median_lon", "mean_distance")
-    counts = points.groupBy(key).count()
-    large = Lookup(counts.where(F.col("count") > rows_per_task(points.sparkSession)), [key])
+def _solve_whole(points: DataFrame, key: str) -> DataFrame:
     whole = F.sort_array(F.collect_list(F.struct("lat", "lon", F.lit(1).alias("weight"))))
-    medians = [
-        large.join(points, "anti")
-        .groupBy(key)
+    return (
+        points.groupBy(key)
         .agg(F.count("*").alias("point_count"), _solve(whole).alias("solution"))
         .select(key, "point_count", "solution.*")
-        .select(*columns)
-    ]
-    if large.is_empty:
-        return medians[0]
+        .select(key, *_MEDIAN)
+    )
+
 
+def _solve_by_trials(points: DataFrame, key: str) -> DataFrame:
     middle = [F.percentile_approx(axis, 0.5).alias(f"median_{axis}") for axis in ("lat", "lon")]
-    trials = Lookup(large.join(points, "semi").groupBy(key).agg(*middle), [key])
+    trials, medians = Lookup(points.groupBy(key).agg(*middle), [key]), []
     limit = F.col("solution.floor") * (1 + RELATIVE_ERROR) + ABSOLUTE_ERROR
     is_good = F.col("mean_distance") <= limit
     for _ in range(MOST_TRIALS):
         tried = materialize(_try_positions(points, key, trials))
-        medians.append(tried.where(is_good).select(*columns))
+        medians.append(tried.where(is_good).select(key, *_MEDIAN))
         better = tried.where(~is_good).select(key, "solution.median_lat", "solution.median_lon")
         trials = Lookup(better, [key])
         if trials.is_empty:
             return reduce(DataFrame.union, medians)
     raise RuntimeError(f"Some medians were not settled after {MOST_TRIALS} passes")
+
+
+def geometric_medians(points: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` of rows with finite ``lat`` and ``lon``: its ``point_count``, ``median_lat``,
+    ``median_lon`` and the ``mean_distance`` from there."""
+    whole, by_trials = partial(_solve_whole, key=key), partial(_solve_by_trials, key=key)
+    return HotKeys(points, [key]).apply(points, whole, by_trials)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardpulse.functions.evaluation import computed_once
 from wardpulse.functions.geo import finite_or_null
 from wardpulse.functions.rules import END, NEW, is_end, is_new
 from wardpulse.functions.text import or_empty
@@ -28,11 +29,6 @@ _STRICT_JSON = {
 }
 
 
-def _computed_once(value: Column) -> Column:
-    """``value`` behind a generator, so that the optimizer doesn't copy it into later filters."""
-    return F.explode(F.array(value))
-
-
 def _marked_text(value: Column) -> Column:
     """UTF-8 text that ends in a brace, with the key ``_last`` put before that; otherwise null.
 
@@ -57,7 +53,7 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
     schema = schema_of(declared, _last=BOOLEAN, _suspect=STRING)
 
     parsed = records.withColumn("_text", _marked_text(F.col("msg_value"))).withColumn(
-        "_json", _computed_once(F.from_json("_text", schema, _STRICT_JSON))
+        "_json", computed_once(F.from_json("_text", schema, _STRICT_JSON))
     )
 
     # Bad syntax and mistyped fields are flagged alike; a second look at those few tells them apart.
@@ -70,7 +66,7 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
         "is_well_formed",
         *[F.when(F.col("is_well_formed"), F.col("_json")[name]).alias(name) for name in fields],
     )
-    return reports.withColumn("event_ts", _computed_once(parse_instant(F.col("reported_at"))))
+    return reports.withColumn("event_ts", computed_once(parse_instant(F.col("reported_at"))))
 
 
 def dated_messages(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.names) -> DataFrame:

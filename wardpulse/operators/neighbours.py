@@ -11,10 +11,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import sin
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardpulse.functions.aggregates import array_sum
+from wardpulse.functions.evaluation import computed_once
 from wardpulse.functions.geo import EARTH_RADIUS_METRES, great_circle_metres
 from wardpulse.operators.joins import Lookup
 from wardpulse.session import materialize
@@ -61,7 +64,7 @@ class Reach:
 
 
 def _length(sides: list[Column]) -> Column:
-    return F.sqrt(sum(side * side for side in sides))
+    return F.sqrt(reduce(add, [F.pow(side, 2) for side in sides]))
 
 
 def _candidate(event: Column, metres: Column) -> Column:
@@ -88,25 +91,44 @@ def _first_visits(members: DataFrame, reach: Reach) -> DataFrame:
     return visits.select("point", cell.alias("cell"), F.lit(True).alias("uncounted"))
 
 
-def _chord_to_member(reach: Reach) -> Column:
-    """The straight distance from ``point`` to another ``member`` that is near in time, else null."""
-    point, member = F.col("point"), F.col("member")
+def _chord_to(member: Column, reach: Reach) -> Column:
+    """The straight distance from ``point`` to another site that is near in time, else null."""
+    point = F.col("point")
     eligible = (F.abs(point.t - member.t) <= reach.duration) & (point.id != member.id)
     return F.when(eligible, _length([point[axis] - member[axis] for axis in _SPACE]))
 
 
 def _compare(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """What visitors find by looking at every member of the cells that they visit."""
-    metres = great_circle_metres(F.col("point"), F.col("member"))
-    is_near = (_chord_to_member(reach) <= reach.chord + SLACK) & (metres <= reach.metres)
+    """What visitors find by going through the short lists of the uncrowded cells' members."""
+    cells = members.groupBy("cell").agg(F.collect_list("member").alias("members"))
+    chords = F.transform("members", lambda member: _chord_to(member, reach))
+
+    def metres_to(member: Column) -> Column:
+        return great_circle_metres(F.col("point"), member)
+
+    def is_near(member: Column, place: Column) -> Column:
+        chord = F.get("chords", place)
+        at_the_edge = F.when(chord <= reach.chord + SLACK, metres_to(member) <= reach.metres)
+        return (chord <= reach.chord - SLACK) | at_the_edge
+
+    def weight_if_near(member: Column, place: Column) -> Column:
+        return F.when(is_near(member, place), member.weight).otherwise(0)
+
+    def may_be_nearest(member: Column, place: Column) -> Column:
+        is_closest = F.get("chords", place) <= F.col("least_chord") + MILLIMETRE + SLACK
+        return F.when(is_closest, is_near(member, place))
+
+    candidates = F.transform(
+        F.filter("members", may_be_nearest), lambda one: _candidate(one.id, metres_to(one))
+    )
+    near = F.when(F.col("uncounted"), array_sum(F.transform("members", weight_if_near)))
     return (
-        Lookup(members, ["cell"])
-        .join(visits, condition=is_near)
-        .select(
-            "point.id",
-            F.when(F.col("uncounted"), F.col("member.weight")).alias("near"),
-            _candidate(F.col("member.id"), metres).alias("nearest"),
-        )
+        Lookup(cells, ["cell"])
+        .join(visits)
+        .withColumn("chords", computed_once(chords))
+        .withColumn("least_chord", computed_once(F.array_min("chords")))
+        .where(F.col("least_chord") <= reach.chord + SLACK)
+        .select("point.id", near.alias("near"), F.array_min(candidates).alias("nearest"))
     )
 
 
@@ -138,7 +160,7 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
             point,
             "part",
             closest.alias("closest"),
-            _chord_to_member(reach).alias("witnessed"),
+            _chord_to(member, reach).alias("witnessed"),
             F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
             (uncounted & ~covered).alias("uncounted"),
         )

@@ -5,7 +5,8 @@ about equal size along their order, windows run inside the chunks, and only one
 crosses between them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,12 +27,32 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``CHUNK``, a number that never falls along ``order``: one per shuffle partition.
+class Chunks:
+    """``rows`` with ``CHUNK``, a number that never falls along ``order``.
 
-    Range partitioning draws its bounds by chance, so the numbering is stored before it is used.
+    There is a chunk per shuffle partition. Range partitioning draws its bounds by chance, so the
+    numbering is stored before it is used.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        ranged = rows.repartitionByRange(*order)
+        self.rows = materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
+        self.count = max(self.rows.rdd.getNumPartitions(), 1)
+
+    def one_per_task(self) -> DataFrame:
+        """The rows, ready for windows by ``CHUNK``; hashing would give some tasks several."""
+        return self.rows.repartitionById(self.count, CHUNK)
+
+
+def _carried(totals: DataFrame, keys: Sequence[str], folds: Mapping[str, Callable]) -> DataFrame:
+    """What a key brings into a chunk from the ``totals`` of its earlier chunks.
+
+    Only one key can continue over a border, so this holds at most one row per chunk.
+    """
+    earlier = preceding(Window.partitionBy(*keys).orderBy(CHUNK))
+    brought = F.struct(*[fold(name).over(earlier).alias(name) for name, fold in folds.items()])
+    carried = F.when(F.count("*").over(earlier) > 0, brought).alias("_carried")
+    return totals.select(*keys, CHUNK, carried).where(F.col("_carried").isNotNull())
 
 
 def with_preceding(
@@ -48,31 +69,22 @@ def with_preceding(
     sums, maxima = sums or {}, maxima or {}
     values = {**sums, **maxima}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    chunked = in_chunks(rows, [*keys, *order])
-
-    earlier_chunks = preceding(Window.partitionBy(*keys).orderBy(CHUNK))
-    # Only one key can continue over a border, so this holds at most one row per chunk.
-    carried = (
-        chunked.groupBy(*keys, CHUNK)
-        .agg(*[fold(values[name]).alias(name) for name, fold in folds.items()])
-        .select(
-            *keys,
-            CHUNK,
-            F.count("*").over(earlier_chunks).alias("_borders"),
-            F.struct(
-                *[fold(name).over(earlier_chunks).alias(name) for name, fold in folds.items()]
-            ).alias("_carried"),
-        )
-        .where(F.col("_borders") > 0)
-    )
+    chunks = Chunks(rows, [*keys, *order])
 
     earlier_rows = preceding(Window.partitionBy(*keys, CHUNK).orderBy(*order))
+    parts = {name: [fold(values[name]).over(earlier_rows)] for name, fold in folds.items()}
+    chunked = chunks.one_per_task()
+    if chunks.count > 1:
+        totals = chunks.rows.groupBy(*keys, CHUNK).agg(
+            *[fold(values[name]).alias(name) for name, fold in folds.items()]
+        )
+        carried = F.broadcast(_carried(totals, keys, folds))
+        chunked = join_on(chunked, carried, [*keys, CHUNK], "left")
+        parts = {name: [*inside, F.col("_carried")[name]] for name, inside in parts.items()}
 
     def total(name: str) -> Column:
-        inside, before = folds[name](values[name]).over(earlier_rows), F.col("_carried")[name]
         if name in maxima:
-            return F.greatest(inside, before)
-        return F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))
+            return reduce(F.greatest, parts[name])
+        return sum(F.coalesce(part, F.lit(0)) for part in parts[name])
 
-    joined = join_on(chunked, F.broadcast(carried), [*keys, CHUNK], "left")
-    return joined.select(*rows.columns, *[total(name).alias(name) for name in folds])
+    return chunked.select(*rows.columns, *[total(name).alias(name) for name in folds])

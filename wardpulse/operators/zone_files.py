@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import min_if
+from wardpulse.functions.evaluation import computed_once
 from wardpulse.functions.text import trim_space
 from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import BOUNDS, ZONE
@@ -30,6 +31,7 @@ _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's six fields as text, and its ``line_kind``: skipped, short, bad or zone."""
     text = trim_space("line_text")
+    split = F.split(F.rtrim(text, F.lit(",")), ",", len(FIELDS) + 1)
     fields = F.col("_fields")
     is_header = (F.col("line_no") == 1) & text.rlike(rf"(?i)\A{HEADER_START}")
     has_numbers = reduce(and_, [F.col(bound).rlike(_DECIMAL) for bound in BOUNDS])
@@ -40,7 +42,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad")
     )
     return (
-        lines.withColumn("_fields", F.split(F.rtrim(text, F.lit(",")), ",", len(FIELDS) + 1))
+        lines.withColumn("_fields", computed_once(split))
         .withColumns({name: trim_space(F.get(fields, i)) for i, name in enumerate(FIELDS)})
         .withColumn("line_kind", kind)
         .drop("_fields")

@@ -21,7 +21,7 @@ from wardpulse.schemas import GROUP, PAYLOAD_SCHEMA
 from wardpulse.session import output_folder
 from wardpulse.sinks.api import dry_run
 from wardpulse.sinks.tables import publish
-from wardpulse.sources.tables import read_table
+from wardpulse.sources.tables import read_table, spread_table
 
 OUTAGE_BUCKET = 5 * MINUTE
 LEAST_OUTAGE_FAILURES = 3
@@ -31,7 +31,7 @@ def payload_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, send: Sender = dry_run
 ) -> DataFrame:
     """Send every stored event to a receiver, one JSON call each, and store the outcomes."""
-    outcomes = deliver(read_table(spark, data_dir, "api_incidents"), send)
+    outcomes = deliver(spread_table(spark, data_dir, "api_incidents"), send)
     return publish(outcomes, f"{output_folder(spark, output_dir, 'payload_delivery')}/outcomes")
 
 

@@ -13,14 +13,14 @@ from wardpulse.session import output_folder
 from wardpulse.sinks.batches import KeyedTable
 from wardpulse.sinks.decision_counts import counts_table, merge_reports
 from wardpulse.sinks.tables import publish_partitions, read_published_partitions
-from wardpulse.sources.tables import read_table
+from wardpulse.sources.tables import read_table, spread_table
 
 DEFAULT_INCREMENT_START = "2025-03-28T19:05:00Z"
 
 
 def topic_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide on all JSON reports in the topic at once: the live job's result, without its state."""
-    records = read_table(spark, data_dir, "report_topic")
+    records = spread_table(spark, data_dir, "report_topic")
     return decide(dated_messages(records, ["report_kind", *ZONE_AND_TYPE, *POSITION]))
 
 

@@ -16,14 +16,14 @@ from wardpulse.operators.decisions import with_decision
 from wardpulse.operators.ordered import so_far
 from wardpulse.operators.watermarks import is_late, slotted_reports, with_clocks
 from wardpulse.schemas import GROUP, RECORD_ID, ZONE_AND_TYPE
-from wardpulse.sources.tables import read_table
+from wardpulse.sources.tables import read_table, spread_table
 
 COMPARED_DELAY_MINUTES = (5, 10, 15, 30, 60)
 
 
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that the live job would drop because their window had closed."""
-    reports = slotted_reports(read_table(spark, data_dir, "report_topic")).select(
+    reports = slotted_reports(spread_table(spark, data_dir, "report_topic")).select(
         *RECORD_ID, "slot_start", "window_start", "event_ts"
     )
     return (
@@ -41,7 +41,7 @@ def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every decision version that the live job would have emitted, trigger by trigger."""
-    records = read_table(spark, data_dir, "report_topic")
+    records = spread_table(spark, data_dir, "report_topic")
     gains = (
         slotted_reports(records, ["report_kind", *ZONE_AND_TYPE])
         .groupBy("slot_start", *GROUP)
@@ -59,7 +59,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     The guard keeps reports from clocks that run ahead from moving the watermark.
     """
     arrivals = (
-        slotted_reports(read_table(spark, data_dir, "report_topic"))
+        slotted_reports(spread_table(spark, data_dir, "report_topic"))
         .groupBy("slot_start", "window_start")
         .agg(
             F.count("*").alias("report_count"),

@@ -11,7 +11,7 @@ from wardpulse.operators.ordered import with_preceding
 from wardpulse.operators.spans import group_runs
 from wardpulse.schemas import RECORD_ID
 from wardpulse.session import rows_per_task
-from wardpulse.sources.tables import read_table
+from wardpulse.sources.tables import read_table, spread_table
 
 # Offset ranges are filed in blocks of 1, 256, 65,536... offsets, whichever suits their length.
 BLOCK_BITS_STEP = 8
@@ -84,7 +84,7 @@ def with_batch_no(records: DataFrame, offset_log: DataFrame) -> DataFrame:
 def micro_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct what each logged micro-batch read and where it left the watermark."""
     offset_log = read_table(spark, data_dir, "offset_log")
-    reports = parse_reports(read_table(spark, data_dir, "report_topic"), ["report_kind"])
+    reports = parse_reports(spread_table(spark, data_dir, "report_topic"), ["report_kind"])
     usable = F.col("event_ts").isNotNull()
     counts = {
         "input_records": F.count("msg_offset"),

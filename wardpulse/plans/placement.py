@@ -1,6 +1,6 @@
 """Where reports really lie, against the zones that they claim."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import sum_if, sums
@@ -14,7 +14,7 @@ NEAREST_ZONE_DEGREES = 0.01
 DISTANCE_DECIMALS = 9
 
 
-def _zone_columns(struct: str) -> list:
+def _zone_columns(struct: str) -> list[Column]:
     return [F.col(f"{struct}.{name}").alias(f"zone_{name}") for name in ZONE]
 
 
@@ -67,19 +67,15 @@ def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     distance = F.round(distance_to_box(box), DISTANCE_DECIMALS)
     candidate = F.struct(distance.alias("distance_deg"), zone_of(box).alias("zone"))
     reach = NEAREST_ZONE_DEGREES + 10**-DISTANCE_DECIMALS
-    return (
-        ZoneGrid(read_table(spark, data_dir, "zones"), margin=reach)
-        .summarize(
-            positions.distinct(),
-            distance_to_box(box) <= reach,
-            F.count_if(box_holds(box)).alias("holders"),
-            F.min(F.when(~box_holds(box) & (distance <= NEAREST_ZONE_DEGREES), candidate)).alias(
-                "nearest"
-            ),
-        )
+    nearest = F.min(F.when(box.isNotNull() & (distance <= NEAREST_ZONE_DEGREES), candidate))
+    grid = ZoneGrid(read_table(spark, data_dir, "zones"), margin=reach)
+    strays = (
+        grid.summarize(positions.distinct(), box_holds(box), F.count(box).alias("holders"))
         .where(F.col("holders") == 0)
-        .select(*POSITION, *_zone_columns("nearest.zone"), "nearest.distance_deg")
+        .drop("holders")
     )
+    placed = grid.summarize(strays, distance_to_box(box) <= reach, nearest.alias("nearest"))
+    return placed.select(*POSITION, *_zone_columns("nearest.zone"), "nearest.distance_deg")
 
 
 def zone_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:

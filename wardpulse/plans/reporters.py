@@ -7,6 +7,7 @@ from wardpulse.functions.aggregates import max_if, min_if, sum_if
 from wardpulse.functions.rules import END, NEW, is_end, is_new
 from wardpulse.functions.time import HOUR, MINUTE, elapsed, slot_number, utc_date
 from wardpulse.operators.decisions import dated_reports, with_window
+from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup
 from wardpulse.operators.ordered import so_far
 from wardpulse.schemas import GROUP
@@ -82,40 +83,60 @@ def reporter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_profiles(read_table(spark, data_dir, "reports"))
 
 
-def _support() -> Column:
-    """The summed support of a ballot's one or two votes, from the other reporters in its group."""
+def _excess_support() -> Column:
+    """How far the support for a ballot's one or two votes lies above that of voting alone."""
     others = {
         kind: F.col(f"{kind}_weight") - F.when(F.col(kind), F.col("trust")).otherwise(0)
         for kind in (NEW, END)
     }
-    backing = [F.when(F.col(k), NEUTRAL_TRUST + others[k]).otherwise(0) for k in (NEW, END)]
-    return sum(backing) / (1 + others[NEW] + others[END])
+    support = {k: (NEUTRAL_TRUST + others[k]) / (1 + others[NEW] + others[END]) for k in others}
+    return sum(F.when(F.col(k), support[k] - NEUTRAL_TRUST).otherwise(0) for k in others)
 
 
-def reporter_trust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score citizens by how far other trusted citizens agree that an incident is new, or over.
+def _shared_ballots(ballots: DataFrame) -> DataFrame:
+    """The ballots of groups with several voters, each with a ``group_no`` in place of the names."""
+    groups = (
+        ballots.groupBy(*GROUP)
+        .count()
+        .where(F.col("count") > 1)
+        .select(*GROUP, F.monotonically_increasing_id().alias("group_no"))
+    )
+    return Lookup(groups, GROUP).join(ballots).drop(*GROUP)
+
+
+def trust_scores(archive: DataFrame, iterations: int = TRUST_ITERATIONS) -> DataFrame:
+    """Per reporter: their ``vote_count`` and their ``trust``, the mean support of those votes.
 
     A ballot holds one reporter's votes in one group. Voters are never paired: the weight of the
-    others is the group's total less one's own.
+    others is the group's total less one's own. A lone ballot's support never changes, so only the
+    shared ones are iterated over.
     """
-    reports = named_reports(read_table(spark, data_dir, "reports"))
     ballots = materialize(
-        with_window(reports.where(F.col("report_kind").isin(NEW, END)))
+        with_window(named_reports(archive).where(F.col("report_kind").isin(NEW, END)))
         .groupBy("reporter_id", *GROUP)
         .agg(F.bool_or(is_new()).alias(NEW), F.bool_or(is_end()).alias(END))
     )
-    votes = F.count_if(NEW) + F.count_if(END)
-    weights = [sum_if(F.col(kind), "trust").alias(f"{kind}_weight") for kind in (NEW, END)]
-
-    def rescore(weighted: DataFrame) -> DataFrame:
-        return (
-            Lookup(weighted.groupBy(*GROUP).agg(*weights), GROUP)
-            .join(weighted)
+    shared = materialize(_shared_ballots(ballots))
+    crowds = HotKeys(shared, ["group_no"])
+    weights = {f"{kind}_weight": sum_if(F.col(kind), "trust") for kind in (NEW, END)}
+    excess = _excess_support().alias("excess")
+    trust = NEUTRAL_TRUST + F.coalesce(F.sum("excess"), F.lit(0)) / F.max("vote_count")
+
+    scores = ballots.groupBy("reporter_id").agg(
+        (F.count_if(NEW) + F.count_if(END)).alias("vote_count"), F.lit(NEUTRAL_TRUST).alias("trust")
+    )
+    for _ in range(iterations):
+        voters = Lookup(scores, ["reporter_id"])
+        scores = (
+            crowds.with_totals(voters.join(shared), **weights)
+            .select("reporter_id", excess)
+            .unionByName(voters.rows, allowMissingColumns=True)
             .groupBy("reporter_id")
-            .agg(votes.alias("vote_count"), (F.sum(_support()) / votes).alias("trust"))
+            .agg(F.max("vote_count").alias("vote_count"), trust.alias("trust"))
         )
-
-    scores = rescore(ballots.withColumn("trust", F.lit(NEUTRAL_TRUST)))
-    for _ in range(TRUST_ITERATIONS - 1):
-        scores = rescore(Lookup(scores.drop("vote_count"), ["reporter_id"]).join(ballots))
     return scores
+
+
+def reporter_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score citizens by how far other trusted citizens agree that an incident is new, or over."""
+    return trust_scores(read_table(spark, data_dir, "reports"))

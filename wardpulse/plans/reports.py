@@ -13,7 +13,7 @@ from wardpulse.schemas import ARCHIVE_SCHEMA, RECORD_ID, REPORT_SCHEMA
 from wardpulse.session import materialize, output_folder
 from wardpulse.sinks.tables import publish
 from wardpulse.sinks.topic import publish_records
-from wardpulse.sources.tables import read_table
+from wardpulse.sources.tables import read_table, spread_table
 
 # Which of a report's versions wins a merge: the greatest by these columns, nulls least.
 VERSION_ORDER = ("kafka_ts", "is_archived", "reported_at", "description", "incident_lat")
@@ -39,7 +39,7 @@ def report_republish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Encode the archived reports as keyed JSON records, to replay history through the topic."""
-    records = encode_reports(read_table(spark, data_dir, "reports"))
+    records = encode_reports(spread_table(spark, data_dir, "reports"))
     return publish_records(
         records.select("report_id", "kafka_ts", "msg_key", "msg_value"),
         f"{output_folder(spark, output_dir, 'report_republish')}/topic",
@@ -48,7 +48,7 @@ def report_republish(
 
 def report_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every topic record into typed report columns, with event time and kind flags."""
-    reports = with_flags(parse_reports(read_table(spark, data_dir, "report_topic")))
+    reports = with_flags(parse_reports(spread_table(spark, data_dir, "report_topic")))
     return reports.select(
         *RECORD_ID, *REPORT_SCHEMA.names, "kafka_ts", "event_ts", "is_new", "is_end"
     )
@@ -100,7 +100,7 @@ def report_archive_merge(
     """Upsert the topic's reports into the archive by report id, keeping each one's last version."""
     merged = merge_into_archive(
         read_table(spark, data_dir, "reports"),
-        read_table(spark, data_dir, "report_topic"),
+        spread_table(spark, data_dir, "report_topic"),
         output_folder(spark, output_dir, "report_archive_merge"),
     )
     return merged.select(

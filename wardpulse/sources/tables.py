@@ -37,14 +37,19 @@ def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def on_all_cores(rows: DataFrame, path: str, *columns: str) -> DataFrame:
-    """Deal out the ``rows`` of ``path`` by ``columns``, if reading them leaves most cores idle.
+def spread_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_table`` for costly work per row, such as decoding: see ``on_all_cores``."""
+    return on_all_cores(read_table(spark, data_dir, table), table_path(spark, data_dir, table))
 
-    For costly work per row. A large table is read by many tasks as it is, and is not shuffled.
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the ``rows`` of ``path``, if it has too few row groups to keep most cores busy.
+
+    A large table is read by many tasks as it is, and is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = files.exists(spark, path) and (
-        files.size_in_bytes(spark, path) < cores / 2 * ROW_GROUP_BYTES
+        files.size_in_bytes(spark, path) < cores / 4 * ROW_GROUP_BYTES
     )
-    return rows.repartition(cores, *columns) if is_small else rows
+    return rows.repartition(cores) if is_small else rows

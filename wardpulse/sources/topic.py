@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.config import JobConfig
-from wardpulse.sources.tables import stream_files
+from wardpulse.sources.tables import on_all_cores, stream_files, table_path
 
 
 def kafka_options(config: JobConfig) -> dict[str, str]:
@@ -31,12 +31,21 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    return on_all_cores(stream_files(spark, path, "report_topic"), path)
+
+
+def stream_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``report_topic`` as a stream, ready to be decoded."""
+    return _stream_folder(spark, table_path(spark, data_dir, "report_topic"))
+
+
 def read_topic(spark: SparkSession, config: JobConfig) -> DataFrame:
     """The configured topic as a stream with the columns of ``report_topic``.
 
     A busy topic partition is read by several tasks, so that decoding uses the whole cluster.
     """
     if config.source_dir:
-        return stream_files(spark, config.source_dir, "report_topic")
+        return _stream_folder(spark, config.source_dir)
     reader = spark.readStream.format("kafka").options(**kafka_options(config))
     return from_kafka(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())

@@ -24,6 +24,7 @@ from wardpulse.schemas import (
 from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sources.tables import read_table, stream_table
+from wardpulse.sources.topic import stream_topic_table
 from wardpulse.streaming.runner import cached, finish, start
 
 ACCEPTED = "accepted"
@@ -80,7 +81,7 @@ def report_ingest_stream(
 ) -> DataFrame:
     """Land the report stream in a typed table, and quarantine records that can never count."""
     folder = output_folder(spark, output_dir, "report_ingest_stream")
-    finish(start_ingest(stream_table(spark, data_dir, "report_topic"), folder))
+    finish(start_ingest(stream_topic_table(spark, data_dir), folder))
     return (
         landed_reports(spark, folder)
         .read()
@@ -135,7 +136,7 @@ def report_dedup_stream(
 ) -> DataFrame:
     """Remove producer retries from the stream, so that one report can't pass for a consensus."""
     folder = output_folder(spark, output_dir, "report_dedup_stream")
-    finish(start_dedup(stream_table(spark, data_dir, "report_topic"), folder))
+    finish(start_dedup(stream_topic_table(spark, data_dir), folder))
     kept = unique_reports(spark, folder).read()
     return kept.select(
         *RECORD_ID, "kafka_ts", "report_id", "report_kind", "incident_id", "description"

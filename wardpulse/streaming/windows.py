@@ -32,6 +32,7 @@ from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_counts import counts_table, merge_reports
 from wardpulse.sources.tables import read_table, stream_table
+from wardpulse.sources.topic import stream_topic_table
 from wardpulse.streaming.runner import finish, replay_in_two, start, start_upserts
 
 DEFAULT_SECOND_BATCH_AT = "2025-03-28T19:05:00Z"
@@ -108,7 +109,7 @@ def closed_windows_stream(
 ) -> DataFrame:
     """Publish each decision once, when its window closes, ignoring clocks that run ahead."""
     folder = output_folder(spark, output_dir, "closed_windows_stream")
-    finish(*start_closed_windows(stream_table(spark, data_dir, "report_topic"), folder))
+    finish(*start_closed_windows(stream_topic_table(spark, data_dir), folder))
     return spark.read.schema(CLOSED_SCHEMA).parquet(f"{folder}/decisions")
 
 
