@@ -13,7 +13,7 @@ from wardpulse.session import ROWS_PER_TASK
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with a half-hour offset and daylight saving, on which nothing may depend."""
+    """A session in a zone with a half-hour offset and daylight saving, which must not matter."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")

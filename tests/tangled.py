@@ -1,6 +1,7 @@
 """Small tables made up for the tests, in which ties, nulls, borders and hot keys are the rule.
 
-Values come from short lists, so rows collide in every way. Messages and lines are broken on purpose.
+Values come from short lists, so rows collide in every way. Some messages and lines are broken on
+purpose.
 """
 
 import random
@@ -61,10 +62,11 @@ class _Draws(random.Random):
     def position(self) -> tuple[float | None, float | None]:
         box = self.choice(ZONES)
         odd = [(None, -20.0), (10.0, None), (0.0, 0.0), (999.0, 1.0), (-90.0, 180.0)]
+        corner = tuple(box[f"{axis}_{self.choice(['min', 'max'])}"] for axis in ("lat", "lon"))
         return self.choice(
             [
                 self.choice(odd),
-                (box[self.choice(["lat_min", "lat_max"])], box[self.choice(["lon_min", "lon_max"])]),
+                corner,
                 (self.uniform(9.98, 10.05), self.uniform(-20.02, -19.95)),
                 (self.uniform(10.0, 10.004), self.uniform(-20.0, -19.994)),
                 (self.uniform(-0.002, 0.002), self.uniform(-0.003, 0.003)),
@@ -74,8 +76,10 @@ class _Draws(random.Random):
     def report(self, arrival: datetime) -> dict:
         lat, lon = self.position()
         clocks = [arrival] * 8 + [self.moment(arrival, 10), self.moment(arrival, 40), None]
+        report_ids = [f"r{self.randrange(among)}" for among in (1, 150, 999)]
+        reporters = [{"id": f"c{self.randrange(among)}"} for among in (1, 1, 9, 40)]
         return self.place() | {
-            "report_id": self.choice([None, "r0", f"r{self.randrange(150)}", f"r{self.randrange(999)}"]),
+            "report_id": self.choice([None, *report_ids]),
             "report_kind": self.choice(KINDS),
             "incident_id": self.choice([None, "i0", "i0", *[f"i{self.randrange(90)}"] * 5]),
             "description": self.choice([None, "", "agua", 'say "hi"\\\r\n\U0001f600 ', "Ａ"]),
@@ -86,9 +90,7 @@ class _Draws(random.Random):
             "reported_at": self.choice([*clocks, self.moment(BEFORE_EPOCH, 25)]),
             "status": self.choice(["open", "ended", None]),
             "source": self.choice(["app", "app", "", None]),
-            "reporter": self.choice(
-                [None, {"id": None}, {"id": ""}, *[{"id": f"c{self.randrange(n)}"} for n in (1, 1, 9, 40)]]
-            ),
+            "reporter": self.choice([None, {"id": None}, {"id": ""}, *reporters]),
             "kafka_ts": arrival,
         }
 
@@ -157,6 +159,7 @@ def _decision_log(draw: _Draws) -> list[dict]:
         place, batch_id = draw.place(), draw.randrange(70)
         row = logged(batch_id, new, end, minute, lat_avg=lat, lon_avg=lon, **place)
         row["last_event_ts"] += 1_999 * TICK
+        row["batch_ts"] += timedelta(minutes=2) * (batch_id // 30)
         versions[batch_id, minute, *place.values()] = row | draw.choice(
             [{}] * 30 + [{"decision_reason": "other"}]
         )

@@ -3,8 +3,20 @@
 import pytest
 
 from tests.support import assert_matches_sql, run_sql
-from wardpulse.plans.api import api_outages, api_reconcile, api_store_upsert, delivery_retry_queue
-from wardpulse.plans.api_sql import API_OUTAGES, MERGED_STORE, RETRY_QUEUE, STORE_FINDINGS
+from wardpulse.plans.api import (
+    api_outages,
+    api_reconcile,
+    api_store_upsert,
+    delivery_retry,
+    delivery_retry_queue,
+)
+from wardpulse.plans.api_sql import (
+    API_OUTAGES,
+    MERGED_STORE,
+    RETRY_OUTCOMES,
+    RETRY_QUEUE,
+    STORE_FINDINGS,
+)
 from wardpulse.plans.decision_log import (
     decision_csv_export,
     decision_episodes,
@@ -37,6 +49,8 @@ from wardpulse.plans.decisions_sql import (
 )
 from wardpulse.plans.faults import duplicate_incident_groups, outage_areas
 from wardpulse.plans.faults_sql import DUPLICATE_INCIDENT_GROUPS, OUTAGE_AREAS
+from wardpulse.plans.health import consumer_lag, decision_latency, job_interruptions
+from wardpulse.plans.health_sql import CONSUMER_LAG, DECISION_LATENCY, JOB_INTERRUPTIONS
 from wardpulse.plans.incidents import (
     active_incidents,
     incident_correlate,
@@ -53,8 +67,18 @@ from wardpulse.plans.incidents_sql import (
     OPEN_INCIDENT_BACKLOG,
     RESOLUTION_TIME_PERCENTILES,
 )
-from wardpulse.plans.lateness import late_reports, update_log_replay, watermark_delay_tradeoff
-from wardpulse.plans.lateness_sql import LATE_REPORTS, UPDATE_LOG, WATERMARK_DELAY_TRADEOFF
+from wardpulse.plans.lateness import (
+    late_reports,
+    update_log_replay,
+    watermark_culprits,
+    watermark_delay_tradeoff,
+)
+from wardpulse.plans.lateness_sql import (
+    LATE_REPORTS,
+    UPDATE_LOG,
+    WATERMARK_CULPRITS,
+    WATERMARK_DELAY_TRADEOFF,
+)
 from wardpulse.plans.maps import nearby_active_events, report_heatmap, report_hotspots
 from wardpulse.plans.maps_sql import NEARBY_ACTIVE_EVENTS, REPORT_HEATMAP, REPORT_HOTSPOTS
 from wardpulse.plans.offsets import micro_batch_metrics, topic_offset_gaps
@@ -73,8 +97,13 @@ from wardpulse.plans.placement_sql import (
 )
 from wardpulse.plans.reporters import reporter_activity, reporter_trust
 from wardpulse.plans.reporters_sql import REPORTER_ACTIVITY, REPORTER_TRUST
-from wardpulse.plans.reports import report_archive_merge, report_decode, report_quality_profile
-from wardpulse.plans.reports_sql import DECODED_REPORTS, MERGED_ARCHIVE, QUALITY_PROFILE
+from wardpulse.plans.reports import (
+    message_key_drift,
+    report_archive_merge,
+    report_decode,
+    report_quality_profile,
+)
+from wardpulse.plans.reports_sql import DECODED_REPORTS, KEY_DRIFT, MERGED_ARCHIVE, QUALITY_PROFILE
 from wardpulse.plans.rule_audits import (
     consensus_reporter_audit,
     event_id_collisions,
@@ -209,6 +238,12 @@ JOB_SQL = {
     closed_windows_stream: CLOSED_WINDOWS,
     geo_decisions_stream: GEO_DECISIONS,
     sliding_consensus_stream: SLIDING_CONSENSUS,
+    delivery_retry: RETRY_OUTCOMES,
+    consumer_lag: CONSUMER_LAG,
+    job_interruptions: JOB_INTERRUPTIONS,
+    decision_latency: DECISION_LATENCY,
+    watermark_culprits: WATERMARK_CULPRITS,
+    message_key_drift: KEY_DRIFT,
 }
 
 every_job = pytest.mark.parametrize("job", JOB_SQL)

@@ -91,7 +91,8 @@ def test_a_decision_is_written_and_posted_in_full(job, mailbox, out):
     send, received = mailbox
     job.config = replace(job.config, city="Ulm", files_per_batch=1)
     place = {"district": None, "neighborhood": "Río, alto"}
-    job.take(report("end", 1, incident_lat=1, **place), report(None, 2, incident_lat=2, **place), send=send)
+    reports = report("end", 1, incident_lat=1, **place), report(None, 2, incident_lat=2, **place)
+    job.take(*reports, send=send)
 
     (body,) = received()
     assert list(body.items()) == [

@@ -33,11 +33,16 @@ def test_few_reporters_are_counted_exactly(spark, request, folder):
     assert len(estimates) == len(days)
     for district, date, reports, in_day, in_week in estimates:
         week = [days.get((district, date - timedelta(days=age)), []) for age in range(7)]
-        assert (reports, in_day, in_week) == (len(week[0]), len(set(week[0])), len(set().union(*week)))
+        assert (reports, in_day) == (len(week[0]), len(set(week[0])))
+        assert in_week == len(set().union(*week))
 
 
 def test_many_reporters_are_estimated_from_bounded_sketches(spark, tables, out):
-    reports = [report(minute=day * 1440, by=f"c{day * 10_000 + n}") for day in (0, 1) for n in range(30_000)]
+    reports = [
+        report(minute=day * 1440, by=f"c{day * 10_000 + n}")
+        for day in (0, 1)
+        for n in range(30_000)
+    ]
     estimates = rows(distinct_reporters_approx(spark, tables(reports=reports), out))
     assert [row[3:] for row in estimates] == [
         pytest.approx((30_000, 30_000), rel=0.05),
@@ -71,11 +76,13 @@ def test_delay_quantiles_stand_near_their_ranks(spark, request, folder):
 
 
 def assert_heavy_keys_are_found(spark, data_dir):
-    keyed = rows(read_table(spark, data_dir, "report_topic").select("partition_id", "msg_key").dropna())
+    records = read_table(spark, data_dir, "report_topic")
+    keyed = rows(records.select("partition_id", "msg_key").dropna())
     sizes = Counter(partition for partition, _ in keyed)
     counts = Counter((partition, key.hex().upper()) for partition, key in keyed)
     reported = rows(heavy_keys_approx(spark, data_dir))
-    assert {row[:2] for row in reported} >= {key for key, n in counts.items() if n >= 0.02 * sizes[key[0]]}
+    heavy = {key for key, count in counts.items() if count >= 0.02 * sizes[key[0]]}
+    assert {row[:2] for row in reported} >= heavy
     for partition, key, estimate, size in reported:
         assert size == sizes[partition]
         assert counts[partition, key] >= 0.01 * size >= abs(estimate - counts[partition, key])
@@ -92,5 +99,6 @@ def test_barely_heavy_keys_are_found_among_far_more_than_are_tracked(spark, tabl
     keys += [draw.randbytes(8) for _ in range(60_000 - len(keys))]
     draw.shuffle(keys)
     for part in range(6):
-        data_dir = tables(report_topic=[record(n, None, msg_key=keys[n]) for n in range(part, 60_000, 6)])
+        records = [record(n, None, msg_key=keys[n]) for n in range(part, 60_000, 6)]
+        data_dir = tables(report_topic=records)
     assert_heavy_keys_are_found(spark, data_dir)

@@ -115,7 +115,7 @@ def test_instants_are_read_without_the_sessions_zone(spark):
         ["", "10:00", "2025", "1743588900000", "02/04/2025 10:15", "2025-02-30T10:00:00Z", None]
     )
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
-    assert dict(rows(texts.withColumn("instant", parse_instant(F.col("text"))))) == expected
+    assert dict(rows(texts.withColumn("instant", parse_instant("text")))) == expected
 
 
 def test_instants_are_written_in_utc_even_in_the_sessions_missing_hour(spark):
@@ -154,7 +154,8 @@ def test_signals_are_worded_as_sql_does(spark, request, folder):
 def test_a_published_message_has_all_fields(spark, tables):
     place = {"type": 'Á"x', "district": None, "lat": 1.5}
     signals = [signal(4, "reuse", 0, **place), signal(2, "end", 0.5, **place)]
-    published = dict(rows(report_publish(spark, tables(citizen_signals=signals)), "signal_id", "msg_value"))
+    records = report_publish(spark, tables(citizen_signals=signals))
+    published = dict(rows(records, "signal_id", "msg_value"))
     assert json.loads(published[2]) == {
         "report_id": "2",
         "report_kind": "end",

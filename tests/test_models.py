@@ -34,16 +34,18 @@ def metrics(spark, out):
 
 
 def test_types_are_predicted_for_held_out_reports(spark, sample_dir, out):
-    predicted = dict(rows(report_type_classifier(spark, sample_dir, out), "description", "predicted_type"))
-    sql = f"SELECT description, type FROM reports WHERE kafka_ts >= '{TEST_START}' AND description <> ''"
-    held_out = rows(run_sql(sample_dir, sql))
+    scored = report_type_classifier(spark, sample_dir, out)
+    predicted = dict(rows(scored, "description", "predicted_type"))
+    sql = f"FROM reports WHERE kafka_ts >= '{TEST_START}' AND description <> ''"
+    held_out = rows(run_sql(sample_dir, sql), "description", "type")
     assert set(predicted) == {description for description, _ in held_out}
     accuracy = statistics.mean(predicted[text] == kind for text, kind in held_out if kind)
     assert accuracy >= 0.8
     assert metrics(spark, out).accuracy == pytest.approx(accuracy)
 
-    shouted = spark.createDataFrame([(t, t.upper()) for t in predicted], "text string, description string")
-    assert dict(rows(predict(load_model(spark, out), shouted), "text", "predicted_type")) == predicted
+    shouted = spark.createDataFrame([(t, t.upper()) for t in predicted], ["text", "description"])
+    rescored = predict(load_model(spark, out), shouted)
+    assert dict(rows(rescored, "text", "predicted_type")) == predicted
 
 
 def test_confirmations_are_ranked_better_than_by_chance(spark, large_sample_dir, out):
@@ -77,7 +79,10 @@ def test_volumes_are_forecast_better_than_by_the_mean(spark, large_sample_dir, o
     forecast = rows(report_volume_forecast(spark, large_sample_dir, out))
     baseline = rows(run_sql(large_sample_dir, DAILY_VOLUMES))
     assert [row[:3] for row in forecast] == [row[:3] for row in baseline]
-    errors = [statistics.mean(abs(row[2] - row[3]) for row in guess) for guess in (forecast, baseline)]
+    errors = [
+        statistics.mean(abs(actual - predicted) for *_, actual, predicted in guesses)
+        for guesses in (forecast, baseline)
+    ]
     assert errors[0] <= 0.97 * errors[1]
     assert list(metrics(spark, out)) == pytest.approx(errors)
 
@@ -109,7 +114,8 @@ def with_later_reports(reports):
 )
 def test_predictions_do_not_see_the_answers(spark, sample_dir, tables, job, change, truth):
     changed_dir = tables(reports=change(run_sql(sample_dir, "FROM reports").to_pylist()))
-    assert_same_rows(*[rows(job(spark, folder).drop(truth)) for folder in (sample_dir, changed_dir)])
+    before, after = (rows(job(spark, folder).drop(truth)) for folder in (sample_dir, changed_dir))
+    assert_same_rows(before, after)
 
 
 def incident(minute, name):
@@ -120,7 +126,8 @@ def incident(minute, name):
 @pytest.mark.parametrize("history", [[], incident(0, "old")], ids=["no history", "one incident"])
 def test_models_answer_with_next_to_nothing_to_learn_from(spark, tables, history):
     data_dir = tables(reports=history + incident(TEST_MINUTE, "new"))
-    assert rows(report_type_classifier(spark, data_dir)) == [("\U0001f600", 2, "leak" if history else None)]
+    known_type = "leak" if history else None
+    assert rows(report_type_classifier(spark, data_dir)) == [("\U0001f600", 2, known_type)]
     assert 0 <= confirmation_model(spark, data_dir).first().probability <= 1
     minutes = resolution_time_model(spark, data_dir).first().predicted_minutes
     assert minutes == pytest.approx(5 if history else 0)
@@ -148,7 +155,8 @@ def test_planted_abusers_score_highest_for_their_own_sign(spark, tables):
     draw = random.Random(0)
 
     def sent(by, minute, kind="new", **fields):
-        own = {name: draw.randbytes(8).hex() for name in ("report_id", "description", "neighborhood")}
+        unique = ("report_id", "description", "neighborhood")
+        own = {name: draw.randbytes(8).hex() for name in unique}
         position = dict.fromkeys(("incident_lat", "incident_lon", "lat", "lon"), 1.0)
         return report(kind, minute, by, **own | position | fields)
 
@@ -167,5 +175,7 @@ def test_planted_abusers_score_highest_for_their_own_sign(spark, tables):
         ]
     scores = suspicious_reporter_scores(spark, tables(reports=reports))
     ranking = sorted(scores.collect(), key=lambda row: -row.score)
-    assert {row.reporter_id: row.main_sign for row in ranking[: len(SIGNS)]} == {s: s for s in SIGNS}
-    assert {row.score for row in ranking if row.reporter_id in ("busy but honest", "retrying")} == {0}
+    leaders = {row.reporter_id: row.main_sign for row in ranking[: len(SIGNS)]}
+    assert leaders == {sign: sign for sign in SIGNS}
+    innocent = ("busy but honest", "retrying")
+    assert {row.score for row in ranking if row.reporter_id in innocent} == {0}

@@ -44,7 +44,8 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_huge):
 
 def test_only_tables_that_measure_small_are_broadcast(spark):
     def is_small(length):
-        return Lookup(spark.range(10).withColumn("text", F.repeat(F.lit("x"), length)), ["id"]).is_small
+        table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
+        return Lookup(table, ["id"]).is_small
 
     with settings(spark, {BROADCAST_BYTES: "2000"}):
         assert is_small(10) and not is_small(1_000)
@@ -54,8 +55,9 @@ def test_only_tables_that_measure_small_are_broadcast(spark):
 
 def test_running_totals_carry_over_chunk_borders(spark, as_if_huge):
     draw = random.Random(0)
+    keys = ["hot"] * 5 + ["rare", None]
     values = [
-        (draw.choice(["hot"] * 5 + ["rare", None]), place, draw.choice([None, draw.randint(-9, place)]))
+        (draw.choice(keys), place, draw.choice([None, draw.randint(-9, place)]))
         for place in range(400)
     ]
     expected = []
@@ -70,9 +72,10 @@ def test_running_totals_carry_over_chunk_borders(spark, as_if_huge):
 def test_components_of_chains_stars_and_loops(spark, either_scale):
     chain = random.Random(0).sample(range(300), 300)
     star = range(1_000, 1_100)
-    links = [*zip(chain, chain[1:]), *[(star[50], ray) for ray in star], (-1, -2), (-2, -1), (-5, -5)]
+    links = [*zip(chain, chain[1:]), *[(star[50], ray) for ray in star]]
+    frame = spark.createDataFrame([*links, (-1, -2), (-2, -1), (-5, -5)], "a long, b long")
     found = defaultdict(set)
-    for node, component in rows(connected_components(spark.createDataFrame(links, "a long, b long"))):
+    for node, component in rows(connected_components(frame)):
         found[component].add(node)
     assert sorted(found.values(), key=min) == [{-1, -2}, set(chain), set(star)]
     assert all(component in nodes for component, nodes in found.items())
@@ -103,11 +106,13 @@ def test_crowds_of_neighbours_are_counted_exactly(spark):
         near = [
             (round(metres, 3), other[0], metres)
             for other in events
-            if other is not event and other[1] == event[1] and abs(other[2] - event[2]) <= 30 * MINUTE
+            if other is not event and other[1] == event[1]
+            if abs(other[2] - event[2]) <= 30 * MINUTE
             if (metres := metres_between(event, other)) <= 2_000
         ]
         expected.append((event[0], len(near), *min(near, default=[None] * 3)[1:]))
 
-    frame = spark.createDataFrame(events, "id string, category string, t long, lat double, lon double")
+    frame = spark.createDataFrame(events, ["id", "category", "t", "lat", "lon"])
     found = nearby(frame, Reach(2_000, 30 * MINUTE), crowd=8)
-    assert_same_rows(rows(found.select("id", "near_count", F.col("nearest.id").alias("other"), "nearest.metres")), ordered(expected))
+    flat = found.select("id", "near_count", F.col("nearest.id").alias("other"), "nearest.metres")
+    assert_same_rows(rows(flat), ordered(expected))

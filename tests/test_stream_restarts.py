@@ -10,10 +10,12 @@ from tests.support import (
     record,
     report,
     rows,
+    settings,
     signal,
     zone,
 )
 from tests.tangled import tangled_tables
+from wardpulse.session import BATCHES_PER_PACK
 from wardpulse.streaming.acknowledgements import delivery_ack_stream
 from wardpulse.streaming.acknowledgements_sql import ACKNOWLEDGED_DECISIONS
 from wardpulse.streaming.alerts import unattended_timeout_stream
@@ -36,6 +38,13 @@ from wardpulse.streaming.windows import (
 )
 
 
+@pytest.fixture(autouse=True)
+def early_packs(spark):
+    """Let the third micro-batch find its predecessors already packed."""
+    with settings(spark, {BATCHES_PER_PACK: "2"}):
+        yield
+
+
 @pytest.mark.parametrize(
     ("job", "streamed", "sql"),
     [
@@ -81,6 +90,18 @@ def test_an_alert_fires_once_when_other_reports_move_time_on(spark, tables, out)
     assert alerts_after(report("end", 46, "b", incident_id="i")) == [("i", at(0), at(30))]
 
 
+def test_a_settled_incident_is_not_opened_again_by_a_later_report(spark, tables, out):
+    def alerts_after(*reports):
+        return rows(unattended_timeout_stream(spark, tables(reports=list(reports)), out))
+
+    confirmed = [report("new", 0, by, incident_id="confirmed") for by in "ab"]
+    closed = report("end", 0, "a", incident_id="closed")
+    assert alerts_after(*confirmed, closed, report(None, 60)) == []
+    again = [report("new", 70, "a", incident_id=one) for one in ("confirmed", "closed", "new")]
+    assert alerts_after(*again) == []
+    assert alerts_after(report(None, 200)) == [("new", at(70), at(100))]
+
+
 def test_the_registry_writes_only_the_incidents_that_change(spark, tables, out):
     earlier = [signal(1, "fresh", 0), signal(2, "fresh", 1), signal(3, "reuse", 1, type="fire")]
     incident_registry_stream(spark, tables(citizen_signals=earlier), out)
@@ -98,6 +119,23 @@ def test_a_late_report_joins_two_sessions(spark, tables, out):
     assert sessions_after(15) == [(at(0), 3), (at(45.01), 1)]
 
 
+def test_a_session_grows_across_midnight(spark, tables, out):
+    report_sessions_stream(spark, tables(reports=[report("new", -5)]), out)
+    sessions = report_sessions_stream(spark, tables(reports=[report("end", 10)]), out)
+    assert rows(sessions, "first_event_ts", "last_event_ts", "end_count") == [(at(-5), at(10), 1)]
+
+
+def test_retries_are_still_recognized_after_a_replayed_batch(spark, tables, out):
+    def kept_after(offset, report_id):
+        data_dir = tables(report_topic=[record(offset, report("new", offset, report_id=report_id))])
+        return rows(report_dedup_stream(spark, data_dir, out), "msg_offset")
+
+    assert kept_after(0, "a") == [(0,)]
+    assert kept_after(1, "b") == [(0,), (1,)]
+    forget_last_commit(f"{out}/checkpoint")
+    assert kept_after(9_000, "b") == [(0,), (1,)]
+
+
 def test_closed_windows_are_published_once_and_clocks_ahead_set_aside(spark, tables, out):
     def closed_after(first_offset, *reports):
         records = [record(first_offset + n, one) for n, one in enumerate(reports)]
@@ -142,18 +180,19 @@ def test_a_replayed_batch_leaves_the_current_decisions_unchanged(spark, tangled_
 
 
 def test_quarantine_keeps_raw_bytes_and_reports_land_by_date(spark, tables, out):
-    records = [record(0, b"\xff made up"), record(1, report("new", -1)), record(2, report("new", 1))]
+    broken = b"\xff made up"
+    records = [record(0, broken), record(1, report("new", -1)), record(2, report("new", 1))]
     report_ingest_stream(spark, tables(report_topic=records), out)
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert rows(quarantine, "msg_offset", "msg_value", "outcome") == [(0, b"\xff made up", "malformed")]
+    assert rows(quarantine, "msg_offset", "msg_value", "outcome") == [(0, broken, "malformed")]
     days = sorted(path.split("/")[-2] for path in files_in(f"{out}/reports"))
     assert days == ["event_date=2025-03-09", "event_date=2025-03-10"]
 
 
 def test_a_resumed_reader_stores_each_due_record_once(spark, tables, out):
     log = [
-        {"batch_no": n, "partition_id": 0, "end_offset": end, "batch_ts": at(n), "is_committed": done}
-        for n, (end, done) in enumerate([(2, True), (6, False)])
+        {"batch_no": n, "partition_id": 0, "end_offset": end, "batch_ts": at(n), "is_committed": ok}
+        for n, (end, ok) in enumerate([(2, True), (6, False)])
     ]
     data_dir = tables(offset_log=log, report_topic=[record(n, None) for n in (0, 1, 4, 5, 7)])
     for _ in range(2):

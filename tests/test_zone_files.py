@@ -13,7 +13,8 @@ HEADER = "distrito,barrio,lat_min,lat_max,lon_min,lon_max"
 
 
 def test_lines_are_read_tolerantly(spark, tmp_path):
-    lines = [HEADER.upper(), "", " Río ,\tAlto Sur , 1,2.5,-3e0,+4.,extra", "a,b,1,2,3,,", "a,,4,3,2,1,"]
+    padded = " Río ,\tAlto Sur , 1,2.5,-3e0,+4.,extra"
+    lines = [HEADER.upper(), "", padded, "a,b,1,2,3,,", "a,,4,3,2,1,"]
     (tmp_path / "boxes.csv").write_text("\r\n".join(lines), encoding="utf-8")
     assert rows(load_zones(spark, str(tmp_path / "boxes.csv"))) == [
         ("Río", "Alto Sur", 1.0, 2.5, -3.0, 4.0),

@@ -1,4 +1,9 @@
-"""A decision as the incident API knows it."""
+"""A decision as the incident API knows it.
+
+The larger expressions are cached, since a live job asks for them in every micro-batch.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ CLOSED = "closed"
 DESCRIPTION_FORMAT = "status=%s; rule=%s; new=%d; end=%d; district=%s; neighborhood=%s"
 
 
+@cache
 def event_id() -> Column:
     """The API's key for a decision: zone, type and window start in milliseconds, joined by ``_``.
 
@@ -26,6 +32,7 @@ def event_id() -> Column:
     return F.concat_ws("_", *map(or_empty, ZONE_AND_TYPE), start)
 
 
+@cache
 def event_status() -> Column:
     """``closed`` for a decision made of closings alone, else ``active``."""
     closings_alone = (F.col("end_count") > 0) & (F.col("new_count") == 0)
@@ -45,7 +52,8 @@ def event_description() -> Column:
     )
 
 
-def payload_columns(city: Column | str = DEFAULT_CITY) -> list[Column]:
+@cache
+def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
     """The twelve payload fields of a decision row. Unknown text is empty, unknown numbers 0."""
     values = {
         "source": F.lit(PAYLOAD_SOURCE),
@@ -61,9 +69,10 @@ def payload_columns(city: Column | str = DEFAULT_CITY) -> list[Column]:
         "description": event_description(),
         "event_id": event_id(),
     }
-    return [values[name].alias(name) for name in PAYLOAD_SCHEMA.names]
+    return tuple(values[name].alias(name) for name in PAYLOAD_SCHEMA.names)
 
 
+@cache
 def payload_body() -> Column:
     """The row's payload fields as one JSON object."""
     fields = [
@@ -73,6 +82,7 @@ def payload_body() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+@cache
 def call_succeeded() -> Column:
     """Whether the row's ``status_code`` is 200 to 299; false for a call that raised."""
     return F.col("status_code").isNotNull() & F.col("status_code").between(200, 299)

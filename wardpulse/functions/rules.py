@@ -1,5 +1,7 @@
 """The business rules: what counts as an opening or a closing, and what a group's counts decide."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,11 +23,13 @@ TRIGGER = 30 * SECOND
 CLOCK_TOLERANCE = 5 * MINUTE
 
 
+@cache
 def is_new() -> Column:
     """Whether the report opens or confirms an incident; never null."""
     return F.col("report_kind").eqNullSafe(NEW)
 
 
+@cache
 def is_end() -> Column:
     """Whether the report says that an incident is over; never null."""
     return F.col("report_kind").eqNullSafe(END)
@@ -36,6 +40,7 @@ def kind_counts() -> list[Column]:
     return [F.count_if(is_new()).alias("new_count"), F.count_if(is_end()).alias("end_count")]
 
 
+@cache
 def decision_reason(new_count: str = "new_count", end_count: str = "end_count") -> Column:
     """What a group's counts decide; null if it has both kinds of report, or neither.
 

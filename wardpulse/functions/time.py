@@ -3,6 +3,8 @@
 Durations are integers of microseconds throughout the library, written like ``10 * MINUTE``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,12 +64,14 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
-def parse_instant(text: Column) -> Column:
+@cache
+def parse_instant(column: str) -> Column:
     """Read ISO-8601 text, cut to microseconds. Zoneless text is local time; other text is null.
 
     A plain cast would read zoneless text in the session's zone and date ``10:00`` today, so text
     is first completed to date, time and offset.
     """
+    text = F.col(column)
 
     def part(group: int, default: str) -> Column:
         found = F.regexp_extract(text, _PARTIAL_INSTANT, group)

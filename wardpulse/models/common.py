@@ -21,6 +21,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.upper(or_empty(text))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def mean_error(truth: str, guess: Column) -> Column:
+    """An aggregate: the mean absolute difference between a column and a guess at it."""
+    return F.avg(F.abs(F.col(truth) - guess))
+
+
 def save_model(spark: SparkSession, model: PipelineModel, output_dir: str) -> None:
     """Store ``model`` as the next version of ``output_dir/model``."""
     files.write_once(spark, next_version(spark, f"{output_dir}/model"), model.save)

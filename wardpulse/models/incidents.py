@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from wardpulse.functions.rules import is_new
 from wardpulse.functions.text import trim_space
 from wardpulse.functions.time import DAY, HOUR, MINUTE, elapsed, instant, shifted, slot_number
-from wardpulse.models.common import DEFAULT_TEST_START, report_metrics, save_model, words
+from wardpulse.models.common import (
+    DEFAULT_TEST_START,
+    mean_error,
+    report_metrics,
+    save_model,
+    words,
+)
 from wardpulse.operators.incidents import first_opening, incident_reports, incident_spans
 from wardpulse.operators.ordered import with_preceding
 from wardpulse.session import materialize, output_folder
@@ -46,7 +52,9 @@ def _with_terms(incidents: DataFrame) -> DataFrame:
 def _train(examples: DataFrame, learner: Estimator, folder: str) -> PipelineModel | None:
     if examples.isEmpty():
         return None
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_TERMS, binary=True)
+    terms = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MOST_TERMS, binary=True
+    )
     model = Pipeline(stages=[terms, learner]).fit(_with_terms(examples))
     save_model(examples.sparkSession, model, folder)
     return model
@@ -157,6 +165,6 @@ def resolution_time_model(
 
     median = examples.agg(F.percentile_approx("label", 0.5)).first()[0]
     guesses = {"model": F.log1p("predicted_minutes"), "baseline": F.lit(median).cast("double")}
-    errors = [F.avg(F.abs(F.col("label") - g)).alias(f"{name}_error") for name, g in guesses.items()]
+    errors = [mean_error("label", guess).alias(f"{name}_error") for name, guess in guesses.items()]
     report_metrics(scored.agg(*errors), folder)
     return scored.select("incident_id", "actual_minutes", "predicted_minutes")

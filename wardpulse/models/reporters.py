@@ -59,9 +59,8 @@ def count_signs(archive: DataFrame) -> DataFrame:
         F.greatest(F.count_distinct("district") - 1, F.lit(0)).alias("roaming"),
         F.count_if("is_remote").alias("remote"),
     )
-    by_wording = (
-        reports.dropna(subset="wording").groupBy("reporter_id", "wording").agg(further.alias("copied"))
-    )
+    worded = reports.dropna(subset="wording")
+    by_wording = worded.groupBy("reporter_id", "wording").agg(further.alias("copied"))
 
     ballots = reports.groupBy("reporter_id", *GROUP).agg(*kind_counts())
     opens = F.col("new_count") > 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.rules import is_new
 from wardpulse.functions.time import instant, utc_date
-from wardpulse.models.common import DEFAULT_TEST_START, report_metrics
+from wardpulse.models.common import DEFAULT_TEST_START, mean_error, report_metrics
 from wardpulse.session import materialize, output_folder
 from wardpulse.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def report_volume_forecast(
     first_day = utc_date(instant(test_start))
     day = F.datediff(utc_date("kafka_ts"), first_day)
     in_history = day.between(-HISTORY_DAYS, -1)
-    weekdays = range(WEEK_DAYS)
+    weekday, weekdays = F.pmod(day, WEEK_DAYS), range(WEEK_DAYS)
     districts = materialize(
         read_table(spark, data_dir, "reports")
         .where(is_new() & F.col("district").isNotNull())
@@ -35,9 +35,7 @@ def report_volume_forecast(
         .agg(
             F.bool_or(day < 0).alias("is_known"),
             (F.count_if(in_history) / HISTORY_DAYS).alias("mean_count"),
-            F.array([F.count_if(in_history & (F.pmod(day, WEEK_DAYS) == d)) for d in weekdays]).alias(
-                "history"
-            ),
+            F.array([F.count_if(in_history & (weekday == d)) for d in weekdays]).alias("history"),
             F.array([F.count_if(day == d) for d in weekdays]).alias("actual"),
         )
         .where("is_known")
@@ -50,10 +48,10 @@ def report_volume_forecast(
     forecast = districts.select(
         "district", "mean_count", F.posexplode("actual").alias("day", "actual_count")
     ).withColumn("predicted_count", F.col("mean_count") * F.get(rhythm, "day"))
-    errors = [
-        F.avg(F.abs(F.col("actual_count") - F.col(guess))).alias(name)
-        for name, guess in (("model_error", "predicted_count"), ("baseline_error", "mean_count"))
-    ]
-    report_metrics(forecast.agg(*errors), output_folder(spark, output_dir, "report_volume_forecast"))
+    errors = forecast.agg(
+        mean_error("actual_count", F.col("predicted_count")).alias("model_error"),
+        mean_error("actual_count", F.col("mean_count")).alias("baseline_error"),
+    )
+    report_metrics(errors, output_folder(spark, output_dir, "report_volume_forecast"))
     forecast_date = F.date_add(first_day, "day").alias("forecast_date")
     return forecast.select("district", forecast_date, "actual_count", "predicted_count")

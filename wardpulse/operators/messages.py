@@ -1,6 +1,7 @@
 """Reports from and to the JSON messages of the topic. Works on batches and streams alike."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,14 @@ _STRICT_JSON = {
 }
 
 
-def _marked_text(value: Column) -> Column:
+@cache
+def _marked_text(column: str) -> Column:
     """UTF-8 text that ends in a brace, with the key ``_last`` put before that; otherwise null.
 
     Spark's parser ignores whatever follows the first object. It sees this key only if the final
     brace is the one that closes the object.
     """
-    raw = value.cast("string")
+    raw = F.col(column).cast("string")
     text = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(_JSON_SPACE)))
     unclosed = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
     mark = F.when(raw.contains('"'), ',"_last":true}').otherwise('"_last":true}')
@@ -52,7 +54,7 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
     declared = StructType([REPORT_SCHEMA[name] for name in fields])
     schema = schema_of(declared, _last=BOOLEAN, _suspect=STRING)
 
-    parsed = records.withColumn("_text", _marked_text(F.col("msg_value"))).withColumn(
+    parsed = records.withColumn("_text", _marked_text("msg_value")).withColumn(
         "_json", computed_once(F.from_json("_text", schema, _STRICT_JSON))
     )
 
@@ -61,12 +63,11 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
     well_formed = F.col("_json._last").isNotNull() & (
         suspect.isNull() | F.json_object_keys(suspect).isNotNull()
     )
+    message = F.when(F.col("is_well_formed"), F.col("_json"))
     reports = parsed.withColumn("is_well_formed", well_formed).select(
-        *records.columns,
-        "is_well_formed",
-        *[F.when(F.col("is_well_formed"), F.col("_json")[name]).alias(name) for name in fields],
+        *records.columns, "is_well_formed", *[message[name].alias(name) for name in fields]
     )
-    return reports.withColumn("event_ts", computed_once(parse_instant(F.col("reported_at"))))
+    return reports.withColumn("event_ts", computed_once(parse_instant("reported_at")))
 
 
 def dated_messages(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.names) -> DataFrame:

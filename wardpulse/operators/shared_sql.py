@@ -74,8 +74,9 @@ KIND_COUNTS = """
 
 EVENT_ID = "concat(district, '_', neighborhood, '_', type, '_', epoch_ms(window_start))"
 
-EVENT_STATUS = """
-    if(decision_reason = 'resolved_only' OR (end_count > 0 AND new_count = 0), 'closed', 'active')"""
+EVENT_STATUS = """if(
+    decision_reason = 'resolved_only' OR (end_count > 0 AND new_count = 0), 'closed', 'active'
+)"""
 
 EVENT_DESCRIPTION = f"""concat(
     'status=', {EVENT_STATUS}, '; rule=', decision_reason, '; new=', new_count,

@@ -43,7 +43,7 @@ def _with_cell(points: DataFrame, level: Column) -> DataFrame:
 
 
 class ZoneGrid:
-    """The catalog's distinct boxes with an area, filed under the cells within ``margin`` of them."""
+    """The distinct boxes with an area, filed under the cells within ``margin`` of them."""
 
     def __init__(self, zones: DataFrame, margin: float = 0.0):
         self._margin = margin
@@ -83,7 +83,7 @@ class ZoneGrid:
         return self._cells.join(probes, "left", condition).groupBy(*points.columns).agg(*measures)
 
     def assign(self, reports: DataFrame) -> DataFrame:
-        """Add the least ``zone`` that holds each row's position, and their number ``zone_count``."""
+        """Add the least ``zone`` that holds each row's position, and their ``zone_count``."""
         if self._cells.is_small:
             return self._assign_in_place(reports)
         box = F.col("box")

@@ -1,6 +1,6 @@
 """Keeping the incident API's store in step with the decisions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import sums
@@ -35,9 +35,7 @@ def payload_delivery(
     return publish(outcomes, f"{output_folder(spark, output_dir, 'payload_delivery')}/outcomes")
 
 
-def merge_into_store(
-    store: DataFrame, log: DataFrame, city: Column | str = DEFAULT_CITY
-) -> DataFrame:
+def merge_into_store(store: DataFrame, log: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """The store with each event's latest logged decision upserted, plus the ``action`` taken.
 
     A stored event that is as new as the decision, or newer, is kept.
@@ -147,6 +145,21 @@ def delivery_retry_queue(
     return publish(queue, f"{output_folder(spark, output_dir, 'delivery_retry_queue')}/queue")
 
 
+def delivery_retry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    send: Sender = dry_run,
+    city: str = DEFAULT_CITY,
+) -> DataFrame:
+    """Send each event's latest decision if it never reached the API, and store the outcomes."""
+    log = read_table(spark, data_dir, "decision_log").drop("first_event_ts", "last_event_ts")
+    queue = undelivered_events(log, read_table(spark, data_dir, "delivery_log"))
+    payloads = latest_per_event(log).join(queue, "event_id", "semi").select(*payload_columns(city))
+    table = f"{output_folder(spark, output_dir, 'delivery_retry')}/outcomes"
+    return publish(deliver(payloads, send), table).select("event_id", "status_code", "ok")
+
+
 def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which the API failed most calls, and how many events they touched.
 

@@ -5,17 +5,17 @@ from wardpulse.operators.shared_sql import (
     EVENT_ID,
     EVENT_STATUS,
     IS_LATEST_OF_EVENT,
+    PAYLOADS,
     floor_to,
 )
 
-# The outcomes of a dry run, without the body and the error, whose spelling is free.
-DRY_RUN_OUTCOMES = """
-SELECT event_id,
+# The outcome of a dry run, without the body and the error, whose spelling is free.
+_DRY_RUN = """event_id,
     CASE WHEN lat = 0 AND lon = 0 THEN NULL WHEN '' IN (category, street) THEN 422
         WHEN status = 'closed' THEN 200 ELSE 201 END AS status_code,
-    coalesce(status_code < 300, false) AS ok
-FROM api_incidents
-"""
+    coalesce(status_code < 300, false) AS ok"""
+
+DRY_RUN_OUTCOMES = f"SELECT {_DRY_RUN} FROM api_incidents"
 
 MERGED_STORE = f"""
 WITH offered AS (
@@ -62,6 +62,11 @@ FROM latest LEFT JOIN delivery_log USING (event_id, batch_id)
 GROUP BY event_id, batch_id HAVING count(*) FILTER (status_code BETWEEN 200 AND 299) = 0
 """
 
+RETRY_OUTCOMES = f"""
+WITH decisions AS (SELECT * FROM decision_log QUALIFY {IS_LATEST_OF_EVENT})
+SELECT {_DRY_RUN} FROM ({PAYLOADS}) SEMI JOIN ({RETRY_QUEUE}) USING (event_id)
+"""
+
 API_OUTAGES = f"""
 WITH calls AS (
     SELECT *, {floor_to("sent_ts", 300)} AS bucket,

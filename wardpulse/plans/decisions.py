@@ -57,16 +57,15 @@ def decisions_backfill(
 
 
 def apply_increment(table: KeyedTable, reports: DataFrame, batch_id: int) -> DataFrame:
-    """Merge ``reports`` into a counts table, and list the decisions to insert, update and delete."""
+    """Merge ``reports`` into a counts table; list the decisions to insert, update and delete."""
     merge_reports(table, reports, batch_id)
     was_decided = F.col("old_reason").isNotNull()
     action = F.when(~was_decided, "insert").when(is_decided(), "update").otherwise("delete")
     return (
         table.changes(batch_id)
         .where(was_decided | is_decided())
-        .select(
-            *GROUP, action.alias("action"), "old_reason", "new_count", "end_count", "decision_reason"
-        )
+        .withColumn("action", action)
+        .select(*GROUP, "action", "old_reason", "new_count", "end_count", "decision_reason")
     )
 
 

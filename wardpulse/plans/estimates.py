@@ -62,7 +62,7 @@ def distinct_reporters_approx(
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per channel the quantiles of the delay from event to arrival, to size a watermark."""
+    """Estimate quantiles of each channel's delay from event to arrival, to size a watermark."""
     delay = elapsed("reported_at", "kafka_ts") / SECOND
     shares = [percent / 100 for percent in DELAY_PERCENTILES]
     quantiles = {f"p{p}_seconds": F.col("quantiles")[i] for i, p in enumerate(DELAY_PERCENTILES)}
@@ -92,7 +92,9 @@ def heavy_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("partition_id")
         .agg(frequent.alias("frequent"), F.count("*").alias("keyed_records"))
         .select(
-            "partition_id", F.inline("frequent").alias("key_hex", "estimated_count"), "keyed_records"
+            "partition_id",
+            F.inline("frequent").alias("key_hex", "estimated_count"),
+            "keyed_records",
         )
         .where(F.col("estimated_count") >= F.col("keyed_records") * HEAVY_SHARE)
     )

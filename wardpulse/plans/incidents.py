@@ -56,7 +56,7 @@ def active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_lifecycle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of reported incidents: where and when each opened and closed, and by how many."""
+    """Keep a table of incidents: where and when each opened and closed, and who reported it."""
     incidents = incident_spans(
         read_table(spark, data_dir, "reports"),
         first_opening(*ZONE_AND_TYPE).alias("first"),
@@ -152,7 +152,8 @@ def incident_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead = F.col("slots_ahead")
     followers = (
         incidents.withColumn("slots_ahead", F.explode(F.lit([0, 1])))
-        .groupBy("district", (F.col("slot") - ahead).alias("slot"), F.col("type").alias("next_type"))
+        .withColumn("slot", F.col("slot") - ahead)
+        .groupBy("district", "slot", F.col("type").alias("next_type"))
         .agg(
             F.max(F.when(ahead == 0, F.col("reported_at"))).alias("last_in_slot"),
             min_if(ahead == 1, "reported_at").alias("first_in_next"),

@@ -1,6 +1,8 @@
 """What the watermark costs: the topic replayed in arrival order, as the live job would see it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import max_if, sum_if, sums
@@ -53,26 +55,55 @@ def update_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_decision(kept.select("slot_start", *GROUP, *totals)).where(is_decided())
 
 
-def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the reports that each watermark delay would lose, with and without a guard.
-
-    The guard keeps reports from clocks that run ahead from moving the watermark.
-    """
-    arrivals = (
-        slotted_reports(spread_table(spark, data_dir, "report_topic"))
+def _arrivals(records: DataFrame, stamp: Column, fields: Sequence[str] = ()) -> DataFrame:
+    """Per slot and window: its reports, their ``latest`` stamp and their latest credible time."""
+    return (
+        slotted_reports(records, fields)
         .groupBy("slot_start", "window_start")
         .agg(
             F.count("*").alias("report_count"),
-            F.max("event_ts").alias("latest_ts"),
+            F.max(stamp).alias("latest"),
             max_if(~is_dated_ahead(), "event_ts").alias("latest_credible_ts"),
         )
     )
+
+
+def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the reports that each watermark delay would lose, with and without a guard.
+
+    The guard keeps reports from clocks that run ahead from moving the watermark.
+    """
+    arrivals = _arrivals(spread_table(spark, data_dir, "report_topic"), F.col("event_ts"))
     clock = F.when(F.col("guarded"), F.col("guarded_clock")).otherwise(F.col("clock"))
     late = is_late(clock, F.col("delay_minutes").cast("long") * MINUTE)
     return (
-        with_clocks(arrivals, clock="latest_ts", guarded_clock="latest_credible_ts")
+        with_clocks(arrivals, clock="latest", guarded_clock="latest_credible_ts")
         .withColumn("delay_minutes", F.explode(F.lit(list(COMPARED_DELAY_MINUTES))))
         .withColumn("guarded", F.explode(F.lit([False, True])))
         .groupBy(utc_date("slot_start").alias("arrival_date"), "delay_minutes", "guarded")
         .agg(*sums("report_count"), sum_if(late, "report_count").alias("late_count"))
     )
+
+
+def watermark_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the records whose clocks, by running ahead, made the live job drop honest reports.
+
+    A dropped report is charged to the record that held the watermark when it arrived, unless it
+    would have been late by the credible clocks too.
+    """
+    dated = F.struct("event_ts", *RECORD_ID, "kafka_ts", F.col("reporter.id").alias("reporter_id"))
+    arrivals = _arrivals(spread_table(spark, data_dir, "report_topic"), dated, ["reporter"])
+    return (
+        with_clocks(arrivals, holder="latest", guarded_clock="latest_credible_ts")
+        .where(is_late("holder.event_ts") & ~is_late("guarded_clock"))
+        .groupBy("holder")
+        .agg(
+            F.sum("report_count").alias("dropped_reports"),
+            F.max("slot_start").alias("last_drop_slot"),
+        )
+        .select(
+            *[f"holder.{name}" for name in (*RECORD_ID, "reporter_id", "kafka_ts", "event_ts")],
+            "dropped_reports",
+            "last_drop_slot",
+        )
+    )

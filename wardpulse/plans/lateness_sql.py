@@ -40,3 +40,21 @@ SELECT {utc_date("kafka_ts")} AS arrival_date, delay_minutes, guarded, count(*)
         AS late_count
 FROM tried GROUP BY ALL
 """
+
+WATERMARK_CULPRITS = f"""
+WITH {_REPLAYED},
+losses AS (
+    SELECT clock, count(*) AS dropped_reports, max(slot_start) AS last_drop_slot FROM replayed
+    WHERE window_end <= watermark AND coalesce(window_end > guarded_clock - to_minutes(15), true)
+    GROUP BY clock, slot_start
+),
+charged AS (
+    SELECT * FROM losses JOIN dated ON event_ts = clock AND slot_start < last_drop_slot
+    QUALIFY row_number() OVER (
+        PARTITION BY last_drop_slot ORDER BY partition_id DESC, msg_offset DESC
+    ) = 1
+)
+SELECT partition_id, msg_offset, reporter.id AS reporter_id, kafka_ts, event_ts,
+    sum(dropped_reports)::BIGINT AS dropped_reports, max(last_drop_slot) AS last_drop_slot
+FROM charged GROUP BY ALL
+"""

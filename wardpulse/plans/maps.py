@@ -111,7 +111,7 @@ def incident_median_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearby_active_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active event in the API's store, find others of its category within 2 km and half
     an hour, across zone borders."""
-    start = F.unix_micros(parse_instant(F.col("start_ts_utc")))
+    start = F.unix_micros(parse_instant("start_ts_utc"))
     events = (
         read_table(spark, data_dir, "api_incidents")
         .where((F.col("status") == ACTIVE) & is_located("lat", "lon"))

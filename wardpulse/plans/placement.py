@@ -90,9 +90,8 @@ def zone_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*plain)
         .agg(F.count("*").alias("alike"), F.min(F.struct(*ZONE)).alias("spelling"))
     )
-    claims = (
-        read_table(spark, data_dir, "reports").groupBy(*ZONE).agg(F.count("*").alias("report_count"))
-    )
+    reports = read_table(spark, data_dir, "reports")
+    claims = reports.groupBy(*ZONE).agg(F.count("*").alias("report_count"))
     kind = (
         F.when(F.col("in_catalog"), "exact")
         .when(F.col("alike") == 1, "repaired")

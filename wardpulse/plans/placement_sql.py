@@ -56,7 +56,8 @@ QUALIFY row_number() OVER (
 """
 
 _PLAIN = f"""[
-    lower(nfc_normalize({trim_space("district")})), lower(nfc_normalize({trim_space("neighborhood")}))
+    lower(nfc_normalize({trim_space("district")})),
+    lower(nfc_normalize({trim_space("neighborhood")}))
 ]"""
 
 REPAIRED_NAMES = f"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardpulse.config import JobConfig
+from wardpulse.functions.evaluation import computed_once
 from wardpulse.functions.geo import is_located
 from wardpulse.functions.rules import is_dated_ahead, is_end, is_new
 from wardpulse.functions.text import is_filled
@@ -19,7 +21,12 @@ from wardpulse.sources.tables import read_table, spread_table
 VERSION_ORDER = ("kafka_ts", "is_archived", "reported_at", "description", "incident_lat")
 
 
-def report_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    broker: JobConfig | None = None,
+) -> DataFrame:
     """Tie citizens' signals to incidents, word them as reports and publish them as keyed JSON."""
     reports = word_reports(correlate(read_table(spark, data_dir, "citizen_signals")))
     records = encode_reports(reports).select(
@@ -32,17 +39,22 @@ def report_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.col("reporter.id").alias("reporter_id"),
         "msg_value",
     )
-    return publish_records(records, f"{output_folder(spark, output_dir, 'report_publish')}/topic")
+    folder = output_folder(spark, output_dir, "report_publish")
+    return publish_records(records, f"{folder}/topic", broker)
 
 
 def report_republish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    broker: JobConfig | None = None,
 ) -> DataFrame:
     """Encode the archived reports as keyed JSON records, to replay history through the topic."""
     records = encode_reports(spread_table(spark, data_dir, "reports"))
     return publish_records(
         records.select("report_id", "kafka_ts", "msg_key", "msg_value"),
         f"{output_folder(spark, output_dir, 'report_republish')}/topic",
+        broker,
     )
 
 
@@ -130,3 +142,25 @@ def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.count_if(breach).alias(name) for name, breach in breaches.items()],
         )
     )
+
+
+def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per arrival day the messages that lack a declared key or bring an undeclared one.
+
+    Decoding tolerates both in silence, so a producer that renames a key would go unnoticed.
+    """
+    keys, declared = F.col("keys"), F.lit(REPORT_SCHEMA.names)
+    deviations = F.create_map(
+        *(F.lit("missing"), F.array_except(declared, keys)),
+        *(F.lit("undeclared"), F.array_except(keys, declared)),
+    )
+    return (
+        parse_reports(spread_table(spark, data_dir, "report_topic"), fields=[])
+        .where("is_well_formed")
+        .withColumn("keys", computed_once(F.json_object_keys(F.col("msg_value").cast("string"))))
+        .where(keys != declared)
+        .select("kafka_ts", F.explode(deviations).alias("deviation", "keys"))
+        .select("kafka_ts", "deviation", F.explode(keys).alias("key"))
+        .groupBy(utc_date("kafka_ts").alias("arrival_date"), "deviation", "key")
+        .agg(F.count("*").alias("message_count"), F.min("kafka_ts").alias("first_seen_ts"))
+    )

@@ -1,6 +1,7 @@
 """The results of ``plans.reports`` in DuckDB SQL."""
 
 from wardpulse.operators.shared_sql import CORRELATED, IS_LOCATED, MESSAGES, utc_date
+from wardpulse.schemas import REPORT_SCHEMA
 
 # All of what is published but the JSON text, whose spelling is free.
 WORDED_REPORTS = f"""
@@ -54,3 +55,16 @@ SELECT {utc_date("kafka_ts")} AS arrival_date, source, count(*) AS report_count,
     count(*) - count(*) FILTER ({IS_LOCATED}) AS bad_position
 FROM reports GROUP BY ALL
 """
+
+KEY_DRIFT = f"""
+WITH {MESSAGES},
+keyed AS (
+    SELECT kafka_ts, json_keys(doc) AS keys,
+        unnest(list_distinct(keys || {REPORT_SCHEMA.names})) AS key
+    FROM objects WHERE doc IS NOT NULL
+)
+SELECT {utc_date("kafka_ts")} AS arrival_date,
+    if(key IN keys, 'undeclared', 'missing') AS deviation, key, count(*) AS message_count,
+    min(kafka_ts) AS first_seen_ts
+FROM keyed WHERE (key IN keys) <> (key IN {REPORT_SCHEMA.names}) GROUP BY ALL
+"""

@@ -59,7 +59,8 @@ CONSENSUS_REPORTER_AUDIT = f"""
 WITH {DATED_ARCHIVE},
 consensus AS (
     SELECT * FROM dated
-    QUALIFY report_kind = 'new' AND count(*) FILTER (report_kind = 'end') OVER (PARTITION BY {GROUP}) = 0
+    QUALIFY report_kind = 'new'
+        AND count(*) FILTER (report_kind = 'end') OVER (PARTITION BY {GROUP}) = 0
 )
 SELECT {GROUP}, count(*) AS new_count,
     count(DISTINCT report_id) + count(*) - count(report_id) AS distinct_reports,

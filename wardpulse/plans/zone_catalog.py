@@ -54,7 +54,7 @@ def merge_into_catalog(zones: DataFrame, submitted: DataFrame) -> DataFrame:
 
 
 def zones_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge submitted zone files into the catalog: the newest valid line replaces or adds a zone."""
+    """Merge submitted files into the catalog: the newest valid line replaces or adds a zone."""
     zones, lines = (read_table(spark, data_dir, table) for table in ("zones", "zone_lines"))
     folder = output_folder(spark, output_dir, "zones_upsert")
     return publish(merge_into_catalog(zones, _load_and_report(lines, folder)), f"{folder}/zones")

@@ -3,7 +3,6 @@
 import tempfile
 import uuid
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 BATCHES_PER_PACK = "spark.wardpulse.batchesPerPack"
@@ -11,8 +10,6 @@ BROADCAST_BYTES = "spark.wardpulse.broadcastBytes"
 ROWS_PER_TASK = "spark.wardpulse.rowsPerTask"
 
 SESSION_DEFAULTS = {
-    "spark.app.name": "wardpulse",
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,10 +20,13 @@ SESSION_DEFAULTS = {
 
 def build_session() -> SparkSession:
     """A session with ``SESSION_DEFAULTS`` wherever the cluster or ``spark-submit`` sets nothing."""
-    conf = SparkConf()
+    builder = SparkSession.builder.appName("wardpulse").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in SESSION_DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -12,13 +12,15 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def publish_records(records: DataFrame, folder: str, broker: JobConfig | None = None) -> DataFrame:
-    """Store records with ``msg_key`` and ``msg_value`` in ``folder`` and return them as stored.
+def produce(records: DataFrame, broker: JobConfig) -> None:
+    """Send records with ``msg_key`` and ``msg_value`` to the broker's topic, from the executors."""
+    options = {"kafka.bootstrap.servers": broker.bootstrap_servers, "topic": broker.topic}
+    to_kafka(records).write.format("kafka").options(**options).save()
+
 
-    Given a ``broker``, they are then also produced to its topic.
-    """
+def publish_records(records: DataFrame, folder: str, broker: JobConfig | None = None) -> DataFrame:
+    """Store records in ``folder``, produce them to a ``broker`` if given, and return them."""
     stored = publish(records, folder)
     if broker:
-        options = {"kafka.bootstrap.servers": broker.bootstrap_servers, "topic": broker.topic}
-        to_kafka(stored).write.format("kafka").options(**options).save()
+        produce(stored, broker)
     return stored

@@ -25,7 +25,7 @@ from wardpulse.session import output_folder
 from wardpulse.sinks.api import HttpSender, dry_run
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_csv import append_csv_batch
-from wardpulse.sources.tables import table_path
+from wardpulse.sources.tables import on_all_cores, table_path
 from wardpulse.sources.topic import read_topic
 from wardpulse.streaming.runner import cached, finish, replay_in_two, run_until, start
 
@@ -103,7 +103,9 @@ def start_decisions(
     return start(writer, config.checkpoint_dir, config.trigger)
 
 
-def _table_config(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> JobConfig:
+def _table_config(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str
+) -> JobConfig:
     folder = output_folder(spark, output_dir, job)
     return JobConfig(
         source_dir=table_path(spark, data_dir, "report_topic"),
@@ -149,9 +151,8 @@ def decisions_stream_restart(
     Open windows keep their counts, and reports for windows that had closed are dropped.
     """
     config = _table_config(spark, data_dir, output_dir, "decisions_stream_restart")
-    inbox = f"{config.output_dir}/inbox"
-    for records in replay_in_two(spark, data_dir, "report_topic", restart_at, inbox):
-        finish(start_decisions(records, config, send))
+    for records in replay_in_two(spark, config.source_dir, "report_topic", restart_at):
+        finish(start_decisions(on_all_cores(records, config.source_dir), config, send))
     run_no = F.when(F.col("batch_id") == 0, 1).otherwise(2)
     return (
         groups_table(spark, config.output_dir)

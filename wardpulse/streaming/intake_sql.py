@@ -26,7 +26,8 @@ WITH commits AS (
     FROM offset_log WHERE is_committed GROUP BY ALL
 ),
 records AS (
-    SELECT *, coalesce(end_offset, min(msg_offset) OVER (PARTITION BY partition_id)) AS resume_offset
+    SELECT *,
+        coalesce(end_offset, min(msg_offset) OVER (PARTITION BY partition_id)) AS resume_offset
     FROM report_topic LEFT JOIN commits USING (partition_id)
 )
 SELECT partition_id, resume_offset, count(*) FILTER (msg_offset >= resume_offset) AS records_read,

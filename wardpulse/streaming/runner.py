@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardpulse.functions.time import instant
 from wardpulse.sinks.batches import KeyedTable
-from wardpulse.sinks.tables import write_parquet_once
-from wardpulse.sources.tables import read_table, stream_files
+from wardpulse.sources.tables import stream_files
 
 POLL_SECONDS = 0.1
 
@@ -38,8 +37,8 @@ def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
     try:
         while query.isActive and not should_stop():
             time.sleep(POLL_SECONDS)
-        last_seen = _last_batch(query)
-        while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == last_seen:
+        done = _last_batch(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == done:
             time.sleep(POLL_SECONDS)
     finally:
         query.stop()
@@ -74,13 +73,14 @@ def start_upserts(
     return start(writer, checkpoint_dir, trigger)
 
 
-def replay_in_two(
-    spark: SparkSession, data_dir: str, table: str, cut: str, inbox: str
-) -> Iterator[DataFrame]:
+def replay_in_two(spark: SparkSession, path: str, table: str, cut: str) -> Iterator[DataFrame]:
     """Replay a table as it arrived: yield one stream twice, first holding only the rows that
-    arrived before the instant ``cut``, then the others too."""
-    rows = read_table(spark, data_dir, table)
+    arrived before the instant ``cut``, then the others too.
+
+    Nothing is copied. The stream has a source for each side of the cut, and at first the second
+    one looks at a pattern that matches no file.
+    """
     is_early = F.col("kafka_ts") < instant(cut)
-    for number, arrived in enumerate((is_early, ~is_early)):
-        write_parquet_once(rows.where(arrived), f"{inbox}/arrivals-{number}")
-        yield stream_files(spark, f"{inbox}/arrivals-*", table)
+    early = stream_files(spark, path, table).where(is_early)
+    for later_path in (f"{path}/{{nothing-yet}}", path):
+        yield early.union(stream_files(spark, later_path, table).where(~is_early))

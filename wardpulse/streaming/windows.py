@@ -31,7 +31,7 @@ from wardpulse.schemas import (
 from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_counts import counts_table, merge_reports
-from wardpulse.sources.tables import read_table, stream_table
+from wardpulse.sources.tables import read_table, stream_table, table_path
 from wardpulse.sources.topic import stream_topic_table
 from wardpulse.streaming.runner import finish, replay_in_two, start, start_upserts
 
@@ -56,7 +56,8 @@ def start_current_decisions(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_reports(counts_table(batch.sparkSession, f"{output_dir}/decisions"), batch, batch_id)
 
-    return start(reports.writeStream.foreachBatch(merge), f"{output_dir}/checkpoint", trigger)
+    needed = reports.select("reported_at", "report_kind", *ZONE_AND_TYPE)
+    return start(needed.writeStream.foreachBatch(merge), f"{output_dir}/checkpoint", trigger)
 
 
 def current_decisions_stream(
@@ -68,9 +69,9 @@ def current_decisions_stream(
     """Maintain the current decisions over two micro-batches of the archive, retracting those that
     later reports leave undecided."""
     folder = output_folder(spark, output_dir, "current_decisions_stream")
-    for reports in replay_in_two(spark, data_dir, "reports", second_batch_at, f"{folder}/inbox"):
-        needed = reports.select("reported_at", "report_kind", *ZONE_AND_TYPE)
-        finish(start_current_decisions(needed, folder))
+    archive = table_path(spark, data_dir, "reports")
+    for reports in replay_in_two(spark, archive, "reports", second_batch_at):
+        finish(start_current_decisions(reports, folder))
     return (
         counts_table(spark, f"{folder}/decisions")
         .read()
