@@ -123,8 +123,11 @@ def start_dedup(records: DataFrame, output_dir: str, trigger: str | None = None)
     )
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.withColumn("is_kept", is_kept).where("is_kept")
-        unique_reports(batch.sparkSession, output_dir).upsert(kept, batch_id)
+        table = unique_reports(batch.sparkSession, output_dir)
+        if table.has_batch(batch_id):
+            # Nothing is left to write, but the state store only advances if the batch is computed.
+            batch.count()
+        table.upsert(batch.withColumn("is_kept", is_kept).where("is_kept"), batch_id)
 
     both = first_positions.unionByName(reports, allowMissingColumns=True)
     writer = both.writeStream.outputMode("update").foreachBatch(keep_first)
