@@ -10,6 +10,15 @@ from tests.tangled import tangled_tables
 from wardpulse.schemas import TABLE_SCHEMAS
 from wardpulse.session import ROWS_PER_TASK
 
+# On tables this small, a job's time goes into planning and compiling it.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +29,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -3,8 +3,9 @@
 import json
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -121,6 +122,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows(actual), rows(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for a result, with all details."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def files_in(folder: str) -> dict[str, bytes]:
     """The content of every data file under a folder."""
     paths = [path for kind in ("parquet", "csv") for path in Path(folder).rglob(f"*.{kind}")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, physical_plan, run_sql
 from wardpulse.plans.api import (
     api_outages,
     api_reconcile,
@@ -257,7 +257,10 @@ def test_on_sample_tables(spark, sample_dir, job):
 @every_job
 def test_on_tangled_tables_as_if_huge(spark, tangled_dir, as_if_huge, job):
     assert run_sql(tangled_dir, JOB_SQL[job]).num_rows > 0
-    assert_matches_sql(job(spark, tangled_dir), tangled_dir, JOB_SQL[job])
+    result = job(spark, tangled_dir)
+    plan = physical_plan(result)
+    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert_matches_sql(result, tangled_dir, JOB_SQL[job])
 
 
 @every_job

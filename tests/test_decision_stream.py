@@ -1,6 +1,7 @@
 """The main streaming job: what it emits, drops and remembers."""
 
 import json
+import os
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 
 from tests.support import at, files_in, forget_last_commit, record, report, rows, run_sql
 from wardpulse.config import JobConfig
-from wardpulse.schemas import DECISION_SCHEMA
+from wardpulse.schemas import DECISION_SCHEMA, TABLE_SCHEMAS
 from wardpulse.sinks.api import dry_run
 from wardpulse.sinks.decision_csv import read_csv
 from wardpulse.sources.topic import read_topic
@@ -87,6 +88,32 @@ def test_decisions_change_go_quiet_and_close(job):
     assert job.query.lastProgress.stateOperators[0].numRowsDroppedByWatermark == 1
 
 
+def test_without_a_pause_reports_are_late_by_the_previous_batchs_watermark(spark, job, out):
+    batches = [
+        *[[report("new", 1)], [report("new", 2)], [report("end", 3)], [report("end", 60)]],
+        *[[report("new", 4), report("new", 41)], [report("new", 39)]],
+    ]
+    folder, known = Path(job.config.source_dir), set()
+    for age, reports in enumerate(batches):
+        job.add(*reports)
+        (file,) = set(folder.iterdir()) - known
+        os.utime(file, (age, age))
+        known.add(file)
+    reader = spark.readStream.schema(TABLE_SCHEMAS["report_topic"]).option("maxFilesPerTrigger", 1)
+    query = start_decisions(reader.parquet(str(folder)), job.config, dry_run)
+    finish(query)
+
+    assert rows(read_csv(spark, f"{out}/csv"), "batch_id", "window_start", "decision_reason") == [
+        (0, at(0), "unattended"),
+        (1, at(0), "consensus_new"),
+        (3, at(60), "resolved_only"),
+        (4, at(40), "unattended"),
+    ]
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsTotal for state in states] == [1, 1, 1, 2, 2, 2]
+    assert [state.numRowsDroppedByWatermark for state in states] == [0, 0, 0, 0, 0, 1]
+
+
 def test_a_decision_is_written_and_posted_in_full(job, mailbox, out):
     send, received = mailbox
     job.config = replace(job.config, city="Ulm", files_per_batch=1)

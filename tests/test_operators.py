@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, ordered, rows, settings
 from wardpulse.functions.time import MINUTE
 from wardpulse.operators.components import connected_components
+from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup, salted_join
 from wardpulse.operators.neighbours import Reach, nearby
 from wardpulse.operators.ordered import with_preceding
@@ -42,6 +43,14 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_huge):
     assert max(Counter(rows(joined)).values()) < 9_000 / 5
 
 
+def test_totals_are_the_same_for_hot_and_ordinary_keys(spark, either_scale):
+    values = [(key, n) for key, size in [("hot", 90), (None, 30), ("rare", 3)] for n in range(size)]
+    frame = spark.createDataFrame(values, "key string, value long")
+    totals = HotKeys(frame, ["key"]).with_totals(frame, total=F.sum("value"))
+    expected = [(key, n, sum(v for k, v in values if k == key)) for key, n in values]
+    assert rows(totals) == ordered(expected)
+
+
 def test_only_tables_that_measure_small_are_broadcast(spark):
     def is_small(length):
         table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))

@@ -29,6 +29,8 @@ def train(reports: DataFrame) -> PipelineModel | None:
         reports.where(is_filled("description") & is_filled("type"))
         .groupBy("description", "type")
         .agg(F.count("*").alias("weight"))
+        .transform(_with_terms)
+        .drop("description")
     )
     commonest = examples.groupBy("type").agg(*sums("weight")).orderBy(F.desc("weight"), "type")
     types = [row.type for row in commonest.take(MOST_TYPES)]
@@ -40,7 +42,7 @@ def train(reports: DataFrame) -> PipelineModel | None:
         NaiveBayes(weightCol="weight"),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(examples))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel | None, reports: DataFrame) -> DataFrame:

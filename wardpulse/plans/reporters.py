@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import max_if, min_if, sum_if
 from wardpulse.functions.rules import END, NEW, is_end, is_new
-from wardpulse.functions.time import HOUR, MINUTE, elapsed, slot_number, utc_date
+from wardpulse.functions.time import HOUR, MINUTE, elapsed, shifted, slot_number, utc_date
 from wardpulse.operators.decisions import dated_reports, with_window
 from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup
-from wardpulse.operators.ordered import so_far
+from wardpulse.operators.ordered import so_far, with_preceding
 from wardpulse.schemas import GROUP
 from wardpulse.session import materialize
 from wardpulse.sources.tables import read_table
@@ -20,6 +20,10 @@ SLOTS_PER_HOUR = HOUR // LEAST_REPORT_GAP
 NEUTRAL_TRUST = 0.5
 TRUST_ITERATIONS = 10
 
+_SLOT = ("reporter_id", "slot")
+# Of simultaneous reports the leaving ones go first, so no total is reached that never was.
+_EDGE_ORDER = ("hour_start", "enters")
+
 
 def named_reports(archive: DataFrame) -> DataFrame:
     """The dated reports that have a ``reporter_id``."""
@@ -27,44 +31,39 @@ def named_reports(archive: DataFrame) -> DataFrame:
     return named.withColumn("reporter_id", F.col("reporter.id"))
 
 
-def _activity_slots(reports: DataFrame) -> DataFrame:
-    """Per reporter and two-minute slot with reports: their number, span and ``hour_gain``.
-
-    As the start of an hour slides through a slot, that slot's reports leave the hour and those of
-    the slot an hour later enter it. ``hour_gain`` is the most that this adds at any point.
-    """
+def _hour_edges(reports: DataFrame) -> DataFrame:
+    """Rows that stand for ``weight`` reports at one time, once as they enter a sliding hour and
+    once as they leave it, each with the ``hour_start`` at which that happens and its ``slot``."""
     enters = F.col("enters")
-    passed_at = F.timestamp_micros(F.unix_micros("event_ts") - enters.cast("long") * HOUR)
-    # Of simultaneous reports the leaving ones go first, so no total is reached that never was.
-    sliding = so_far(Window.partitionBy("reporter_id", "slot").orderBy(passed_at, enters))
-    return (
-        reports.withColumn("enters", F.explode(F.lit([False, True])))
-        .withColumn("slot", slot_number(passed_at, LEAST_REPORT_GAP))
-        .withColumn("gain", F.sum(F.when(enters, 1).otherwise(-1)).over(sliding))
-        .groupBy("reporter_id", "slot")
-        .agg(
-            F.count_if(~enters).alias("reports"),
-            min_if(~enters, "event_ts").alias("first_ts"),
-            max_if(~enters, "event_ts").alias("last_ts"),
-            F.greatest(F.max("gain"), F.lit(0)).alias("hour_gain"),
-        )
-        .where(F.col("reports") > 0)
+    hour_start = shifted("event_ts", -enters.cast("long") * HOUR)
+    return reports.withColumn("enters", F.explode(F.lit([False, True]))).select(
+        "reporter_id",
+        slot_number(hour_start, LEAST_REPORT_GAP).alias("slot"),
+        hour_start.alias("hour_start"),
+        enters,
+        F.when(enters, F.col("weight")).otherwise(-F.col("weight")).alias("change"),
     )
 
 
-def activity_profiles(archive: DataFrame) -> DataFrame:
-    """Per reporter: reports (retries once), their span, active days, breaches and busiest hour.
+def _profiles(edges: DataFrame) -> DataFrame:
+    """Profiles from hour edges that have the running ``gain`` of reports within their slot.
 
-    Reports are first reduced to two-minute slots, so a flooding reporter costs a row per slot.
-    Within a slot, every report after the first comes too soon.
+    As the start of an hour slides through a slot, that slot's reports leave the hour and those of
+    the slot an hour later enter it. Within a slot, every report after the first comes too soon.
     """
-    reports = named_reports(archive).select("reporter_id", "report_id", "event_ts").distinct()
+    leaves = ~F.col("enters")
     by_slot = Window.partitionBy("reporter_id").orderBy("slot")
-    slots = _activity_slots(reports).withColumns(
-        {
-            "previous_ts": F.lag("last_ts").over(by_slot),
-            "in_hour": F.sum("reports").over(by_slot.rangeBetween(0, SLOTS_PER_HOUR - 1)),
-        }
+    slots = (
+        edges.groupBy(*_SLOT)
+        .agg(
+            (-sum_if(leaves, "change")).alias("reports"),
+            min_if(leaves, "hour_start").alias("first_ts"),
+            max_if(leaves, "hour_start").alias("last_ts"),
+            F.greatest(F.max("gain"), F.lit(0)).alias("hour_gain"),
+        )
+        .where(F.col("reports") > 0)
+        .withColumn("previous_ts", F.lag("last_ts").over(by_slot))
+        .withColumn("in_hour", F.sum("reports").over(by_slot.rangeBetween(0, SLOTS_PER_HOUR - 1)))
     )
     starts_day = ~utc_date("first_ts").eqNullSafe(utc_date("previous_ts"))
     starts_too_soon = elapsed("previous_ts", "first_ts") < LEAST_REPORT_GAP
@@ -78,6 +77,28 @@ def activity_profiles(archive: DataFrame) -> DataFrame:
     )
 
 
+def _profile_whole(reports: DataFrame) -> DataFrame:
+    distinct = reports.repartition("reporter_id").distinct().withColumn("weight", F.lit(1))
+    sliding = so_far(Window.partitionBy(*_SLOT).orderBy(*_EDGE_ORDER))
+    return _profiles(_hour_edges(distinct).withColumn("gain", F.sum("change").over(sliding)))
+
+
+def _profile_in_chunks(reports: DataFrame) -> DataFrame:
+    weight = F.count("*").alias("weight")
+    moments = reports.distinct().groupBy("reporter_id", "event_ts").agg(weight)
+    edges = with_preceding(_hour_edges(moments), _EDGE_ORDER, _SLOT, sums={"before": "change"})
+    return _profiles(edges.withColumn("gain", F.col("before") + F.col("change")))
+
+
+def activity_profiles(archive: DataFrame) -> DataFrame:
+    """Per reporter: reports (retries once), their span, active days, breaches and busiest hour.
+
+    A flooding reporter's reports are reduced to two-minute slots before they meet in one task.
+    """
+    reports = named_reports(archive).select("reporter_id", "report_id", "event_ts")
+    return HotKeys(reports, ["reporter_id"]).apply(reports, _profile_whole, _profile_in_chunks)
+
+
 def reporter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each citizen's reporting and count breaches of the two-minute gap between reports."""
     return activity_profiles(read_table(spark, data_dir, "reports"))

@@ -18,12 +18,18 @@ SESSION_DEFAULTS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session() -> SparkSession:
     """A session with ``SESSION_DEFAULTS`` wherever the cluster or ``spark-submit`` sets nothing."""
     builder = SparkSession.builder.appName("wardpulse").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in SESSION_DEFAULTS.items():
+    submitted, defaults = spark.sparkContext.getConf(), dict(SESSION_DEFAULTS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
@@ -54,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wardpulse-")
     if not context.getCheckpointDir():

@@ -1,6 +1,7 @@
 """Taking the topic in: landing its reports, removing retries and resuming a stopped reader."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.sources.topic import stream_topic_table
-from wardpulse.streaming.runner import cached, finish, start
+from wardpulse.streaming.runner import finish, start
 
 ACCEPTED = "accepted"
 
@@ -51,8 +52,7 @@ def quarantine(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
-def start_ingest(records: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
-    """Put each of a stream's topic records either in ``landed_reports`` or in ``quarantine``."""
+def _judged(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.names) -> DataFrame:
     outcome = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_well_formed"), "malformed")
@@ -60,20 +60,24 @@ def start_ingest(records: DataFrame, output_dir: str, trigger: str | None = None
         .when(~is_new() & ~is_end(), "bad_kind")
         .otherwise(ACCEPTED)
     )
+    return parse_reports(records, fields).withColumn("outcome", outcome)
+
+
+def start_ingest(records: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
+    """Put each of a stream's topic records either in ``landed_reports`` or in ``quarantine``.
+
+    Each output decodes the fields that it needs. That is quicker than caching whole reports, and
+    takes no room on the executors when a micro-batch is a long backlog.
+    """
     is_accepted = F.col("outcome") == ACCEPTED
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
-            spark = judged.sparkSession
-            landed_reports(spark, output_dir).append(judged.where(is_accepted), batch_id)
-            quarantine(spark, output_dir).append(judged.where(~is_accepted), batch_id)
+        accepted = _judged(batch).where(is_accepted).withColumn("event_date", utc_date("event_ts"))
+        landed_reports(batch.sparkSession, output_dir).append(accepted, batch_id)
+        refused = _judged(batch, ["report_id", "report_kind"]).where(~is_accepted)
+        quarantine(batch.sparkSession, output_dir).append(refused, batch_id)
 
-    judged_records = (
-        parse_reports(records)
-        .withColumns({"outcome": outcome, "event_date": utc_date("event_ts")})
-        .withColumn("msg_value", F.when(~is_accepted, F.col("msg_value")))
-    )
-    return start(judged_records.writeStream.foreachBatch(land), f"{output_dir}/checkpoint", trigger)
+    return start(records.writeStream.foreachBatch(land), f"{output_dir}/checkpoint", trigger)
 
 
 def report_ingest_stream(
