@@ -24,7 +24,7 @@ QUICK_PLANNING = {
 def spark():
     """A session in a zone with a half-hour offset and daylight saving, which must not matter."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

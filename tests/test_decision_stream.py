@@ -148,6 +148,13 @@ def test_a_decision_is_written_and_posted_in_full(job, mailbox, out):
     assert job.batches == [BatchReport(0, 1, 0), BatchReport(1, 0, 0)]
 
 
+@pytest.mark.parametrize("guarded", [False, True])
+def test_a_clock_that_runs_ahead_makes_others_late_unless_it_is_ignored(job, guarded):
+    job.config = replace(job.config, ignore_clocks_ahead=guarded)
+    job.take(report("new", 1), report("new", 9_000, kafka_ts=at(2)))
+    assert job.take(report("new", 3)) == ([(at(0), 2, 0, "consensus_new")] if guarded else [])
+
+
 def test_failed_calls_are_reported_and_stop_nothing(spark, job, out):
     def send(body):
         return {"fine": 204, "refused": 500}[json.loads(body)["category"]]

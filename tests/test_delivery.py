@@ -2,17 +2,19 @@
 
 import http.client
 import json
+import os
 import pickle
 import uuid
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_matches_sql, rows
 from wardpulse.plans.api import payload_delivery
 from wardpulse.plans.api_sql import DRY_RUN_OUTCOMES
 from wardpulse.schemas import PAYLOAD_SCHEMA
-from wardpulse.sinks.api import HttpSender
+from wardpulse.sinks.api import HttpSender, dry_run
 from wardpulse.sources.tables import read_table
 
 
@@ -39,6 +41,21 @@ def test_reading_the_outcomes_sends_nothing_again(spark, tangled_dir, tmp_path):
     assert outcomes.count() == len(list(tmp_path.iterdir()))
 
 
+def test_a_task_that_dies_is_rerun_and_its_outcomes_stored_once(spark, tangled_dir, tmp_path):
+    died = tmp_path / "died"
+
+    def send(body):
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (0, 0):
+            died.touch()
+            os._exit(1)
+        return dry_run(body)
+
+    outcomes = payload_delivery(spark, tangled_dir, send=send)
+    assert died.exists()
+    assert_matches_sql(outcomes.drop("body", "error"), tangled_dir, DRY_RUN_OUTCOMES)
+
+
 @pytest.fixture
 def connect():
     with mock.patch.object(http.client, "HTTPConnection") as connect:

@@ -56,6 +56,8 @@ def test_the_signals_of_a_hot_key_are_shared_by_all_tasks(spark, tables, as_if_h
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session.shared_folder(spark)
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert session.output_folder(spark, None, "job").startswith(f"{tmp_path}/job-")
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
+        assert session.output_folder(spark, None, "job").startswith(f"{tmp_path}/job-")

@@ -37,6 +37,7 @@ ENVIRONMENT = {
     "CITY": ("city", str),
     "TRIGGER": ("trigger", _trigger),
     "CSV_FILES_PER_BATCH": ("files_per_batch", _count),
+    "IGNORE_CLOCKS_AHEAD": ("ignore_clocks_ahead", _flag),
 }
 
 
@@ -46,6 +47,8 @@ class JobConfig:
 
     ``source_dir`` replaces the broker by a folder of topic records. Without a ``trigger`` the job
     takes what is there and stops. Without ``files_per_batch`` each task writes its own CSV file.
+    With ``ignore_clocks_ahead``, reports dated well after their arrival don't count, and so can't
+    push the watermark past honest ones.
     """
 
     bootstrap_servers: str = "localhost:9093"
@@ -60,6 +63,7 @@ class JobConfig:
     city: str = DEFAULT_CITY
     trigger: str | None = "30 seconds"
     files_per_batch: int | None = None
+    ignore_clocks_ahead: bool = False
 
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ) -> "JobConfig":

@@ -22,8 +22,3 @@ def min_if(condition: Column, column: str) -> Column:
 def max_if(condition: Column, column: str) -> Column:
     """The greatest value of a column over the rows that meet a condition, null without any."""
     return F.max(F.when(condition, F.col(column)))
-
-
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array of whole numbers."""
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

@@ -1,5 +1,9 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Keeping costly expressions from being built, or evaluated, more often than needed."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +11,20 @@ from pyspark.sql import functions as F
 def computed_once(value: Column) -> Column:
     """``value`` behind a generator, so that the optimizer doesn't copy it into later steps."""
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for as long as Spark keeps running.
+
+    Building a large one takes hundreds of calls into the JVM, in every micro-batch of a stream.
+    """
+
+    @cache
+    def in_context(context: SparkContext, *arguments, **named):
+        return build(*arguments, **named)
+
+    @wraps(build)
+    def remembered(*arguments, **named):
+        return in_context(SparkContext.getOrCreate(), *arguments, **named)
+
+    return remembered

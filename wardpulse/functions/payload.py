@@ -1,13 +1,9 @@
-"""A decision as the incident API knows it.
-
-The larger expressions are cached, since a live job asks for them in every micro-batch.
-"""
-
-from functools import cache
+"""A decision as the incident API knows it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardpulse.functions.evaluation import built_once
 from wardpulse.functions.geo import finite_or_null
 from wardpulse.functions.rules import RESOLVED_ONLY
 from wardpulse.functions.text import or_empty
@@ -22,7 +18,7 @@ CLOSED = "closed"
 DESCRIPTION_FORMAT = "status=%s; rule=%s; new=%d; end=%d; district=%s; neighborhood=%s"
 
 
-@cache
+@built_once
 def event_id() -> Column:
     """The API's key for a decision: zone, type and window start in milliseconds, joined by ``_``.
 
@@ -32,7 +28,7 @@ def event_id() -> Column:
     return F.concat_ws("_", *map(or_empty, ZONE_AND_TYPE), start)
 
 
-@cache
+@built_once
 def event_status() -> Column:
     """``closed`` for a decision made of closings alone, else ``active``."""
     closings_alone = (F.col("end_count") > 0) & (F.col("new_count") == 0)
@@ -52,7 +48,7 @@ def event_description() -> Column:
     )
 
 
-@cache
+@built_once
 def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
     """The twelve payload fields of a decision row. Unknown text is empty, unknown numbers 0."""
     values = {
@@ -72,7 +68,7 @@ def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
     return tuple(values[name].alias(name) for name in PAYLOAD_SCHEMA.names)
 
 
-@cache
+@built_once
 def payload_body() -> Column:
     """The row's payload fields as one JSON object."""
     fields = [
@@ -82,7 +78,7 @@ def payload_body() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-@cache
+@built_once
 def call_succeeded() -> Column:
     """Whether the row's ``status_code`` is 200 to 299; false for a call that raised."""
     return F.col("status_code").isNotNull() & F.col("status_code").between(200, 299)

@@ -1,10 +1,9 @@
 """The business rules: what counts as an opening or a closing, and what a group's counts decide."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardpulse.functions.evaluation import built_once
 from wardpulse.functions.time import MINUTE, SECOND, elapsed
 
 # Report kinds and decision reasons, as they are spelled in messages and outputs.
@@ -23,13 +22,13 @@ TRIGGER = 30 * SECOND
 CLOCK_TOLERANCE = 5 * MINUTE
 
 
-@cache
+@built_once
 def is_new() -> Column:
     """Whether the report opens or confirms an incident; never null."""
     return F.col("report_kind").eqNullSafe(NEW)
 
 
-@cache
+@built_once
 def is_end() -> Column:
     """Whether the report says that an incident is over; never null."""
     return F.col("report_kind").eqNullSafe(END)
@@ -40,7 +39,7 @@ def kind_counts() -> list[Column]:
     return [F.count_if(is_new()).alias("new_count"), F.count_if(is_end()).alias("end_count")]
 
 
-@cache
+@built_once
 def decision_reason(new_count: str = "new_count", end_count: str = "end_count") -> Column:
     """What a group's counts decide; null if it has both kinds of report, or neither.
 
@@ -67,5 +66,5 @@ def is_active_decision() -> Column:
 
 
 def is_dated_ahead(event_ts: str = "event_ts") -> Column:
-    """Whether the report claims a time too far after its own arrival."""
-    return elapsed("kafka_ts", event_ts) > CLOCK_TOLERANCE
+    """Whether the report claims a time too far after its own arrival; never null."""
+    return F.coalesce(elapsed("kafka_ts", event_ts) > CLOCK_TOLERANCE, F.lit(False))

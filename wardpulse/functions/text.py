@@ -33,7 +33,6 @@ def nulls_last(*columns: str) -> list[Column]:
     ]
 
 
-@F.pandas_udf(STRING)
 def _composed_lower(names: pd.Series) -> pd.Series:
     return names.astype("string").str.normalize("NFC").str.lower()
 
@@ -43,4 +42,4 @@ def plain_form(name: Column | str) -> Column:
 
     Spark has no Unicode normalization, so this runs in Python: apply it to distinct names.
     """
-    return _composed_lower(trim_space(name))
+    return F.pandas_udf(_composed_lower, STRING)(trim_space(name))

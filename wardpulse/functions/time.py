@@ -3,11 +3,11 @@
 Durations are integers of microseconds throughout the library, written like ``10 * MINUTE``.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardpulse.functions.evaluation import built_once
+
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
@@ -64,7 +64,7 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
-@cache
+@built_once
 def parse_instant(column: str) -> Column:
     """Read ISO-8601 text, cut to microseconds. Zoneless text is local time; other text is null.
 

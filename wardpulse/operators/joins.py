@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wardpulse.functions.aggregates import array_sum
 from wardpulse.session import broadcast_limit, materialize, rows_per_task
 
 # Any key beyond the hottest ones holds under 1/HOT_KEYS of the rows, and is joined unsalted.
@@ -71,7 +70,7 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
         return reduce(add, fields, F.lit(16))
     if isinstance(kind, ArrayType):
         each = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
-        return F.coalesce(array_sum(each), F.lit(0)) + 16
+        return F.coalesce(F.aggregate(each, F.lit(0), lambda a, b: a + b), F.lit(0)) + 16
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     return F.lit(8)

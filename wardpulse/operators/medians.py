@@ -11,7 +11,7 @@ from math import pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.operators.hot_keys import HotKeys
@@ -66,13 +66,16 @@ def weiszfeld(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.
     return solutions
 
 
-@F.arrow_udf(_SOLUTION)
-def _solve(groups: pa.Array) -> pa.Array:
+def _solve_lists(groups: pa.Array) -> pa.Array:
     lat, lon, weight = (field.to_numpy() for field in groups.flatten().flatten())
     solutions = weiszfeld(lat + 1j * lon, weight, groups.value_lengths().to_numpy())
     return pa.StructArray.from_arrays(list(solutions.T), _SOLUTION.names)
 
 
+def _solve(weighted_points: Column) -> Column:
+    return F.arrow_udf(_solve_lists, _SOLUTION)(weighted_points)
+
+
 def _try_positions(points: DataFrame, key: str, trials: Lookup) -> DataFrame:
     """Each trial position with its exact mean distance, and the ``solution`` of its summary."""
     north, east = F.col("lat") - F.col("median_lat"), F.col("lon") - F.col("median_lon")

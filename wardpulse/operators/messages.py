@@ -1,13 +1,12 @@
 """Reports from and to the JSON messages of the topic. Works on batches and streams alike."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardpulse.functions.evaluation import computed_once
+from wardpulse.functions.evaluation import built_once, computed_once
 from wardpulse.functions.geo import finite_or_null
 from wardpulse.functions.rules import END, NEW, is_end, is_new
 from wardpulse.functions.text import or_empty
@@ -30,7 +29,7 @@ _STRICT_JSON = {
 }
 
 
-@cache
+@built_once
 def _marked_text(column: str) -> Column:
     """UTF-8 text that ends in a brace, with the key ``_last`` put before that; otherwise null.
 

@@ -16,8 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardpulse.functions.aggregates import array_sum
-from wardpulse.functions.evaluation import computed_once
+from wardpulse.functions.aggregates import sum_if
 from wardpulse.functions.geo import EARTH_RADIUS_METRES, great_circle_metres
 from wardpulse.operators.joins import Lookup
 from wardpulse.session import materialize
@@ -60,7 +59,7 @@ class Reach:
     def cell(self, point: Column, level: int) -> Column:
         """The cell that holds a point."""
         places = [self.index(axis, point[axis], level).alias(axis) for axis in _AXES]
-        return F.struct(point.category.alias("category"), *places)
+        return F.struct(F.lit(level).alias("level"), point.category.alias("category"), *places)
 
 
 def _length(sides: list[Column]) -> Column:
@@ -87,48 +86,58 @@ def _first_visits(members: DataFrame, reach: Reach) -> DataFrame:
         value, far = F.col("point")[axis], reach.along(axis)
         span = F.sequence(reach.index(axis, value - far, 0), reach.index(axis, value + far, 0))
         visits = visits.withColumn(axis, F.explode(span))
-    cell = F.struct(F.col("point.category").alias("category"), *_AXES)
+    cell = F.struct(F.lit(0).alias("level"), F.col("point.category").alias("category"), *_AXES)
     return visits.select("point", cell.alias("cell"), F.lit(True).alias("uncounted"))
 
 
-def _chord_to(member: Column, reach: Reach) -> Column:
-    """The straight distance from ``point`` to another site that is near in time, else null."""
-    point = F.col("point")
+def _chord_to_member(reach: Reach) -> Column:
+    """The straight distance from ``point`` to another ``member`` near in time, else null."""
+    point, member = F.col("point"), F.col("member")
     eligible = (F.abs(point.t - member.t) <= reach.duration) & (point.id != member.id)
     return F.when(eligible, _length([point[axis] - member[axis] for axis in _SPACE]))
 
 
-def _compare(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """What visitors find by going through the short lists of the uncrowded cells' members."""
-    cells = members.groupBy("cell").agg(F.collect_list("member").alias("members"))
-    chords = F.transform("members", lambda member: _chord_to(member, reach))
+def _metres_to_member() -> Column:
+    return great_circle_metres(F.col("point"), F.col("member"))
 
-    def metres_to(member: Column) -> Column:
-        return great_circle_metres(F.col("point"), member)
 
-    def is_near(member: Column, place: Column) -> Column:
-        chord = F.get("chords", place)
-        at_the_edge = F.when(chord <= reach.chord + SLACK, metres_to(member) <= reach.metres)
-        return (chord <= reach.chord - SLACK) | at_the_edge
+def _is_near(reach: Reach) -> Column:
+    """Whether ``member`` is near ``point``. The cheap chord decides, except at the very edge."""
+    chord = _chord_to_member(reach)
+    at_the_edge = F.when(chord <= reach.chord + SLACK, _metres_to_member() <= reach.metres)
+    return (chord <= reach.chord - SLACK) | at_the_edge
 
-    def weight_if_near(member: Column, place: Column) -> Column:
-        return F.when(is_near(member, place), member.weight).otherwise(0)
 
-    def may_be_nearest(member: Column, place: Column) -> Column:
-        is_closest = F.get("chords", place) <= F.col("least_chord") + MILLIMETRE + SLACK
-        return F.when(is_closest, is_near(member, place))
+def _compare(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """What visitors find by looking at every member of the sparse cells that they visit."""
+    return (
+        Lookup(members, ["cell"])
+        .join(visits, condition=_is_near(reach))
+        .select(
+            "point.id",
+            F.col("member.weight").alias("near"),
+            _candidate(F.col("member.id"), _metres_to_member()).alias("nearest"),
+        )
+    )
+
 
-    candidates = F.transform(
-        F.filter("members", may_be_nearest), lambda one: _candidate(one.id, metres_to(one))
+def _compare_in_crowds(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """``_compare`` for the parts of crowded cells, where near members are many.
+
+    A first pass only adds up numbers, so that just the closest members become candidates.
+    """
+    cells, chord = Lookup(members, ["cell"]), _chord_to_member(reach)
+    tallies = (
+        cells.join(visits, condition=_is_near(reach))
+        .groupBy("point.id")
+        .agg(sum_if(F.col("uncounted"), "member.weight").alias("near"), F.min(chord).alias("least"))
     )
-    near = F.when(F.col("uncounted"), array_sum(F.transform("members", weight_if_near)))
+    is_closest = F.when(chord <= F.col("least") + MILLIMETRE + SLACK, _is_near(reach))
+    candidate = _candidate(F.col("member.id"), _metres_to_member())
     return (
-        Lookup(cells, ["cell"])
-        .join(visits)
-        .withColumn("chords", computed_once(chords))
-        .withColumn("least_chord", computed_once(F.array_min("chords")))
-        .where(F.col("least_chord") <= reach.chord + SLACK)
-        .select("point.id", near.alias("near"), F.array_min(candidates).alias("nearest"))
+        cells.join(visits.join(tallies, F.col("point.id") == F.col("id")), condition=is_closest)
+        .groupBy("id")
+        .agg(F.max("near").alias("near"), F.min(candidate).alias("nearest"))
     )
 
 
@@ -160,7 +169,7 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
             point,
             "part",
             closest.alias("closest"),
-            _chord_to(member, reach).alias("witnessed"),
+            _chord_to_member(reach).alias("witnessed"),
             F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
             (uncounted & ~covered).alias("uncounted"),
         )
@@ -177,13 +186,13 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
 def _findings(sites: DataFrame, reach: Reach, crowd: int) -> Iterator[DataFrame]:
     """Rows of a site's ``id`` with a number ``near`` it, a ``nearest`` candidate, or both."""
     members = _members(sites, reach)
-    visits = _first_visits(members, reach)
+    visits, opened = _first_visits(members, reach), []
     for level in range(1, DEEPEST_LEVEL + 1):
         sizes = members.groupBy("cell").agg(F.count("*").alias("sites"))
         crowded = Lookup(sizes.where(F.col("sites") > crowd), ["cell"])
         if crowded.is_empty:
             break
-        yield _compare(visits, crowded.join(members, "anti"), reach)
+        opened.append((visits, crowded.join(members, "anti")))
         crowds = materialize(
             crowded.join(members, "semi").withColumn("part", reach.cell(F.col("member"), level))
         )
@@ -191,7 +200,10 @@ def _findings(sites: DataFrame, reach: Reach, crowd: int) -> Iterator[DataFrame]
         yield descended.select("id", "near")
         visits = descended.where(F.col("cell").isNotNull()).select(*visits.columns)
         members = crowds.select("member", F.col("part").alias("cell"))
-    yield _compare(visits, members, reach)
+    sparse, *deeper = *opened, (visits, members)
+    yield _compare(*sparse, reach)
+    if deeper:
+        yield _compare_in_crowds(*[reduce(DataFrame.union, side) for side in zip(*deeper)], reach)
 
 
 def nearby(events: DataFrame, reach: Reach, crowd: int = CROWD) -> DataFrame:

@@ -24,8 +24,12 @@ def _is_local(spark: SparkSession) -> bool:
 
 def build_session() -> SparkSession:
     """A session with ``SESSION_DEFAULTS`` wherever the cluster or ``spark-submit`` sets nothing."""
-    builder = SparkSession.builder.appName("wardpulse").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    spark = (
+        SparkSession.builder.appName("wardpulse")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     submitted, defaults = spark.sparkContext.getConf(), dict(SESSION_DEFAULTS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardpulse import files
 from wardpulse.config import JobConfig
 from wardpulse.functions.payload import DEFAULT_CITY, payload_columns
-from wardpulse.functions.rules import is_decided
+from wardpulse.functions.rules import is_dated_ahead, is_decided
 from wardpulse.operators.decisions import judge_windows
 from wardpulse.operators.delivery import OUTCOME_SCHEMA, Sender, deliver
 from wardpulse.operators.messages import dated_messages
@@ -95,8 +95,11 @@ def start_decisions(
             f"{config.output_dir} was written under another checkpoint, whose batch ids a new one "
             "would repeat. Use that checkpoint, or a new output folder."
         )
+    reports = dated_messages(records)
+    if config.ignore_clocks_ahead:
+        reports = reports.where(~is_dated_ahead())
     writer = (
-        judge_windows(dated_messages(records))
+        judge_windows(reports)
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: on_batch(emit_batch(batch, batch_id, config, send)))
     )
