@@ -18,7 +18,7 @@ from wardpulse.operators.decisions import with_decision
 from wardpulse.operators.ordered import so_far
 from wardpulse.operators.watermarks import is_late, slotted_reports, with_clocks
 from wardpulse.schemas import GROUP, RECORD_ID, ZONE_AND_TYPE
-from wardpulse.sources.tables import read_table, spread_table
+from wardpulse.sources.tables import spread_table
 
 COMPARED_DELAY_MINUTES = (5, 10, 15, 30, 60)
 
