@@ -1,5 +1,8 @@
 """Streams give the same result however their input is cut up, and across restarts and replays."""
 
+from itertools import pairwise
+from pathlib import Path
+
 import pytest
 
 from tests.support import (
@@ -110,6 +113,17 @@ def test_the_registry_writes_only_the_incidents_that_change(spark, tables, out):
     assert rows(changes, "incident_id", "signal_count", "incident_state") == [(2, 2, "closed")]
 
 
+def test_signals_in_order_carry_on_without_reading_the_earlier_ones(spark, tables, out):
+    signals = tangled_tables(seed=4)["citizen_signals"]
+    for after, until in pairwise([at(-60), at(-10), at(10), at(60)]):
+        data_dir = tables(citizen_signals=[s for s in signals if after < s["signal_ts"] <= until])
+        with settings(spark, {BATCHES_PER_PACK: "9"}):
+            registry = incident_registry_stream(spark, data_dir, out)
+        assert_matches_sql(registry, data_dir, INCIDENT_REGISTRY)
+        for file in files_in(f"{out}/signals"):
+            Path(file).write_text("damaged for the test")
+
+
 def test_a_late_report_joins_two_sessions(spark, tables, out):
     def sessions_after(*minutes):
         data_dir = tables(reports=[report("new", minute) for minute in minutes])

@@ -22,8 +22,13 @@ from wardpulse.operators.joins import join_on
 from wardpulse.operators.ordered import CHUNK, Chunks, preceding, so_far
 from wardpulse.schemas import ZONE_AND_TYPE
 
+# The intents of signals besides END, and the states of incidents.
 FRESH = "fresh"
 REUSE = "reuse"
+ACTIVE = "active"
+CLOSED = "closed"
+REPLACED = "replaced"
+
 SIGNAL_ORDER = ("signal_ts", "signal_id")
 SIGNAL_COLUMNS = (*ZONE_AND_TYPE, *SIGNAL_ORDER, "intent")
 
@@ -125,22 +130,26 @@ def _correlate_in_chunks(signals: DataFrame) -> DataFrame:
     return _tied(bordered, _STRETCH, signals.columns)
 
 
-def correlate(signals: DataFrame) -> DataFrame:
+def correlate(signals: DataFrame, active: DataFrame | None = None) -> DataFrame:
     """The taken signals, copies once, each with the incident that it opens, joins or closes.
 
     Adds ``incident_id`` (the id of the signal that opened it), ``report_kind``, ``opens_incident``
-    and ``is_latest``, which marks the last signal of each zone and type.
+    and ``is_latest``, which marks the last signal of each zone and type. ``active`` has the zone,
+    type and ``incident_id`` of the incidents that are active before the first signal.
     """
     taken = taken_signals(signals)
-    return HotKeys(taken, ZONE_AND_TYPE).apply(taken, _correlate_whole, _correlate_in_chunks)
+    if active is not None:
+        # An undated signal sorts first, and so opens its incident again.
+        opener = F.col("incident_id").alias("signal_id"), F.lit(FRESH).alias("intent")
+        taken = taken.unionByName(active.select(*ZONE_AND_TYPE, *opener), allowMissingColumns=True)
+    tied = HotKeys(taken, ZONE_AND_TYPE).apply(taken, _correlate_whole, _correlate_in_chunks)
+    return tied.where(F.col("signal_ts").isNotNull())
 
 
 def incident_registry(correlated: DataFrame, *measures: Column) -> DataFrame:
     """One row per incident of correlated signals: its span, size, state and ``measures``."""
     state = (
-        F.when(F.bool_or(is_end()), "closed")
-        .when(F.bool_or("is_latest"), "active")
-        .otherwise("replaced")
+        F.when(F.bool_or(is_end()), CLOSED).when(F.bool_or("is_latest"), ACTIVE).otherwise(REPLACED)
     )
     return correlated.groupBy("incident_id", *ZONE_AND_TYPE).agg(
         F.min("signal_ts").alias("opened_ts"),

@@ -14,7 +14,7 @@ from wardpulse.functions.time import (
     slot_start,
     utc_date,
 )
-from wardpulse.operators.correlate import SIGNAL_COLUMNS, correlate, incident_registry
+from wardpulse.operators.correlate import ACTIVE, SIGNAL_COLUMNS, correlate, incident_registry
 from wardpulse.operators.incidents import first_opening, incident_reports, incident_spans
 from wardpulse.operators.joins import Lookup
 from wardpulse.operators.ordered import with_preceding
@@ -41,7 +41,7 @@ def active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     citizens = F.count_distinct("citizen_id").alias("citizen_count")
     return (
         incident_registry(correlate(signals), citizens)
-        .where(F.col("incident_state") == "active")
+        .where(F.col("incident_state") == ACTIVE)
         .select(
             *ZONE_AND_TYPE,
             "incident_id",

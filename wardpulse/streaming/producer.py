@@ -5,13 +5,12 @@ micro-batch comes. Within a micro-batch, signals go by their own time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.config import JobConfig
 from wardpulse.functions.rules import is_new
 from wardpulse.functions.time import DAY, slot_number
-from wardpulse.operators.correlate import FRESH, correlate, taken_signals
+from wardpulse.operators.correlate import correlate, taken_signals
 from wardpulse.operators.joins import Lookup
 from wardpulse.operators.messages import encode_reports, word_reports
 from wardpulse.schemas import (
@@ -23,7 +22,7 @@ from wardpulse.schemas import (
     ZONE_AND_TYPE_SCHEMA,
     schema_of,
 )
-from wardpulse.session import output_folder
+from wardpulse.session import materialize, output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable, PackedLog
 from wardpulse.sinks.topic import produce
 from wardpulse.sources.tables import stream_table
@@ -41,26 +40,18 @@ def published_records(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, f"{output_dir}/topic", RECORD_SCHEMA)
 
 
-def _with_active_incidents(signals: DataFrame, latest: KeyedTable) -> DataFrame:
-    """Add for each active incident an undated signal, which sorts first and so opens it again."""
-    touched = Lookup(signals.select(*ZONE_AND_TYPE).distinct(), ZONE_AND_TYPE)
-    active = latest.search(touched).where(is_new())
-    openers = active.select(
-        *ZONE_AND_TYPE, F.col("incident_id").alias("signal_id"), F.lit(FRESH).alias("intent")
-    )
-    return signals.unionByName(openers, allowMissingColumns=True)
-
-
 def _tie(signals: DataFrame, batch_id: int, output_dir: str) -> DataFrame:
     """The signals of a micro-batch that no earlier one had, each with its incident."""
     spark = signals.sparkSession
     tied_log = PackedLog(spark, f"{output_dir}/signals", _TIED_SCHEMA, pack_by="day_no")
     latest = KeyedTable(spark, f"{output_dir}/latest", _LATEST_SCHEMA, ZONE_AND_TYPE)
+    active = None
     if tied_log.batches():
         arrived = Lookup(signals.distinct(), ["signal_id", "day_no"])
-        unseen = arrived.rows.join(tied_log.search(arrived), "signal_id", "anti")
-        signals = _with_active_incidents(unseen, latest)
-    tied_log.append(correlate(signals).where(F.col("signal_ts").isNotNull()), batch_id)
+        signals = materialize(arrived.rows.join(tied_log.search(arrived), "signal_id", "anti"))
+        touched = Lookup(signals.select(*ZONE_AND_TYPE).distinct(), ZONE_AND_TYPE)
+        active = materialize(latest.search(touched).where(is_new()))
+    tied_log.append(correlate(signals, active), batch_id)
     tied = tied_log.read_batch(batch_id)
     latest.upsert(tied.where("is_latest"), batch_id)
     return tied

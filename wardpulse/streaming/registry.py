@@ -1,15 +1,18 @@
 """The live registry of incidents, kept from the stream of citizens' signals.
 
-Signals may arrive in any order and more than once. A micro-batch replays each zone and type that
-it touches from the opening of the incident that its earliest signal falls into: normally the
-active one. What came before that opening can't change.
+Normally a micro-batch just carries on from the active incidents. But signals may arrive in any
+order and more than once. A zone and type that gets one out of order is replayed from the log of
+signals, starting with the incident that it falls into; what came before that can't change.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardpulse.functions.aggregates import max_if, sums
 from wardpulse.operators.correlate import (
+    ACTIVE,
+    REPLACED,
     SIGNAL_COLUMNS,
     SIGNAL_ORDER,
     correlate,
@@ -49,20 +52,60 @@ def _moment(ts: str, signal_id: str) -> Column:
     return F.struct(F.col(ts).alias("ts"), F.col(signal_id).alias("signal_id"))
 
 
-def _revise(table: KeyedTable, arrived: DataFrame, signals: DataFrame, batch_id: int) -> None:
-    sent, opened = _moment(*SIGNAL_ORDER), _moment("opened_ts", "incident_id")
-    since = F.col("since")
-    touched = Lookup(arrived.groupBy(*ZONE_AND_TYPE).agg(F.min(sent).alias("since")), ZONE_AND_TYPE)
-    stored = materialize(table.search(touched))
-    openings = touched.join(stored, "semi", opened <= since).groupBy(*ZONE_AND_TYPE)
-    replayed = Lookup(
-        touched.rows.union(openings.agg(F.max(opened)))
-        .groupBy(*ZONE_AND_TYPE)
-        .agg(F.min(since).alias("since")),
-        ZONE_AND_TYPE,
+def _recent_incidents(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The stored incidents that the ``arrived`` signals might change, each with ``since``: the
+    earliest of those signals for its zone and type.
+
+    These are the last incident to have gone quiet before that moment, and all later ones.
+    """
+    earliest = F.min(_moment(*SIGNAL_ORDER)).alias("since")
+    touched = Lookup(arrived.groupBy(*ZONE_AND_TYPE).agg(earliest), ZONE_AND_TYPE)
+    versions, last_ts = touched.join(table.history()), F.col("last_signal_ts")
+    quiet = max_if(last_ts < F.col("since.ts"), "last_signal_ts").alias("quiet_ts")
+    recent = Lookup(versions.groupBy(*ZONE_AND_TYPE).agg(quiet), ZONE_AND_TYPE).join(
+        table.history(), "semi", last_ts >= F.coalesce("quiet_ts", last_ts)
+    )
+    ids = Lookup(recent.select("incident_id").distinct(), ["incident_id"])
+    return materialize(touched.join(table.search(ids)))
+
+
+def _replays(recent: DataFrame) -> Lookup:
+    """The zones and types that got a signal out of order, each with its replay's ``outset``."""
+    opened, since = _moment("opened_ts", "incident_id"), F.col("since")
+    starts = recent.groupBy(*ZONE_AND_TYPE).agg(
+        F.coalesce(F.max(F.when(opened <= since, opened)), F.min(since)).alias("outset"),
+        F.bool_or(F.col("last_signal_ts") >= since.ts).alias("is_disordered"),
     )
-    revised = incident_registry(correlate(replayed.join(signals, "semi", sent >= since)))
-    table.replace(replayed.join(stored, "semi", opened >= since), materialize(revised), batch_id)
+    return Lookup(starts.where("is_disordered"), ZONE_AND_TYPE)
+
+
+def _carry_on(active: DataFrame, signals: DataFrame) -> DataFrame:
+    """What becomes of the ``active`` incidents, and the new ones, after further ``signals``."""
+    return (
+        incident_registry(correlate(signals, active))
+        .unionByName(active.drop("incident_state"), allowMissingColumns=True)
+        .groupBy("incident_id", *ZONE_AND_TYPE)
+        .agg(
+            F.min("opened_ts").alias("opened_ts"),
+            F.max("last_signal_ts").alias("last_signal_ts"),
+            *sums("signal_count"),
+            F.coalesce(F.max("incident_state"), F.lit(REPLACED)).alias("incident_state"),
+        )
+    )
+
+
+def _revise(table: KeyedTable, signal_log: PackedLog, batch_id: int) -> None:
+    arrived = signal_log.read_batch(batch_id)
+    recent = _recent_incidents(table, arrived)
+    replays, stored, outset = _replays(recent), recent.drop("since"), F.col("outset")
+    active = replays.join(stored.where(F.col("incident_state") == ACTIVE), "anti")
+    signals, outdated = arrived, active
+    if not replays.is_empty:
+        replayed = replays.join(signal_log.read(), "semi", _moment(*SIGNAL_ORDER) >= outset)
+        signals = materialize(replays.join(arrived, "anti").union(replayed.drop("batch_id")))
+        undone = replays.join(stored, "semi", _moment("opened_ts", "incident_id") >= outset)
+        outdated = active.union(undone)
+    table.replace(outdated, materialize(_carry_on(active, signals)), batch_id)
 
 
 def start_registry(
@@ -76,11 +119,10 @@ def start_registry(
             return
         signal_log = PackedLog(batch.sparkSession, f"{output_dir}/signals", batch.schema)
         signal_log.append(batch, batch_id)
-        arrived = signal_log.read_batch(batch_id)
         if table.batches():
-            _revise(table, arrived, signal_log.read().drop("batch_id"), batch_id)
+            _revise(table, signal_log, batch_id)
         else:
-            table.upsert(incident_registry(correlate(arrived)), batch_id)
+            table.upsert(incident_registry(correlate(signal_log.read_batch(batch_id))), batch_id)
 
     taken = taken_signals(signals).select(*SIGNAL_COLUMNS)
     return start(taken.writeStream.foreachBatch(register), f"{output_dir}/checkpoint", trigger)
