@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, ordered, rows, settings
 from wardpulse.functions.time import MINUTE
+from wardpulse.operators import spatial
 from wardpulse.operators.components import connected_components
 from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup, salted_join
@@ -94,6 +95,11 @@ def test_zones_of_all_sizes_are_assigned_from_a_broadcast_grid(spark, tangled_di
     assert_matches_sql(zone_assign(spark, tangled_dir), tangled_dir, ASSIGNED_ZONES)
 
 
+def test_zones_are_assigned_where_too_many_boxes_share_a_cell(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr(spatial, "LONGEST_LIST", 1)
+    assert_matches_sql(zone_assign(spark, tangled_dir), tangled_dir, ASSIGNED_ZONES)
+
+
 def metres_between(one, other):
     (lat, lon), (other_lat, other_lon) = (map(math.radians, event[3:]) for event in (one, other))
     east = math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2

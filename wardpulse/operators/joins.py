@@ -46,17 +46,19 @@ def salted_join(
     """
     share = rows_per_task(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(
+    hot = materialize(
         facts.groupBy(key_hash.alias("_hot"))
         .agg(F.ceil(F.count("*") / share).alias("_splits"))
         .where(F.col("_splits") > 1)
         .orderBy(F.desc("_splits"), "_hot")
         .limit(HOT_KEYS)
     )
+    if hot.isEmpty():
+        return join_on(facts, lookup, keys, how, condition)
     splits = F.least(F.coalesce("_splits", F.lit(1)), F.lit(MOST_SPLITS))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(hot, key_hash == F.col("_hot"), "left")
+        marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_splits")
 
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), splits))

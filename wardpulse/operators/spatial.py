@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.geo import box_has_area, box_holds
 from wardpulse.operators.joins import Lookup, join_on, salted_join
 from wardpulse.schemas import BOUNDS, POSITION, ZONE
+from wardpulse.session import materialize
 
 # Cells of level 0 measure BASE_CELL degrees; each further level is LEVEL_FACTOR times coarser.
 BASE_CELL = 1 / 64
@@ -18,6 +19,8 @@ FINEST_LEVEL = -5
 CELLS_ACROSS = 4
 # Coordinates beyond this many degrees are nonsense, and share the outermost cells.
 GRID_EDGE = 1024.0
+# The boxes of a cell are gathered into a list only if no cell has more than this.
+LONGEST_LIST = 1_000
 
 _CELL = ("_level", "_row", "_column")
 
@@ -58,8 +61,10 @@ class ZoneGrid:
             .withColumn("_level", F.greatest(level, F.lit(FINEST_LEVEL)).cast("int"))
         )
         self._cells = Lookup(self._cover(self._boxes, box), _CELL)
-        in_use = self._cells.rows.agg(F.collect_set("_level")).first()[0]
+        sizes = self._cells.rows.groupBy(*_CELL).count()
+        in_use, fullest = sizes.agg(F.collect_set("_level"), F.max("count")).first()
         self._levels = sorted(in_use) or [0]
+        self._has_short_lists = (fullest or 0) <= LONGEST_LIST
 
     def _low(self, box: Column, axis: str) -> Column:
         return _on_grid(box[f"{axis}_min"] - self._margin)
@@ -84,8 +89,8 @@ class ZoneGrid:
 
     def assign(self, reports: DataFrame) -> DataFrame:
         """Add the least ``zone`` that holds each row's position, and their ``zone_count``."""
-        if self._cells.is_small:
-            return self._assign_in_place(reports)
+        if self._has_short_lists:
+            return self._assign_from_lists(reports)
         box = F.col("box")
         zone = F.when(box.isNotNull(), zone_of(box))
         placed = self.summarize(
@@ -96,17 +101,24 @@ class ZoneGrid:
         )
         return salted_join(reports, placed, POSITION)
 
-    def _assign_in_place(self, reports: DataFrame) -> DataFrame:
-        """``assign`` without a shuffle. The lists are bounded, as the whole grid measured small."""
+    def _assign_from_lists(self, reports: DataFrame) -> DataFrame:
+        """``assign`` by one join per grid, with no shuffle for a grid that measures small."""
         lists = self._cells.rows.groupBy(*_CELL).agg(F.collect_list("box").alias("_boxes"))
-        rows, found = reports, []
-        for number, level in enumerate(self._levels):
-            probes = _with_cell(rows, F.lit(level))
-            cells = F.broadcast(lists.where(F.col("_level") == level))
-            rows = join_on(probes, cells, _CELL, "left").withColumnRenamed("_boxes", f"_{number}")
-            found.append(F.coalesce(f"_{number}", F.array()))
-        holders = F.array_distinct(F.transform(F.filter(F.concat(*found), box_holds), zone_of))
-        return rows.withColumn("_holders", holders).select(
+        holders = F.coalesce(F.transform(F.filter("_boxes", box_holds), zone_of), F.array())
+        found = [f"_holders_{number}" for number in range(len(self._levels))]
+        rows, was_shuffled = reports, False
+        for name, level in zip(found, self._levels, strict=True):
+            probes, cells = _with_cell(rows, F.lit(level)), lists.where(F.col("_level") == level)
+            if self._cells.is_small:
+                rows = join_on(probes, F.broadcast(cells), _CELL, "left")
+            elif (grid := Lookup(cells, _CELL)).is_small:
+                rows = grid.join(probes, "left")
+            else:
+                # A salted join reads its rows twice, which must not repeat an earlier shuffle.
+                rows = grid.join(materialize(probes) if was_shuffled else probes, "left")
+                was_shuffled = True
+            rows = rows.withColumn(name, holders).drop("_boxes")
+        return rows.withColumn("_holders", F.array_distinct(F.concat(*found))).select(
             *reports.columns,
             F.array_min("_holders").alias("zone"),
             F.size("_holders").alias("zone_count"),

@@ -119,7 +119,7 @@ def start_placing(
 ) -> StreamingQuery:
     """Count each micro-batch's reports by the zone that they lie in, into ``output_dir/placed``.
 
-    This is a query of its own because a large catalog takes an aggregation to place a report,
+    This is a query of its own because the join with a large catalog first counts its hot cells,
     which can't precede the windows within one stream.
     """
     grid = ZoneGrid(zones)
