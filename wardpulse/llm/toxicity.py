@@ -2,10 +2,11 @@
 
 Each word is clean or toxic. Its evidence is the word itself, its first and last bytes, and its two
 neighbours; transition weights tie it to the tag before. Forward-backward over the whole text gives
-each word's marginal probability of being toxic.
+each word's marginal probability of being toxic. A text's score is a logistic function of the peak,
+the amount and the density of its marginals, so the labels decide how much makes a text toxic.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,15 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.llm.arrays import changes, hash_spans, lists_of, struct_of, text_function, unroll
+from wardpulse.llm.arrays import (
+    changes,
+    hash_spans,
+    lists_of,
+    slabs,
+    struct_of,
+    text_function,
+    unroll,
+)
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
-from wardpulse.llm.training import balanced_batches, labelled_sample
+from wardpulse.llm.training import balanced_batches, labelled_sample, sigmoid
 from wardpulse.llm.words import Words, plain_words
 
-PREFIX_BYTES, SUFFIX_BYTES = (4, 5, 6), 3
+PREFIX_BYTES, SUFFIX_BYTES = (4, 5, 6, 7, 8), 3
 STEMS = 1 + len(PREFIX_BYTES)
+# A use in a clean text cancels EXCUSE uses in toxic ones; FALSE_STEMS may be blamed by chance.
+EXCUSE, FALSE_STEMS = 4, 0.5
 # Rows of the transition weights: the tag before, or the start of the text.
 CLEAN, TOXIC, START = 0, 1, 2
+# The text weights to start from: one toxic word in a few hundred makes a text toxic.
+USUAL_TEXT_WEIGHTS = (-4.0, 2.0, 2.0, 2.0)
 SPANS = "array<struct<start: long, stop: long, score: double>>"
 
 
@@ -76,6 +89,7 @@ class Tagger:
     traits: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
+    text_weights: tuple[float, ...] = USUAL_TEXT_WEIGHTS
 
     def features(self, words: Words, is_first: np.ndarray) -> np.ndarray:
         """For each kind of trait and each word, the place of its weight."""
@@ -86,51 +100,53 @@ class Tagger:
         features[-1] = np.roll(np.where(is_first, -1, features[-1]), -1)
         return features
 
-    def tag(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's greatest marginal, and its runs of words that are more likely toxic than not."""
-        words = plain_words(texts)
-        owners = words.owners
+    def marginals(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's probability of being toxic; and per text 1, their peak, amount and density."""
+        owners, peaks = words.owners, np.zeros(len(words.counts))
         is_first = changes(owners)
         evidence = self.weights[self.features(words, is_first)].sum(axis=0)
         toxic = pair_marginals(evidence, is_first, self.transitions)[:, TOXIC].sum(axis=0)
-        scores = np.zeros(len(texts))
-        scores[owners[is_first]] = np.maximum.reduceat(toxic, np.flatnonzero(is_first))
+        peaks[owners[is_first]] = np.maximum.reduceat(toxic, np.flatnonzero(is_first))
+        # Squares, so that the faint marginals of a long clean text don't add up.
+        amounts = np.bincount(owners, toxic**2, len(peaks))
+        percents = 100 * amounts / np.maximum(words.counts, 1)
+        return toxic, np.column_stack([peaks**0, peaks, np.log1p(amounts), np.log1p(percents)])
+
+    def tag(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's score, and its runs of words that are more likely toxic than not."""
+        words = plain_words(texts)
+        owners, (toxic, aggregates) = words.owners, self.marginals(words)
         found = np.flatnonzero(toxic >= 0.5)
-        begins = changes(found - np.arange(len(found))) | is_first[found]
+        begins = changes(found - np.arange(len(found))) | changes(owners[found])
         firsts, lasts = found[begins], found[np.roll(begins, -1)]
         spans = struct_of(
             start=words.code_points(words.starts[firsts], owners[firsts]),
             stop=words.code_points(words.stops[lasts], owners[firsts]),
             score=np.maximum.reduceat(toxic[found], np.flatnonzero(begins)),
         )
-        return struct_of(score=scores.clip(0, 1), spans=lists_of(spans, owners[firsts], len(texts)))
+        scores = sigmoid(aggregates @ self.text_weights)
+        return struct_of(score=scores, spans=lists_of(spans, owners[firsts], len(texts)))
 
 
 def blamed_words(words: Words, labels: np.ndarray) -> np.ndarray:
     """Tags for the words of texts that are labelled only as a whole.
 
-    A stem (a word or a prefix) is suspect if nearly all texts that hold it are toxic. Each toxic
-    text then shares its blame among its suspects, by what blame they draw elsewhere. That clears the
-    rare words which merely stand beside an insult, even in many copies of one text.
+    A stem (a word or a prefix) is blamed if it keeps to toxic texts more than chance allows among so
+    many stems. Only uses between new neighbours count, so copies of a text add no evidence.
     """
     kinds, traits = _traits(words)
     stems, names = pd.factorize(traits[:STEMS].ravel())
-    stems, owners, count = stems.reshape(STEMS, -1), words.owners, len(names)
-    held = np.concatenate([pd.unique(owners * count + row[kinds]) for row in stems])
-    texts, held = np.divmod(held, max(count, 1))
-    seen, in_toxic = np.bincount(held, minlength=count), np.bincount(held, labels[texts], count)
-    is_suspect = (in_toxic >= 2) & (in_toxic >= 0.95 * seen)
-    counted = is_suspect[held] & (labels[texts] == 1)
-    texts, held = texts[counted], held[counted]
-    weight = np.log1p(in_toxic) / np.log1p(in_toxic.max(initial=1))
-    strength = weight
-    for _ in range(3):
-        share = strength[held] / np.bincount(texts, strength[held], len(labels))[texts]
-        strength = np.sqrt(weight * np.bincount(held, share, count) / (seen + 3))
-    strongest = np.zeros(len(labels))
-    np.maximum.at(strongest, texts, strength[held])
-    standing = np.bincount(held, strength[held] / strongest[texts], count) / (seen + 0.5)
-    return (standing >= 0.7)[stems].any(axis=0)[kinds] & (labels[owners] == 1)
+    stems, is_toxic = stems.reshape(STEMS, -1), labels[words.owners] == 1
+    is_new = ~pd.Index(np.roll(kinds, 1) * stems.shape[1] + kinds).duplicated()
+    counted = is_new & np.roll(is_new, -1)
+    uses, in_toxic = (
+        np.bincount(stems[:, kinds[some]].ravel(), minlength=len(names))
+        for some in (counted, counted & is_toxic)
+    )
+    rivals = len(uses) - np.searchsorted(np.sort(uses), uses)
+    by_chance = ((counted & is_toxic).sum() + 1) / (counted.sum() + 2)
+    is_blamed = rivals * by_chance ** (in_toxic - EXCUSE * (uses - in_toxic)).clip(0) < FALSE_STEMS
+    return is_blamed[stems].any(axis=0)[kinds] & is_toxic
 
 
 def _marked_words(words: Words, spans: list) -> np.ndarray:
@@ -144,8 +160,11 @@ def _marked_words(words: Words, spans: list) -> np.ndarray:
     return tags
 
 
-def fit_tagger(words: Words, tags: np.ndarray, steps: int) -> Tagger:
-    """Maximise the conditional likelihood of the words' ``tags``, by AdaGrad on whole texts."""
+def fit_tagger(words: Words, tags: np.ndarray, labels: np.ndarray, steps: int) -> Tagger:
+    """Maximise the conditional likelihood of the words' ``tags``, by AdaGrad on whole texts.
+
+    A text that is labelled toxic but has no tagged word would teach the wrong thing, and is skipped.
+    """
     kinds, traits = _traits(words)
     is_known = np.bincount(kinds, 1 + tags, traits.shape[1]) > 1
     known = pd.Index(np.unique(traits[:, is_known]))
@@ -155,7 +174,9 @@ def fit_tagger(words: Words, tags: np.ndarray, steps: int) -> Tagger:
     features = tagger.features(words, is_first)
     squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
     has_tags = np.bincount(owners, tags, len(words.counts)) > 0
-    for texts in balanced_batches(has_tags, 16, steps):
+    usable = np.flatnonzero(has_tags | (labels == 0))
+    for drawn in balanced_batches(has_tags[usable], 16, steps):
+        texts = usable[drawn]
         text, place = unroll(words.counts[texts])
         batch = words.offsets[texts][text] + place
         first, truth, active = is_first[batch], tags[batch], features[:, batch]
@@ -174,6 +195,19 @@ def fit_tagger(words: Words, tags: np.ndarray, steps: int) -> Tagger:
     return tagger
 
 
+def _calibrated(tagger: Tagger, texts: pa.Array, labels: np.ndarray) -> Tagger:
+    """Fit the text weights by Newton's method, drawn gently toward the usual ones."""
+    usual = np.array(USUAL_TEXT_WEIGHTS)
+    parts = [tagger.marginals(plain_words(texts[part]))[1] for part in slabs(texts)]
+    aggregates, weights = np.vstack([np.zeros((0, len(usual))), *parts]), np.zeros(len(usual))
+    for _ in range(20):
+        chances = sigmoid(aggregates @ weights)
+        slope = (chances - labels) @ aggregates + 0.2 * (weights - usual)
+        curvature = aggregates.T * chances * (1 - chances) @ aggregates + 0.2 * np.eye(len(usual))
+        weights -= np.linalg.solve(curvature, slope)
+    return replace(tagger, text_weights=tuple(weights))
+
+
 def train_tagger(
     docs: DataFrame,
     labels: DataFrame,
@@ -193,10 +227,13 @@ def train_tagger(
     marks = [F.col(spans).alias("spans")] if spans else []
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"), *marks)
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    words = plain_words(sample["text"].combine_chunks())
+    texts, verdicts = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    words = plain_words(texts)
     if spans:
-        return fit_tagger(words, _marked_words(words, sample["spans"].to_pylist()), steps)
-    return fit_tagger(words, blamed_words(words, sample["label"].to_numpy()), steps)
+        tags = _marked_words(words, sample["spans"].to_pylist())
+    else:
+        tags = blamed_words(words, verdicts)
+    return _calibrated(fit_tagger(words, tags, verdicts, steps), texts, verdicts)
 
 
 def _verdict(docs: DataFrame, tagger: Tagger) -> Column:
@@ -207,8 +244,8 @@ def _verdict(docs: DataFrame, tagger: Tagger) -> Column:
 def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id``, ``score`` and the offending ``spans`` for every row, without a shuffle.
 
-    The score is the greatest marginal, so length alone doesn't raise it. Spans are in code points.
-    A null or wordless text scores 0; null ids and repeated rows stay as they are.
+    Spans have ``start`` and ``stop`` in code points and their greatest marginal as ``score``. A null
+    or wordless text scores like one without any toxic word; null ids and repeated rows stay.
     """
     return docs.select(doc_id(), _verdict(docs, tagger).alias("found")).select("doc_id", "found.*")
 
