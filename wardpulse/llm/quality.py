@@ -7,6 +7,7 @@ all chunks give one probability.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from wardpulse.llm.training import Adam, balanced_batches, labelled_sample, sigm
 CHUNK, STRIDE, WIDTH, FILTERS, HIDDEN = 96, 88, 4, 32, 16
 PADDING = 256
 CHUNKS_AT_ONCE = 32
+RATE, FILTER_DECAY, BATCH_TEXTS = 0.02, 0.003, 16
 
 
 def chunk_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,15 +108,20 @@ def train_network(
     """Fit the network to the column ``label`` of ``labels``, matched with ``docs`` by ``doc_id``.
 
     It learns from at most ``sample_rows`` whole texts of ``sample_bytes`` in all, chosen as
-    ``labelled_sample`` says, and weighs both labels equally.
+    ``labelled_sample`` says, and weighs both labels equally. So that it can't learn chunks by heart,
+    each step shifts them a little and the filters decay.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    texts, targets = sample["text"].combine_chunks().cast(pa.binary()), sample["label"].to_numpy()
     network = Network()
-    optimiser = Adam(network.weights(), 0.02, steps)
-    for rows in balanced_batches(targets, 16, steps):
-        optimiser.descend(network.gradients(texts.take(rows), targets[rows]))
+    optimiser = Adam(network.weights(), RATE, steps)
+    for step, rows in enumerate(balanced_batches(targets, BATCH_TEXTS, steps)):
+        batch = texts.take(rows)
+        shifted = pc.binary_slice(batch, 7 * step % STRIDE, sample_bytes)
+        batch = pc.if_else(pc.greater(pc.binary_length(shifted), CHUNK), shifted, batch)
+        optimiser.descend(network.gradients(batch, targets[rows]))
+        network.filters *= 1 - FILTER_DECAY * (1 - step / steps)
     return network
 
 
