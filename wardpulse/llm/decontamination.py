@@ -33,6 +33,8 @@ LEAK = pa.struct(
 LEAKS = "array<struct<item_id:long, kind:string, cosine:double, overlap:double, answer_overlap:double>>"
 COMPARED_AT_ONCE = 1024
 PASSAGES_PER_TASK = 25_000
+# The benchmark outweighs the corpus in the SVD, so that the space tells its items apart.
+BENCHMARK_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Criteria:
     with ``excerpt_words`` in a row. Items under ``least_words`` would match by chance and are skipped.
     """
 
-    cosine: float = 0.45
+    cosine: float = 0.6
     copy: float = 0.65
     paraphrase: float = 0.4
     answer: float = 0.6
@@ -138,9 +140,9 @@ class BenchmarkIndex:
     """A latent space fitted to a corpus and a benchmark of ``item_id`` and ``text``.
 
     Inverse frequencies are counted over all of ``docs``. The SVD, of this ``rank``, is fitted on the
-    benchmark and on about ``fit_passages`` of the corpus, drawn by the hashes of whole texts; both
-    weigh the same in it. Every passage is searched. The benchmark is measured, and reaches the tasks
-    in blocks of about ``block_bytes``, each with a scan of its own.
+    benchmark and on about ``fit_passages`` of the corpus, drawn by the hashes of whole texts.
+    Every passage is searched. The benchmark is measured, and reaches the tasks in blocks of about
+    ``block_bytes``, each with a scan of its own.
 
     ``answer`` may name a column of the items' answers. Null and wordless texts match nothing,
     repeated items count once, and null ids stay null.
@@ -169,7 +171,7 @@ class BenchmarkIndex:
         share = min(fit_passages / max(passages, 1), 1)
         is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < share * (1 << 52)
         drawn = docs.where(is_drawn).select(whole_text(), F.lit(1.0).alias("weight")).distinct()
-        weight = (max(share * passages, 1) / (sought or 1)) ** 0.5
+        weight = (BENCHMARK_WEIGHT * max(share * passages, 1) / (sought or 1)) ** 0.5
         fitted = drawn.union(items.select("text", F.lit(weight)))
         tasks = int(share * passages + (sought or 0)) // PASSAGES_PER_TASK + 1
         _, axes = randomised_svd(materialize(fitted.repartition(tasks)), idf, rank)

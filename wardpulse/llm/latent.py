@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.llm.arrays import changes, mix, offsets_of, slabs, unroll
+from wardpulse.llm.arrays import mix, offsets_of, slabs, unroll
 from wardpulse.llm.words import plain_words
 
 TERMS = 1 << 15
