@@ -60,7 +60,7 @@ def test_no_rows(spark):
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, ranks):
     tokenizer, half = Tokenizer(spark), ranks[b"\xc3"]
     ids = spark.createDataFrame([([half],), (None,), ([None, half],)], "ids array<int>")
-    assert [row[0] for row in ids.select(tokenizer.decode("ids")).collect()] == [b"\xc3", b"", b"\xc3"]
+    assert ids.select(tokenizer.decode("ids")).collect() == [(b"\xc3",), (b"",), (b"\xc3",)]
     with pytest.raises(PythonException):
         spark.sql("SELECT array(999999) AS ids").select(tokenizer.decode("ids")).collect()
 

@@ -77,7 +77,8 @@ def test_each_kind_of_leak_among_odd_rows(spark):
     items = [(1, question, answer)] * 2 + [(None, long, None), (3, None, ""), (4, "ka lo", "x")]
     benchmark = spark.createDataFrame(items, f"{BENCHMARK}, solution string")
     docs = documents(spark, rows + odd_rows())
-    index = BenchmarkIndex(docs, benchmark.selectExpr("*", "1 AS answer"), "solution", block_bytes=1500)
+    benchmark = benchmark.selectExpr("*", "1 AS answer")
+    index = BenchmarkIndex(docs, benchmark, "solution", block_bytes=1500)
     found = index.find_leaks(docs).select("doc_id", "item_id", "kind").collect()
     expected = [(1, 1, "copy"), (4, None, "excerpt"), *[(None, 1, "paraphrase")] * 2]
     assert in_order(found) == in_order(expected)
@@ -105,13 +106,15 @@ def test_recall_against_judging_every_pair(spark, large_sample_dir, record_prope
 
     sought = [Item(row.item_id, hashed(row.text), hashed(""), index.idf) for row in items]
     texts = [(doc_id, hashed(text)) for doc_id, text in rows]
-    expected = {(n, one.item_id) for n, text in texts for one in sought if one.judge(text, Criteria())}
+    rules = Criteria()
+    expected = {(n, one.item_id) for n, text in texts for one in sought if one.judge(text, rules)}
     record_property("recall", (len(found & expected), len(expected)))
     assert len(expected) > 700 and len(found & expected) >= 0.97 * len(expected)
     assert found <= expected
 
 
 def test_sample_leaks_are_the_verbatim_ones(spark, sample_dir):
-    docs, items = (read_corpus_table(spark, sample_dir, t).collect() for t in ("documents", "benchmark"))
-    verbatim = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
+    docs = read_corpus_table(spark, sample_dir, "documents").collect()
+    items = read_corpus_table(spark, sample_dir, "benchmark").collect()
+    verbatim = {(doc.doc_id, one.item_id) for doc in docs for one in items if one.text in doc.text}
     assert {row[:2] for row in benchmark_leaks(spark, sample_dir).collect()} == verbatim

@@ -16,12 +16,13 @@ from wardpulse.llm.queries import page_articles
 A, B, C, OTHER = (prose(seed, 40).replace(" ka ", ", ") for seed in range(4))
 LINKS = "".join(f"<li><a href='/{seed}'>{prose(seed, 9)}</a>" for seed in range(10, 40))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
+SOUP = "<p> </p> <div> </div> <a> <li> <nav> < > & x , <br> </b>".split()
 
 
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{C}",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>© Someone</div>",
         f"<main>{STORY}<div id='readerComments'>{f'<p>{OTHER}</p>' * 30}</div></main>",
         f"<article>{STORY}<aside>{OTHER}</aside><form><label>{OTHER}</label></form></article>",
@@ -29,7 +30,7 @@ STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
         f"<form><div class='has-sidebar'><div>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
         f"<body>{STORY}<p hidden>{OTHER}<p style='display: none'>{OTHER}",
-        f"<title>x</title><script>a = '</p><p>{OTHER}'</script><!-- <p>{OTHER} -->{STORY}<style>p{{",
+        f"<title>x</title><script>a = '</p><p>{OTHER}'</script><!-- <p>{C} -->{STORY}<style>p{{",
         f"<article><header><h1>Title</h1></header><div><p>{A}<p>Short.<p>{B}</div></article><p>{C}",
         f"<div><h1>Title</h1><div><p>{A}</p></div><p>Short.</p><div><p>{B}</p></div><ul>{LINKS}",
         f"<DIV title='a > b'>Title<BR><br>{A}<hr>Short.<br/> <br/>{B}</DIV>",
@@ -64,7 +65,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - began < 5
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <nav> < > & x , <br> </b>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_lines(pieces):
     text = article_text(" ".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -18,7 +18,7 @@ from wardpulse.llm.repeats import equal_windows, find_repeats, remove_repeats
 
 def by_counting(rows, window):
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in texts]
+    windows = [[hash(t[at : at + window]) for at in range(len(t) - window + 1)] for t in texts]
     counts = Counter(one for own in windows for one in own)
     for (doc_id, _), text, own in zip(rows, texts, windows):
         removed = bytearray(len(text))
@@ -56,14 +56,15 @@ def test_shared_passages_periodic_texts_and_odd_rows(spark, bucket_suffixes):
     passage, line = prose("passage", 70), "".join(random.Random(0).choices("abcdefgh", k=200))
     rows = [(n, f"{prose(n, n)}{passage[n % 9 :]}{prose(-n, 50)}") for n in range(60)]
     rows += [(100, f"1{line}2"), (101, f"3{line}4"), (102, f"5{line[1:]}6"), (103, line[:199])]
-    rows += [(104, line[:120]), (105, line[120:]), (106, "z" * 200), (107, "y" * 201), (108, "ab é" * 900)]
+    rows += [(104, line[:120]), (105, line[120:])]
+    rows += [(106, "z" * 200), (107, "y" * 201), (108, "ab é" * 900)]
     assert_as_by_counting(spark, rows + odd_rows(), 200, bucket_suffixes=bucket_suffixes)
 
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     passage = prose("passage", 70)
-    rows = [(1, f"a é{passage}é b"), (2, f"c ©{passage}è d"), (3, f"{passage}\n"), (4, None), (5, "")]
-    docs = documents(spark, rows)
+    rows = [(1, f"a é{passage}é b"), (2, f"c ©{passage}è d"), (3, f"{passage}\n")]
+    docs = documents(spark, [*rows, (4, None), (5, "")])
     kept = remove_repeats(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(1, "a  b", "extra"), (2, "c  d", "extra"), (4, None, "extra"), (5, "", "extra")]

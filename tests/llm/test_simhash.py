@@ -73,7 +73,7 @@ def table_of(spark, fingerprints):
 
 
 def near_copies():
-    return [(number, f"{prose(number % 3, 900)} {prose(number, number % 7)}") for number in range(60)]
+    return [(n, f"{prose(n % 3, 900)} {prose(n, n % 7)}") for n in range(60)]
 
 
 def test_weighted_fingerprints_of_odd_rows(spark):

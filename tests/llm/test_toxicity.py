@@ -84,7 +84,9 @@ def test_marked_spans_teach_phrases(spark):
     assert [span[:2] for span in found.first().spans] == [(13, 24)]
 
 
-@pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), (odd_rows(9), []), ([(1, None)], [(1, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], [(1, 1)]), (odd_rows(9), []), ([(1, None)], [(1, 0)])]
+)
 def test_without_anything_to_learn_nothing_is_toxic(spark, rows, labels):
     docs = documents(spark, rows)
     tagger = train_tagger(docs, spark.createDataFrame(labels, LABELS))

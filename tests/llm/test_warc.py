@@ -15,7 +15,7 @@ from wardpulse.llm.warc import read_archives, read_files, write_archives
 
 PAGES = "page_id long, url string, html string"
 SMALL = {"file_bytes": 6000, "shard_bytes": 40_000}
-ROWS = [(number, f"http://example.org/{number}", prose(number % 70, 3 * (number % 70) + 90)) for number in range(200)]
+ROWS = [(n, f"http://example.org/{n}", prose(n % 70, 3 * (n % 70) + 90)) for n in range(200)]
 
 
 def contents(folder):
@@ -51,7 +51,7 @@ def test_files_are_sorted_bounded_and_the_same_for_any_partitioning(spark, tmp_p
 
 def test_odd_rows_come_back(spark, out):
     long, tricky = prose(1, 60_000), "a\r\n\r\nWARC/1.1\r\n\x00😀"
-    rows = [(None, None, long), (1, "a b\r\nX: y", tricky), (1, "", None), (2, "u", long), (2, "u", long)]
+    rows = [(None, None, long), (1, "a b\r\nX: y", tricky), (1, "", None), *[(2, "u", long)] * 2]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS payload", "2 AS shard")
     write_archives(pages, out, **SMALL)
     found = read_archives(spark, out).select("page_id", "url", "payload", "refers_to").collect()
@@ -76,7 +76,7 @@ def test_what_a_lost_attempt_left_behind_is_not_read(spark, out):
 
 
 # The archive is damaged on purpose.
-@pytest.mark.parametrize("damage", [lambda data: data.replace(b"hello", b"jello"), lambda data: data[:-6]])
+@pytest.mark.parametrize("damage", [lambda raw: raw.replace(b"hel", b"jel"), lambda raw: raw[:-6]])
 def test_damaged_records_are_noticed(spark, out, damage):
     write_archives(spark.createDataFrame([(1, "u", "hello")], PAGES), out)
     (data,) = contents(out).values()

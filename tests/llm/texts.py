@@ -4,7 +4,7 @@ import random
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
-CLASHING = "key check row rest score spans fingerprint block bucket turn left held_out item_id found"
+CLASHING = "key check row rest score spans fingerprint block bucket turn left held_out item_id"
 SYLLABLES = "ka lo mi ne ru sa ti vo ba de fu gé hö".split()
 
 

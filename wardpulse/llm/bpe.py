@@ -80,7 +80,7 @@ def stitch(chunks: list[str], lengths: list[np.ndarray], step: int, splitter) ->
     """The pre-tokens of a text, from its chunks and the ``lengths`` of their own pre-tokens.
 
     Chunks start every ``step`` characters. Where an overlap holds no common boundary, as within a
-    very long word, the scan goes on from the last sure boundary until it meets one of a later chunk.
+    very long word, the scan goes on from the last sure boundary until a later chunk agrees.
     """
     text = "".join([chunk[:step] for chunk in chunks[:-1]] + chunks[-1:])
     sure = [0]

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardpulse.llm.arrays import ROW_BYTES, text_function
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
@@ -30,7 +31,7 @@ LEAK = pa.struct(
     {"item_id": pa.int64(), "kind": pa.string(), "cosine": pa.float64()}
     | {"overlap": pa.float64(), "answer_overlap": pa.float64()}
 )
-LEAKS = "array<struct<item_id:long, kind:string, cosine:double, overlap:double, answer_overlap:double>>"
+LEAKS = from_arrow_type(pa.list_(LEAK)).simpleString()
 COMPARED_AT_ONCE = 1024
 PASSAGES_PER_TASK = 25_000
 # The benchmark outweighs the corpus in the SVD, so that the space tells its items apart.
@@ -43,7 +44,7 @@ class Criteria:
 
     A passage is a candidate from ``cosine`` on. It is a ``copy`` from that overlap in order, a
     ``paraphrase`` from that one if ``answer`` of the answer is there in any order, and an excerpt
-    with ``excerpt_words`` in a row. Items under ``least_words`` would match by chance and are skipped.
+    with ``excerpt_words`` in a row. Items under ``least_words`` are too common to seek.
     """
 
     cosine: float = 0.6
@@ -54,7 +55,9 @@ class Criteria:
     least_words: int = 8
 
 
-def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> tuple[float, int]:
+def common_subsequence(
+    item: np.ndarray, weights: np.ndarray, text: np.ndarray
+) -> tuple[float, int]:
     """The weight of the heaviest common subsequence, and the length of the longest common run."""
     best, runs, longest = np.zeros(len(text) + 1), np.zeros(len(text) + 1, int), 0
     for word, weight in zip(item, weights):
@@ -83,13 +86,13 @@ class Item:
         if at_most < criteria.paraphrase and b"\1" * criteria.excerpt_words not in is_there:
             return None
         overlap, run = common_subsequence(self.words, self.weights, text)
-        answer = self.answer_weights @ np.isin(self.answer, text)
+        overlap, answer = np.round([overlap, self.answer_weights @ np.isin(self.answer, text)], 9)
         kinds = {
             "copy": overlap >= criteria.copy,
             "paraphrase": overlap >= criteria.paraphrase and answer >= criteria.answer,
             "excerpt": run >= criteria.excerpt_words,
         }
-        evidence = {"item_id": self.item_id, "overlap": min(overlap, 1), "answer_overlap": min(answer, 1)}
+        evidence = {"item_id": self.item_id, "overlap": overlap, "answer_overlap": answer}
         return next((evidence | {"kind": kind} for kind, holds in kinds.items() if holds), None)
 
 
@@ -130,7 +133,7 @@ class _Block:
             start, reach = int(passages.numbers[passage]) * STRIDE, len(item.words)
             around = words[owner][max(start - reach, 0) : start + 2 * STRIDE + reach]
             known = leaks[owner].get(number, {"overlap": 0})["overlap"]
-            leak = known < 0.999 and item.judge(around, self.criteria)
+            leak = known < 1 and item.judge(around, self.criteria)
             if leak and leak["overlap"] > known:
                 leaks[owner][number] = leak | {"cosine": min(cosine, 1)}
         return pa.array([list(found.values()) for found in leaks], pa.list_(LEAK))
@@ -139,8 +142,8 @@ class _Block:
 class BenchmarkIndex:
     """A latent space fitted to a corpus and a benchmark of ``item_id`` and ``text``.
 
-    Inverse frequencies are counted over all of ``docs``. The SVD, of this ``rank``, is fitted on the
-    benchmark and on about ``fit_passages`` of the corpus, drawn by the hashes of whole texts.
+    Inverse frequencies are counted over all of ``docs``. The SVD, of this ``rank``, is fitted on
+    the benchmark and on about ``fit_passages`` of the corpus, drawn by the hashes of whole texts.
     Every passage is searched. The benchmark is measured, and reaches the tasks in blocks of about
     ``block_bytes``, each with a scan of its own.
 
@@ -182,10 +185,11 @@ class BenchmarkIndex:
 
     def _leaks(self, number: int) -> Column:
         """The leaks in ``text`` of one block of the benchmark."""
-        items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self._blocks)) == number)
-        embedding = self._embedding
+        is_due = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._blocks)) == number
+        items, embedding = self._items.where(is_due), self._embedding
         block = _Block(items.toArrow(), self.idf, embedding.value, self._criteria)
-        return text_function(lambda texts: block.search(texts, embedding.value), LEAKS)(whole_text())
+        search = text_function(lambda texts: block.search(texts, embedding.value), LEAKS)
+        return search(whole_text())
 
     def find_leaks(self, docs: DataFrame) -> DataFrame:
         """A row for each row of ``docs`` and each item that it leaks, without a shuffle.

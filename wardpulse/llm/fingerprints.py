@@ -126,8 +126,8 @@ def with_neighbour_count(rows: DataFrame, radius: int = 3) -> DataFrame:
     """
     rows = materialize(rows.drop("n_near"))
     copies = _copies(rows)
-    ends = [F.struct(F.col(x).alias("near"), F.col(y).alias("fingerprint")) for x, y in ("ab", "ba")]
-    links = _search(copies, radius, BUCKET_LIMIT).select(F.inline(F.array(*ends)))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("near", "fingerprint")
+    links = _search(copies, radius, BUCKET_LIMIT).select(both_ways)
     others = links.join(copies, "fingerprint").select(F.col("near").alias("fingerprint"), "copies")
     counts = (
         others.unionByName(copies.withColumn("copies", F.col("copies") - 1))

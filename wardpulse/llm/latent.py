@@ -56,11 +56,15 @@ class Passages:
         return (sums[:-1] + sums[1:]).take(self.rows, axis=0)
 
 
+def _slice_row(task: int, start: int, numbers: np.ndarray) -> pa.RecordBatch:
+    listed = pa.ListArray.from_arrays([0, len(numbers)], numbers)
+    return pa.record_batch({"task": [task], "start": [start], "numbers": listed})
+
+
 def _add_slices(key: tuple, slices: pa.Table) -> pa.Table:
     values = slices["numbers"].combine_chunks()
     total = values.flatten().to_numpy().reshape(len(slices), -1).sum(axis=0)
-    numbers = pa.ListArray.from_arrays([0, len(total)], total)
-    return pa.table({"task": [key[0].as_py()], "start": [key[1].as_py()], "numbers": numbers})
+    return pa.table(_slice_row(key[0].as_py(), key[1].as_py(), total))
 
 
 def _summed(rows: DataFrame, shape: tuple, add: Callable[..., None]) -> np.ndarray:
@@ -73,8 +77,7 @@ def _summed(rows: DataFrame, shape: tuple, add: Callable[..., None]) -> np.ndarr
             add(total, passages, slab["weight"].to_numpy()[passages.owners])
         for start in range(0, total.size, SLICE_NUMBERS):
             if (numbers := total.ravel()[start : start + SLICE_NUMBERS]).any():
-                numbers = pa.ListArray.from_arrays([0, len(numbers)], numbers)
-                yield pa.record_batch({"task": slab["task"][:1], "start": [start], "numbers": numbers})
+                yield _slice_row(slab["task"][0].as_py(), start, numbers)
 
     kind, tasks = "task long, start long, numbers array<double>", rows.rdd.getNumPartitions()
     slices = rows.withColumn("task", F.spark_partition_id().cast("long")).mapInArrow(per_task, kind)

@@ -114,7 +114,7 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the least
     id that a chain of links reaches. Null and wordless texts have fingerprint 0 and link like any
-    other. Repeated rows are all returned. A null id names no component, unless all its ids are null.
+    other. Repeated rows are all returned. A component is null only if all its ids are.
     """
     rows, classes = _classes(docs, shingle_words, max_distance)
     classes = materialize(classes.select("fingerprint", "component", "first.doc_id"))
@@ -133,5 +133,5 @@ def drop_near_duplicates(
     _, classes = _classes(docs, shingle_words, max_distance)
     firsts = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
     kept = docs.select(*row_key(), F.struct("*").alias("row")).join(firsts, ROW_KEY, "semi")
-    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.col("row").cast("string"))))
-    return kept.withColumn("turn", turn).where(F.col("turn") == 1).select("row.*")
+    copies = Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.col("row").cast("string")))
+    return kept.withColumn("turn", F.row_number().over(copies)).where("turn = 1").select("row.*")

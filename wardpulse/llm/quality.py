@@ -50,7 +50,7 @@ class Network:
         return [self.filters, self.hidden, self.output, *biases]
 
     def _responses(self, chunks: np.ndarray):
-        """Position by chunk by filter, for as many chunks at a time as fit the processor's cache."""
+        """Position by chunk by filter, for as many chunks at a time as fit the cache."""
         for start in range(0, len(chunks), CHUNKS_AT_ONCE):
             columns = chunks[start : start + CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
             response = self.filters[0].take(columns[: CHUNK - WIDTH + 1], axis=0)
@@ -81,8 +81,8 @@ class Network:
         is_peak = described == summary[owners, HIDDEN:]
         ties = np.add.reduceat(is_peak, offsets_of(counts)[:-1], dtype=float)
         by_mean, by_peak = np.split(self.output, 2)
-        blame = error[owners, None] * (by_mean / counts[owners, None] + by_peak * is_peak / ties[owners])
-        at_hidden = blame * (1 - described**2)
+        share = by_mean / counts[owners, None] + by_peak * is_peak / ties[owners]
+        at_hidden = error[owners, None] * share * (1 - described**2)
         at_pool = at_hidden @ self.hidden.T
         taps = (np.take_along_axis(chunks, places + tap, axis=1) for tap in range(WIDTH))
         cells = [(tap * FILTERS + np.arange(FILTERS)).ravel() for tap in taps]
@@ -108,8 +108,8 @@ def train_network(
     """Fit the network to the column ``label`` of ``labels``, matched with ``docs`` by ``doc_id``.
 
     It learns from at most ``sample_rows`` whole texts of ``sample_bytes`` in all, chosen as
-    ``labelled_sample`` says, and weighs both labels equally. So that it can't learn chunks by heart,
-    each step shifts them a little and the filters decay.
+    ``labelled_sample`` says, and weighs both labels equally. Each step shifts the chunks a little
+    and lets the filters decay, so that it can't learn them by heart.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)

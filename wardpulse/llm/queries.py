@@ -68,7 +68,7 @@ def _ids_digests(lists: pa.Array) -> pa.Array:
 
 
 def tokens_with_checksums(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Each row's ``token_ids``, their number, and SHA-256 of them and of the bytes they decode to."""
+    """Each row's ``token_ids``, their number, and SHA-256 of them and of their decoded bytes."""
     tokenizer = Tokenizer(docs.sparkSession, rank_file)
     return tokenizer.encode(docs).select(
         "doc_id",
@@ -85,7 +85,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     return tokens_with_checksums(docs, rank_file).drop("token_ids")
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all pages as WARC archives, and list the records that read back from them."""
     folder = output_folder(spark, output_dir, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)

@@ -73,7 +73,8 @@ def _leading_digits(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             starts, owners = starts[fits], owners[fits]
             digits = hash_spans(data, picked[starts], np.full(len(starts), piece))
             places = starts - offsets[owners]
-            runs = np.flatnonzero(changes(digits) | changes(owners) | changes(places // LONGEST_RUN))
+            breaks = changes(digits) | changes(owners) | changes(places // LONGEST_RUN)
+            runs = np.flatnonzero(breaks)
             starts, owners = starts[runs], owners[runs]
             room = offsets[owners + 1] - window + 1 - starts
             columns = {
@@ -97,13 +98,14 @@ def _unfinished_runs(rows: DataFrame, window: int, bucket_suffixes: int) -> Data
     buckets = F.ceil(F.sum("suffixes") / bucket_suffixes)
     digits = runs.groupBy("digit").agg(is_shared.alias("is_shared"), buckets.alias("buckets"))
     shared = materialize(digits.where("is_shared").drop("is_shared"))
-    parts = shared.select("digit", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("part"))
+    parts = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
     crowded = Lookup(shared.where(F.col("buckets") > 1), ["digit"])
     part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.coalesce("buckets", F.lit(1)))
     bucket = F.xxhash64("digit", "part").alias("bucket")
-    placed = crowded.join(runs, "left").withColumn("part", part)
     return (
-        placed.select(*ROW_KEY, bucket, "start", "suffixes", F.isnotnull("buckets").alias("is_split"))
+        crowded.join(runs, "left")
+        .withColumn("part", part)
+        .select(*ROW_KEY, bucket, "start", "suffixes", F.isnotnull("buckets").alias("is_split"))
         .join(parts.select(bucket), "bucket", "semi")
         .repartition(*ROW_KEY)
         .groupBy(*ROW_KEY)

@@ -70,8 +70,10 @@ def _messages(steps: np.ndarray) -> np.ndarray:
     return messages / messages.sum(axis=0)
 
 
-def pair_marginals(evidence: np.ndarray, is_first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward: ``[i, j, t]`` is the probability of tag ``i`` before ``j`` at word ``t``."""
+def pair_marginals(
+    evidence: np.ndarray, is_first: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """Forward-backward: ``[i, j, t]`` is the chance of tag ``i`` before ``j`` at word ``t``."""
     steps = np.repeat(np.exp(transitions[:START, :, None]), len(evidence), axis=2)
     steps[:, :, is_first] = np.exp(transitions[START])[:, None]
     steps[:, TOXIC] *= np.exp(np.clip(evidence, -30, 30))
@@ -101,7 +103,7 @@ class Tagger:
         return features
 
     def marginals(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's probability of being toxic; and per text 1, their peak, amount and density."""
+        """Each word's chance of being toxic; and per text 1, their peak, amount and density."""
         owners, peaks = words.owners, np.zeros(len(words.counts))
         is_first = changes(owners)
         evidence = self.weights[self.features(words, is_first)].sum(axis=0)
@@ -131,8 +133,8 @@ class Tagger:
 def blamed_words(words: Words, labels: np.ndarray) -> np.ndarray:
     """Tags for the words of texts that are labelled only as a whole.
 
-    A stem (a word or a prefix) is blamed if it keeps to toxic texts more than chance allows among so
-    many stems. Only uses between new neighbours count, so copies of a text add no evidence.
+    A stem (a word or a prefix) is blamed if it keeps to toxic texts more than chance allows among
+    so many stems. Only uses between new neighbours count, so copies of a text add no evidence.
     """
     kinds, traits = _traits(words)
     stems, names = pd.factorize(traits[:STEMS].ravel())
@@ -163,7 +165,7 @@ def _marked_words(words: Words, spans: list) -> np.ndarray:
 def fit_tagger(words: Words, tags: np.ndarray, labels: np.ndarray, steps: int) -> Tagger:
     """Maximise the conditional likelihood of the words' ``tags``, by AdaGrad on whole texts.
 
-    A text that is labelled toxic but has no tagged word would teach the wrong thing, and is skipped.
+    A text that is labelled toxic but has no tagged word would mislead, and is skipped.
     """
     kinds, traits = _traits(words)
     is_known = np.bincount(kinds, 1 + tags, traits.shape[1]) > 1
@@ -221,8 +223,8 @@ def train_tagger(
 
     ``spans`` may name a column with the ``start`` and ``stop`` of the toxic passages, in code
     points; otherwise the words are labelled by ``blamed_words``. The tagger learns from at most
-    ``sample_rows`` whole texts of ``sample_bytes`` in all, chosen as ``labelled_sample`` says, which
-    also bounds its size. Without toxic examples it finds nothing toxic.
+    ``sample_rows`` whole texts of ``sample_bytes`` in all, chosen as ``labelled_sample`` says,
+    which also bounds its size. Without toxic examples it finds nothing toxic.
     """
     marks = [F.col(spans).alias("spans")] if spans else []
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"), *marks)
@@ -244,8 +246,8 @@ def _verdict(docs: DataFrame, tagger: Tagger) -> Column:
 def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id``, ``score`` and the offending ``spans`` for every row, without a shuffle.
 
-    Spans have ``start`` and ``stop`` in code points and their greatest marginal as ``score``. A null
-    or wordless text scores like one without any toxic word; null ids and repeated rows stay.
+    Spans have ``start`` and ``stop`` in code points and their greatest marginal as ``score``. A
+    null or wordless text scores like one without toxic words; null ids and repeated rows stay.
     """
     return docs.select(doc_id(), _verdict(docs, tagger).alias("found")).select("doc_id", "found.*")
 
