@@ -44,7 +44,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Empty texts stay; repeated rows share one fate."""
+    """Drop the documents that hold a benchmark item.
+
+    Empty texts stay, and repeated rows share one fate.
+    """
     index = BenchmarkIndex(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return index.drop_leaks(docs.select(DOCUMENT_COLUMNS))
 
