@@ -33,6 +33,7 @@ MALFORMED = [
     b'{"report_id":"r"} and more',
     b'{"report_id":"r"}{"report_id":"s"}',
     b'{"report_id":"r"}}',
+    b'{"report_id":"r","_last":true} junk }',
     b"{'report_id':'r'}",
     b'{"report_id":"r","title":"they say "soon" again"}',
     b'{"report_id":"r","title":"raw\nline break"}',

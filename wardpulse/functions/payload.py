@@ -48,9 +48,16 @@ def event_description() -> Column:
     )
 
 
+def _finite_or_zero(number: str) -> Column:
+    return F.coalesce(finite_or_null(number), F.lit(0.0))
+
+
 @built_once
 def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
-    """The twelve payload fields of a decision row. Unknown text is empty, unknown numbers 0."""
+    """The twelve payload fields of a decision row.
+
+    None is null: unknown text is empty, and a number that is unknown or not finite is 0.
+    """
     values = {
         "source": F.lit(PAYLOAD_SOURCE),
         "category": or_empty("type"),
@@ -58,8 +65,8 @@ def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
         "city": F.lit(city),
         "street": or_empty("neighborhood"),
         "street_number": F.lit(""),
-        "lat": F.coalesce("lat_avg", F.lit(0.0)),
-        "lon": F.coalesce("lon_avg", F.lit(0.0)),
+        "lat": _finite_or_zero("lat_avg"),
+        "lon": _finite_or_zero("lon_avg"),
         "start_ts_utc": iso_utc("window_start"),
         "end_ts_utc": iso_utc("window_end"),
         "description": event_description(),
@@ -72,7 +79,7 @@ def payload_columns(city: str = DEFAULT_CITY) -> tuple[Column, ...]:
 def payload_body() -> Column:
     """The row's payload fields as one JSON object."""
     fields = [
-        finite_or_null(field.name).alias(field.name) if field.dataType == DOUBLE else field.name
+        _finite_or_zero(field.name).alias(field.name) if field.dataType == DOUBLE else field.name
         for field in PAYLOAD_SCHEMA
     ]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -40,22 +40,21 @@ def aggregate_windows(
     the one shuffle, so a busy group costs one row per task.
     """
     shape = interval(size), interval(slide or size)
-    placed = reports.withColumn("window_start", F.window("event_ts", *shape).start)
     if not reports.isStreaming:
+        placed = reports.withColumn("window_start", F.window("event_ts", *shape).start)
         return placed.groupBy(*GROUP).agg(*measures)
 
     # A stream's first watermark is the epoch, which would drop reports dated before 1970 although
-    # nothing is late yet. Their windows are kept open along with the first window of 1970.
-    is_ancient = F.unix_micros("window_start") + size <= 0
-
-    def since_1970(ts: str) -> Column:
-        return F.when(is_ancient, F.timestamp_micros(F.lit(0))).otherwise(F.col(ts))
-
+    # nothing is late yet. Each of their windows is kept open along with that window around the
+    # epoch which starts a whole number of sizes later.
+    micros = F.unix_micros("event_ts")
+    clock = F.timestamp_micros(F.when(micros < 0, 0).otherwise(micros))
+    own_start = micros - F.pmod(micros - F.unix_micros("window.start"), F.lit(size))
     return (
-        placed.withColumn("clock", since_1970("event_ts"))
+        reports.withColumn("clock", clock)
         .withWatermark("clock", interval(delay))
         .withColumn("window", F.window("clock", *shape))
-        .where(F.col("window.start") == since_1970("window_start"))
+        .withColumn("window_start", F.timestamp_micros(own_start))
         .groupBy("window", *GROUP)
         .agg(*measures)
         .drop("window")

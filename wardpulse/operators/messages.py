@@ -1,5 +1,6 @@
 """Reports from and to the JSON messages of the topic. Works on batches and streams alike."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ REPORTER_ID_FORMAT = "cit-%04d"
 PRODUCER_SOURCE = "emulator"
 
 _JSON_SPACE = " \t\n\r"
+# Drawn anew by every process, so that no sender can supply it.
+_LAST_KEY = f"_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,7 +34,7 @@ _STRICT_JSON = {
 
 @built_once
 def _marked_text(column: str) -> Column:
-    """UTF-8 text that ends in a brace, with the key ``_last`` put before that; otherwise null.
+    """UTF-8 text that ends in a brace, with ``_LAST_KEY`` put before that; otherwise null.
 
     Spark's parser ignores whatever follows the first object. It sees this key only if the final
     brace is the one that closes the object.
@@ -39,7 +42,7 @@ def _marked_text(column: str) -> Column:
     raw = F.col(column).cast("string")
     text = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(_JSON_SPACE)))
     unclosed = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
-    mark = F.when(raw.contains('"'), ',"_last":true}').otherwise('"_last":true}')
+    mark = F.when(raw.contains('"'), f',"{_LAST_KEY}":true}}').otherwise(f'"{_LAST_KEY}":true}}')
     return F.when(F.is_valid_utf8(raw) & text.endswith("}"), F.concat(unclosed, mark))
 
 
@@ -51,7 +54,7 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
     """
     fields = list(dict.fromkeys([*fields, "reported_at"]))
     declared = StructType([REPORT_SCHEMA[name] for name in fields])
-    schema = schema_of(declared, _last=BOOLEAN, _suspect=STRING)
+    schema = schema_of(declared, **{_LAST_KEY: BOOLEAN}, _suspect=STRING)
 
     parsed = records.withColumn("_text", _marked_text("msg_value")).withColumn(
         "_json", computed_once(F.from_json("_text", schema, _STRICT_JSON))
@@ -59,7 +62,7 @@ def parse_reports(records: DataFrame, fields: Sequence[str] = REPORT_SCHEMA.name
 
     # Bad syntax and mistyped fields are flagged alike; a second look at those few tells them apart.
     suspect = F.col("_json._suspect")
-    well_formed = F.col("_json._last").isNotNull() & (
+    well_formed = F.col("_json")[_LAST_KEY].isNotNull() & (
         suspect.isNull() | F.json_object_keys(suspect).isNotNull()
     )
     message = F.when(F.col("is_well_formed"), F.col("_json"))

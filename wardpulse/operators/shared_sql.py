@@ -134,7 +134,7 @@ decisions AS (SELECT * FROM judged WHERE decision_reason IS NOT NULL)"""
 PAYLOADS = f"""
 SELECT 'spark' AS source, coalesce(type, '') AS category, {EVENT_STATUS} AS status,
     'Madrid' AS city, coalesce(neighborhood, '') AS street, '' AS street_number,
-    coalesce(lat_avg, 0) AS lat, coalesce(lon_avg, 0) AS lon,
+    if(isfinite(lat_avg), lat_avg, 0) AS lat, if(isfinite(lon_avg), lon_avg, 0) AS lon,
     strftime(make_timestamp(epoch_us(window_start)), '%Y-%m-%dT%H:%M:%SZ') AS start_ts_utc,
     strftime(make_timestamp(epoch_us(window_end)), '%Y-%m-%dT%H:%M:%SZ') AS end_ts_utc,
     {EVENT_DESCRIPTION} AS description, {EVENT_ID} AS event_id

@@ -20,8 +20,9 @@ DRY_RUN_OUTCOMES = f"SELECT {_DRY_RUN} FROM api_incidents"
 MERGED_STORE = f"""
 WITH offered AS (
     SELECT {EVENT_ID} AS event_id, coalesce(type, '') AS category, {EVENT_STATUS} AS status,
-        coalesce(neighborhood, '') AS street, coalesce(lat_avg, 0) AS lat,
-        coalesce(lon_avg, 0) AS lon, {EVENT_DESCRIPTION} AS description, batch_ts AS stored_ts
+        coalesce(neighborhood, '') AS street, if(isfinite(lat_avg), lat_avg, 0) AS lat,
+        if(isfinite(lon_avg), lon_avg, 0) AS lon, {EVENT_DESCRIPTION} AS description,
+        batch_ts AS stored_ts
     FROM decision_log QUALIFY {IS_LATEST_OF_EVENT}
 ),
 taken AS (

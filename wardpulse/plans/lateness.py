@@ -62,6 +62,7 @@ def _arrivals(records: DataFrame, stamp: Column, fields: Sequence[str] = ()) ->
         .groupBy("slot_start", "window_start")
         .agg(
             F.count("*").alias("report_count"),
+            F.count_if(~is_dated_ahead()).alias("honest_count"),
             F.max(stamp).alias("latest"),
             max_if(~is_dated_ahead(), "event_ts").alias("latest_credible_ts"),
         )
@@ -89,16 +90,16 @@ def watermark_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the records whose clocks, by running ahead, made the live job drop honest reports.
 
     A dropped report is charged to the record that held the watermark when it arrived, unless it
-    would have been late by the credible clocks too.
+    would have been late by the credible clocks too, or is dated ahead itself.
     """
     dated = F.struct("event_ts", *RECORD_ID, "kafka_ts", F.col("reporter.id").alias("reporter_id"))
     arrivals = _arrivals(spread_table(spark, data_dir, "report_topic"), dated, ["reporter"])
     return (
         with_clocks(arrivals, holder="latest", guarded_clock="latest_credible_ts")
-        .where(is_late("holder.event_ts") & ~is_late("guarded_clock"))
+        .where(is_late("holder.event_ts") & ~is_late("guarded_clock") & (F.col("honest_count") > 0))
         .groupBy("holder")
         .agg(
-            F.sum("report_count").alias("dropped_reports"),
+            F.sum("honest_count").alias("dropped_reports"),
             F.max("slot_start").alias("last_drop_slot"),
         )
         .select(

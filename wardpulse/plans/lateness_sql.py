@@ -46,6 +46,7 @@ WITH {_REPLAYED},
 losses AS (
     SELECT clock, count(*) AS dropped_reports, max(slot_start) AS last_drop_slot FROM replayed
     WHERE window_end <= watermark AND coalesce(window_end > guarded_clock - to_minutes(15), true)
+        AND event_ts <= kafka_ts + INTERVAL 5 MINUTE
     GROUP BY clock, slot_start
 ),
 charged AS (
