@@ -18,7 +18,7 @@ from wardpulse.models.incidents import (
     resolution_time_model,
 )
 from wardpulse.models.incidents_sql import CONFIRMATIONS, DURATIONS, TRAINING_DURATIONS
-from wardpulse.models.report_types import predict, report_type_classifier
+from wardpulse.models.report_types import predict, report_type_classifier, train
 from wardpulse.models.reporters import SIGNS, suspicious_reporter_scores
 from wardpulse.models.volumes import report_volume_forecast
 from wardpulse.models.volumes_sql import DAILY_VOLUMES
@@ -44,10 +44,33 @@ def test_types_are_predicted_for_held_out_reports(spark, sample_dir, out):
     assert metrics(spark, out).accuracy == pytest.approx(accuracy)
 
     shouted = spark.createDataFrame([(t, t.upper()) for t in predicted], ["text", "description"])
-    rescored = predict(load_model(spark, out), shouted)
+    rescored = predict(read_published(spark, f"{out}/model"), shouted)
     assert dict(rows(rescored, "text", "predicted_type")) == predicted
 
 
+def test_every_type_and_every_word_counts(spark, either_scale):
+    filler = " ".join(f"filler{n}" for n in range(60_000))
+    examples = [(f"word{n} here", f"type {n}") for n in range(150)] + [(filler, "wordy")] * 2
+    model = train(spark.createDataFrame(examples * 5, ["description", "type"]))
+    tried = spark.createDataFrame([*examples[:150], ("unheard", "wordy")], ["description", "type"])
+    assert all(kind == predicted for _, kind, predicted in rows(predict(model, tried)))
+
+
+def test_a_rare_type_keeps_its_effect_among_many_commoner_words(spark, tables):
+    def incident_of(name, kind, minute, lasting, text):
+        fields = {"incident_id": name, "type": kind, "description": text}
+        return [report("new", minute, **fields), report("end", minute + lasting, **fields)]
+
+    texts = [" ".join(f"w{n}x{place}" for place in range(100)) for n in range(30)] * 6
+    reports = sum((incident_of(f"{n}", "leak", 0, 5, text) for n, text in enumerate(texts)), [])
+    for n, minute in enumerate([0, 0, 0, 0, TEST_MINUTE]):
+        reports += incident_of(f"rare {n}", "landslide", minute, 2_000, "")
+    reports += incident_of("usual", "leak", TEST_MINUTE, 5, "")
+    scored = resolution_time_model(spark, tables(reports=reports))
+    minutes = dict(rows(scored, "incident_id", "predicted_minutes"))
+    assert minutes["rare 4"] > 10 * minutes["usual"]
+
+
 def test_confirmations_are_ranked_better_than_by_chance(spark, large_sample_dir, out):
     scored = confirmation_model(spark, large_sample_dir, out)
     assert_matches_sql(scored.drop("probability"), large_sample_dir, CONFIRMATIONS)

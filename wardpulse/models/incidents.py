@@ -1,11 +1,12 @@
 """Predicting from an incident's first report whether it will be confirmed, and how long it lasts.
 
-Both models are linear in the report's words, its type, its channel and the time of day.
+Both models are linear in the report's words, its type, its channel and the time of day. Every term
+counts: they are hashed, the words into other slots than the rest.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,8 +29,7 @@ from wardpulse.sources.tables import read_table
 
 CONFIRMATION_HORIZON = 30 * MINUTE
 PART_OF_DAY = 3 * HOUR
-# Few enough for least squares to be solved in one pass over the data.
-MOST_TERMS = 2_000
+SLOTS = {"traits": 1 << 14, "words": 1 << 16}
 
 _KNOWN_AT_OPENING = ("type", "description", "source", "reporter")
 
@@ -46,16 +46,18 @@ def _with_terms(incidents: DataFrame) -> DataFrame:
         "anonymous": [first.reporter.id.isNull()],
     }
     terms = [F.concat_ws("=", F.lit(name), *values) for name, values in traits.items()]
-    return incidents.withColumn("terms", F.concat(F.array(*terms), words(first.description)))
+    return incidents.withColumns({"traits": F.array(*terms), "words": words(first.description)})
 
 
 def _train(examples: DataFrame, learner: Estimator, folder: str) -> PipelineModel | None:
     if examples.isEmpty():
         return None
-    terms = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MOST_TERMS, binary=True
-    )
-    model = Pipeline(stages=[terms, learner]).fit(_with_terms(examples))
+    hashers = [
+        HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=slots, binary=True)
+        for name, slots in SLOTS.items()
+    ]
+    both = VectorAssembler(inputCols=[f"hashed_{name}" for name in SLOTS], outputCol="features")
+    model = Pipeline(stages=[*hashers, both, learner]).fit(_with_terms(examples))
     save_model(examples.sparkSession, model, folder)
     return model
 
@@ -134,7 +136,7 @@ def confirmation_model(
     examples = incidents.where(shifted("opened_ts", CONFIRMATION_HORIZON) < instant(test_start))
     model = _train(
         examples.withColumn("label", F.col("confirmed").cast("double")),
-        LogisticRegression(family="binomial", regParam=0.1, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=0.005, standardization=False, tol=1e-4),
         folder,
     )
     scored = predict_confirmation(model, incidents.where(F.col("opened_ts") >= instant(test_start)))
@@ -160,7 +162,8 @@ def resolution_time_model(
         .withColumn("label", F.log1p("actual_minutes"))
     )
     examples = incidents.where(F.col("closed_ts") < instant(test_start))
-    model = _train(examples, LinearRegression(solver="normal", regParam=0.05), folder)
+    learner = LinearRegression(solver="l-bfgs", regParam=0.002, standardization=False, tol=1e-4)
+    model = _train(examples, learner, folder)
     scored = predict_minutes(model, incidents.where(F.col("opened_ts") >= instant(test_start)))
 
     median = examples.agg(F.percentile_approx("label", 0.5)).first()[0]

@@ -1,56 +1,74 @@
-"""Learning a report's incident type from its description, to fill in missing types."""
+"""Learning a report's incident type from its description, to fill in missing types.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+The model is naive Bayes, kept as a table of counts and applied by joins, so it knows every type and
+every word, however many there are.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import sum_if, sums
 from wardpulse.functions.text import is_filled
 from wardpulse.functions.time import instant
-from wardpulse.models.common import DEFAULT_TEST_START, report_metrics, save_model, words
+from wardpulse.models.common import DEFAULT_TEST_START, report_metrics, words
+from wardpulse.operators.joins import Lookup
 from wardpulse.session import materialize, output_folder
+from wardpulse.sinks.tables import publish
 from wardpulse.sources.tables import read_table
 
-# The model has a weight per type and word, so it knows only the commonest of each.
-MOST_TYPES = 100
-MOST_WORDS = 50_000
+# This term is in every description, so its count is that of a type's reports.
+ANY = ""
+
+
+def _terms() -> Column:
+    return F.array_append(F.array_distinct(words("description")), ANY)
+
+
+def _log(value: Column) -> Column:
+    """A logarithm in whole billionths, so that its sums don't depend on their order."""
+    return (F.log(value) * 1e9).cast("long")
+
+
+def train(reports: DataFrame) -> DataFrame:
+    """The model: for each ``type`` and ``term``, the ``count`` of reports that have both."""
+    examples = reports.where(is_filled("description") & is_filled("type"))
+    return examples.withColumn("term", F.explode(_terms())).groupBy("type", "term").count()
+
+
+def predict(model: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the ``predicted_type`` of each row's ``description``; null if the model is empty.
 
+    A type's score is its prior, less a cost for each known term, plus a gain for each term that it
+    has seen. So only the types that share a word with a text are scored for it, and the one that
+    would be best without any gain.
+    """
+    vocabulary = model.select("term").distinct().count()
+    is_any = F.col("term") == ANY
+    prior, cost = _log(sum_if(is_any, "count")), _log(sum_if(~is_any, "count") + vocabulary)
+    types = Lookup(model.groupBy("type").agg(prior.alias("prior"), cost.alias("cost")), ["type"])
+    gains = Lookup(model.where(~is_any).withColumn("gain", _log(F.col("count") + 1)), ["term"])
 
-def _with_terms(reports: DataFrame) -> DataFrame:
-    # The empty term is in every description, so that there is a vocabulary even without words.
-    return reports.withColumn("terms", F.array_append(words("description"), ""))
+    text = F.unhex(F.md5(F.coalesce("description", F.lit("")))).alias("_text")
+    used = reports.select(text, F.explode(_terms()).alias("term")).distinct()
+    used = materialize(Lookup(model.select("term").distinct(), ["term"]).join(used, "semi"))
+    lengths = used.groupBy("_text").agg(F.count_if(~is_any).alias("known"))
 
+    def best(gain: Column | int) -> Column:
+        loss = F.col("known") * F.col("cost") - F.col("prior") - gain
+        return F.min(F.struct(loss.alias("loss"), "type")).alias("best")
 
-def train(reports: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on the words of the reports that have a type; None without any."""
-    examples = materialize(
-        reports.where(is_filled("description") & is_filled("type"))
-        .groupBy("description", "type")
-        .agg(F.count("*").alias("weight"))
-        .transform(_with_terms)
-        .drop("description")
+    every_length = F.explode(lengths.agg(F.collect_set("known")).scalar())
+    by_length = types.rows.withColumn("known", every_length).groupBy("known").agg(best(0))
+    shared = gains.join(used).groupBy("_text", "type").agg(*sums("gain")).join(lengths, "_text")
+    winners = (
+        types.join(shared)
+        .groupBy("_text")
+        .agg(best(F.col("gain")))
+        .union(Lookup(by_length, ["known"]).join(lengths).select("_text", "best"))
+        .groupBy("_text")
+        .agg(F.min("best")["type"].alias("predicted_type"))
     )
-    commonest = examples.groupBy("type").agg(*sums("weight")).orderBy(F.desc("weight"), "type")
-    types = [row.type for row in commonest.take(MOST_TYPES)]
-    if not types:
-        return None
-    stages = [
-        StringIndexerModel.from_labels(types, "type", "label", handleInvalid="skip"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_WORDS, binary=True),
-        NaiveBayes(weightCol="weight"),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict(model: PipelineModel | None, reports: DataFrame) -> DataFrame:
-    """Add the ``predicted_type`` of each row's ``description``; null without a model."""
-    if model is None:
-        return reports.withColumn("predicted_type", F.lit(None).cast("string"))
-    scored = PipelineModel(model.stages[1:]).transform(_with_terms(reports))
-    return scored.select(*reports.columns, "predicted_type")
+    return Lookup(winners, ["_text"]).join(reports.select("*", text), "left").drop("_text")
 
 
 def report_type_classifier(
@@ -63,9 +81,7 @@ def report_type_classifier(
     folder = output_folder(spark, output_dir, "report_type_classifier")
     reports = read_table(spark, data_dir, "reports").where(is_filled("description"))
     is_test = F.col("kafka_ts") >= instant(test_start)
-    model = train(reports.where(~is_test))
-    if model:
-        save_model(spark, model, folder)
+    model = publish(train(reports.where(~is_test)), f"{folder}/model")
 
     tests = reports.where(is_test).groupBy("description", "type")
     scored = materialize(predict(model, tests.agg(F.count("*").alias("report_count"))))

@@ -1,7 +1,8 @@
 """k-means within each of many groups of points, of which one may be huge.
 
-Starting centres come from a bounded number of each group's points, chosen by hash so that reruns
-agree. Lloyd's iteration then runs as aggregations over all points, until the centres stand still.
+All points of a group are summed up in the cells of a grid over its extent, and the cells' weighted
+means give the starting centres. Lloyd's iteration then runs as aggregations over the points
+themselves, until the centres stand still.
 """
 
 from functools import reduce
@@ -16,16 +17,16 @@ from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import DOUBLE, schema_of
 from wardpulse.session import materialize
 
-# Spark applies rank limits up to 1,000 in every task, before the shuffle.
-SEEDING_POINTS = 1_000
+SEEDING_CELLS_ACROSS = 32
 SEEDING_STARTS = 12
 MOST_ITERATIONS = 200
 
 _POINT = schema_of(lat=DOUBLE, lon=DOUBLE)
+_EXACT = "decimal(28, 16)"
 
 
-def seed_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best centres from several k-means++ starts on distinct points, as complex numbers."""
+def seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best centres from several k-means++ starts on weighted points, as complex numbers."""
     if len(points) <= k:
         return points
     random = np.random.default_rng(0)
@@ -33,40 +34,49 @@ def seed_centres(points: np.ndarray, k: int) -> np.ndarray:
     def squared_distances() -> np.ndarray:
         return np.abs(points - centres[:, :, None]) ** 2
 
-    centres = random.choice(points, (SEEDING_STARTS, 1))
+    centres = random.choice(points, (SEEDING_STARTS, 1), p=weights / weights.sum())
     for _ in range(k - 1):
-        odds = squared_distances().min(axis=1)
+        odds = weights * squared_distances().min(axis=1)
         drawn = (odds / random.exponential(size=odds.shape)).argmax(axis=1)
         centres = np.column_stack([centres, points[drawn]])
     for _ in range(MOST_ITERATIONS):
-        owns = squared_distances().argmin(axis=1)[:, None, :] == np.arange(k)[:, None]
+        owns = weights * (squared_distances().argmin(axis=1)[:, None, :] == np.arange(k)[:, None])
         sizes = owns.sum(axis=2)
         means = np.where(sizes > 0, (owns * points).sum(axis=2) / np.maximum(sizes, 1), centres)
         if np.array_equal(means, centres):
             break
         centres = means
-    return centres[squared_distances().min(axis=1).sum(axis=1).argmin()]
+    return centres[(squared_distances().min(axis=1) @ weights).argmin()]
+
+
+def _cells(points: DataFrame, key: str) -> DataFrame:
+    """The mean and the ``weight`` of the points in each cell of each group's grid."""
+    low, high = (F.struct(*[end(a).alias(a) for a in _POINT.names]) for end in (F.min, F.max))
+    extents = Lookup(points.groupBy(key).agg(low.alias("low"), high.alias("high")), [key])
+
+    def place(axis: str) -> Column:
+        least, greatest = F.col("low")[axis], F.col("high")[axis]
+        return F.floor(F.try_divide(F.col(axis) - least, greatest - least) * SEEDING_CELLS_ACROSS)
+
+    # Decimals add up exactly, so that reruns agree.
+    means = [F.avg(F.col(axis).try_cast(_EXACT)).cast(DOUBLE).alias(axis) for axis in _POINT.names]
+    cells = extents.join(points).groupBy(key, *map(place, _POINT.names))
+    return cells.agg(*means, F.count("*").alias("weight"))
 
 
 def _seeds(points: DataFrame, key: str, k: int) -> DataFrame:
     @F.arrow_udf(ArrayType(_POINT))
     def seed(groups: pa.Array) -> pa.Array:
-        lat, lon = (field.to_numpy() for field in groups.flatten().flatten())
-        each = np.split(lat + 1j * lon, np.cumsum(groups.value_lengths().to_numpy())[:-1])
+        lat, lon, weight = (field.fill_null(0).to_numpy() for field in groups.flatten().flatten())
+        cuts = np.cumsum(groups.value_lengths().to_numpy())[:-1]
+        each = zip(np.split(lat + 1j * lon, cuts), np.split(weight, cuts))
         return pa.array(
-            [[{"lat": c.real, "lon": c.imag} for c in seed_centres(one, k)] for one in each]
+            [[{"lat": c.real, "lon": c.imag} for c in seed_centres(*one, k)] for one in each]
         )
 
-    by_hash = Window.partitionBy(key).orderBy(F.xxhash64("lat", "lon"), "lat", "lon")
-    return (
-        points.withColumn("draw", F.row_number().over(by_hash))
-        .where(F.col("draw") <= SEEDING_POINTS)
-        .groupBy(key)
-        .agg(
-            F.least(F.count("*"), F.lit(k)).alias("wanted"),
-            seed(F.sort_array(F.collect_list(F.struct("lat", "lon")))).alias("centres"),
-        )
-    )
+    cells = F.sort_array(F.collect_list(F.struct("lat", "lon", "weight")))
+    wanted = F.least(F.sum("weight"), F.lit(k)).alias("wanted")
+    return _cells(points, key).groupBy(key).agg(wanted, seed(cells).alias("centres"))
 
 
 def _squared_distance(one: Column, other: Column) -> Column:
