@@ -7,7 +7,17 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, ordered, rows, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    ordered,
+    record,
+    report,
+    rows,
+    settings,
+    zone,
+)
 from wardpulse.functions.time import MINUTE
 from wardpulse.operators import spatial
 from wardpulse.operators.components import connected_components
@@ -15,8 +25,12 @@ from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup, salted_join
 from wardpulse.operators.neighbours import Reach, nearby
 from wardpulse.operators.ordered import with_preceding
+from wardpulse.plans.lateness import watermark_culprits
 from wardpulse.plans.placement import zone_assign
 from wardpulse.plans.placement_sql import ASSIGNED_ZONES
+from wardpulse.plans.zone_catalog import zone_overlaps
+from wardpulse.plans.zone_catalog_sql import ZONE_OVERLAPS
+from wardpulse.schemas import POSITION, TABLE_SCHEMAS
 from wardpulse.session import BROADCAST_BYTES
 
 
@@ -100,6 +114,39 @@ def test_zones_are_assigned_where_too_many_boxes_share_a_cell(spark, tangled_dir
     assert_matches_sql(zone_assign(spark, tangled_dir), tangled_dir, ASSIGNED_ZONES)
 
 
+@pytest.mark.parametrize("across, down", [(64, 64), (4_096, 1), (1, 4_096), (256, 16)])
+def test_a_position_meets_few_boxes_whatever_their_shape(spark, across, down):
+    tiles = [
+        ("D", f"{x} {y}", y / down, (y + 1) / down, x / across, (x + 1) / across)
+        for x in range(across)
+        for y in range(down)
+    ]
+    grid = spatial.ZoneGrid(spark.createDataFrame(tiles, TABLE_SCHEMAS["zones"]))
+    assert grid.fullest_cell <= 9
+    placed = grid.assign(spark.createDataFrame([(0.3, 0.7)], POSITION))
+    assert placed.first().zone.neighborhood == f"{int(0.7 * across)} {int(0.3 * down)}"
+
+
+def test_strips_and_squares_of_all_sizes_overlap_once(spark, tables, either_scale):
+    draw, zones = random.Random(0), []
+    for number in range(300):
+        lat, lon = draw.random(), draw.random()
+        height, width = (10 ** draw.uniform(-4, 0) for _ in range(2))
+        zones.append(zone("D", f"{number}", lat, lat + height, lon, lon + width))
+    data_dir = tables(zones=zones)
+    assert_matches_sql(zone_overlaps(spark, data_dir), data_dir, ZONE_OVERLAPS)
+
+
+def test_reports_that_are_dated_ahead_themselves_are_no_victims(spark, tables):
+    def dropped_after(*claims):
+        records = [record(n, report("new", claimed, kafka_ts=at(n))) for n, claimed in claims]
+        culprits = watermark_culprits(spark, tables(report_topic=records))
+        return rows(culprits, "msg_offset", "dropped_reports")
+
+    assert dropped_after((0, 9_000), (1, 300), (2, 400)) == []
+    assert dropped_after((3, 3)) == [(0, 1)]
+
+
 def metres_between(one, other):
     (lat, lon), (other_lat, other_lon) = (map(math.radians, event[3:]) for event in (one, other))
     east = math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2

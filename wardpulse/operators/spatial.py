@@ -1,7 +1,8 @@
 """Matching positions with zone boxes, and boxes with each other, by equi-joins on grid cells.
 
-Each box is filed in a grid whose cells are about its own size, so it covers at most 25 cells
-whether it is a courtyard or a continent. A position is looked up once per grid in use.
+Each box is filed in a grid whose cells have about its own height and width. So it covers at most 25
+cells whether it is a courtyard, a road or a continent, and a cell holds only a few dozen boxes
+unless they overlap. A position is looked up once per grid in use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,17 @@ BASE_CELL = 1 / 64
 LEVEL_FACTOR = 8.0
 FINEST_LEVEL = -5
 CELLS_ACROSS = 4
+# Boxes up to this many times as long as wide get square cells, which keeps the grids few.
+SQUARISH = 4
+# A grid's number holds its two levels, counted from the finest, as digits to this base.
+LEVELS = 16
 # Coordinates beyond this many degrees are nonsense, and share the outermost cells.
 GRID_EDGE = 1024.0
 # The boxes of a cell are gathered into a list only if no cell has more than this.
 LONGEST_LIST = 1_000
 
-_CELL = ("_level", "_row", "_column")
+_AXES = ("lat", "lon")
+_CELL = ("_grid", "_row", "_column")
 
 
 def zone_of(box: Column) -> Column:
@@ -34,14 +40,23 @@ def _on_grid(degrees: Column) -> Column:
     return F.greatest(F.least(degrees, F.lit(GRID_EDGE)), F.lit(-GRID_EDGE))
 
 
-def _cell(degrees: Column) -> Column:
-    return F.floor(_on_grid(degrees) / (BASE_CELL * F.pow(F.lit(LEVEL_FACTOR), "_level")))
+def _level(grid: Column, axis: str) -> Column:
+    return F.floor(grid / LEVELS) if axis == "lat" else grid % LEVELS
 
 
-def _with_cell(points: DataFrame, level: Column) -> DataFrame:
+def _grid_of(lat_level: Column, lon_level: Column) -> Column:
+    return (lat_level * LEVELS + lon_level).cast("int")
+
+
+def _cell(degrees: Column, axis: str) -> Column:
+    level = _level(F.col("_grid"), axis) + FINEST_LEVEL
+    return F.floor(_on_grid(degrees) / (BASE_CELL * F.pow(F.lit(LEVEL_FACTOR), level)))
+
+
+def _with_cell(points: DataFrame, grid: Column) -> DataFrame:
     lat, lon = map(F.col, POSITION)
-    return points.withColumn("_level", level).withColumns(
-        {"_row": _cell(lat), "_column": _cell(lon)}
+    return points.withColumn("_grid", grid).withColumns(
+        {"_row": _cell(lat, "lat"), "_column": _cell(lon, "lon")}
     )
 
 
@@ -51,20 +66,26 @@ class ZoneGrid:
     def __init__(self, zones: DataFrame, margin: float = 0.0):
         self._margin = margin
         box = F.col("box")
-        extent = F.greatest(*[self._high(box, a) - self._low(box, a) for a in ("lat", "lon")])
-        level = F.ceil(F.log(LEVEL_FACTOR, extent / (CELLS_ACROSS * BASE_CELL)))
+        sides = [self._high(box, axis) - self._low(box, axis) for axis in _AXES]
+        longer = F.greatest(*sides)
+
+        def level(side: Column) -> Column:
+            extent = F.when(side * SQUARISH < longer, side).otherwise(longer)
+            fitting = F.ceil(F.log(LEVEL_FACTOR, extent / (CELLS_ACROSS * BASE_CELL)))
+            return F.greatest(fitting - FINEST_LEVEL, F.lit(0))
+
         self._boxes = (
             zones.where(box_has_area())
             .select(*ZONE, *BOUNDS)
             .distinct()
             .select(F.struct("*").alias("box"))
-            .withColumn("_level", F.greatest(level, F.lit(FINEST_LEVEL)).cast("int"))
+            .withColumn("_grid", _grid_of(*map(level, sides)))
         )
         self._cells = Lookup(self._cover(self._boxes, box), _CELL)
         sizes = self._cells.rows.groupBy(*_CELL).count()
-        in_use, fullest = sizes.agg(F.collect_set("_level"), F.max("count")).first()
-        self._levels = sorted(in_use) or [0]
-        self._has_short_lists = (fullest or 0) <= LONGEST_LIST
+        in_use, fullest = sizes.agg(F.collect_set("_grid"), F.max("count")).first()
+        self._grids = sorted(in_use) or [0]
+        self.fullest_cell = fullest or 0
 
     def _low(self, box: Column, axis: str) -> Column:
         return _on_grid(box[f"{axis}_min"] - self._margin)
@@ -74,7 +95,7 @@ class ZoneGrid:
 
     def _cover(self, boxes: DataFrame, box: Column) -> DataFrame:
         for name, axis in (("_row", "lat"), ("_column", "lon")):
-            span = F.sequence(_cell(self._low(box, axis)), _cell(self._high(box, axis)))
+            span = F.sequence(_cell(self._low(box, axis), axis), _cell(self._high(box, axis), axis))
             boxes = boxes.withColumn(name, F.explode(span))
         return boxes
 
@@ -84,12 +105,12 @@ class ZoneGrid:
         Both see the point's columns and the struct ``box``. Aggregates must ignore a null ``box``,
         which stands for a grid without a match.
         """
-        probes = _with_cell(points, F.explode(F.lit(self._levels)))
+        probes = _with_cell(points, F.explode(F.lit(self._grids)))
         return self._cells.join(probes, "left", condition).groupBy(*points.columns).agg(*measures)
 
     def assign(self, reports: DataFrame) -> DataFrame:
         """Add the least ``zone`` that holds each row's position, and their ``zone_count``."""
-        if self._has_short_lists:
+        if self.fullest_cell <= LONGEST_LIST:
             return self._assign_from_lists(reports)
         box = F.col("box")
         zone = F.when(box.isNotNull(), zone_of(box))
@@ -105,10 +126,10 @@ class ZoneGrid:
         """``assign`` by one join per grid, with no shuffle for a grid that measures small."""
         lists = self._cells.rows.groupBy(*_CELL).agg(F.collect_list("box").alias("_boxes"))
         holders = F.coalesce(F.transform(F.filter("_boxes", box_holds), zone_of), F.array())
-        found = [f"_holders_{number}" for number in range(len(self._levels))]
+        found = [f"_holders_{number}" for number in range(len(self._grids))]
         rows, was_shuffled = reports, False
-        for name, level in zip(found, self._levels, strict=True):
-            probes, cells = _with_cell(rows, F.lit(level)), lists.where(F.col("_level") == level)
+        for name, number in zip(found, self._grids, strict=True):
+            probes, cells = _with_cell(rows, F.lit(number)), lists.where(F.col("_grid") == number)
             if self._cells.is_small:
                 rows = join_on(probes, F.broadcast(cells), _CELL, "left")
             elif (grid := Lookup(cells, _CELL)).is_small:
@@ -127,23 +148,30 @@ class ZoneGrid:
     def pairs(self, condition: Column) -> DataFrame:
         """Each pair of boxes, as ``other`` and ``box``, that share a cell and meet ``condition``.
 
-        ``condition`` must be symmetric. A pair comes once, with the box of the finer grid as
-        ``other``: it only counts in the first cell that the two share.
+        ``condition`` must be symmetric. Boxes of two grids meet in the one that has the coarser
+        level on each axis. A pair comes once, with the box of the smaller cells as ``other``: it
+        only counts in the first cell that the two share.
         """
-        box, other = F.col("box"), F.col("other")
-        visitors = self._boxes.select(
-            box.alias("other"),
-            F.col("_level").alias("_home"),
-            F.explode(F.lit(self._levels)).alias("_level"),
-        ).where(F.col("_level") >= F.col("_home"))
+        box, other, host, guest = map(F.col, ("box", "other", "_host", "_guest"))
+        common = _grid_of(*[F.greatest(_level(host, a), _level(guest, a)) for a in _AXES])
+
+        def size(grid: Column) -> Column:
+            return (_level(grid, "lat") + _level(grid, "lon")) * LEVELS**2 + grid
+
+        def filed(name: str, own: str, partner: str) -> DataFrame:
+            partners = F.explode(F.lit(self._grids)).alias(partner)
+            boxes = self._boxes.select(box.alias(name), F.col("_grid").alias(own), partners)
+            meeting = boxes.where(size(guest) <= size(host)).withColumn("_grid", common)
+            return self._cover(meeting, F.col(name))
 
         def first_shared(axis: str) -> Column:
-            return _cell(F.greatest(self._low(box, axis), self._low(other, axis)))
+            return _cell(F.greatest(self._low(box, axis), self._low(other, axis)), axis)
 
         once = (
-            ((F.col("_home") < F.col("_level")) | (other < box))
+            ((guest != host) | (other < box))
             & (F.col("_row") == first_shared("lat"))
             & (F.col("_column") == first_shared("lon"))
         )
-        matches = self._cells.join(self._cover(visitors, other), "inner", condition & once)
+        hosts = Lookup(filed("box", "_host", "_guest"), ["_host", "_guest", *_CELL])
+        matches = hosts.join(filed("other", "_guest", "_host"), "inner", condition & once)
         return matches.select(other, box)
