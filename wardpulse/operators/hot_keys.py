@@ -22,16 +22,17 @@ class HotKeys:
         sizes = rows.groupBy(*keys).count()
         self._keys = keys
         self._hot = Lookup(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)), keys)
+        self.exist = not self._hot.is_empty
 
     def apply(self, rows: DataFrame, gathering: Step, spreading: Step) -> DataFrame:
         """Put the rows of hot keys through ``spreading`` and all others through ``gathering``."""
-        if self._hot.is_empty:
+        if not self.exist:
             return gathering(rows)
         ordinary, hot = (self._hot.join(rows, how) for how in ("anti", "semi"))
         return gathering(ordinary).unionByName(spreading(hot))
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        """Add to every row aggregates over all rows of its key."""
+        """Add to every row numeric aggregates over all rows of its key."""
         whole_key = Window.partitionBy(*self._keys)
 
         def gathering(part: DataFrame) -> DataFrame:
@@ -39,6 +40,6 @@ class HotKeys:
 
         def spreading(part: DataFrame) -> DataFrame:
             measures = [one.alias(name) for name, one in totals.items()]
-            return Lookup(part.groupBy(*self._keys).agg(*measures), self._keys).join(part)
+            return self._hot.rejoin(part)(part.groupBy(*self._keys).agg(*measures))
 
         return self.apply(rows, gathering, spreading)

@@ -1,6 +1,6 @@
 """Joins in which null is a value like any other and one key may hold a third of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -31,6 +31,43 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+class SaltedFacts:
+    """A large table whose hot keys have been counted, so that joins can spread them over tasks.
+
+    Only the lookup rows of hot keys are repeated. A fact's salt comes from its content and its
+    input partition, never from row order, so exact copies spread too and a task that is rerun
+    sends each row where it went before.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self._facts, self._keys = facts, keys
+        self._hot = materialize(
+            facts.groupBy(F.xxhash64(*keys).alias("_hot"))
+            .agg(F.ceil(F.count("*") / rows_per_task(facts.sparkSession)).alias("_splits"))
+            .where(F.col("_splits") > 1)
+            .orderBy(F.desc("_splits"), "_hot")
+            .limit(HOT_KEYS)
+        )
+        self._is_even = self._hot.isEmpty()
+
+    def join(
+        self, lookup: DataFrame, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """The facts joined with ``lookup`` on their right, as by ``join_on``."""
+        facts, keys = self._facts, self._keys
+        if self._is_even:
+            return join_on(facts, lookup, keys, how, condition)
+        splits = F.least(F.coalesce("_splits", F.lit(1)), F.lit(MOST_SPLITS))
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            marked = rows.join(F.broadcast(self._hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot", "_splits")
+
+        spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), splits))
+        repeated = salted(lookup, F.explode(F.sequence(F.lit(0), splits - 1)))
+        return join_on(spread, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -38,32 +75,8 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """``join_on`` for two large tables, with each hot key of ``facts`` spread over many tasks.
-
-    Only the lookup rows of hot keys are repeated. A fact's salt comes from its content and its
-    input partition, never from row order, so exact copies spread too and a task that is rerun
-    sends each row where it went before.
-    """
-    share = rows_per_task(facts.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = materialize(
-        facts.groupBy(key_hash.alias("_hot"))
-        .agg(F.ceil(F.count("*") / share).alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"), "_hot")
-        .limit(HOT_KEYS)
-    )
-    if hot.isEmpty():
-        return join_on(facts, lookup, keys, how, condition)
-    splits = F.least(F.coalesce("_splits", F.lit(1)), F.lit(MOST_SPLITS))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_splits")
-
-    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), splits))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return join_on(spread, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+    """``join_on`` for two large tables, with each hot key of ``facts`` spread over many tasks."""
+    return SaltedFacts(facts, keys).join(lookup, how, condition)
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
@@ -103,3 +116,12 @@ class Lookup:
         if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, condition)
         return salted_join(facts, self.rows, self.keys, how, condition)
+
+    def rejoin(self, facts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that joins ``facts`` with this table's keys and other numbers for them.
+
+        The kind of join and the hot keys are settled once, for loops that revise the values.
+        """
+        if self.is_small:
+            return lambda rows: join_on(facts, F.broadcast(rows), self.keys)
+        return SaltedFacts(facts, self.keys).join

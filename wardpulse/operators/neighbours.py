@@ -30,6 +30,7 @@ DEEPEST_LEVEL = 15
 # resolution at which distances are compared.
 SLACK = 1e-5
 MILLIMETRE = 1e-3
+SEATS = 1 << 28
 
 _SPACE = ("x", "y", "z")
 _AXES = (*_SPACE, "t")
@@ -52,11 +53,11 @@ class Reach:
         """How far a neighbour can lie along one axis."""
         return self.duration if axis == "t" else self.chord + SLACK
 
-    def index(self, axis: str, value: Column, level: int) -> Column:
+    def index(self, axis: str, value: Column, level: Column | int) -> Column:
         """The place along one axis of the cell that holds ``value``."""
-        return F.floor(value / (3 * self.along(axis)) * float(SPLIT**level))
+        return F.floor(value / (3 * self.along(axis)) * F.pow(F.lit(SPLIT), F.lit(level)))
 
-    def cell(self, point: Column, level: int) -> Column:
+    def cell(self, point: Column, level: Column | int) -> Column:
         """The cell that holds a point."""
         places = [self.index(axis, point[axis], level).alias(axis) for axis in _AXES]
         return F.struct(F.lit(level).alias("level"), point.category.alias("category"), *places)
@@ -124,35 +125,59 @@ def _compare(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
 def _compare_in_crowds(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     """``_compare`` for the parts of crowded cells, where near members are many.
 
-    A first pass only adds up numbers, so that just the closest members become candidates.
+    Members get seats in their cell in the order of their ids. Millimetres and seat make one number,
+    so a single join and plain sums and minimums give each visit's count and nearest member.
     """
-    cells, chord = Lookup(members, ["cell"]), _chord_to_member(reach)
+    seat = F.row_number().over(Window.partitionBy("cell").orderBy("member.id"))
+    cells = Lookup(members.withColumn("seat", seat), ["cell"])
+    metres = 2 * EARTH_RADIUS_METRES * F.asin(_chord_to_member(reach) / (2 * EARTH_RADIUS_METRES))
+    closest = F.min(F.floor(metres / MILLIMETRE + 0.5) * SEATS + F.col("seat"))
     tallies = (
         cells.join(visits, condition=_is_near(reach))
-        .groupBy("point.id")
-        .agg(sum_if(F.col("uncounted"), "member.weight").alias("near"), F.min(chord).alias("least"))
+        .groupBy("point.id", "point.lat", "point.lon", "cell")
+        .agg(sum_if(F.col("uncounted"), "member.weight").alias("near"), closest.alias("closest"))
+        .withColumns({"point": F.struct("lat", "lon"), "seat": F.col("closest") % SEATS})
     )
-    is_closest = F.when(chord <= F.col("least") + MILLIMETRE + SLACK, _is_near(reach))
-    candidate = _candidate(F.col("member.id"), _metres_to_member())
-    return (
-        cells.join(visits.join(tallies, F.col("point.id") == F.col("id")), condition=is_closest)
-        .groupBy("id")
-        .agg(F.max("near").alias("near"), F.min(candidate).alias("nearest"))
+    nearest = _candidate(F.col("member.id"), _metres_to_member()).alias("nearest")
+    return tallies.join(cells.rows, ["cell", "seat"]).select("id", "near", nearest)
+
+
+def _split_crowds(members: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+    """A row for each member and each crowded ``cell`` that holds it, with the ``part`` of that cell
+    which it lies in, and whether that ``is_sparse``. All levels are counted in one pass."""
+    member, level = F.col("member"), F.col("level")
+    nested = members.select(member, F.explode(F.lit(list(range(DEEPEST_LEVEL)))).alias("level"))
+    nested = nested.withColumn("cell", reach.cell(member, level))
+    crowded = Lookup(nested.groupBy("cell").count().where(F.col("count") > crowd), ["cell"])
+    deeper = crowded.join(nested, "semi").select(
+        member, F.col("cell").alias("whole"), reach.cell(member, level + 1).alias("cell")
+    )
+    return crowded.join(deeper, "left").select(
+        member,
+        F.col("whole").alias("cell"),
+        F.col("cell").alias("part"),
+        F.col("count").isNull().alias("is_sparse"),
     )
 
 
-def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """Take visits from crowded cells down to each ``part`` of them that still matters.
-
-    A row has the number ``near`` that was counted wholesale, and a ``cell`` to visit next or null.
-    """
-    point, member, low, high = map(F.col, ("point", "member", "low", "high"))
-    parts = members.groupBy("cell", "part").agg(
+def _parts(split: DataFrame) -> Lookup:
+    """The weight, the bounds and one member of every ``part`` of every crowded cell."""
+    member = F.col("member")
+    parts = split.groupBy("cell", "part", "is_sparse").agg(
         F.sum(member.weight).alias("weight"),
         F.struct(*[F.min(member[axis]).alias(axis) for axis in _AXES]).alias("low"),
         F.struct(*[F.max(member[axis]).alias(axis) for axis in _AXES]).alias("high"),
         F.min(member).alias("member"),
     )
+    return Lookup(parts, ["cell"])
+
+
+def _descend(visits: DataFrame, parts: Lookup, reach: Reach) -> DataFrame:
+    """Take visits from crowded cells down to each ``part`` of them that still matters.
+
+    A row has the number ``near`` that was counted wholesale, and a ``cell`` to visit next or null.
+    """
+    point, low, high = map(F.col, ("point", "low", "high"))
     gap = {a: F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in _AXES}
     span = {a: F.greatest(point[a] - low[a], high[a] - point[a]) for a in _AXES}
     closest, farthest = (_length([sides[axis] for axis in _SPACE]) for sides in (gap, span))
@@ -161,18 +186,14 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     own_weight = F.when((closest == 0) & (gap["t"] == 0), point.weight).otherwise(0)
 
     uncounted = F.col("uncounted")
-    seen = (
-        Lookup(parts, ["cell"])
-        .join(visits, condition=touched)
-        .select(
-            point.id.alias("id"),
-            point,
-            "part",
-            closest.alias("closest"),
-            _chord_to_member(reach).alias("witnessed"),
-            F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
-            (uncounted & ~covered).alias("uncounted"),
-        )
+    seen = parts.join(visits, condition=touched).select(
+        point.id.alias("id"),
+        point,
+        "part",
+        closest.alias("closest"),
+        _chord_to_member(reach).alias("witnessed"),
+        F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
+        (uncounted & ~covered).alias("uncounted"),
     )
     best = F.coalesce(F.min("witnessed").over(Window.partitionBy("id")), F.lit(reach.chord))
     matters = uncounted | (F.col("closest") <= best + MILLIMETRE + SLACK)
@@ -186,24 +207,22 @@ def _descend(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
 def _findings(sites: DataFrame, reach: Reach, crowd: int) -> Iterator[DataFrame]:
     """Rows of a site's ``id`` with a number ``near`` it, a ``nearest`` candidate, or both."""
     members = _members(sites, reach)
-    visits, opened = _first_visits(members, reach), []
-    for level in range(1, DEEPEST_LEVEL + 1):
-        sizes = members.groupBy("cell").agg(F.count("*").alias("sites"))
-        crowded = Lookup(sizes.where(F.col("sites") > crowd), ["cell"])
-        if crowded.is_empty:
-            break
-        opened.append((visits, crowded.join(members, "anti")))
-        crowds = materialize(
-            crowded.join(members, "semi").withColumn("part", reach.cell(F.col("member"), level))
-        )
-        descended = materialize(_descend(visits, crowds, reach))
+    visits = _first_visits(members, reach)
+    crowded = Lookup(members.groupBy("cell").count().where(F.col("count") > crowd), ["cell"])
+    if crowded.is_empty:
+        yield _compare(visits, members, reach)
+        return
+    yield _compare(visits, crowded.join(members, "anti"), reach)
+
+    split = materialize(_split_crowds(crowded.join(members, "semi"), reach, crowd))
+    parts, arrivals = _parts(split), []
+    for _ in range(parts.rows.agg(F.max("part.level")).first()[0]):
+        descended = materialize(_descend(visits, parts, reach))
         yield descended.select("id", "near")
         visits = descended.where(F.col("cell").isNotNull()).select(*visits.columns)
-        members = crowds.select("member", F.col("part").alias("cell"))
-    sparse, *deeper = *opened, (visits, members)
-    yield _compare(*sparse, reach)
-    if deeper:
-        yield _compare_in_crowds(*[reduce(DataFrame.union, side) for side in zip(*deeper)], reach)
+        arrivals.append(visits)
+    sparse = split.where("is_sparse").select("member", F.col("part").alias("cell"))
+    yield _compare_in_crowds(reduce(DataFrame.union, arrivals), sparse, reach)
 
 
 def nearby(events: DataFrame, reach: Reach, crowd: int = CROWD) -> DataFrame:

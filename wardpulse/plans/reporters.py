@@ -130,32 +130,30 @@ def trust_scores(archive: DataFrame, iterations: int = TRUST_ITERATIONS) -> Data
 
     A ballot holds one reporter's votes in one group. Voters are never paired: the weight of the
     others is the group's total less one's own. A lone ballot's support never changes, so only the
-    shared ones are iterated over.
+    shared ones are iterated over, with numbers in place of all names. The joins and the hot keys
+    are settled once, before the loop.
     """
     ballots = materialize(
         with_window(named_reports(archive).where(F.col("report_kind").isin(NEW, END)))
         .groupBy("reporter_id", *GROUP)
         .agg(F.bool_or(is_new()).alias(NEW), F.bool_or(is_end()).alias(END))
     )
-    shared = materialize(_shared_ballots(ballots))
-    crowds = HotKeys(shared, ["group_no"])
-    weights = {f"{kind}_weight": sum_if(F.col(kind), "trust") for kind in (NEW, END)}
-    excess = _excess_support().alias("excess")
-    trust = NEUTRAL_TRUST + F.coalesce(F.sum("excess"), F.lit(0)) / F.max("vote_count")
-
-    scores = ballots.groupBy("reporter_id").agg(
-        (F.count_if(NEW) + F.count_if(END)).alias("vote_count"), F.lit(NEUTRAL_TRUST).alias("trust")
+    counts = ballots.groupBy("reporter_id").agg(
+        (F.count_if(NEW) + F.count_if(END)).alias("vote_count")
     )
+    reporters = Lookup(counts.withColumn("voter", F.monotonically_increasing_id()), ["reporter_id"])
+    shared = materialize(reporters.join(_shared_ballots(ballots)).drop("reporter_id"))
+    scores = reporters.rows.select("voter", F.lit(NEUTRAL_TRUST).alias("trust"))
+    with_trust, crowds = Lookup(scores, ["voter"]).rejoin(shared), HotKeys(shared, ["group_no"])
+    weights = {f"{kind}_weight": sum_if(F.col(kind), "trust") for kind in (NEW, END)}
+    trust = NEUTRAL_TRUST + F.sum(_excess_support()) / F.max("vote_count")
     for _ in range(iterations):
-        voters = Lookup(scores, ["reporter_id"])
-        scores = (
-            crowds.with_totals(voters.join(shared), **weights)
-            .select("reporter_id", excess)
-            .unionByName(voters.rows, allowMissingColumns=True)
-            .groupBy("reporter_id")
-            .agg(F.max("vote_count").alias("vote_count"), trust.alias("trust"))
-        )
-    return scores
+        weighed = crowds.with_totals(with_trust(scores), **weights)
+        scores = weighed.groupBy("voter").agg(trust.alias("trust"))
+        # Crowds read the scores three times. Without any, the iterations chain into one job.
+        scores = materialize(scores) if crowds.exist else scores
+    scored = reporters.rows.join(scores, "voter", "left")
+    return scored.drop("voter").fillna({"trust": NEUTRAL_TRUST})
 
 
 def reporter_trust(spark: SparkSession, data_dir: str) -> DataFrame:
