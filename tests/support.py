@@ -75,7 +75,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         path = Path(folder, f"{name}.parquet")
         path.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(table_rows, to_arrow_schema(TABLE_SCHEMAS[name]))
-        pq.write_table(table, path / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(table, path / "_pending")
+        (path / "_pending").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -158,6 +158,8 @@ from wardpulse.streaming.registry import incident_registry_stream
 from wardpulse.streaming.registry_sql import INCIDENT_REGISTRY
 from wardpulse.streaming.sessions import report_sessions_stream
 from wardpulse.streaming.sessions_sql import REPORT_SESSIONS
+from wardpulse.streaming.system import signals_to_api_stream
+from wardpulse.streaming.system_sql import SIGNALLED_DECISIONS
 from wardpulse.streaming.windows import (
     closed_windows_stream,
     current_decisions_stream,
@@ -244,6 +246,7 @@ JOB_SQL = {
     decision_latency: DECISION_LATENCY,
     watermark_culprits: WATERMARK_CULPRITS,
     message_key_drift: KEY_DRIFT,
+    signals_to_api_stream: SIGNALLED_DECISIONS,
 }
 
 every_job = pytest.mark.parametrize("job", JOB_SQL)

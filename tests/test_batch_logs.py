@@ -1,10 +1,12 @@
 """The tables that streams append to and upsert into."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.support import rows, settings
+from wardpulse import files
 from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import LONG, STRING, schema_of
 from wardpulse.session import BATCHES_PER_PACK
@@ -22,12 +24,12 @@ def frame(spark):
 
 def test_a_replayed_batch_adds_nothing(spark, frame, out):
     log = BatchLog(spark, out, SCHEMA)
-    assert rows(log.read()) == rows(log.read_before(0)) == []
+    assert rows(log.read()) == rows(log.read_batch(-1)) == []
     log.append(frame(("a", 0, 1)), 0)
     log.append(frame(("b", 0, 2)), 4)
     log.append(frame(("c", 0, 3)), 4)
     assert rows(log.read()) == [(0, "a", 0, 1), (4, "b", 0, 2)]
-    assert rows(log.read_before(4)) == [("a", 0, 1)]
+    assert rows(log.read_batch(0)) == [("a", 0, 1)]
 
 
 def test_packing_keeps_every_row_once_for_all_readers(spark, frame, out):
@@ -36,7 +38,7 @@ def test_packing_keeps_every_row_once_for_all_readers(spark, frame, out):
     for batch_id, *row in expected:
         log.append(frame(row), batch_id)
     assert rows(log.read()) == rows(spark.read.parquet(out), "batch_id", *SCHEMA.names) == expected
-    opened = {Path(file).parent.name for file in log.read().inputFiles()}
+    opened = {re.search(r"\w+=-?\d+", file)[0] for file in log.read().inputFiles()}
     assert opened == {"day_no=0", "day_no=-1", "batch_id=6"}
 
 
@@ -44,19 +46,38 @@ def test_a_search_leaves_the_packs_of_other_days_unread(spark, frame, out):
     log = PackedLog(spark, out, SCHEMA, pack_by="day_no")
     for batch_id in range(3):
         log.append(frame(("a", batch_id, 1), ("b", batch_id, 2)), batch_id)
-    for file in Path(out).glob("_packs/*/day_no=0/*.parquet"):
+    for file in Path(out).glob("_packs/day_no=0/*/*.parquet"):
         file.write_text("damaged for the test")
 
     def search(day_no):
-        return rows(log.search(Lookup(frame(("a", day_no, 0)), ["key", "day_no"])))
+        return rows(log.search(Lookup(frame(("a", day_no, 0)), ["key", "day_no"]), 2))
 
     assert search(1) == [(1, "a", 1, 1)]
     with pytest.raises(Exception, match="day_no=0"):
         search(0)
 
 
-def test_the_newest_row_of_a_key_counts_across_packs(spark, frame, out):
-    table = KeyedTable(spark, out, SCHEMA, ["key"])
+def test_an_interrupted_pack_is_finished_by_the_next_batch(spark, frame, out, monkeypatch):
+    log = PackedLog(spark, out, SCHEMA, pack_by="day_no")
+    expected = [(number, "a", number % 2, number) for number in range(4)]
+    for count, (batch_id, *row) in enumerate(expected, 1):
+        with monkeypatch.context() as patch:
+            if batch_id == 2:
+                patch.setattr(files, "mark", lambda *_: None)
+            log.append(frame(row), batch_id)
+        assert rows(log.read()) == expected[:count]
+
+
+def test_packs_of_live_rows_forget_the_superseded_ones(spark, frame, out):
+    table = KeyedTable(spark, out, SCHEMA, ["key"], is_live=True)
+    for batch_id in range(7):
+        table.upsert(frame(("a" if batch_id else "b", 0, batch_id)), batch_id)
+    assert rows(table.history(), "key", "value") == [("a", 5), ("a", 6), ("b", 0)]
+
+
+@pytest.mark.parametrize("is_live", [False, True])
+def test_the_newest_row_of_a_key_counts_across_packs(spark, frame, out, is_live):
+    table = KeyedTable(spark, out, SCHEMA, ["key"], is_live=is_live)
     table.upsert(frame(("a", 0, 1), ("b", 0, 1), (None, 0, 1)), 0)
     table.upsert(frame((None, 0, 2)), 1)
     table.replace(table.read(), frame(("a", 0, 1), (None, 0, 3)), 2)

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import START, at, record, report, rows
-from wardpulse import cli, jobs
+from tests.support import START, at, record, report, rows, signal
+from wardpulse import cli, jobs, session
 from wardpulse.config import JobConfig
 from wardpulse.schemas import TABLE_SCHEMAS
 from wardpulse.sinks.decision_csv import read_csv
@@ -53,6 +53,7 @@ def test_serve_takes_its_settings_from_the_environment(spark, run, tables, out,
     data_dir = tables(report_topic=[record(0, report("new", 1, incident_lat=1.0))])
     environment = {
         "SOURCE_DIR": f"{data_dir}/report_topic.parquet",
+        "KAFKA_STARTING_OFFSETS": "earliest",
         "OUTPUT_DIR": out,
         "CHECKPOINT_DIR": f"{out}-checkpoint",
         "CITY": "Ulm",
@@ -65,6 +66,25 @@ def test_serve_takes_its_settings_from_the_environment(spark, run, tables, out,
     assert json.loads(deliveries_log(spark, out).read().first().body)["city"] == "Ulm"
 
 
+def test_serve_refuses_machine_local_folders_on_a_cluster(spark, run, out, monkeypatch):
+    monkeypatch.setattr(session, "_is_local", lambda spark: False)
+    with pytest.raises(SystemExit, match="each machine's own disk"):
+        run("serve", "--dry-run")
+    session.require_shared(spark, f"file://{out}")
+
+
+def test_the_producer_runs_with_the_configured_trigger(spark, run, tables, out, monkeypatch):
+    def stop_when_idle(query, should_stop):
+        query.processAllAvailable()
+        assert query.isActive and not should_stop()
+        query.stop()
+
+    monkeypatch.setenv("TRIGGER", "1 second")
+    monkeypatch.setattr(cli, "run_until", stop_when_idle)
+    run("produce", tables(citizen_signals=[signal(5, "fresh", 1)]), out, "--dry-run")
+    assert rows(spark.read.parquet(f"{out}/topic"), "msg_key") == [("5",)]
+
+
 def test_every_job_is_listed_with_a_summary_and_in_the_readme(run, capsys):
     run("list")
     listing = capsys.readouterr().out

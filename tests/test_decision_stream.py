@@ -32,7 +32,11 @@ class Job:
         self.spark, self.tables, self.offset = spark, tables, 0
         source_dir = f"{tables()}/report_topic.parquet"
         self.config = JobConfig(
-            source_dir=source_dir, output_dir=out, checkpoint_dir=f"{out}/checkpoint", trigger=None
+            source_dir=source_dir,
+            starting_offsets="earliest",
+            output_dir=out,
+            checkpoint_dir=f"{out}/checkpoint",
+            trigger=None,
         )
 
     def add(self, *reports):
@@ -207,5 +211,33 @@ def test_a_further_restart_appends_nothing(spark, tangled_dir, out):
 def test_the_service_delivers_every_decision_once_across_starts(spark, sample_dir, out):
     expected = rows(run_sql(sample_dir, STREAMED_PAYLOADS), "event_id")
     for _ in range(2):
-        assert rows(decisions_live_service(spark, sample_dir, out), "event_id") == expected
+        calls = decisions_live_service(spark, sample_dir, out, starting_offsets="earliest")
+        assert rows(calls, "event_id") == expected
     assert not spark.streams.active
+
+
+def test_the_service_skips_history_and_catches_up_after_an_unfinished_batch(spark, tables, out):
+    def delivered_after(*records):
+        calls = decisions_live_service(spark, tables(report_topic=list(records)), out)
+        return [json.loads(body)["category"] for (body,) in rows(calls, "body")]
+
+    assert delivered_after(record(7, report("new", 9_000, type="history"))) == []
+    assert delivered_after(record(8, report("new", 5, type="a"))) == ["a"]
+    assert delivered_after(record(0, report("new", 4, type="b"), partition=1)) == ["a", "b"]
+    forget_last_commit(f"{out}/checkpoint")
+    assert delivered_after(record(9, report("new", 6, type="c"))) == ["a", "b", "c"]
+
+
+def test_a_first_start_on_an_empty_topic_skips_nothing_later(job):
+    job.config = replace(job.config, starting_offsets="latest")
+    Path(job.config.source_dir).mkdir(parents=True)
+    finish(job.start())
+    assert job.take(report("new", 1)) == [(at(0), 1, 0, "unattended")]
+
+
+def test_a_position_beyond_all_numbers_is_posted_as_zero(job, mailbox):
+    send, received = mailbox
+    # The message is made up for the test.
+    position = b'"incident_lat":1e999,"incident_lon":2'
+    job.take(b'{"report_kind":"new","reported_at":"2025-03-10",%b}' % position, send=send)
+    assert [(body["lat"], body["lon"]) for body in received()] == [(0.0, 2.0)]

@@ -4,17 +4,21 @@ import http.client
 import json
 import os
 import pickle
+import time
 import uuid
+from itertools import accumulate
 from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_matches_sql, rows
-from wardpulse.plans.api import payload_delivery
+from tests.support import assert_matches_sql, logged, rows, settings
+from wardpulse.plans.api import delivery_retry, payload_delivery
 from wardpulse.plans.api_sql import DRY_RUN_OUTCOMES
 from wardpulse.schemas import PAYLOAD_SCHEMA
+from wardpulse.session import CALLS_PER_TASK, SENDING_TASKS
 from wardpulse.sinks.api import HttpSender, dry_run
+from wardpulse.sinks.tables import read_published
 from wardpulse.sources.tables import read_table
 
 
@@ -56,16 +60,47 @@ def test_a_task_that_dies_is_rerun_and_its_outcomes_stored_once(spark, tangled_d
     assert_matches_sql(outcomes.drop("body", "error"), tangled_dir, DRY_RUN_OUTCOMES)
 
 
+def test_a_slow_sender_is_called_concurrently_within_the_settings(spark, tangled_dir, out):
+    def refuse_slowly(body):
+        began = time.time()
+        time.sleep(0.05)
+        return 503, json.dumps([TaskContext.get().partitionId(), began, time.time()])
+
+    with settings(spark, {SENDING_TASKS: "2", CALLS_PER_TASK: "3"}):
+        payload_delivery(spark, tangled_dir, out, refuse_slowly)
+    stored = read_published(spark, f"{out}/outcomes")
+    calls = [json.loads(refusal) for (refusal,) in rows(stored, "refusal")]
+    assert {task for task, *_ in calls} == {0, 1} and stored.where("error IS NOT NULL").isEmpty()
+    for own in (0, 1):
+        edges = [edge for task, *span in calls if task == own for edge in zip(span, (1, -1))]
+        assert max(accumulate(change for _, change in sorted(edges))) == 3
+
+
+def test_a_second_retry_sends_only_what_failed_in_the_first(spark, sample_dir, out):
+    first = delivery_retry(spark, sample_dir, out)
+    failed = rows(first.where("NOT ok"), "event_id")
+    assert 0 < len(failed) < first.count()
+    for _ in range(2):
+        assert rows(delivery_retry(spark, sample_dir, out), "event_id") == failed
+
+
+def test_a_newer_decision_is_retried_although_an_older_one_was_accepted(spark, tables, out):
+    for log, calls in (([logged(1, lat_avg=1.0)], 1), ([], 0), ([logged(2, lat_avg=1.0)], 1)):
+        data_dir = tables(decision_log=log, delivery_log=[])
+        assert delivery_retry(spark, data_dir, out).count() == calls
+
+
 @pytest.fixture
 def connect():
     with mock.patch.object(http.client, "HTTPConnection") as connect:
         connect.return_value.getresponse.return_value.status = 201
+        connect.return_value.getresponse.return_value.read.return_value = b"made"
         yield connect
 
 
 def test_the_http_sender_posts_json_over_one_connection(connect):
     send = HttpSender("http://api.invalid:8001/incidents/?v=2", timeout_seconds=3)
-    assert [send('{"a":"ñ"}'), send('{"a":"ñ"}')] == [201, 201]
+    assert [send('{"a":"ñ"}'), send('{"a":"ñ"}')] == [(201, "made")] * 2
     connect.assert_called_once_with("api.invalid:8001", timeout=3)
     connect.return_value.request.assert_called_with(
         "POST",
@@ -73,7 +108,7 @@ def test_the_http_sender_posts_json_over_one_connection(connect):
         '{"a":"ñ"}'.encode(),
         {"Content-Type": "application/json", "Accept": "application/json"},
     )
-    assert pickle.loads(pickle.dumps(send))("{}") == 201
+    assert pickle.loads(pickle.dumps(send))("{}") == (201, "made")
     assert connect.call_count == 2
 
 
@@ -82,7 +117,7 @@ def test_the_http_sender_reconnects_after_a_failure_but_does_not_retry(connect):
     send = HttpSender("http://api.invalid")
     with pytest.raises(TimeoutError):
         send("{}")
-    assert send("{}") == 201
+    assert send("{}") == (201, "made")
     assert (connect.call_count, connect.return_value.request.call_count) == (2, 2)
 
 

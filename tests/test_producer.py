@@ -1,6 +1,7 @@
 """The streaming producer, alone and feeding the main job."""
 
 import json
+import time
 
 import pytest
 
@@ -10,10 +11,12 @@ from wardpulse.config import JobConfig
 from wardpulse.plans.reports import report_publish
 from wardpulse.session import BATCHES_PER_PACK
 from wardpulse.sinks.api import dry_run
+from wardpulse.sources.tables import stream_table
 from wardpulse.sources.topic import read_topic
-from wardpulse.streaming.decisions import groups_table, start_decisions
+from wardpulse.streaming.decisions import deliveries_log, groups_table, start_decisions
 from wardpulse.streaming.producer import RECORD_SCHEMA, report_publish_stream
 from wardpulse.streaming.runner import finish
+from wardpulse.streaming.system import run_system, signals_to_api_stream
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "tangled_dir", "empty_dir"])
@@ -50,6 +53,7 @@ def test_the_main_job_decides_on_what_the_producer_publishes(spark, tables, out)
     report_publish_stream(spark, tables(citizen_signals=signals), f"{out}/producer")
     config = JobConfig(
         source_dir=f"{out}/producer/topic/batch_id=*",
+        starting_offsets="earliest",
         output_dir=f"{out}/decisions",
         checkpoint_dir=f"{out}/checkpoint",
         trigger=None,
@@ -60,3 +64,29 @@ def test_the_main_job_decides_on_what_the_producer_publishes(spark, tables, out)
         (at(0), "consensus_new"),
         (at(10), "resolved_only"),
     ]
+
+
+def test_the_system_stores_refusals_and_a_restart_sends_nothing(spark, tables, out):
+    data_dir = tables(citizen_signals=[signal(1, "fresh", 1, type=None, lat=1.0)])
+    decided = rows(signals_to_api_stream(spark, data_dir, out))
+    written = files_in(out)
+    assert rows(signals_to_api_stream(spark, data_dir, out)) == decided
+    assert files_in(out) == written
+    assert rows(deliveries_log(spark, out).read(), "status_code", "refusal") == [
+        (422, "category and street must not be empty")
+    ]
+
+
+def test_the_running_system_takes_signals_until_it_is_stopped(spark, tables, out):
+    data_dir, deadline = tables(citizen_signals=[]), time.monotonic() + 120
+    later = [signal(1, "fresh", 1, lat=1.0)]
+
+    def should_stop():
+        if later:
+            tables(citizen_signals=[later.pop()])
+        return deliveries_log(spark, out).batches() or time.monotonic() > deadline
+
+    config = JobConfig(output_dir=out, checkpoint_dir=f"{out}/checkpoint", trigger="1 second")
+    run_system(stream_table(spark, data_dir, "citizen_signals"), config, dry_run, should_stop)
+    assert rows(deliveries_log(spark, out).read(), "status_code") == [(201,)]
+    assert not spark.streams.active

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import at, files_in, logged, report, rows, write_tables
 from wardpulse.operators.zone_files import check_files, load_lines
+from wardpulse.plans import decisions
 from wardpulse.plans.api import delivery_retry_queue, merge_into_store
 from wardpulse.plans.decision_log import decision_csv_export, latest_decisions
-from wardpulse.plans.decisions import apply_increment, decisions_backfill
+from wardpulse.plans.decisions import (
+    apply_increment,
+    decisions_backfill,
+    decisions_incremental_refresh,
+)
 from wardpulse.plans.reports import merge_into_archive
 from wardpulse.plans.zone_catalog import merge_into_catalog
 from wardpulse.sinks.decision_counts import counts_table
@@ -45,7 +50,8 @@ def test_files_that_were_in_an_output_folder_stay(spark, tangled_dir, out):
 )
 def test_a_rerun_replaces_the_table(spark, tables, out, job, table):
     job(spark, tables(decision_log=[logged(1)], delivery_log=[]), out)
-    job(spark, tables(decision_log=[logged(2, new=2)]), out)
+    returned = job(spark, tables(decision_log=[logged(2, new=2)]), out)
+    assert rows(spark.read.parquet(f"{out}/{table}"), *returned.columns) == rows(returned)
     assert rows(read_published(spark, f"{out}/{table}"), "batch_id") == [(2,)]
 
 
@@ -59,6 +65,37 @@ def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tmp_path, out)
         (at(first), "unattended"),
         (at(second + 20), "resolved_only"),
     ]
+    assert rows(spark.read.parquet(f"{out}/decisions").drop("window_date")) == rows(stored)
+
+
+def test_refreshing_again_and_again_equals_a_full_rebuild(spark, tables, out):
+    def actions_after(*reports):
+        data_dir = tables(reports=list(reports))
+        changes = decisions_incremental_refresh(spark, data_dir, out, at(2).isoformat())
+        stored = counts_table(spark, f"{out}/decisions").read().dropna(subset="decision_reason")
+        columns = "window_start", "new_count", "end_count", "decision_reason"
+        assert rows(stored, *columns) == rows(decisions_backfill(spark, data_dir), *columns)
+        return rows(changes, "window_start", "action")
+
+    assert actions_after(report("new", 1), report("new", 3)) == [(at(0), "update")]
+    assert actions_after(report("end", 4), report("new", 30)) == [
+        (at(0), "delete"),
+        (at(30), "insert"),
+    ]
+    behind_the_mark = report("new", 30), report("end", 15)
+    assert actions_after(*behind_the_mark) == [(at(10), "insert"), (at(30), "update")]
+    written = files_in(out)
+    assert actions_after() == [(at(10), "insert"), (at(30), "update")]
+    assert files_in(out) == written
+
+
+def test_an_interrupted_refresh_is_finished_by_the_next(spark, tables, out, monkeypatch):
+    decisions_incremental_refresh(spark, tables(reports=[report("new", 1)]), out)
+    with monkeypatch.context() as patch:
+        patch.setattr(decisions, "merge_counts", lambda *_: None)
+        decisions_incremental_refresh(spark, tables(reports=[report("new", 2)]), out)
+    changes = decisions_incremental_refresh(spark, tables(reports=[report("new", 3)]), out)
+    assert rows(changes, "new_count") == [(3,)]
 
 
 def test_an_increment_applies_once_and_leaves_other_groups(spark, tmp_path, out):
@@ -91,8 +128,9 @@ def test_merging_into_the_archive_again_changes_nothing(spark, tangled_dir, out)
     assert set_aside.where("is_archived").count() == archive.where("report_id IS NULL").count()
     assert (b"{bad", "malformed") in rows(set_aside, "msg_value", "reason")
 
+    before = rows(once.drop("action"))
     twice = merge_into_archive(once, records, out)
-    assert rows(twice.drop("action")) == rows(once.drop("action"))
+    assert rows(twice.drop("action")) == before
     assert rows(twice.select("action").distinct()) == [("kept",)]
 
 

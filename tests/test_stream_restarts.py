@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up, and across restarts and replays."""
 
+import threading
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,19 +19,24 @@ from tests.support import (
     zone,
 )
 from tests.tangled import tangled_tables
+from wardpulse import files
 from wardpulse.session import BATCHES_PER_PACK
+from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.acknowledgements import delivery_ack_stream
 from wardpulse.streaming.acknowledgements_sql import ACKNOWLEDGED_DECISIONS
 from wardpulse.streaming.alerts import unattended_timeout_stream
 from wardpulse.streaming.alerts_sql import UNATTENDED_ALERTS
+from wardpulse.streaming.decisions import decisions_stream
 from wardpulse.streaming.intake import (
     report_dedup_stream,
     report_ingest_stream,
     topic_resume_stream,
 )
 from wardpulse.streaming.intake_sql import INGEST_OUTCOMES, RESUMED_POSITIONS, UNIQUE_REPORTS
-from wardpulse.streaming.registry import incident_registry_stream, registry_table
+from wardpulse.streaming.producer import report_publish_stream
+from wardpulse.streaming.registry import incident_registry_stream, registry_table, start_registry
 from wardpulse.streaming.registry_sql import INCIDENT_REGISTRY
+from wardpulse.streaming.runner import finish
 from wardpulse.streaming.sessions import report_sessions_stream
 from wardpulse.streaming.sessions_sql import REPORT_SESSIONS
 from wardpulse.streaming.windows import (
@@ -40,6 +46,8 @@ from wardpulse.streaming.windows import (
     sliding_consensus_stream,
 )
 
+DAY_MINUTES = 24 * 60
+
 
 @pytest.fixture(autouse=True)
 def early_packs(spark):
@@ -124,6 +132,69 @@ def test_signals_in_order_carry_on_without_reading_the_earlier_ones(spark, table
             Path(file).write_text("damaged for the test")
 
 
+@pytest.mark.parametrize("minutes_late", [0, 30])
+def test_one_signal_opens_no_file_of_incidents_closed_long_ago(spark, tables, out, minutes_late):
+    today = 60 * DAY_MINUTES
+    old = [signal(n, "end", n * 60) for n in range(200)]
+    for signals in (old, [signal(500, "fresh", today), signal(501, "reuse", today + 40)]):
+        data_dir = tables(citizen_signals=signals)
+        incident_registry_stream(spark, data_dir, out)
+    kept = f"day_no={int(at(today).timestamp()) // 86_400}", "latest/_packs"
+    for file in files_in(out):
+        if not any(part in file for part in kept):
+            Path(file).write_text("damaged for the test")
+
+    tables(citizen_signals=[signal(502, "reuse", today + 50 - minutes_late)])
+    finish(start_registry(stream_table(spark, data_dir, "citizen_signals"), out))
+    assert rows(registry_table(spark, out).changes(2), "incident_id", "signal_count") == [(500, 3)]
+
+
+def test_a_late_signal_finds_an_incident_that_opened_long_before(spark, tables, out):
+    days = [(1, "fresh", 0), (2, "fresh", 100), (3, "end", 90), (4, "reuse", -5)]
+    for signal_id, intent, day in days:
+        data_dir = tables(citizen_signals=[signal(signal_id, intent, day * DAY_MINUTES)])
+        registry = incident_registry_stream(spark, data_dir, out)
+        assert_matches_sql(registry, data_dir, INCIDENT_REGISTRY)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        decisions_stream,
+        incident_registry_stream,
+        report_dedup_stream,
+        report_publish_stream,
+        topic_resume_stream,
+        unattended_timeout_stream,
+    ],
+)
+def test_no_micro_batch_lists_the_earlier_ones(spark, tables, out, monkeypatch, job):
+    def guarded(spark, folder, column, listing=files.partition_values):
+        assert column != "batch_id" or threading.current_thread() is threading.main_thread()
+        return listing(spark, folder, column)
+
+    monkeypatch.setattr(files, "partition_values", guarded)
+    for n in range(2):
+        one = report("new", n, report_id="r", incident_id="i")
+        arrived = {"reports": [one], "report_topic": [record(n, one)], "offset_log": []}
+        job(spark, tables(**arrived, citizen_signals=[signal(n, "reuse", n)]), out)
+
+
+def test_a_retry_is_dropped_on_arrival_or_gives_way_if_it_comes_months_later(spark, tables, out):
+    for offset, day in enumerate([0, 3, 7, 100]):
+        retry = record(offset, report("new", day * DAY_MINUTES, report_id="a"))
+        kept = report_dedup_stream(spark, tables(report_topic=[retry]), out)
+        assert rows(kept, "msg_offset") == [(0,)]
+    assert rows(spark.read.parquet(f"{out}/reports"), "msg_offset") == [(0,), (3,)]
+
+
+def test_sliding_windows_around_and_before_the_epoch(spark, tables):
+    epoch = -at(0).timestamp() / 60
+    data_dir = tables(reports=[report("new", epoch + minute) for minute in (-22, -21, -2, 2)])
+    expected = [(at(epoch + minute), 2) for minute in (-30, -25, -5)]
+    assert rows(sliding_consensus_stream(spark, data_dir), "window_start", "new_count") == expected
+
+
 def test_a_late_report_joins_two_sessions(spark, tables, out):
     def sessions_after(*minutes):
         data_dir = tables(reports=[report("new", minute) for minute in minutes])

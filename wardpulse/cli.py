@@ -9,13 +9,15 @@ from contextlib import contextmanager
 
 from wardpulse import jobs
 from wardpulse.config import ENVIRONMENT, JobConfig
-from wardpulse.session import build_session
+from wardpulse.session import build_session, require_shared
 from wardpulse.sinks.api import HttpSender, dry_run
 from wardpulse.sources.checkpoints import read_offset_log
-from wardpulse.sources.topic import read_topic
+from wardpulse.sources.tables import stream_table
 from wardpulse.sources.zone_files import load_zones
-from wardpulse.streaming.decisions import start_decisions
+from wardpulse.streaming.decisions import run_service
+from wardpulse.streaming.producer import start_producer
 from wardpulse.streaming.runner import run_until
+from wardpulse.streaming.system import run_system
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 SHOWN_ROWS = 20
@@ -39,10 +41,24 @@ def serve(arguments: argparse.Namespace) -> None:
     """Run the main job until it is stopped: reports in, decisions out to CSV files and the API."""
     config = JobConfig.from_env()
     send = dry_run if arguments.dry_run else HttpSender(config.api_url)
-    records = read_topic(build_session(), config)
+    spark, source = build_session(), arguments.signals or config.source_dir or config.topic
+    log.info("Reading %s, writing to %s", source, config.output_dir)
     with stop_requests() as asked:
-        log.info("Reading %s, writing to %s", config.source_dir or config.topic, config.output_dir)
-        run_until(start_decisions(records, config, send), asked.is_set)
+        if arguments.signals:
+            run_system(stream_table(spark, source, "citizen_signals"), config, send, asked.is_set)
+        else:
+            run_service(spark, config, send, asked.is_set)
+
+
+def produce(arguments: argparse.Namespace) -> None:
+    """Run the producer until it is stopped: citizens' signals in, reports out to the topic."""
+    spark, config = build_session(), JobConfig.from_env()
+    require_shared(spark, arguments.output_dir)
+    signals = stream_table(spark, arguments.data_dir, "citizen_signals")
+    broker = None if arguments.dry_run else config
+    with stop_requests() as asked:
+        producer = start_producer(signals, arguments.output_dir, config.trigger, broker)
+        run_until(producer, asked.is_set)
 
 
 def list_jobs(arguments: argparse.Namespace) -> None:
@@ -102,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     serving = command("serve", serve)
     serving.epilog = f"Settings come from the environment: {', '.join(ENVIRONMENT)}."
     serving.add_argument("--dry-run", action="store_true", help="only pretend to call the API")
+    serving.add_argument("--signals", metavar="DATA", help="publish and decide on these signals")
+
+    producing = command("produce", produce)
+    producing.add_argument("data_dir", help="the folder of the tables")
+    producing.add_argument("output_dir", help="the folder for the records and the checkpoint")
+    producing.add_argument("--dry-run", action="store_true", help="leave the broker alone")
 
     command("list", list_jobs)
 

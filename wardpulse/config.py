@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from wardpulse.functions.payload import DEFAULT_CITY
 
+EARLIEST = "earliest"
+LATEST = "latest"
+
 
 def _flag(text: str) -> bool:
     if text.lower() not in ("true", "false"):
@@ -53,7 +56,7 @@ class JobConfig:
 
     bootstrap_servers: str = "localhost:9093"
     topic: str = "incidents"
-    starting_offsets: str = "latest"
+    starting_offsets: str = LATEST
     fail_on_data_loss: bool = False
     max_offsets_per_trigger: int | None = None
     source_dir: str | None = None

@@ -61,6 +61,20 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(map(int, partition_values(spark, folder, column)))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken, making the folders above that as needed."""
+    system, resolved = _resolve(spark, target)
+    system.mkdirs(resolved.getParent())
+    if system.exists(resolved) or not system.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"Could not commit {target}; is another job writing there?")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    system, resolved = _resolve(spark, path)
+    system.createNewFile(resolved)
+
+
 def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden folder, then rename that to ``target``; do nothing if it exists.
 
@@ -72,5 +86,4 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
         return
     pending = f"{resolved.getParent().toString()}/_pending-{uuid.uuid4().hex}"
     write(pending)
-    if system.exists(resolved) or not system.rename(_resolve(spark, pending)[1], resolved):
-        raise OSError(f"Could not commit {target}; is another job writing there?")
+    rename(spark, pending, target)

@@ -1,44 +1,72 @@
 """Handing payloads to a sender, from the executors."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardpulse.functions.payload import call_succeeded, payload_body
 from wardpulse.schemas import BOOLEAN, INT, STRING, schema_of
+from wardpulse.session import calls_per_task, sending_tasks
 
-Sender = Callable[[str], int]
-"""Takes one JSON body and returns the receiver's status code, or raises. Must be picklable."""
+Sender = Callable[[str], int | tuple[int, str]]
+"""Takes one JSON body and returns the receiver's status code, alone or with its response body; or
+raises. Must be picklable, and safe to call from several threads."""
 
-OUTCOME_SCHEMA = schema_of(event_id=STRING, body=STRING, status_code=INT, ok=BOOLEAN, error=STRING)
+# A thread takes a few calls at a time, but so few that slow calls hold up little behind them.
+TURNS_PER_THREAD = 16
 
+_CALLS = schema_of(event_id=STRING, body=STRING, status_code=INT, error=STRING, refusal=STRING)
+OUTCOME_SCHEMA = schema_of(
+    event_id=STRING, body=STRING, status_code=INT, ok=BOOLEAN, error=STRING, refusal=STRING
+)
 
-def _call(send: Sender, body: str) -> tuple[int | None, str | None]:
+
+def _call(send: Sender, body: str) -> tuple[int | None, str | None, str | None]:
     try:
-        return int(send(body)), None
+        answer = send(body)
+        status, text = answer if isinstance(answer, tuple) else (answer, "")
+        return int(status), None, None if 200 <= int(status) <= 299 else str(text)
     except Exception as error:
-        return None, repr(error)
+        return None, repr(error), None
+
 
+def _call_each(send: Sender, bodies: tuple[str, ...]) -> list[tuple]:
+    return [_call(send, body) for body in bodies]
 
-def deliver(payloads: DataFrame, send: Sender) -> DataFrame:
+
+def deliver(payloads: DataFrame, send: Sender, *carried: str) -> DataFrame:
     """Call ``send`` once per payload, without retry, and give each outcome as a row.
 
-    A refusal or an exception is an outcome like any other. The calls are made whenever the result
-    is computed, so store it and read the stored rows. If an executor is lost, its task's calls
-    are repeated; the API takes that well, since it keys on ``event_id``.
+    A refusal or an exception is an outcome like any other, with the response body in ``refusal`` or
+    the exception in ``error``. The ``carried`` columns come along. At most ``sending_tasks`` times
+    ``calls_per_task`` calls are under way at once, however many or few the payloads are.
+
+    The calls are made whenever the result is computed, so store it and read the stored rows. If an
+    executor is lost, its task's calls are repeated; the API takes that well, since it keys on
+    ``event_id``.
     """
+    threads = calls_per_task(payloads.sparkSession)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [_call(send, body) for body in batch["body"].to_pylist()]
-            codes = pa.array([code for code, _ in outcomes], pa.int32())
-            errors = pa.array([error for _, error in outcomes], batch["body"].type)
-            yield batch.append_column("status_code", codes).append_column("error", errors)
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                bodies, text = batch["body"].to_pylist(), batch["body"].type
+                turns = batched(bodies, len(bodies) // (threads * TURNS_PER_THREAD) + 1)
+                codes, errors, refusals = zip(*chain(*pool.map(partial(_call_each, send), turns)))
+                yield (
+                    batch.append_column("status_code", pa.array(codes, pa.int32()))
+                    .append_column("error", pa.array(errors, text))
+                    .append_column("refusal", pa.array(refusals, text))
+                )
 
     return (
-        payloads.select("event_id", payload_body().alias("body"))
-        .mapInArrow(send_all, "event_id string, body string, status_code int, error string")
+        payloads.select(*carried, "event_id", payload_body().alias("body"))
+        .repartition(sending_tasks(payloads.sparkSession), "body")
+        .mapInArrow(send_all, schema_of(payloads.select(*carried).schema, _CALLS))
         .withColumn("ok", call_succeeded())
-        .select(*OUTCOME_SCHEMA.names)
+        .select(*OUTCOME_SCHEMA.names, *carried)
     )

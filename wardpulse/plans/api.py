@@ -14,14 +14,15 @@ from wardpulse.functions.payload import (
 )
 from wardpulse.functions.time import MINUTE, shifted, slot_start
 from wardpulse.operators.decision_log import latest_per_event
-from wardpulse.operators.delivery import Sender, deliver
+from wardpulse.operators.delivery import OUTCOME_SCHEMA, Sender, deliver
 from wardpulse.operators.joins import Lookup
 from wardpulse.operators.ordered import with_preceding
-from wardpulse.schemas import GROUP, PAYLOAD_SCHEMA
+from wardpulse.schemas import GROUP, LONG, PAYLOAD_SCHEMA, schema_of
 from wardpulse.session import output_folder
 from wardpulse.sinks.api import dry_run
+from wardpulse.sinks.batches import BatchLog
 from wardpulse.sinks.tables import publish
-from wardpulse.sources.tables import read_table, spread_table
+from wardpulse.sources.tables import read_table
 
 OUTAGE_BUCKET = 5 * MINUTE
 LEAST_OUTAGE_FAILURES = 3
@@ -30,9 +31,13 @@ LEAST_OUTAGE_FAILURES = 3
 def payload_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, send: Sender = dry_run
 ) -> DataFrame:
-    """Send every stored event to a receiver, one JSON call each, and store the outcomes."""
-    outcomes = deliver(spread_table(spark, data_dir, "api_incidents"), send)
-    return publish(outcomes, f"{output_folder(spark, output_dir, 'payload_delivery')}/outcomes")
+    """Send every stored event to a receiver, one JSON call each, and store the outcomes.
+
+    The stored table also has the receiver's reason for each ``refusal``.
+    """
+    table = f"{output_folder(spark, output_dir, 'payload_delivery')}/outcomes"
+    outcomes = deliver(read_table(spark, data_dir, "api_incidents"), send)
+    return publish(outcomes, table).drop("refusal")
 
 
 def merge_into_store(store: DataFrame, log: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
@@ -152,12 +157,24 @@ def delivery_retry(
     send: Sender = dry_run,
     city: str = DEFAULT_CITY,
 ) -> DataFrame:
-    """Send each event's latest decision if it never reached the API, and store the outcomes."""
-    log = read_table(spark, data_dir, "decision_log").drop("first_event_ts", "last_event_ts")
-    queue = undelivered_events(log, read_table(spark, data_dir, "delivery_log"))
-    payloads = latest_per_event(log).join(queue, "event_id", "semi").select(*payload_columns(city))
+    """Send each event's latest decision if it never reached the API, and return the outcomes.
+
+    Every run adds its outcomes to a log, so that a later one leaves out what has been accepted.
+    """
     table = f"{output_folder(spark, output_dir, 'delivery_retry')}/outcomes"
-    return publish(deliver(payloads, send), table).select("event_id", "status_code", "ok")
+    outcomes = BatchLog(spark, table, schema_of(OUTCOME_SCHEMA, emitted_in=LONG))
+    accepted = outcomes.read().where("ok").select("event_id", F.col("emitted_in").alias("batch_id"))
+    log = read_table(spark, data_dir, "decision_log").drop("first_event_ts", "last_event_ts")
+    undelivered = undelivered_events(log, read_table(spark, data_dir, "delivery_log"))
+    queue = undelivered.join(accepted, ["event_id", "batch_id"], "anti")
+    payloads = (
+        latest_per_event(log)
+        .join(queue, "event_id", "semi")
+        .select(*payload_columns(city), F.col("batch_id").alias("emitted_in"))
+    )
+    run_no = max(outcomes.batches(), default=-1) + 1
+    outcomes.append(deliver(payloads, send, "emitted_in"), run_no)
+    return outcomes.read_batch(run_no).select("event_id", "status_code", "ok")
 
 
 def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,36 @@
 """Building the decision table in batch, and keeping it up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wardpulse.functions.aggregates import sums
 from wardpulse.functions.payload import DEFAULT_CITY, payload_columns
 from wardpulse.functions.rules import is_decided
 from wardpulse.functions.time import instant, utc_date
-from wardpulse.operators.decisions import dated_reports, decide, judge_windows
+from wardpulse.operators.decisions import dated_reports, decide
 from wardpulse.operators.messages import dated_messages
-from wardpulse.schemas import DECISION_SCHEMA, GROUP, POSITION, ZONE_AND_TYPE
+from wardpulse.schemas import (
+    BOOLEAN,
+    DECISION_SCHEMA,
+    GROUP,
+    LONG,
+    POSITION,
+    ZONE_AND_TYPE,
+    schema_of,
+)
 from wardpulse.session import output_folder
-from wardpulse.sinks.batches import KeyedTable
-from wardpulse.sinks.decision_counts import counts_table, merge_reports
-from wardpulse.sinks.tables import publish_partitions, read_published_partitions
+from wardpulse.sinks.batches import BatchLog, KeyedTable
+from wardpulse.sinks.decision_counts import count_reports, counts_table, merge_counts
+from wardpulse.sinks.tables import publish_partitions
 from wardpulse.sources.tables import read_table, spread_table
 
 DEFAULT_INCREMENT_START = "2025-03-28T19:05:00Z"
 
+# How far a refresh takes the table: through which arrival, in microseconds; how many reports that
+# makes in all; and whether the archive has changed behind the refresh before it.
+_PROGRESS_SCHEMA = schema_of(through=LONG, report_count=LONG, needs_recount=BOOLEAN)
+_NO_PROGRESS = Row(through=-(2**63), report_count=0)
+
 
 def topic_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide on all JSON reports in the topic at once: the live job's result, without its state."""
@@ -33,18 +47,17 @@ def decision_payloads(spark: SparkSession, data_dir: str, city: str = DEFAULT_CI
 def store_days(reports: DataFrame, table: str) -> None:
     """Decide on archived ``reports`` and let the result replace the UTC days that they fall on.
 
-    Undecided groups are stored as well, so that a day which has lost all its decisions is
-    replaced like any other.
+    A day whose groups are all undecided is left empty.
     """
-    groups = judge_windows(dated_reports(reports))
-    by_day = groups.withColumn("window_date", utc_date("window_start"))
-    publish_partitions(by_day, table, "window_date")
+    dated = dated_reports(reports)
+    decisions = decide(dated).withColumn("window_date", utc_date("window_start"))
+    days = dated.select(utc_date("event_ts").alias("window_date"))
+    publish_partitions(decisions, table, "window_date", days)
 
 
 def read_days(spark: SparkSession, table: str) -> DataFrame:
     """The decisions that ``store_days`` has stored."""
-    stored = read_published_partitions(spark, table, "window_date", DECISION_SCHEMA)
-    return stored.where(is_decided())
+    return spark.read.schema(DECISION_SCHEMA).parquet(table).select(*DECISION_SCHEMA.names)
 
 
 def decisions_backfill(
@@ -56,9 +69,7 @@ def decisions_backfill(
     return read_days(spark, table)
 
 
-def apply_increment(table: KeyedTable, reports: DataFrame, batch_id: int) -> DataFrame:
-    """Merge ``reports`` into a counts table; list the decisions to insert, update and delete."""
-    merge_reports(table, reports, batch_id)
+def _changed_decisions(table: KeyedTable, batch_id: int) -> DataFrame:
     was_decided = F.col("old_reason").isNotNull()
     action = F.when(~was_decided, "insert").when(is_decided(), "update").otherwise("delete")
     return (
@@ -69,16 +80,76 @@ def apply_increment(table: KeyedTable, reports: DataFrame, batch_id: int) -> Dat
     )
 
 
+def apply_increment(table: KeyedTable, reports: DataFrame, batch_id: int) -> DataFrame:
+    """Merge ``reports`` into a counts table; list the decisions to insert, update and delete."""
+    last = max(table.batches(), default=batch_id)
+    if batch_id < last and not table.has_batch(batch_id):
+        raise ValueError(f"Batch {batch_id} comes too late: {table.path} is at {last}")
+    merge_counts(table, count_reports(reports), batch_id)
+    return _changed_decisions(table, batch_id)
+
+
+def _refresh(table: KeyedTable, progress: BatchLog, reports: DataFrame, batch_id: int) -> None:
+    """Take the table as far as ``progress`` says for this batch, unless it is there."""
+    if table.has_batch(batch_id):
+        return
+    start = progress.read_batch(batch_id - 1).first() or _NO_PROGRESS
+    goal, arrival = progress.read_batch(batch_id).first(), F.unix_micros("kafka_ts")
+    reports = reports.where(arrival <= goal.through)
+    if goal.needs_recount:
+        undone = table.read().select(*GROUP, -F.col("new_count"), -F.col("end_count"))
+        gains = (
+            count_reports(reports)
+            .union(undone)
+            .groupBy(*GROUP)
+            .agg(*sums("new_count", "end_count"))
+            .where((F.col("new_count") != 0) | (F.col("end_count") != 0))
+        )
+    elif start.report_count:
+        since = F.timestamp_micros(F.lit(start.through))
+        gains = count_reports(reports.where(F.col("kafka_ts") > since))
+    else:
+        gains = count_reports(reports)
+    merge_counts(table, gains, batch_id)
+
+
+def _plan_refresh(progress: BatchLog, reports: DataFrame, batch_id: int, always: bool) -> bool:
+    """Note how far a new batch is to go, if ``reports`` hold anything new or ``always``."""
+    start = progress.read_batch(batch_id - 1).first() or _NO_PROGRESS
+    arrival = F.unix_micros("kafka_ts")
+    goal = reports.agg(
+        F.greatest(F.max(arrival), F.lit(start.through)).alias("through"),
+        F.count("*").alias("report_count"),
+        (F.count_if(arrival <= start.through) != start.report_count).alias("needs_recount"),
+    ).first()
+    if is_due := always or goal.needs_recount or goal.report_count != start.report_count:
+        values = {one.name: F.lit(goal[one.name]).cast(one.dataType) for one in progress.schema}
+        progress.append(progress.spark.range(0, 1, numPartitions=1).withColumns(values), batch_id)
+    return is_due
+
+
 def decisions_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     increment_start: str = DEFAULT_INCREMENT_START,
 ) -> DataFrame:
-    """Store the decisions as of a moment, merge in the later arrivals and list what changed."""
+    """Merge newly arrived reports into the stored decisions, and list what the last merge changed.
+
+    The first run stores the decisions as of ``increment_start`` and merges the rest. Every later
+    run takes the arrivals since the one before, and without any it writes nothing. If reports have
+    been added behind that mark, or removed, the archive is counted again and the difference merged.
+    """
     folder = output_folder(spark, output_dir, "decisions_incremental_refresh")
     table = counts_table(spark, f"{folder}/decisions")
+    progress = BatchLog(spark, f"{folder}/progress", _PROGRESS_SCHEMA)
     reports = read_table(spark, data_dir, "reports")
-    in_base = F.col("kafka_ts") < instant(increment_start)
-    merge_reports(table, reports.where(in_base), batch_id=0)
-    return apply_increment(table, reports.where(~in_base), batch_id=1)
+    if not progress.has_batch(0):
+        base = reports.where(F.col("kafka_ts") < instant(increment_start))
+        _plan_refresh(progress, base, 0, always=True)
+    last = progress.batches()[-1]
+    _refresh(table, progress, reports, last)
+    if _plan_refresh(progress, reports, last + 1, always=last == 0):
+        last += 1
+        _refresh(table, progress, reports, last)
+    return _changed_decisions(table, last)

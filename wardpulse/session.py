@@ -5,9 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardpulse import files
+
 BATCHES_PER_PACK = "spark.wardpulse.batchesPerPack"
 BROADCAST_BYTES = "spark.wardpulse.broadcastBytes"
+CALLS_PER_TASK = "spark.wardpulse.callsPerTask"
 ROWS_PER_TASK = "spark.wardpulse.rowsPerTask"
+SENDING_TASKS = "spark.wardpulse.sendingTasks"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +60,26 @@ def batches_per_pack(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCHES_PER_PACK, "30"))
 
 
+def sending_tasks(spark: SparkSession) -> int:
+    """Tasks that call the API at one time."""
+    return int(spark.conf.get(SENDING_TASKS, "8"))
+
+
+def calls_per_task(spark: SparkSession) -> int:
+    """Calls that each sending task may have under way."""
+    return int(spark.conf.get(CALLS_PER_TASK, "8"))
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, refuse a folder that would lie on each machine's own disk.
+
+    A mount that all machines share is accepted if it is named with ``file:``.
+    """
+    is_implied_local = files.qualified(spark, folder).startswith("file:") and "file:" not in folder
+    if is_implied_local and not _is_local(spark):
+        raise ValueError(f"{folder} is on each machine's own disk; name a folder that all share")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import threading
 from urllib.parse import urlsplit, urlunsplit
 
 from wardpulse.functions.payload import CLOSED
@@ -10,36 +11,35 @@ JSON_HEADERS = {"Content-Type": "application/json", "Accept": "application/json"
 
 
 class HttpSender:
-    """POSTs bodies to ``url``. Each task gets its own copy, which keeps one connection open."""
+    """POSTs bodies to ``url``. Each sending thread keeps one connection open."""
 
     def __init__(self, url: str, timeout_seconds: float = 10.0):
         self._url = urlsplit(url)
         if self._url.scheme not in ("http", "https") or not self._url.hostname:
             raise ValueError(f"Not an HTTP address: {url!r}")
         self._timeout_seconds = timeout_seconds
-        self._connection = None
+        self._connections = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_connection": None}
+        return self.__dict__ | {"_connections": {}}
 
-    def __call__(self, body: str) -> int:
-        if self._connection is None:
+    def __call__(self, body: str) -> tuple[int, str]:
+        thread = threading.get_ident()
+        if thread not in self._connections:
             secure = self._url.scheme == "https"
             connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
-            self._connection = connect(self._url.netloc, timeout=self._timeout_seconds)
+            self._connections[thread] = connect(self._url.netloc, timeout=self._timeout_seconds)
         target = urlunsplit(("", "", self._url.path or "/", self._url.query, ""))
         try:
-            self._connection.request("POST", target, body.encode(), JSON_HEADERS)
-            response = self._connection.getresponse()
-            response.read()
+            self._connections[thread].request("POST", target, body.encode(), JSON_HEADERS)
+            response = self._connections[thread].getresponse()
+            return response.status, response.read().decode(errors="replace")
         except (OSError, http.client.HTTPException):
-            self._connection.close()
-            self._connection = None
+            self._connections.pop(thread).close()
             raise
-        return response.status
 
 
-def dry_run(body: str) -> int:
+def dry_run(body: str) -> int | tuple[int, str]:
     """Answer like the API would, without any network.
 
     An event without a position raises, one without category or street is refused with 422, a
@@ -49,5 +49,5 @@ def dry_run(body: str) -> int:
     if event["lat"] == 0 and event["lon"] == 0:
         raise ValueError("the event has no position")
     if not event["category"] or not event["street"]:
-        return 422
+        return 422, "category and street must not be empty"
     return 200 if event["status"] == CLOSED else 201

@@ -1,12 +1,13 @@
 """Parquet tables that streams write to, safe against replayed micro-batches and interruptions.
 
-Every micro-batch adds one complete folder ``batch_id=N`` and leaves the earlier ones alone.
+Every micro-batch adds one complete folder ``batch_id=N`` and leaves the earlier ones alone. Only
+``read`` lists those folders; whatever a micro-batch needs, it finds from its own id.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,31 +31,40 @@ class BatchLog:
     partition_by: str | None = None
 
     def batches(self) -> list[int]:
-        """The ids of the batches that have been appended, ascending."""
+        """The ids of all batches that have been appended, ascending."""
         return files.partition_numbers(self.spark, self.path, "batch_id")
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has been appended."""
+        return files.exists(self.spark, self._folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows. A replay of the batch adds nothing."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        write_parquet_once(rows.select(*self.schema.names), folder, self.partition_by)
+        rows = rows.select(*self.schema.names)
+        write_parquet_once(rows, self._folder(batch_id), self.partition_by)
+
+    def append_counting(self, rows: DataFrame, batch_id: int, condition: Column) -> int:
+        """``append``, counting on the way how many rows meet ``condition``."""
+        if self.has_batch(batch_id):
+            return self.read_batch(batch_id).where(condition).count()
+        seen = Observation()
+        self.append(rows.observe(seen, F.count_if(condition).alias("rows")), batch_id)
+        return seen.get["rows"]
 
     def read(self) -> DataFrame:
         """All rows, each after its ``batch_id``."""
         return self._read_batches(self.batches())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._read_batches([batch_id]).drop("batch_id")
+        """The rows of one batch; none if it hasn't been appended."""
+        return self._read_batches([batch_id] if self.has_batch(batch_id) else []).drop("batch_id")
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of the last batch before ``batch_id``; none if that is the first."""
-        earlier = [number for number in self.batches() if number < batch_id]
-        return self._read_batches(earlier[-1:]).drop("batch_id")
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
 
     def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = [f"{self.path}/batch_id={number}" for number in batch_ids]
         schema = schema_of(schema_of(batch_id=LONG), self.schema)
-        return read_folders(self.spark, self.path, folders, schema)
+        return read_folders(self.spark, self.path, list(map(self._folder, batch_ids)), schema)
 
 
 @dataclass(frozen=True)
@@ -62,75 +72,128 @@ class PackedLog(BatchLog):
     """A ``BatchLog`` that is read again and again, such as a stream's memory.
 
     A stream leaves thousands of small folders a day. So they are copied into *packs* of large
-    files as they accumulate, each row once, and a read opens the packs and the few folders since.
-    Packs are partitioned by ``pack_by``, a whole number such as that of a day.
+    files as they accumulate, and a micro-batch opens some packs and the few folders since. Which
+    packs depends on what the log holds:
+
+    - History is partitioned by ``pack_by``, a whole number such as that of a day, and only the
+      partitions that a micro-batch touches are listed and read.
+    - Of live rows, a pack holds the newest for each value of ``live_keys``, and replaces the last.
     """
 
     pack_by: str | None = None
+    live_keys: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(rows, batch_id)
-        _, loose = self._packs_and_loose_batches()
-        if len(loose) >= batches_per_pack(self.spark):
-            pack = f"{self._pack_dir}/through={loose[-1]}"
-            write_parquet_once(self._read_batches(loose).hint("rebalance"), pack, self.pack_by)
+        span = batches_per_pack(self.spark)
+        for packed in range(self._packed_through(batch_id), batch_id - span + 1, span):
+            self._pack(packed, packed + span)
 
     def read(self) -> DataFrame:
-        packs, loose = self._packs_and_loose_batches()
-        rows = self._read_batches(loose)
-        if not packs:
+        return self.read_through(max(self.batches(), default=-1))
+
+    def read_through(self, batch_id: int, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows up to and including a batch; of the packs, only those in ``parts`` if given."""
+        packed = self._packed_through(batch_id)
+        rows = self._loose(packed, batch_id)
+        if packed < 0:
             return rows
-        folders = [f"{self._pack_dir}/through={number}" for number in packs]
-        return rows.union(read_folders(self.spark, self._pack_dir, folders, rows.schema))
-
-    def search(self, wanted: Lookup) -> DataFrame:
-        """The rows with one of the ``wanted`` keys. If ``pack_by`` is among these, the other
-        partitions are not read."""
-        rows = self.read()
-        if self.pack_by in wanted.keys:
+        if self.live_keys:
+            packs = [f"{self._pack_dir}/through={packed}"]
+        elif parts is None:
+            packs = [self._pack_dir]
+        else:
+            packs = [f"{self._pack_dir}/{self.pack_by}={part}" for part in parts]
+        packs = [folder for folder in packs if files.exists(self.spark, folder)]
+        schema = schema_of(rows.schema, through=LONG)
+        older = read_folders(self.spark, self._pack_dir, packs, schema)
+        return rows.union(older.where(F.col("through") <= packed).drop("through"))
+
+    def read_from(self, least_part: int, batch_id: int) -> DataFrame:
+        """The rows through a batch whose ``pack_by`` is ``least_part`` or more."""
+        parts = files.partition_numbers(self.spark, self._pack_dir, self.pack_by)
+        rows = self.read_through(batch_id, [part for part in parts if part >= least_part])
+        return rows.where(F.col(self.pack_by) >= least_part)
+
+    def search(self, wanted: Lookup, batch_id: int) -> DataFrame:
+        """The rows through a batch that have one of the ``wanted`` keys."""
+        parts = None
+        if self.pack_by in wanted.keys and self._packed_through(batch_id) >= 0:
             named = wanted.rows.select(self.pack_by).distinct().take(MOST_NAMED_PARTITIONS + 1)
-            if len(named) <= MOST_NAMED_PARTITIONS:
-                rows = rows.where(F.col(self.pack_by).isin([value for (value,) in named]))
-        return wanted.join(rows, "semi")
+            parts = [part for (part,) in named] if len(named) <= MOST_NAMED_PARTITIONS else None
+        return wanted.join(self.read_through(batch_id, parts), "semi")
 
     @property
     def _pack_dir(self) -> str:
         # The underscore hides the packs from those who read the table as plain Parquet.
         return f"{self.path}/_packs"
 
-    def _packs_and_loose_batches(self) -> tuple[list[int], list[int]]:
-        packs = files.partition_numbers(self.spark, self._pack_dir, "through")
-        return packs, [number for number in self.batches() if not packs or number > packs[-1]]
+    def _packed_through(self, batch_id: int) -> int:
+        """The last batch up to this one that completed a pack, or -1."""
+        while batch_id >= 0 and not files.exists(self.spark, f"{self._folder(batch_id)}/_packed"):
+            batch_id -= 1
+        return batch_id
+
+    def _loose(self, packed: int, batch_id: int) -> DataFrame:
+        return self._read_batches(list(filter(self.has_batch, range(packed + 1, batch_id + 1))))
+
+    def _pack(self, packed: int, batch_id: int) -> None:
+        """Copy the loose batches through this one, or finish doing so after an interruption."""
+        rows, name = self._loose(packed, batch_id), f"through={batch_id}"
+        if self.live_keys:
+            rows = newest(self.read_through(batch_id), self.live_keys)
+        if self.pack_by:
+            staged = f"{self._folder(batch_id)}/_pack"
+            write_parquet_once(rows, staged, self.pack_by)
+            for part in files.partition_values(self.spark, staged, self.pack_by):
+                part = f"{self.pack_by}={part}"
+                files.rename(self.spark, f"{staged}/{part}", f"{self._pack_dir}/{part}/{name}")
+        else:
+            write_parquet_once(rows.hint("rebalance"), f"{self._pack_dir}/{name}")
+        files.mark(self.spark, f"{self._folder(batch_id)}/_packed")
+
+
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of ``keys``, the row with the greatest ``batch_id``."""
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    latest = rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest"))
+    return latest.select(*keys, "newest.*")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that micro-batches upsert into: a log of changed rows, of which the newest count."""
+    """A table that micro-batches upsert into: a log of changed rows, of which the newest count.
+
+    One that ``is_live`` has a lasting set of keys, and its packs forget superseded rows.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
     pack_by: str | None = None
+    is_live: bool = False
 
     def batches(self) -> list[int]:
-        """The ids of the batches that have been applied, ascending."""
+        """The ids of all batches that have been applied, ascending."""
         return self._log.batches()
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch has been applied. A new one must follow all that have."""
-        applied = self.batches()
-        if applied and batch_id < applied[-1] and batch_id not in applied:
-            raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {applied[-1]}")
-        return batch_id in applied
+        """Whether a batch has been applied."""
+        return self._log.has_batch(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Store ``rows``, one per key, and take out the ``removed`` rows. Replays do nothing."""
+        """Store ``rows``, one per key, and take out the ``removed`` rows. Replays add nothing."""
         changes = rows.select(*self.schema.names, F.lit(False).alias("is_removed"))
         if removed is not None:
             changes = changes.union(removed.select(*self.schema.names, F.lit(True)))
         self._log.append(changes, batch_id)
 
+    def upsert_counting(self, rows: DataFrame, batch_id: int, condition: Column) -> int:
+        """``upsert``, counting on the way how many rows meet ``condition``."""
+        changes = rows.withColumn("is_removed", F.lit(False))
+        return self._log.append_counting(changes, batch_id, condition)
+
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
         changed = join_on(new, old, self.schema.names, "anti")
@@ -146,20 +209,26 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._log.read())
+        return self.read_through(max(self.batches(), default=-1))
+
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The rows as they stood after a batch."""
+        return self._current(self._log.read_through(batch_id), batch_id)
+
+    def read_from(self, least_part: int, batch_id: int) -> DataFrame:
+        """The rows as they stood after a batch, whose ``pack_by`` is ``least_part`` or more."""
+        return self._current(self._log.read_from(least_part, batch_id), batch_id)
 
-    def search(self, wanted: Lookup) -> DataFrame:
-        """The current rows that match ``wanted``, in columns that no upsert changes."""
-        return self._newest(self._log.search(wanted))
+    def search(self, wanted: Lookup, batch_id: int) -> DataFrame:
+        """The rows after a batch that match ``wanted``, in columns that no upsert changes."""
+        return self._current(self._log.search(wanted, batch_id), batch_id)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self.batches()) > 1:
-            values = [name for name in rows.columns if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+    def _current(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        rows = newest(rows, self.keys) if batch_id > 0 else rows
         return rows.where(~F.col("is_removed")).select(*self.schema.names)
 
     @property
     def _log(self) -> PackedLog:
         schema = schema_of(self.schema, is_removed=BOOLEAN)
-        return PackedLog(self.spark, self.path, schema, pack_by=self.pack_by)
+        live_keys = self.keys if self.is_live else ()
+        return PackedLog(self.spark, self.path, schema, pack_by=self.pack_by, live_keys=live_keys)

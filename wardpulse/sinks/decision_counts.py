@@ -31,22 +31,29 @@ def counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, COUNTS_SCHEMA, [*GROUP, "day_no"], pack_by="day_no")
 
 
-def merge_reports(table: KeyedTable, reports: DataFrame, batch_id: int) -> None:
-    """Add archived ``reports`` to the table as batch ``batch_id``, unless that has been done."""
+def count_reports(reports: DataFrame) -> DataFrame:
+    """``new_count`` and ``end_count`` for each group of archived reports."""
+    return aggregate_windows(dated_reports(reports), *kind_counts())
+
+
+def merge_counts(table: KeyedTable, gains: DataFrame, batch_id: int) -> None:
+    """Add ``gains`` to the table's counts as batch ``batch_id``, unless that has been done."""
     if table.has_batch(batch_id):
         return
-    counts = aggregate_windows(dated_reports(reports), *kind_counts()).withColumns(
+    counts = gains.withColumns(
         {
             "day_no": slot_number("window_start", DAY),
             "old_reason": F.lit(None).cast(STRING),
             "ever_decided": F.lit(False),
         }
     )
-    if table.batches():
+    if batch_id:
         arrived = Lookup(counts, table.keys)
-        stored = table.search(arrived).withColumn("old_reason", F.col("decision_reason"))
+        stored = table.search(arrived, batch_id - 1)
         counts = (
-            arrived.rows.union(stored.select(*counts.columns))
+            stored.withColumn("old_reason", F.col("decision_reason"))
+            .select(*counts.columns)
+            .union(arrived.rows)
             .groupBy(*table.keys)
             .agg(
                 *sums("new_count", "end_count"),

@@ -1,10 +1,11 @@
 """Parquet tables that batch jobs publish, safe against reruns and interruptions.
 
-Every run adds one complete folder ``version=N`` and leaves the earlier ones alone. Readers take
-the newest.
+A run writes a complete folder beside the one that it replaces, and then hides that under a name
+which starts with an underscore. So any Parquet reader sees one copy, and nothing is ever deleted.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,29 +53,40 @@ def next_version(spark: SparkSession, table: str) -> str:
 
 
 def publish(rows: DataFrame, table: str) -> DataFrame:
-    """Store ``rows`` as the next version of ``table`` and return them as stored."""
-    version = next_version(rows.sparkSession, table)
+    """Let ``rows`` replace ``table``, as its folder ``version=N``, and return them as stored."""
+    spark = rows.sparkSession
+    earlier, version = published_versions(spark, table), next_version(spark, table)
     write_parquet_once(rows, version)
-    return rows.sparkSession.read.schema(rows.schema).parquet(version)
+    for folder in earlier:
+        files.rename(spark, folder, f"{table}/_replaced-{folder.rpartition('=')[2]}")
+    return spark.read.schema(rows.schema).parquet(version)
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a table."""
+    """A table without its ``version`` column, and right even while it is being replaced."""
     return spark.read.parquet(newest_version(spark, table))
 
 
-def publish_partitions(rows: DataFrame, table: str, column: str) -> None:
-    """Let ``rows`` replace those partitions of ``table`` by ``column`` that they fall into."""
-    write_parquet_once(rows, next_version(rows.sparkSession, table), column)
-
-
-def read_published_partitions(
-    spark: SparkSession, table: str, column: str, schema: StructType
-) -> DataFrame:
-    """Each partition of a table from the newest version that has it."""
-    newest = {
-        value: f"{version}/{column}={value}"
-        for version in published_versions(spark, table)
-        for value in files.partition_values(spark, version, column)
-    }
-    return read_folders(spark, table, list(newest.values()), schema)
+def publish_partitions(rows: DataFrame, table: str, column: str, replaced: DataFrame) -> None:
+    """Let ``rows`` replace those partitions of ``table`` that ``replaced`` names in ``column``.
+
+    A named partition without rows is left empty. An interruption leaves each partition old or new,
+    but for at most one that is missing until the rerun.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    staged = f"{table}/_staged-{run}"
+    write_parquet_once(rows, staged, column)
+    fresh, stored = (set(files.partition_values(spark, one, column)) for one in (staged, table))
+    for value in sorted(fresh.union(_among(replaced, column, stored - fresh))):
+        partition = f"{column}={value}"
+        if value in stored:
+            files.rename(spark, f"{table}/{partition}", f"{table}/_replaced-{run}/{partition}")
+        if value in fresh:
+            files.rename(spark, f"{staged}/{partition}", f"{table}/{partition}")
+
+
+def _among(rows: DataFrame, column: str, values: set[str]) -> Iterable[str]:
+    if not values:
+        return []
+    named = rows.select(F.col(column).cast("string")).where(F.col(column).isin(list(values)))
+    return [value for (value,) in named.distinct().collect()]

@@ -1,9 +1,12 @@
 """The report topic as a stream of raw records, from Kafka or from a folder that stands for it."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.config import JobConfig
+from wardpulse import files
+from wardpulse.config import EARLIEST, LATEST, JobConfig
+from wardpulse.schemas import LONG, TABLE_SCHEMAS, schema_of
 from wardpulse.sources.tables import on_all_cores, stream_files, table_path
 
 
@@ -31,13 +34,39 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _stream_folder(spark: SparkSession, path: str) -> DataFrame:
+def stream_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``report_topic`` as a stream, ready to be decoded."""
+    path = table_path(spark, data_dir, "report_topic")
     return on_all_cores(stream_files(spark, path, "report_topic"), path)
 
 
-def stream_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``report_topic`` as a stream, ready to be decoded."""
-    return _stream_folder(spark, table_path(spark, data_dir, "report_topic"))
+def _save_start(spark: SparkSession, source_dir: str, start_dir: str) -> None:
+    """Note the last offset that each partition of a folder holds now, unless that has been done."""
+    schema = TABLE_SCHEMAS["report_topic"]
+    try:
+        history = spark.read.schema(schema).parquet(source_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        history = spark.createDataFrame([], schema)
+    ends = history.groupBy("partition_id").agg(F.max("msg_offset").alias("last_skipped"))
+    files.write_once(spark, start_dir, ends.write.parquet)
+
+
+def _read_folder(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """A folder as a topic. As with Kafka, the start position counts at the first start only."""
+    if config.starting_offsets not in (EARLIEST, LATEST):
+        raise ValueError(f"A folder can only be read from {EARLIEST} or {LATEST}")
+    start_dir = f"{config.checkpoint_dir}/start"
+    resumes = files.exists(spark, f"{config.checkpoint_dir}/offsets")
+    if config.starting_offsets == LATEST and not resumes:
+        _save_start(spark, config.source_dir, start_dir)
+    records = stream_files(spark, config.source_dir, "report_topic")
+    if files.exists(spark, start_dir):
+        ends = spark.read.schema(schema_of(partition_id=LONG, last_skipped=LONG)).parquet(start_dir)
+        is_due = F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped"))
+        records = records.join(ends, "partition_id", "left").where(is_due).drop("last_skipped")
+    return on_all_cores(records, config.source_dir)
 
 
 def read_topic(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -46,6 +75,6 @@ def read_topic(spark: SparkSession, config: JobConfig) -> DataFrame:
     A busy topic partition is read by several tasks, so that decoding uses the whole cluster.
     """
     if config.source_dir:
-        return _stream_folder(spark, config.source_dir)
+        return _read_folder(spark, config)
     reader = spark.readStream.format("kafka").options(**kafka_options(config))
     return from_kafka(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())

@@ -45,10 +45,10 @@ def _match(batch: DataFrame, batch_id: int, output_dir: str) -> None:
 
     calls = call_log.read_batch(batch_id)
     decisions = batch.where(F.col("batch_ts").isNotNull()).select(*_DECISION)
-    if table.batches():
+    if batch_id:
         touched = Lookup(batch.select(*_MATCH.names).distinct(), _MATCH.names)
-        calls = call_log.search(touched)
-        decisions = decisions.union(table.search(touched).select(*_DECISION))
+        calls = call_log.search(touched, batch_id)
+        decisions = decisions.union(table.search(touched, batch_id - 1).select(*_DECISION))
     open_decisions = Lookup(decisions.distinct(), _MATCH.names)
     in_time = elapsed("batch_ts", "sent_ts").between(0, ACK_HORIZON)
     answers = (

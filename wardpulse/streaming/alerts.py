@@ -2,7 +2,8 @@
 
 Time is arrival time, since client clocks err. An incident is *settled* when the stream as a whole
 has moved past its deadline by the watermark delay, so an alert needs no further report for its
-incident. Until then each micro-batch hands it on to the next; afterwards only its id is remembered.
+incident. Until then each micro-batch hands it on to the next; afterwards only its id is remembered,
+in one of many buckets, of which a micro-batch opens those that its incidents fall into.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from wardpulse.functions.aggregates import min_if
 from wardpulse.functions.rules import END, NEW, WATERMARK_DELAY, is_end, is_new
 from wardpulse.functions.time import MINUTE, shifted
 from wardpulse.operators.joins import Lookup
-from wardpulse.schemas import BOOLEAN, STRING, TIMESTAMP, schema_of
+from wardpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
 from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, PackedLog
 from wardpulse.sources.tables import stream_table
@@ -24,9 +25,11 @@ PATIENCE = 30 * MINUTE
 
 # An incident's first closing, its first anonymous opening and its first two named reporters.
 EVIDENCE_ROWS = 4
+SETTLED_BUCKETS = 256
 
 ALERT_SCHEMA = schema_of(incident_id=STRING, opened_ts=TIMESTAMP, deadline_ts=TIMESTAMP)
 _EVIDENCE = schema_of(report_kind=STRING, reporter_id=STRING, kafka_ts=TIMESTAMP)
+_SETTLED_SCHEMA = schema_of(incident_id=STRING, bucket=LONG)
 _WATCH_SCHEMA = schema_of(
     ALERT_SCHEMA, is_attended=BOOLEAN, is_settled=BOOLEAN, evidence=ArrayType(_EVIDENCE)
 )
@@ -69,7 +72,7 @@ def _watch(reports: DataFrame, watermark: Column) -> DataFrame:
 def _advance_watermark(batch: DataFrame, batch_id: int, output_dir: str) -> Column:
     """Store the latest arrival through this batch, and give the watermark that it sets."""
     clock = BatchLog(batch.sparkSession, f"{output_dir}/clock", schema_of(kafka_ts=TIMESTAMP))
-    arrivals = batch.select("kafka_ts").union(clock.read_before(batch_id))
+    arrivals = batch.select("kafka_ts").union(clock.read_batch(batch_id - 1))
     clock.append(arrivals.agg(F.max("kafka_ts").alias("kafka_ts")), batch_id)
     return shifted(clock.read_batch(batch_id).scalar(), -WATERMARK_DELAY)
 
@@ -77,21 +80,23 @@ def _advance_watermark(batch: DataFrame, batch_id: int, output_dir: str) -> Colu
 def _raise_alerts(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     spark = batch.sparkSession
     watched = BatchLog(spark, f"{output_dir}/watched", _WATCH_SCHEMA)
-    settled_ids = PackedLog(spark, f"{output_dir}/settled", schema_of(incident_id=STRING))
+    settled_ids = PackedLog(spark, f"{output_dir}/settled", _SETTLED_SCHEMA, pack_by="bucket")
+    bucket = F.pmod(F.xxhash64("incident_id"), F.lit(SETTLED_BUCKETS))
 
-    pending = watched.read_before(batch_id).where(~F.col("is_settled"))
+    pending = watched.read_batch(batch_id - 1).where(~F.col("is_settled"))
     reports = batch.where(F.col("incident_id").isNotNull() & F.col("report_kind").isin(NEW, END))
     incidents = _watch(
         reports.unionByName(pending.select("incident_id", F.inline("evidence"))),
         _advance_watermark(batch, batch_id, output_dir),
     )
-    if settled_ids.batches():
-        touched = Lookup(incidents, ["incident_id"])
-        incidents = touched.rows.join(settled_ids.search(touched), "incident_id", "anti")
+    if batch_id:
+        touched = Lookup(incidents.withColumn("bucket", bucket), _SETTLED_SCHEMA.names)
+        known = settled_ids.search(touched, batch_id - 1)
+        incidents = touched.rows.join(known, "incident_id", "anti")
     watched.append(incidents, batch_id)
 
     settled = watched.read_batch(batch_id).where("is_settled")
-    settled_ids.append(settled, batch_id)
+    settled_ids.append(settled.withColumn("bucket", bucket), batch_id)
     alert_log(spark, output_dir).append(settled.where(~F.col("is_attended")), batch_id)
 
 

@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse import files
-from wardpulse.config import JobConfig
+from wardpulse.config import EARLIEST, LATEST, JobConfig
 from wardpulse.functions.payload import DEFAULT_CITY, payload_columns
 from wardpulse.functions.rules import is_dated_ahead, is_decided
 from wardpulse.operators.decisions import judge_windows
 from wardpulse.operators.delivery import OUTCOME_SCHEMA, Sender, deliver
 from wardpulse.operators.messages import dated_messages
 from wardpulse.schemas import DECISION_SCHEMA, GROUP
-from wardpulse.session import output_folder
+from wardpulse.session import output_folder, require_shared
 from wardpulse.sinks.api import HttpSender, dry_run
 from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_csv import append_csv_batch
 from wardpulse.sources.tables import on_all_cores, table_path
 from wardpulse.sources.topic import read_topic
-from wardpulse.streaming.runner import cached, finish, replay_in_two, run_until, start
+from wardpulse.streaming.runner import finish, replay_in_two, run_until, start
 
 DEFAULT_RESTART_AT = "2025-04-04T19:05:00Z"
 
@@ -65,19 +65,18 @@ def emit_batch(batch: DataFrame, batch_id: int, config: JobConfig, send: Sender)
 
     When a batch is replayed, the outputs that it had completed are skipped.
     """
-    with cached(batch) as changed:
-        groups, decided = changed.agg(F.count("*"), F.count_if(is_decided())).first()
-        if groups:
-            groups_table(batch.sparkSession, config.output_dir).upsert(changed, batch_id)
-        if not decided:
-            return BatchReport(batch_id, 0, 0)
-        decisions = changed.where(is_decided())
-        append_csv_batch(decisions, f"{config.output_dir}/csv", batch_id, config.files_per_batch)
-        calls = deliver(decisions.select(*payload_columns(config.city)), send)
-        deliveries = deliveries_log(batch.sparkSession, config.output_dir)
-        deliveries.append(calls, batch_id)
-        outcomes = deliveries.read_batch(batch_id)
-        return BatchReport(batch_id, decided, outcomes.where(~F.col("ok")).count())
+    groups = groups_table(batch.sparkSession, config.output_dir)
+    if groups.has_batch(batch_id):
+        # The state store only advances if the batch is computed.
+        batch.count()
+    decided = groups.upsert_counting(batch, batch_id, is_decided())
+    if not decided:
+        return BatchReport(batch_id, 0, 0)
+    decisions = groups.changes(batch_id).where(is_decided())
+    append_csv_batch(decisions, f"{config.output_dir}/csv", batch_id, config.files_per_batch)
+    calls = deliver(decisions.select(*payload_columns(config.city)), send)
+    deliveries = deliveries_log(batch.sparkSession, config.output_dir)
+    return BatchReport(batch_id, decided, deliveries.append_counting(calls, batch_id, ~F.col("ok")))
 
 
 def start_decisions(
@@ -106,12 +105,36 @@ def start_decisions(
     return start(writer, config.checkpoint_dir, config.trigger)
 
 
+def run_service(
+    spark: SparkSession,
+    config: JobConfig,
+    send: Sender | None = None,
+    should_stop: Callable[[], bool] | None = None,
+) -> None:
+    """Run the job on the configured topic and trigger until ``should_stop``, then stop gracefully.
+
+    Without ``should_stop`` it doesn't wait for triggers, and stops once no record is waiting.
+    """
+    for folder in (config.output_dir, config.checkpoint_dir):
+        require_shared(spark, folder)
+    if should_stop is None:
+        config = replace(config, trigger="0 seconds")
+    query = start_decisions(read_topic(spark, config), config, send)
+
+    def has_caught_up() -> bool:
+        query.processAllAvailable()
+        return True
+
+    run_until(query, should_stop=should_stop or has_caught_up)
+
+
 def _table_config(
     spark: SparkSession, data_dir: str, output_dir: str | None, job: str
 ) -> JobConfig:
     folder = output_folder(spark, output_dir, job)
     return JobConfig(
         source_dir=table_path(spark, data_dir, "report_topic"),
+        starting_offsets=EARLIEST,
         output_dir=folder,
         checkpoint_dir=f"{folder}/checkpoint",
         trigger=None,
@@ -166,12 +189,16 @@ def decisions_stream_restart(
 
 
 def decisions_live_service(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, send: Sender = dry_run
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    send: Sender = dry_run,
+    starting_offsets: str = LATEST,
 ) -> DataFrame:
-    """Run the main job as a service on the topic table until it has caught up, then stop it
-    gracefully and return the outcome of every call. ``python -m wardpulse serve`` runs it live."""
+    """Run the service on the topic table until it has caught up, and return every call's outcome.
+
+    The first start skips what the table holds by then. ``python -m wardpulse serve`` runs it live.
+    """
     config = _table_config(spark, data_dir, output_dir, "decisions_live_service")
-    config = replace(config, trigger=JobConfig.trigger)
-    query = start_decisions(read_topic(spark, config), config, send)
-    run_until(query, should_stop=lambda: query.lastProgress is not None)
+    run_service(spark, replace(config, starting_offsets=starting_offsets), send)
     return deliveries_log(spark, config.output_dir).read()

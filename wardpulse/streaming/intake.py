@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.functions.aggregates import max_if, sums
 from wardpulse.functions.rules import is_end, is_new
-from wardpulse.functions.time import utc_date
-from wardpulse.operators.joins import Lookup
+from wardpulse.functions.time import DAY, slot_number, utc_date
+from wardpulse.operators.joins import Lookup, join_on
 from wardpulse.operators.messages import parse_reports
 from wardpulse.schemas import (
     DATE,
@@ -22,19 +22,24 @@ from wardpulse.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from wardpulse.session import output_folder
-from wardpulse.sinks.batches import BatchLog, KeyedTable
+from wardpulse.session import materialize, output_folder
+from wardpulse.sinks.batches import BatchLog, KeyedTable, PackedLog
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.sources.topic import stream_topic_table
 from wardpulse.streaming.runner import finish, start
 
 ACCEPTED = "accepted"
 
+# Kept reports are filed on shelves, by the period of their arrival and a hash of their id.
+RETRY_PERIOD = 7 * DAY
+SHELVES_PER_PERIOD = 32
+_ARRIVAL = ("kafka_ts", *RECORD_ID)
+
 _RECORD_ID = schema_of(partition_id=LONG, msg_offset=LONG)
 _MESSAGE = schema_of(_RECORD_ID, REPORT_SCHEMA, kafka_ts=TIMESTAMP, event_ts=TIMESTAMP)
 LANDED_SCHEMA = schema_of(_MESSAGE, event_date=DATE)
 QUARANTINE_SCHEMA = schema_of(TABLE_SCHEMAS["report_topic"], outcome=STRING, report_id=STRING)
-UNIQUE_SCHEMA = schema_of(_MESSAGE, unnamed_record=_RECORD_ID)
+UNIQUE_SCHEMA = schema_of(_MESSAGE, unnamed_record=_RECORD_ID, shelf=LONG)
 POSITION_SCHEMA = schema_of(
     partition_id=LONG, resume_offset=LONG, records_read=LONG, next_offset=LONG, lost_offsets=LONG
 )
@@ -95,46 +100,46 @@ def report_ingest_stream(
     )
 
 
-def unique_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table of each report's first record. A report without an id is keyed by its record."""
-    keys = ["report_id", "unnamed_record"]
-    return KeyedTable(spark, f"{output_dir}/reports", UNIQUE_SCHEMA, keys)
+def _kept_log(spark: SparkSession, output_dir: str) -> PackedLog:
+    return PackedLog(spark, f"{output_dir}/reports", UNIQUE_SCHEMA, pack_by="shelf")
+
+
+def _first_arrivals(reports: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*UNIQUE_SCHEMA.names), F.struct(*_ARRIVAL)).alias("first")
+    return reports.groupBy("report_id", "unnamed_record").agg(first).select("first.*")
+
+
+def unique_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each report's first record. A report without an id is keyed by its record."""
+    kept = _kept_log(spark, output_dir)
+    return _first_arrivals(kept.read()) if kept.has_batch(1) else kept.read_batch(0)
 
 
 def start_dedup(records: DataFrame, output_dir: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep in ``unique_reports`` the record of each report id that arrived first.
+    """Keep for ``unique_reports`` the record of each report id that arrived first.
 
-    Retries may come days apart, so the state store never forgets an id, and holds nothing but the
-    position of its first record. Each micro-batch gets those positions along with its reports, and
-    keeps the reports that one of them points to.
+    A micro-batch looks for its ids on their shelves of the same and the two neighbouring periods,
+    so its work doesn't grow with older history. A retry that is further off, or is read before its
+    original, is stored too, and gives way when the table is read.
     """
-    first_positions = (
-        parse_reports(records, ["report_id"])
-        .where(F.col("report_id").isNotNull())
-        .groupBy("report_id")
-        .agg(F.min(F.struct("kafka_ts", *RECORD_ID)).alias("first"))
-        .select(*[f"first.{name}" for name in RECORD_ID])
-    )
-    reports = (
-        parse_reports(records)
-        .where("is_well_formed")
-        .withColumn("unnamed_record", F.when(F.col("report_id").isNull(), F.struct(*RECORD_ID)))
-        .select(*UNIQUE_SCHEMA.names)
-    )
-    is_pointed_to = F.count("*").over(Window.partitionBy(*RECORD_ID)) > 1
-    is_kept = F.when(F.col("report_id").isNotNull(), is_pointed_to).otherwise(
-        F.col("unnamed_record").isNotNull()
-    )
+    bucket = F.pmod(F.xxhash64("report_id"), F.lit(SHELVES_PER_PERIOD))
+    shelf = slot_number("kafka_ts", RETRY_PERIOD) * SHELVES_PER_PERIOD + bucket
+    nearby = F.array(*[shelf + step * SHELVES_PER_PERIOD for step in (-1, 0, 1)])
+    is_named, arrival = F.col("report_id").isNotNull(), F.struct(*_ARRIVAL)
+    filing = {"unnamed_record": F.when(~is_named, F.struct(*RECORD_ID)), "shelf": shelf}
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        table = unique_reports(batch.sparkSession, output_dir)
-        if table.has_batch(batch_id):
-            # Nothing is left to write, but the state store only advances if the batch is computed.
-            batch.count()
-        table.upsert(batch.withColumn("is_kept", is_kept).where("is_kept"), batch_id)
-
-    both = first_positions.unionByName(reports, allowMissingColumns=True)
-    writer = both.writeStream.outputMode("update").foreachBatch(keep_first)
+        kept, firsts = _kept_log(batch.sparkSession, output_dir), _first_arrivals(batch)
+        if batch_id:
+            firsts = materialize(firsts)
+            sought = firsts.where(is_named).select("report_id", F.explode(nearby).alias("shelf"))
+            known = kept.search(Lookup(sought, sought.columns), batch_id - 1)
+            known = known.select("report_id", arrival.alias("known"))
+            firsts = join_on(firsts, known, ["report_id"], "anti", F.col("known") <= arrival)
+        kept.append(firsts, batch_id)
+
+    reports = parse_reports(records).where("is_well_formed").withColumns(filing)
+    writer = reports.select(*UNIQUE_SCHEMA.names).writeStream.foreachBatch(keep_first)
     return start(writer, f"{output_dir}/checkpoint", trigger)
 
 
@@ -144,15 +149,15 @@ def report_dedup_stream(
     """Remove producer retries from the stream, so that one report can't pass for a consensus."""
     folder = output_folder(spark, output_dir, "report_dedup_stream")
     finish(start_dedup(stream_topic_table(spark, data_dir), folder))
-    kept = unique_reports(spark, folder).read()
-    return kept.select(
+    return unique_reports(spark, folder).select(
         *RECORD_ID, "kafka_ts", "report_id", "report_kind", "incident_id", "description"
     )
 
 
 def positions_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Per partition: where a resumed reader began, how far it is, and what it read and missed."""
-    return KeyedTable(spark, f"{output_dir}/positions", POSITION_SCHEMA, ["partition_id"])
+    path = f"{output_dir}/positions"
+    return KeyedTable(spark, path, POSITION_SCHEMA, ["partition_id"], is_live=True)
 
 
 def start_resumed_reader(
@@ -183,7 +188,7 @@ def start_resumed_reader(
         )
         lost = F.col("next_offset") - F.col("resume_offset") - F.col("records_read")
         positions = (
-            progress.union(table.read().select(*progress.columns))
+            progress.union(table.read_through(batch_id - 1).select(*progress.columns))
             .groupBy("partition_id")
             .agg(
                 F.min("resume_offset").alias("resume_offset"),

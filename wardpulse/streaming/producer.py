@@ -5,6 +5,7 @@ micro-batch comes. Within a micro-batch, signals go by their own time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.config import JobConfig
@@ -28,6 +29,8 @@ from wardpulse.sinks.topic import produce
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
+OFFSETS_PER_BATCH = 1 << 33
+
 RECORD_SCHEMA = schema_of(signal_id=LONG, msg_key=STRING, msg_value=STRING)
 _LATEST_SCHEMA = schema_of(ZONE_AND_TYPE_SCHEMA, incident_id=LONG, report_kind=STRING)
 _TIED_SCHEMA = schema_of(
@@ -37,20 +40,34 @@ _TIED_SCHEMA = schema_of(
 
 def published_records(spark: SparkSession, output_dir: str) -> BatchLog:
     """The records that the producer has published: a folder that stands for the topic."""
-    return BatchLog(spark, f"{output_dir}/topic", RECORD_SCHEMA)
+    schema = schema_of(TABLE_SCHEMAS["report_topic"], RECORD_SCHEMA)
+    return BatchLog(spark, f"{output_dir}/topic", schema)
+
+
+def _positioned(records: DataFrame, batch_id: int) -> DataFrame:
+    """Add what a broker would: each task is a partition, and each batch has a range of offsets."""
+    place = F.monotonically_increasing_id() % OFFSETS_PER_BATCH
+    return records.withColumns(
+        {
+            "partition_id": F.spark_partition_id().cast("long"),
+            "msg_offset": place + batch_id * OFFSETS_PER_BATCH,
+            "kafka_ts": F.current_timestamp(),
+        }
+    )
 
 
 def _tie(signals: DataFrame, batch_id: int, output_dir: str) -> DataFrame:
     """The signals of a micro-batch that no earlier one had, each with its incident."""
     spark = signals.sparkSession
     tied_log = PackedLog(spark, f"{output_dir}/signals", _TIED_SCHEMA, pack_by="day_no")
-    latest = KeyedTable(spark, f"{output_dir}/latest", _LATEST_SCHEMA, ZONE_AND_TYPE)
+    latest = KeyedTable(spark, f"{output_dir}/latest", _LATEST_SCHEMA, ZONE_AND_TYPE, is_live=True)
     active = None
-    if tied_log.batches():
+    if batch_id:
         arrived = Lookup(signals.distinct(), ["signal_id", "day_no"])
-        signals = materialize(arrived.rows.join(tied_log.search(arrived), "signal_id", "anti"))
+        known = tied_log.search(arrived, batch_id - 1)
+        signals = materialize(arrived.rows.join(known, "signal_id", "anti"))
         touched = Lookup(signals.select(*ZONE_AND_TYPE).distinct(), ZONE_AND_TYPE)
-        active = materialize(latest.search(touched).where(is_new()))
+        active = materialize(latest.search(touched, batch_id - 1).where(is_new()))
     tied_log.append(correlate(signals, active), batch_id)
     tied = tied_log.read_batch(batch_id)
     latest.upsert(tied.where("is_latest"), batch_id)
@@ -70,7 +87,8 @@ def start_producer(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         records = published_records(batch.sparkSession, output_dir)
-        records.append(encode_reports(word_reports(_tie(batch, batch_id, output_dir))), batch_id)
+        encoded = encode_reports(word_reports(_tie(batch, batch_id, output_dir)))
+        records.append(_positioned(encoded, batch_id), batch_id)
         if broker:
             produce(records.read_batch(batch_id), broker)
 
@@ -88,4 +106,4 @@ def report_publish_stream(
     from one micro-batch to the next."""
     folder = output_folder(spark, output_dir, "report_publish_stream")
     finish(start_producer(stream_table(spark, data_dir, "citizen_signals"), folder, broker=broker))
-    return published_records(spark, folder).read().drop("batch_id")
+    return published_records(spark, folder).read().select(*RECORD_SCHEMA.names)

@@ -1,15 +1,17 @@
 """The live registry of incidents, kept from the stream of citizens' signals.
 
-Normally a micro-batch just carries on from the active incidents. But signals may arrive in any
-order and more than once. A zone and type that gets one out of order is replayed from the log of
-signals, starting with the incident that it falls into; what came before that can't change.
+Normally a micro-batch just carries on from the last incident of each zone and type, which is kept
+apart from the history. But signals may arrive in any order and more than once. A zone and type that
+gets one out of order is replayed from the log of signals, starting with the incident that it falls
+into. What came before that can't change, and its days are not read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardpulse.functions.aggregates import max_if, sums
+from wardpulse.functions.aggregates import sums
+from wardpulse.functions.time import DAY, slot_number
 from wardpulse.operators.correlate import (
     ACTIVE,
     REPLACED,
@@ -33,6 +35,9 @@ from wardpulse.sinks.batches import KeyedTable, PackedLog
 from wardpulse.sources.tables import stream_table
 from wardpulse.streaming.runner import finish, start
 
+# How many days back the incident of a late signal is looked for, until it is found.
+DAYS_BACK = (1, 32, 1 << 40)
+
 REGISTRY_SCHEMA = schema_of(
     schema_of(incident_id=LONG),
     ZONE_AND_TYPE_SCHEMA,
@@ -44,39 +49,37 @@ REGISTRY_SCHEMA = schema_of(
 
 
 def registry_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table of all incidents: active, closed or replaced."""
-    return KeyedTable(spark, f"{output_dir}/incidents", REGISTRY_SCHEMA, ["incident_id"])
+    """The table of all incidents, active, closed or replaced, by the day on which they opened."""
+    schema = schema_of(REGISTRY_SCHEMA, day_no=LONG)
+    return KeyedTable(spark, f"{output_dir}/incidents", schema, ["incident_id"], pack_by="day_no")
+
+
+def _with_day(rows: DataFrame, ts: str = "opened_ts") -> DataFrame:
+    return rows.withColumn("day_no", slot_number(ts, DAY))
 
 
 def _moment(ts: str, signal_id: str) -> Column:
     return F.struct(F.col(ts).alias("ts"), F.col(signal_id).alias("signal_id"))
 
 
-def _recent_incidents(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """The stored incidents that the ``arrived`` signals might change, each with ``since``: the
-    earliest of those signals for its zone and type.
+def _opening() -> Column:
+    return _moment("opened_ts", "incident_id")
 
-    These are the last incident to have gone quiet before that moment, and all later ones.
-    """
-    earliest = F.min(_moment(*SIGNAL_ORDER)).alias("since")
-    touched = Lookup(arrived.groupBy(*ZONE_AND_TYPE).agg(earliest), ZONE_AND_TYPE)
-    versions, last_ts = touched.join(table.history()), F.col("last_signal_ts")
-    quiet = max_if(last_ts < F.col("since.ts"), "last_signal_ts").alias("quiet_ts")
-    recent = Lookup(versions.groupBy(*ZONE_AND_TYPE).agg(quiet), ZONE_AND_TYPE).join(
-        table.history(), "semi", last_ts >= F.coalesce("quiet_ts", last_ts)
-    )
-    ids = Lookup(recent.select("incident_id").distinct(), ["incident_id"])
-    return materialize(touched.join(table.search(ids)))
 
+def _least_day(rows: DataFrame, ts: Column | str) -> int | None:
+    return rows.agg(F.min(slot_number(ts, DAY))).first()[0]
 
-def _replays(recent: DataFrame) -> Lookup:
-    """The zones and types that got a signal out of order, each with its replay's ``outset``."""
-    opened, since = _moment("opened_ts", "incident_id"), F.col("since")
-    starts = recent.groupBy(*ZONE_AND_TYPE).agg(
-        F.coalesce(F.max(F.when(opened <= since, opened)), F.min(since)).alias("outset"),
-        F.bool_or(F.col("last_signal_ts") >= since.ts).alias("is_disordered"),
-    )
-    return Lookup(starts.where("is_disordered"), ZONE_AND_TYPE)
+
+def _replays(table: KeyedTable, late: Lookup, day_no: int, batch_id: int) -> Lookup:
+    """For each zone and type with a late signal, its ``outset``: the last opening up to that."""
+    opener = F.max(F.when(_opening() <= F.col("since"), _opening()))
+    outset = F.coalesce(opener, F.min("since")).alias("outset")
+    for days in DAYS_BACK:
+        stored = late.join(table.read_from(day_no - days, batch_id - 1)).groupBy(*ZONE_AND_TYPE)
+        replays = Lookup(stored.agg(outset, opener.isNull().alias("is_unsure")), ZONE_AND_TYPE)
+        if replays.rows.where("is_unsure").isEmpty():
+            break
+    return replays
 
 
 def _carry_on(active: DataFrame, signals: DataFrame) -> DataFrame:
@@ -94,18 +97,28 @@ def _carry_on(active: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
-def _revise(table: KeyedTable, signal_log: PackedLog, batch_id: int) -> None:
-    arrived = signal_log.read_batch(batch_id)
-    recent = _recent_incidents(table, arrived)
-    replays, stored, outset = _replays(recent), recent.drop("since"), F.col("outset")
-    active = replays.join(stored.where(F.col("incident_state") == ACTIVE), "anti")
-    signals, outdated = arrived, active
-    if not replays.is_empty:
-        replayed = replays.join(signal_log.read(), "semi", _moment(*SIGNAL_ORDER) >= outset)
-        signals = materialize(replays.join(arrived, "anti").union(replayed.drop("batch_id")))
-        undone = replays.join(stored, "semi", _moment("opened_ts", "incident_id") >= outset)
-        outdated = active.union(undone)
-    table.replace(outdated, materialize(_carry_on(active, signals)), batch_id)
+def _revise(
+    table: KeyedTable, latest: KeyedTable, signal_log: PackedLog, batch_id: int
+) -> DataFrame:
+    """Store what a later micro-batch changes, and return the incidents that it worked out anew."""
+    signals = signal_log.read_batch(batch_id)
+    since = F.min(_moment(*SIGNAL_ORDER)).alias("since")
+    touched = Lookup(signals.groupBy(*ZONE_AND_TYPE).agg(since), ZONE_AND_TYPE)
+    last = materialize(touched.join(latest.read_through(batch_id - 1)))
+    is_late = F.col("last_signal_ts") >= F.col("since.ts")
+    outdated = active = last.where(~is_late & (F.col("incident_state") == ACTIVE)).drop("since")
+    if (day_no := _least_day(last.where(is_late), F.least("since.ts", "opened_ts"))) is not None:
+        late = Lookup(last.where(is_late).select(*ZONE_AND_TYPE, "since"), ZONE_AND_TYPE)
+        replays, outset = _replays(table, late, day_no, batch_id), F.col("outset")
+        day_no = _least_day(replays.rows, outset.ts)
+        logged = signal_log.read_from(day_no, batch_id).drop("batch_id")
+        replayed = replays.join(logged, "semi", _moment(*SIGNAL_ORDER) >= outset)
+        signals = materialize(replays.join(signals, "anti").union(replayed))
+        stored = table.read_from(day_no, batch_id - 1).drop("day_no")
+        outdated = active.union(replays.join(stored, "semi", _opening() >= outset))
+    revised = materialize(_carry_on(active, signals))
+    table.replace(_with_day(outdated), _with_day(revised), batch_id)
+    return revised
 
 
 def start_registry(
@@ -114,17 +127,20 @@ def start_registry(
     """Upsert the incidents that a stream of signals changes into ``registry_table``."""
 
     def register(batch: DataFrame, batch_id: int) -> None:
-        table = registry_table(batch.sparkSession, output_dir)
-        if table.has_batch(batch_id):
-            return
-        signal_log = PackedLog(batch.sparkSession, f"{output_dir}/signals", batch.schema)
+        spark = batch.sparkSession
+        table, path = registry_table(spark, output_dir), f"{output_dir}/latest"
+        latest = KeyedTable(spark, path, REGISTRY_SCHEMA, ZONE_AND_TYPE, is_live=True)
+        signal_log = PackedLog(spark, f"{output_dir}/signals", batch.schema, pack_by="day_no")
         signal_log.append(batch, batch_id)
-        if table.batches():
-            _revise(table, signal_log, batch_id)
+        if batch_id:
+            incidents = _revise(table, latest, signal_log, batch_id)
         else:
-            table.upsert(incident_registry(correlate(signal_log.read_batch(batch_id))), batch_id)
+            table.upsert(_with_day(incident_registry(correlate(signal_log.read_batch(0)))), 0)
+            incidents = table.changes(0)
+        last = F.max_by(F.struct(*REGISTRY_SCHEMA.names), _opening()).alias("last")
+        latest.upsert(incidents.groupBy(*ZONE_AND_TYPE).agg(last).select("last.*"), batch_id)
 
-    taken = taken_signals(signals).select(*SIGNAL_COLUMNS)
+    taken = _with_day(taken_signals(signals).select(*SIGNAL_COLUMNS), "signal_ts")
     return start(taken.writeStream.foreachBatch(register), f"{output_dir}/checkpoint", trigger)
 
 
@@ -134,4 +150,4 @@ def incident_registry_stream(
     """Keep the incident registry from the signal stream, until each is closed or replaced."""
     folder = output_folder(spark, output_dir, "incident_registry_stream")
     finish(start_registry(stream_table(spark, data_dir, "citizen_signals"), folder))
-    return registry_table(spark, folder).read()
+    return registry_table(spark, folder).read().drop("day_no")

@@ -77,11 +77,11 @@ def start_sessions(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         table = _pieces_table(batch.sparkSession, output_dir)
-        if not table.batches():
+        if batch_id == 0:
             table.upsert(merge_sessions(_slot_sessions(batch), _DAY_OF_KEY), batch_id)
         elif not table.has_batch(batch_id):
             arrived = Lookup(_slot_sessions(batch), _DAY_OF_KEY)
-            stored = materialize(table.search(arrived))
+            stored = materialize(table.search(arrived, batch_id - 1))
             merged = merge_sessions(stored.unionByName(arrived.rows), _DAY_OF_KEY)
             table.replace(stored, materialize(merged), batch_id)
 

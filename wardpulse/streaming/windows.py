@@ -30,7 +30,7 @@ from wardpulse.schemas import (
 )
 from wardpulse.session import output_folder
 from wardpulse.sinks.batches import BatchLog, KeyedTable
-from wardpulse.sinks.decision_counts import counts_table, merge_reports
+from wardpulse.sinks.decision_counts import count_reports, counts_table, merge_counts
 from wardpulse.sources.tables import read_table, stream_table, table_path
 from wardpulse.sources.topic import stream_topic_table
 from wardpulse.streaming.runner import finish, replay_in_two, start, start_upserts
@@ -54,7 +54,8 @@ def start_current_decisions(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_reports(counts_table(batch.sparkSession, f"{output_dir}/decisions"), batch, batch_id)
+        table = counts_table(batch.sparkSession, f"{output_dir}/decisions")
+        merge_counts(table, count_reports(batch), batch_id)
 
     needed = reports.select("reported_at", "report_kind", *ZONE_AND_TYPE)
     return start(needed.writeStream.foreachBatch(merge), f"{output_dir}/checkpoint", trigger)
