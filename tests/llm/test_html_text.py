@@ -33,6 +33,9 @@ SOUP = "<p> </p> <div> </div> <a> <li> <nav> < > & x , <br> </b>".split()
         f"<title>x</title><script>a = '</p><p>{OTHER}'</script><!-- <p>{C} -->{STORY}<style>p{{",
         f"<article><header><h1>Title</h1></header><div><p>{A}<p>Short.<p>{B}</div></article><p>{C}",
         f"<div><h1>Title</h1><div><p>{A}</p></div><p>Short.</p><div><p>{B}</p></div><ul>{LINKS}",
+        f"<form id=page><div>{STORY.replace('h1', 'h2')}</div></form>",
+        f"<div class='content-and-sidebar'>{STORY.replace('h1', 'h2')}</div>",
+        f"<div>{STORY}</div><ol class=commentlist>{f'<li class=text>{OTHER}' * 9}</ol>",
         f"<DIV title='a > b'>Title<BR><br>{A}<hr>Short.<br/> <br/>{B}</DIV>",
     ],
 )

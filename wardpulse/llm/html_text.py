@@ -17,30 +17,41 @@ from pyspark.sql import functions as F
 from wardpulse.llm.arrays import text_function
 from wardpulse.llm.corpus import use_small_batches, whole_text
 
-# Kinds of HTML elements.
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("p pre li dt dd caption figcaption summary address".split())
-WITHIN_PROSE = set("ul ol dl blockquote figure table thead tbody tfoot tr hgroup".split())
-BLOCKS = PARAGRAPHS | WITHIN_PROSE | set(
+
+def _names(listed: str) -> set[str]:
+    return set(listed.split())
+
+
+# Kinds of HTML elements, and the open ones that a new one ends.
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+PROSE = HEADINGS | _names(
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody "
+    "tfoot thead tr ul"
+)
+CONTAINERS = _names(
     "article aside center details dialog div fieldset footer form header hr main menu nav section "
-    "td th".split()
+    "td th"
 )
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"},
-            "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "a": {"a"}}
-
-# Tags, roles and words of class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer header menu nav object select svg template video".split()
+BLOCKS = PROSE | CONTAINERS
+VOID = _names("area base br col embed hr img input link meta param source track wbr")
+ENDS = {"a": {"a"}, "li": {"li"}, "tr": {"td", "th", "tr"}}
+ENDS |= {tag: set(pair) for pair in (("dd", "dt"), ("td", "th")) for tag in pair}
+
+# Tags, and words or parts of words in classes, ids and roles, that mark an article's surroundings.
+FURNITURE_TAGS = _names(
+    "aside audio button canvas dialog footer header menu nav object select svg template video"
+)
+FURNITURE_WORDS = _names(
+    "ad ads alert alertdialog complementary consent contentinfo copyright dialog disclaimer disqus "
+    "foot gdpr header login masthead modal nav notice pager pagination paywall recommended replies "
+    "reply respond search share sharing side signup subscribe teaser toolbar topbar trending widget"
 )
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+FURNITURE_PARTS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|navigation|newsletter|popup"
+    "|promo|related|sidebar|social|sponsor"
 )
-ARTICLE_WORDS = set("article body content entry main post story text".split())
+ARTICLE_TAGS = _names("article main")
+ARTICLE_WORDS = _names("article body content entry main post story text")
 
 # Every alternative also ends at the end of the page, so no input makes the search start over.
 MARKUP = re.compile(
@@ -56,7 +67,7 @@ ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-LEAST_PARAGRAPH = 25
+LEAST_PARAGRAPH, LEAST_ARTICLE = 25, 250
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 
@@ -81,16 +92,16 @@ class _Element:
 
 
 def _element(tag: str, attributes: str, parent: _Element, in_article: bool) -> _Element:
-    element = _Element(tag, parent, tag in FURNITURE_TAGS, tag == "form", tag in ("article", "main"))
-    element.has_landmark = tag in ("h1", "main")
-    if in_article and tag == "header":
-        element.is_furniture = False
+    """An element with what its markup says of it. An article's own header is no furniture."""
+    own = {"header"} if in_article else set()
+    element = _Element(tag, parent, tag in FURNITURE_TAGS and tag not in own, tag == "form")
+    element.is_article, element.has_landmark = tag in ARTICLE_TAGS, tag in ("h1", "main")
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role") and not (name == "id" and tag in HEADINGS):
-            words = {word.lower() for word in NAME_WORD.findall(value)}
-            marks = words & FURNITURE_WORDS
-            element.is_suspect |= bool(marks - {"header"} if in_article else marks)
+            words = {word.lower() for word in NAME_WORD.findall(value)} - own
+            is_telling = words & FURNITURE_WORDS or FURNITURE_PARTS.search(value.lower())
+            element.is_suspect |= bool(is_telling)
             element.is_article |= bool(words & ARTICLE_WORDS)
         elif name == "hidden" or (name == "style" and UNSEEN_STYLE.search(value)):
             element.is_furniture = True
@@ -130,10 +141,11 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str]]]]
             continue
         if tag in BLOCKS:
             close("p")
-        while path[-1].tag in ENDED_BY.get(tag, ()):
+        while path[-1].tag in ENDS.get(tag, ()):
             close(path[-1].tag)
         if tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
-            path.append(_element(tag, attributes, path[-1], open_tags["article"] > 0))
+            in_article = open_tags["article"] + open_tags["main"] > 0
+            path.append(_element(tag, attributes, path[-1], in_article))
             elements.append(path[-1])
             open_tags[tag] += 1
     return elements, blocks
@@ -142,7 +154,8 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str]]]]
 def _strip_furniture(elements: list[_Element]) -> None:
     """Mark all furniture, and add up the characters of the rest along the tree.
 
-    A form or a telling class name is forgiven if it wraps the headline and most of the page.
+    A form or a telling class name is forgiven if it wraps the headline and most of the page. So is
+    one that wraps nearly all of it, if it is a form or is also named like an article.
     """
     held = {element: element.chars for element in elements}
     for element in elements[:0:-1]:
@@ -150,8 +163,13 @@ def _strip_furniture(elements: list[_Element]) -> None:
             held[element.parent] += held[element]
             element.parent.has_landmark |= element.has_landmark
     for element in elements[1:]:
-        is_wrapper = element.has_landmark and held[element] > held[elements[0]] / 2
-        element.is_furniture |= element.parent.is_furniture or (element.is_suspect and not is_wrapper)
+        element.is_furniture |= element.parent.is_furniture
+        if element.is_suspect:
+            share = held[element] / max(held[elements[0]], 1)
+            is_long = held[element] > LEAST_ARTICLE
+            may_wrap = is_long and (element.tag == "form" or element.is_article)
+            is_wrapper = (element.has_landmark and share > 0.5) or (may_wrap and share > 0.8)
+            element.is_furniture |= not is_wrapper
     for element in elements[:0:-1]:
         if not element.is_furniture:
             element.parent.chars += element.chars
@@ -172,9 +190,9 @@ def _award(element: _Element, text: str, containers: dict) -> None:
 def _belongs_beside(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density() >= 0.33:
         return False
-    if best.tag in ("article", "main"):
+    if best.tag in ARTICLE_TAGS:
         return sibling.tag == "h1" or (sibling.is_article and sibling.score() >= best.score() / 2)
-    is_prose = sibling.tag in PARAGRAPHS or sibling.tag in WITHIN_PROSE or sibling.has_landmark
+    is_prose = sibling.tag in PROSE or sibling.has_landmark
     return is_prose or sibling.score() >= SIBLING_SHARE * best.score()
 
 
@@ -204,8 +222,7 @@ def article_text(page: str) -> str:
     _strip_furniture(elements)
     containers = {elements[0]: elements[0]}
     for element in elements[1:]:
-        holds = element.tag in BLOCKS and not (element.tag in PARAGRAPHS or element.tag in WITHIN_PROSE)
-        containers[element] = element if holds else containers[element.parent]
+        containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
     lines = []
     for block in blocks:
         shown = [piece for piece in block if not piece[0].is_furniture]
