@@ -9,16 +9,17 @@ import base64
 import heapq
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.llm.arrays import bytes_and_offsets, offsets_of, text_function
+from wardpulse.llm.arrays import bytes_and_offsets, offsets_of, slabs, text_function
 from wardpulse.llm.corpus import ROW_KEY, doc_id, row_key, use_small_batches, whole_text
 
 # The split pattern that belongs to the 50k rank files.
@@ -27,6 +28,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # A boundary this close to a chunk's end may be due to the cut.
 LOOKAHEAD = 4
 REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 32
+CHUNK_CHARS, OVERLAP = 32_768, 256
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -76,6 +80,21 @@ class _Encoder(dict):
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
 
+class _Decoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        tokens = self.table.take(ids)
+        if tokens.null_count > ids.null_count:
+            raise IndexError("Some id is no token.")
+        data, offsets = bytes_and_offsets(tokens)
+        ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return pa.array([data[start:stop].tobytes() for start, stop in pairwise(ends)], pa.binary())
+
+
 def stitch(chunks: list[str], lengths: list[np.ndarray], step: int, splitter) -> list[str]:
     """The pre-tokens of a text, from its chunks and the ``lengths`` of their own pre-tokens.
 
@@ -138,32 +157,41 @@ class Tokenizer:
             .select("doc_id", F.col("parts.chunk").alias("chunks"), "parts.lengths")
         )
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 32768, overlap: int = 256) -> DataFrame:
-        """``doc_id`` and ``token_ids`` for every row, the same for any size of chunks.
-
-        There are no special tokens. A null or empty text has no ids; null ids and repeated rows
-        stay as they are. A text that fits one chunk has no seams, and so is not shuffled.
-        """
+    def _encoded(
+        self, docs: DataFrame, step: int, overlap: int, then: Callable, *added: str
+    ) -> DataFrame:
+        """Encode, and let ``then`` add columns to the batches while they are in the same worker."""
         ranks, splitter = self._ranks, self._splitter
 
         def pieces(chunks: list[str], lengths: pa.ListScalar) -> list[str]:
             if not lengths.is_valid:
                 return splitter.findall(chunks[0])
-            return stitch(chunks, [one.values.to_numpy() for one in lengths], chunk_chars, splitter)
+            return stitch(chunks, [one.values.to_numpy() for one in lengths], step, splitter)
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode(batches: Batches) -> Batches:
             encoder = _Encoder(ranks.value)
             for batch in batches:
-                ids = encoder.encode(map(pieces, batch["chunks"].to_pylist(), batch["lengths"]))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+                for rows in (batch[part] for part in slabs(pc.binary_join(batch["chunks"], ""))):
+                    ids = encoder.encode(map(pieces, rows["chunks"].to_pylist(), rows["lengths"]))
+                    yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
 
         docs = docs.select(doc_id(), whole_text())
-        most = chunk_chars + overlap
-        is_long = (F.octet_length("text") > most) & (F.length("text") > most)
+        is_long = (F.octet_length("text") > step + overlap) & (F.length("text") > step + overlap)
         short = docs.where(~is_long).select("doc_id", F.array("text").alias("chunks"))
-        long = self._split_chunks(docs.where(is_long), chunk_chars, overlap)
+        long = self._split_chunks(docs.where(is_long), step, overlap)
+        columns = ", ".join(["doc_id long", "token_ids array<int>", *added])
         chunked = long.unionByName(short, allowMissingColumns=True)
-        return chunked.mapInArrow(encode, "doc_id long, token_ids array<int>")
+        return chunked.mapInArrow(lambda batches: then(encode(batches)), columns)
+
+    def encode(
+        self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP
+    ) -> DataFrame:
+        """``doc_id`` and ``token_ids`` for every row, the same for any size of chunks.
+
+        There are no special tokens. A null or empty text has no ids; null ids and repeated rows
+        stay as they are. A text that fits one chunk has no seams, and so is not shuffled.
+        """
+        return self._encoded(docs, chunk_chars, overlap, iter)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The tokens' raw bytes in a row, which need not be UTF-8.
@@ -172,16 +200,25 @@ class Tokenizer:
         """
         ranks = self._ranks
 
-        def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-            for lists in batches:
-                ids = lists.flatten()
-                tokens = table.take(ids)
-                if tokens.null_count > ids.null_count:
-                    raise IndexError("Some id is no token.")
-                data, offsets = bytes_and_offsets(tokens)
-                ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-                yield pa.array([data[a:b].tobytes() for a, b in pairwise(ends)], pa.binary())
-
-        return F.arrow_udf(concatenate, "binary")(token_ids)
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(_Decoder(ranks.value), batches)
+
+        return F.arrow_udf(decode, "binary")(token_ids)
+
+    def round_trip(
+        self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP
+    ) -> DataFrame:
+        """``encode`` and ``decode`` in one Python worker per task.
+
+        Adds the ``decoded`` bytes, and the ids ``packed`` as little-endian 32-bit numbers.
+        """
+        ranks = self._ranks
+
+        def decode(batches: Batches) -> Batches:
+            decoder = _Decoder(ranks.value)
+            for batch in batches:
+                lists = batch["token_ids"]
+                packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+                yield batch.append_column("decoded", decoder(lists)).append_column("packed", packed)
+
+        return self._encoded(docs, chunk_chars, overlap, decode, "decoded binary", "packed binary")

@@ -1,8 +1,5 @@
 """The operators as jobs over whole tables, with their production settings."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,19 +59,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, held_out)
 
 
-def _ids_digests(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def tokens_with_checksums(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, their number, and SHA-256 of them and of their decoded bytes."""
-    tokenizer = Tokenizer(docs.sparkSession, rank_file)
-    return tokenizer.encode(docs).select(
+    encoded = Tokenizer(docs.sparkSession, rank_file).round_trip(docs)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
