@@ -177,8 +177,9 @@ class BenchmarkIndex:
         weight = (BENCHMARK_WEIGHT * max(share * passages, 1) / (sought or 1)) ** 0.5
         fitted = drawn.union(items.select("text", F.lit(weight)))
         tasks = int(share * passages + (sought or 0)) // PASSAGES_PER_TASK + 1
-        _, axes = randomised_svd(materialize(fitted.repartition(tasks)), idf, rank)
-        embedding = axes * idf[:, None].astype(np.float32)
+        values, axes = randomised_svd(materialize(fitted.repartition(tasks)), idf, rank)
+        # Axes stronger than one benchmark passage are levelled, lest common words rule a cosine.
+        embedding = axes * idf[:, None].astype(np.float32) / values.clip(weight).astype(np.float32)
         self.idf, self._items, self._criteria = idf, items, criteria
         self._blocks = (size or 0) // block_bytes + 1
         self._embedding = spark.sparkContext.broadcast(embedding)
