@@ -68,7 +68,7 @@ def test_the_training_sample_keeps_its_bounds_and_whole_texts(spark):
     rows = [(n, "x" * (10**6 if n < 9 else n)) for n in range(300)]
     labels = spark.createDataFrame([(n, n % 3) for n in range(300)], "doc_id long, label int")
     for most_rows, most_bytes in [(20, 10**6), (1000, 4000)]:
-        sample = labelled_sample(documents(spark, rows), labels, most_rows, most_bytes).to_pylist()
+        sample = labelled_sample(documents(spark, rows), labels, most_rows, most_bytes).collect()
         assert 15 < len(sample) <= most_rows and {row["label"] for row in sample} == {0, 1}
         assert sum(len(row["text"]) for row in sample) <= most_bytes
         assert all((row["doc_id"], row["text"]) in rows for row in sample)

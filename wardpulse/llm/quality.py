@@ -5,6 +5,8 @@ and a hidden layer describes the chunk by them. The mean and the maximum of thes
 all chunks give one probability.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import bytes_and_offsets, offsets_of, text_function, unroll
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
-from wardpulse.llm.training import Adam, balanced_batches, labelled_sample, sigmoid
+from wardpulse.llm.training import Adam, balanced_batches, fit_in_task, labelled_sample, sigmoid
 
 CHUNK, STRIDE, WIDTH, FILTERS, HIDDEN = 96, 88, 4, 32, 16
 PADDING = 256
@@ -97,6 +99,19 @@ class Network:
         ]
 
 
+def _fit(sample: pa.Table, steps: int) -> list[np.ndarray]:
+    texts, labels = sample["text"].combine_chunks().cast(pa.binary()), sample["label"].to_numpy()
+    network = Network()
+    optimiser = Adam(network.weights(), RATE, steps)
+    for step, rows in enumerate(balanced_batches(labels, BATCH_TEXTS, steps)):
+        batch = texts.take(rows)
+        shifted = pc.binary_slice(batch, 7 * step % STRIDE, texts.nbytes)
+        batch = pc.if_else(pc.greater(pc.binary_length(shifted), CHUNK), shifted, batch)
+        optimiser.descend(network.gradients(batch, labels[rows]))
+        network.filters *= 1 - FILTER_DECAY * (1 - step / steps)
+    return network.weights()
+
+
 def train_network(
     docs: DataFrame,
     labels: DataFrame,
@@ -113,15 +128,9 @@ def train_network(
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    texts, targets = sample["text"].combine_chunks().cast(pa.binary()), sample["label"].to_numpy()
     network = Network()
-    optimiser = Adam(network.weights(), RATE, steps)
-    for step, rows in enumerate(balanced_batches(targets, BATCH_TEXTS, steps)):
-        batch = texts.take(rows)
-        shifted = pc.binary_slice(batch, 7 * step % STRIDE, sample_bytes)
-        batch = pc.if_else(pc.greater(pc.binary_length(shifted), CHUNK), shifted, batch)
-        optimiser.descend(network.gradients(batch, targets[rows]))
-        network.filters *= 1 - FILTER_DECAY * (1 - step / steps)
+    for weight, fitted in zip(network.weights(), fit_in_task(sample, partial(_fit, steps=steps))):
+        weight[:] = fitted
     return network
 
 

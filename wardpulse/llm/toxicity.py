@@ -6,7 +6,9 @@ each word's marginal probability of being toxic. A text's score is a logistic fu
 the amount and the density of its marginals, so the labels decide how much makes a text toxic.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from wardpulse.llm.arrays import (
     unroll,
 )
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
-from wardpulse.llm.training import balanced_batches, labelled_sample, sigmoid
+from wardpulse.llm.training import balanced_batches, fit_in_task, labelled_sample, sigmoid
 from wardpulse.llm.words import Words, plain_words
 
 PREFIX_BYTES, SUFFIX_BYTES = (4, 5, 6, 7, 8), 3
@@ -50,7 +52,9 @@ def _traits(words: Words) -> tuple[np.ndarray, np.ndarray]:
     prefixes = [hash_spans(words.data, starts, np.minimum(stops - starts, n)) for n in PREFIX_BYTES]
     ending = np.minimum(stops - starts, SUFFIX_BYTES)
     traits = [hashes, *prefixes, hash_spans(words.data, stops - ending, ending), hashes, hashes]
-    return kinds, np.stack([trait + role for role, trait in enumerate(traits)])
+    traits = np.stack(traits)
+    traits += np.arange(len(traits), dtype=np.uint64)[:, None]
+    return kinds, traits
 
 
 def _messages(steps: np.ndarray) -> np.ndarray:
@@ -91,13 +95,14 @@ class Tagger:
     traits: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
-    text_weights: tuple[float, ...] = USUAL_TEXT_WEIGHTS
+    text_weights: Sequence[float] = USUAL_TEXT_WEIGHTS
 
     def features(self, words: Words, is_first: np.ndarray) -> np.ndarray:
         """For each kind of trait and each word, the place of its weight."""
         kinds, traits = _traits(words)
-        places = self.traits.get_indexer(traits.ravel()).astype(np.int32).reshape(traits.shape)
-        features = places.take(kinds, axis=1)
+        features = np.empty((len(traits), len(kinds)), np.int32)
+        for row, trait in zip(features, traits):
+            row[:] = self.traits.get_indexer(trait)[kinds]
         features[-2] = np.where(is_first, -1, np.roll(features[-2], 1))
         features[-1] = np.roll(np.where(is_first, -1, features[-1]), -1)
         return features
@@ -130,21 +135,32 @@ class Tagger:
         return struct_of(score=scores, spans=lists_of(spans, owners[firsts], len(texts)))
 
 
+def _stems(words: Words) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each word's number, the numbers of each distinct word's stems, and their count."""
+    kinds, traits = _traits(words)
+    stems, count = np.empty(traits[:STEMS].shape, np.int32), 0
+    for row, trait in zip(stems, traits):
+        numbers, distinct = pd.factorize(trait)
+        row[:], count = numbers + count, count + len(distinct)
+    return kinds, stems, count
+
+
 def blamed_words(words: Words, labels: np.ndarray) -> np.ndarray:
     """Tags for the words of texts that are labelled only as a whole.
 
     A stem (a word or a prefix) is blamed if it keeps to toxic texts more than chance allows among
     so many stems. Only uses between new neighbours count, so copies of a text add no evidence.
     """
-    kinds, traits = _traits(words)
-    stems, names = pd.factorize(traits[:STEMS].ravel())
-    stems, is_toxic = stems.reshape(STEMS, -1), labels[words.owners] == 1
+    kinds, stems, count = _stems(words)
+    is_toxic = np.repeat(labels == 1, words.counts)
     is_new = ~pd.Index(np.roll(kinds, 1) * stems.shape[1] + kinds).duplicated()
     counted = is_new & np.roll(is_new, -1)
-    uses, in_toxic = (
-        np.bincount(stems[:, kinds[some]].ravel(), minlength=len(names))
-        for some in (counted, counted & is_toxic)
-    )
+
+    def stem_counts(some: np.ndarray) -> np.ndarray:
+        by_kind = np.bincount(kinds[some], minlength=stems.shape[1])
+        return sum(np.bincount(row, by_kind, count) for row in stems)
+
+    uses, in_toxic = stem_counts(counted), stem_counts(counted & is_toxic)
     rivals = len(uses) - np.searchsorted(np.sort(uses), uses)
     by_chance = ((counted & is_toxic).sum() + 1) / (counted.sum() + 2)
     is_blamed = rivals * by_chance ** (in_toxic - EXCUSE * (uses - in_toxic)).clip(0) < FALSE_STEMS
@@ -162,20 +178,23 @@ def _marked_words(words: Words, spans: list) -> np.ndarray:
     return tags
 
 
+def _known_traits(words: Words, tags: np.ndarray) -> pd.Index:
+    """The traits of the words that are toxic or occur twice."""
+    kinds, traits = _traits(words)
+    return pd.Index(np.unique(traits[:, np.bincount(kinds, 1 + tags, traits.shape[1]) > 1]))
+
+
 def fit_tagger(words: Words, tags: np.ndarray, labels: np.ndarray, steps: int) -> Tagger:
     """Maximise the conditional likelihood of the words' ``tags``, by AdaGrad on whole texts.
 
     A text that is labelled toxic but has no tagged word would mislead, and is skipped.
     """
-    kinds, traits = _traits(words)
-    is_known = np.bincount(kinds, 1 + tags, traits.shape[1]) > 1
-    known = pd.Index(np.unique(traits[:, is_known]))
+    known = _known_traits(words, tags)
     tagger = Tagger(known, np.zeros(len(known) + 1), np.tile([0.0, -6.0], (3, 1)))
-    owners = words.owners
-    is_first = changes(owners)
+    is_first = changes(words.owners)
     features = tagger.features(words, is_first)
     squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
-    has_tags = np.bincount(owners, tags, len(words.counts)) > 0
+    has_tags = np.bincount(words.owners[tags], minlength=len(labels)) > 0
     usable = np.flatnonzero(has_tags | (labels == 0))
     for drawn in balanced_batches(has_tags[usable], 16, steps):
         texts = usable[drawn]
@@ -197,7 +216,7 @@ def fit_tagger(words: Words, tags: np.ndarray, labels: np.ndarray, steps: int) -
     return tagger
 
 
-def _calibrated(tagger: Tagger, texts: pa.Array, labels: np.ndarray) -> Tagger:
+def _text_weights(tagger: Tagger, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Fit the text weights by Newton's method, drawn gently toward the usual ones."""
     usual = np.array(USUAL_TEXT_WEIGHTS)
     parts = [tagger.marginals(plain_words(texts[part]))[1] for part in slabs(texts)]
@@ -207,7 +226,19 @@ def _calibrated(tagger: Tagger, texts: pa.Array, labels: np.ndarray) -> Tagger:
         slope = (chances - labels) @ aggregates + 0.2 * (weights - usual)
         curvature = aggregates.T * chances * (1 - chances) @ aggregates + 0.2 * np.eye(len(usual))
         weights -= np.linalg.solve(curvature, slope)
-    return replace(tagger, text_weights=tuple(weights))
+    return weights
+
+
+def _fit(sample: pa.Table, steps: int) -> list[np.ndarray]:
+    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    words = plain_words(texts)
+    if "spans" in sample.column_names:
+        tags = _marked_words(words, sample["spans"].to_pylist())
+    else:
+        tags = blamed_words(words, labels)
+    tagger = fit_tagger(words, tags, labels, steps)
+    text_weights = _text_weights(tagger, texts, labels)
+    return [tagger.traits.to_numpy(), tagger.weights, tagger.transitions, text_weights]
 
 
 def train_tagger(
@@ -229,13 +260,8 @@ def train_tagger(
     marks = [F.col(spans).alias("spans")] if spans else []
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"), *marks)
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    texts, verdicts = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    words = plain_words(texts)
-    if spans:
-        tags = _marked_words(words, sample["spans"].to_pylist())
-    else:
-        tags = blamed_words(words, verdicts)
-    return _calibrated(fit_tagger(words, tags, verdicts, steps), texts, verdicts)
+    traits, *weights = fit_in_task(sample, partial(_fit, steps=steps))
+    return Tagger(pd.Index(traits), *weights)
 
 
 def _verdict(docs: DataFrame, tagger: Tagger) -> Column:

@@ -1,6 +1,7 @@
 """What the classifiers share: a bounded sample of labelled texts, and an optimiser."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from wardpulse.llm.corpus import doc_id, whole_text
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
-) -> pa.Table:
-    """Whole texts with the columns of their ``labels``, the same for any partitioning.
+) -> DataFrame:
+    """Whole texts with the columns of their ``labels``, the same ones for any partitioning.
 
     Each value of ``label``, 0 and 1, gets at most half of ``sample_rows`` and ``sample_bytes``, and
     fills it in the order of the ids' hashes. Rows with a null id or another label are left out, and
@@ -38,12 +39,21 @@ def labelled_sample(
     for label, size in zip(drawn["label"].to_pylist(), drawn["size"].to_pylist()):
         fitting.append(size <= room[label])
         room[label] -= size * fitting[-1]
-    drawn = drawn.filter(pa.array(fitting, pa.bool_()))
-    ids = docs.sparkSession.createDataFrame(drawn.select(["doc_id"]))
-    chosen = texts.join(F.broadcast(ids), "doc_id", "semi").groupBy("doc_id").agg(F.max("text"))
-    by_id = dict(chosen.collect())
-    ordered = pa.array([by_id[one] for one in drawn["doc_id"].to_pylist()], pa.string())
-    return drawn.append_column("text", ordered)
+    chosen = docs.sparkSession.createDataFrame(drawn.filter(pa.array(fitting, pa.bool_())))
+    kept = [F.max(name).alias(name) for name in ("text", "draw", "label", *others)]
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(*kept)
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], list[np.ndarray]]) -> list[np.ndarray]:
+    """The weights that ``fit`` finds for a ``labelled_sample``, whose texts stay on the cluster."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            weights = fit(pa.Table.from_batches(batches).sort_by("draw"))
+            yield pa.record_batch({"weights": [pickle.dumps(weights)]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "weights binary").collect()
+    return pickle.loads(fitted[0].weights) if fitted else fit(sample.limit(0).toArrow())
 
 
 def balanced_batches(labels: np.ndarray, size: int, steps: int) -> Iterator[np.ndarray]:

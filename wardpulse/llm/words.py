@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from wardpulse.llm.arrays import bytes_and_offsets, hash_spans
 
+WORDS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Words:
@@ -31,7 +33,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return hash_spans(self.data, self.starts, self.stops - self.starts)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            starts, stops = (edge[first:][:WORDS_AT_ONCE] for edge in (self.starts, self.stops))
+            data = self.data[starts[0] : stops[-1]]
+            hashes[first:][:WORDS_AT_ONCE] = hash_spans(data, starts - starts[0], stops - starts)
+        return hashes
 
     def code_points(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Byte positions as offsets in code points from the start of the texts that own them."""
