@@ -20,6 +20,7 @@ OVERSAMPLING = 8
 FAN_IN = 64
 SLICE_NUMBERS = 1 << 16
 STRIDES_AT_ONCE = 512
+DTYPES = {"float": np.float32, "double": np.float64}
 
 
 class Passages:
@@ -67,11 +68,11 @@ def _add_slices(key: tuple, slices: pa.Table) -> pa.Table:
     return pa.table(_slice_row(key[0].as_py(), key[1].as_py(), total))
 
 
-def _summed(rows: DataFrame, shape: tuple, add: Callable[..., None]) -> np.ndarray:
+def _summed(rows: DataFrame, shape: tuple, add: Callable, number: str = "double") -> np.ndarray:
     """The array that ``add(array, passages, weights)`` fills from all ``text`` and ``weight``."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(shape, DTYPES[number])
         for slab in (batch[part] for batch in batches for part in slabs(batch["text"])):
             passages = Passages(slab["text"])
             add(total, passages, slab["weight"].to_numpy()[passages.owners])
@@ -79,13 +80,13 @@ def _summed(rows: DataFrame, shape: tuple, add: Callable[..., None]) -> np.ndarr
             if (numbers := total.ravel()[start : start + SLICE_NUMBERS]).any():
                 yield _slice_row(slab["task"][0].as_py(), start, numbers)
 
-    kind, tasks = "task long, start long, numbers array<double>", rows.rdd.getNumPartitions()
+    kind, tasks = f"task long, start long, numbers array<{number}>", rows.rdd.getNumPartitions()
     slices = rows.withColumn("task", F.spark_partition_id().cast("long")).mapInArrow(per_task, kind)
     while tasks > 1:
         gathered = slices.withColumn("task", F.floor(F.col("task") / FAN_IN))
         slices = gathered.groupBy("task", "start").applyInArrow(_add_slices, kind)
         tasks = -(-tasks // FAN_IN)
-    total, found = np.zeros(shape), slices.toArrow()
+    total, found = np.zeros(shape, DTYPES[number]), slices.toArrow()
     for start, numbers in zip(found["start"].to_pylist(), found["numbers"]):
         total.ravel()[start : start + SLICE_NUMBERS] += numbers.values.to_numpy()
     return total
@@ -138,9 +139,10 @@ def randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndar
             signs = 1.0 - 2.0 * (mix(seeds + column) >> 63)
             total[column] += np.bincount(flat, (values * signs).ravel(), TERMS + 1)
 
-    mixed = _summed(rows, (width, TERMS + 1), sketch)
-    lengths, axes = _principal_axes(mixed @ mixed.T)
-    basis = mixed.T.astype(np.float32) @ (axes / lengths).astype(np.float32)
+    mixed = _summed(rows, (width, TERMS + 1), sketch, "float")
+    parts = (part.astype(float) for part in np.array_split(mixed, 16, axis=1))
+    lengths, axes = _principal_axes(sum(part @ part.T for part in parts))
+    basis = mixed.T @ (axes / lengths).astype(np.float32)
     shared = rows.sparkSession.sparkContext.broadcast(basis * idf[:, None].astype(np.float32))
 
     def project(total: np.ndarray, passages: Passages, weights: np.ndarray) -> None:
