@@ -28,6 +28,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, str(4 << 20))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """The rare rows that a filter leaves, gathered so that storing them makes no empty files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def doc_id() -> Column:
     """The document's id as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardpulse.llm.corpus import in_few_files
 from wardpulse.operators.joins import Lookup
 
 BUCKET_LIMIT = 512
@@ -55,7 +56,7 @@ def close_pairs(
         sizes = hosts.groupBy("bucket").agg(F.count("*").alias("hosts"), varying)
         masks = _dealt_bits(F.col("varying"), radius + 1).alias("masks")
         full = sizes.where(F.col("hosts") > bucket_limit).select("bucket", masks)
-        crowded = Lookup(full, ["bucket"])
+        crowded = Lookup(in_few_files(full), ["bucket"])
         if crowded.is_empty:
             break
         hosts, visitors = _split(hosts, crowded), _split(visitors, crowded)

@@ -30,7 +30,7 @@ from wardpulse.llm.arrays import (
     struct_of,
     unroll,
 )
-from wardpulse.llm.corpus import ROW_KEY, doc_id, row_key, use_small_batches
+from wardpulse.llm.corpus import ROW_KEY, doc_id, in_few_files, row_key, use_small_batches
 from wardpulse.operators.joins import Lookup
 from wardpulse.session import materialize
 
@@ -99,7 +99,7 @@ def _unfinished_runs(rows: DataFrame, window: int, bucket_suffixes: int) -> Data
     digits = runs.groupBy("digit").agg(is_shared.alias("is_shared"), buckets.alias("buckets"))
     shared = materialize(digits.where("is_shared").drop("is_shared"))
     parts = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
-    crowded = Lookup(shared.where(F.col("buckets") > 1), ["digit"])
+    crowded = Lookup(in_few_files(shared.where(F.col("buckets") > 1)), ["digit"])
     part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.coalesce("buckets", F.lit(1)))
     bucket = F.xxhash64("digit", "part").alias("bucket")
     return (
