@@ -36,6 +36,7 @@ SOUP = "<p> </p> <div> </div> <a> <li> <nav> < > & x , <br> </b>".split()
         f"<form id=page><div>{STORY.replace('h1', 'h2')}</div></form>",
         f"<div class='content-and-sidebar'>{STORY.replace('h1', 'h2')}</div>",
         f"<div>{STORY}</div><ol class=commentlist>{f'<li class=text>{OTHER}' * 9}</ol>",
+        f"<section>Title</section><section><p>{A}<p>Short.<p>{B}</section><div>Imprint</div>",
         f"<DIV title='a > b'>Title<BR><br>{A}<hr>Short.<br/> <br/>{B}</DIV>",
     ],
 )

@@ -75,6 +75,7 @@ SIBLING_SHARE = 0.2
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
+    attributes: str = ""
     parent: "_Element | None" = None
     is_furniture: bool = False
     is_suspect: bool = False
@@ -94,7 +95,8 @@ class _Element:
 def _element(tag: str, attributes: str, parent: _Element, in_article: bool) -> _Element:
     """An element with what its markup says of it. An article's own header is no furniture."""
     own = {"header"} if in_article else set()
-    element = _Element(tag, parent, tag in FURNITURE_TAGS and tag not in own, tag == "form")
+    element = _Element(tag, attributes, parent)
+    element.is_furniture, element.is_suspect = tag in FURNITURE_TAGS - own, tag == "form"
     element.is_article, element.has_landmark = tag in ARTICLE_TAGS, tag in ("h1", "main")
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
@@ -192,7 +194,8 @@ def _belongs_beside(sibling: _Element, best: _Element) -> bool:
         return False
     if best.tag in ARTICLE_TAGS:
         return sibling.tag == "h1" or (sibling.is_article and sibling.score() >= best.score() / 2)
-    is_prose = sibling.tag in PROSE or sibling.has_landmark
+    is_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes) != ("div", "")
+    is_prose = sibling.tag in PROSE or sibling.has_landmark or (is_alike and best.tag != "td")
     return is_prose or sibling.score() >= SIBLING_SHARE * best.score()
 
 
