@@ -46,11 +46,15 @@ def ordered(rows):
     return sorted(map(tuple, rows), key=lambda row: (repr(row[0]), row[5]))
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 10**6), (2, 9000), (3, 4000), (5, 30_000)])
-def test_scores_follow_the_definition_for_any_order_and_blocks(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, most_parcels",
+    [(1, 10**6, 512), (2, 9000, 4), (3, 4000, 512), (3, 2000, 4), (5, 30_000, 2)],
+)
+def test_scores_follow_the_definition_by_any_route(spark, order, block_bytes, most_parcels):
     rows = [(number, prose(number % 50, number % 90)) for number in range(120)] + odd_rows(5000)
     held_out = F.col("doc_id") % 5 == 1
-    found = score_documents(documents(spark, rows), held_out, order, block_bytes=block_bytes)
+    docs = documents(spark, rows)
+    found = score_documents(docs, held_out, order, Smoothing(), block_bytes, most_parcels)
     expected = by_definition(rows, lambda doc_id: doc_id is not None and doc_id % 5 == 1, order)
     for row, wanted in zip(ordered(found.collect()), ordered(expected), strict=True):
         assert row[:5] == wanted[:5]

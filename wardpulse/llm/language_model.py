@@ -7,10 +7,14 @@ The model is as large as the corpus makes it: nothing is pruned, collected or br
 2. Each shard adds the counts up, and tells every block the totals of the n-grams that it sent.
 3. Each block builds the part of the automaton that its texts can reach, and runs them through it.
 
+If every block wrote to every shard, the parcels would shrink to nothing on a large corpus. So there
+the counts travel through relays, which merge them on the way out and hand the totals back.
+
 A word's key is a 63-bit hash. Longer n-grams get as many bits as keep the chance of sharing a key
 at about one in a million.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import mix, offsets_of, slabs
@@ -30,8 +34,8 @@ from wardpulse.llm.words import spaced_words
 END, ROOT = 0, 0
 WORD_BITS = 63
 LANE_TOKENS = 128
-PARCELS = "shard int, block int, keys array<binary>, counts array<binary>"
-ANSWERS = "shard int, asker int, counts array<binary>"
+PARCELS = "node long, sender long, keys array<binary>, counts array<binary>"
+ANSWERS = "answerer long, asker long, counts array<binary>"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -57,7 +61,6 @@ class _Grams:
     """A block's distinct n-grams of one order, and ``at`` each token the one that ends there."""
 
     keys: np.ndarray
-    bits: int
     at: np.ndarray
 
 
@@ -79,7 +82,7 @@ def _grams(tokens: np.ndarray, order: int, key_bits: int) -> Iterator[_Grams]:
         bits = key_bits if length > 1 else WORD_BITS
         at = np.full(len(tokens), -1, np.int32)
         keys, at[places] = np.unique(hashes >> WORD_BITS - bits, return_inverse=True)
-        yield _Grams(keys, bits, at)
+        yield _Grams(keys, at)
 
 
 class Automaton:
@@ -160,58 +163,93 @@ def _unpack(packed: bytes) -> np.ndarray:
     return numbers.view("<i8").ravel()
 
 
-def _by_order(column: pa.ChunkedArray) -> list[tuple[bytes, ...]]:
-    return list(zip(*column.to_pylist()))
+def _by_order(table: pa.Table, column: str) -> Iterator[list[np.ndarray]]:
+    """For each order of n-grams, the numbers in each row."""
+    return ([_unpack(part) for part in parts] for parts in zip(*table[column].to_pylist()))
 
 
-def _add_up(keys: tuple[bytes, ...], counts: tuple[bytes, ...]) -> tuple[np.ndarray, list]:
-    """The total of each distinct key, and for each parcel the places of its keys among them."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in keys]
-    places, _ = pd.factorize(np.concatenate(asked))
-    totals = np.bincount(places, np.concatenate([_unpack(part) for part in counts]))
-    return totals.astype(np.int64), np.split(places, np.cumsum([len(one) for one in asked[:-1]]))
+def _merged(parcels: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each order: the distinct keys, their sums, and the places of each parcel's keys."""
+    for gaps, counts in zip(_by_order(parcels, "keys"), _by_order(parcels, "counts")):
+        keys, places = np.unique(np.concatenate(list(map(np.cumsum, gaps))), return_inverse=True)
+        sums = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+        yield keys.view(np.uint64), sums, np.split(places, offsets_of(list(map(len, gaps)))[1:-1])
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
+def _answers(parcels: pa.Table, onward: pa.Table | None) -> pa.Table:
+    """The totals for each parcel: a shard's own sums, or what a relay was told from ``onward``."""
     compressor, answers = zstandard.ZstdCompressor(1), []
-    for keys, counts in zip(_by_order(parcels["keys"]), _by_order(parcels["counts"])):
-        totals, asked = _add_up(keys, counts)
+    told = onward and _by_order(onward.sort_by("answerer"), "counts")
+    for _, sums, asked in _merged(parcels):
+        totals = np.concatenate(next(told)) if told else sums
         answers.append([_pack(totals[places], compressor) for places in asked])
     counts = pa.array(zip(*answers), pa.list_(pa.binary()))
-    return pa.table({"shard": parcels["shard"], "asker": parcels["block"], "counts": counts})
+    return pa.table({"answerer": parcels["node"], "asker": parcels["sender"], "counts": counts})
 
 
 def _vocabulary(parcels: pa.Table) -> pa.Table:
-    totals, _ = _add_up(_by_order(parcels["keys"])[0], _by_order(parcels["counts"])[0])
+    _, totals, _ = next(_merged(parcels))
     return pa.table({"tokens": [totals.sum()], "words": [np.count_nonzero(totals)]})
 
 
-def _parcels(block: pa.Table, order: int, key_bits: int, shards: int) -> pa.Table:
-    """A block's n-grams with their counts in its training texts, in one row for each shard."""
-    tokens, compressor = _tokens(block["text"]), zstandard.ZstdCompressor(1)
+@dataclass(frozen=True)
+class _Hop:
+    """One step from the blocks toward the shards.
+
+    A node stands for a range of keys in a group of blocks. With each step the ranges get ``fan``
+    times narrower and the groups as many times larger, until one group holds all blocks.
+    """
+
+    number: int
+    fan: int
+    key_bits: int
+
+    def _ranges(self, hops: int) -> int:
+        return (self.fan**hops + 1) // 2
+
+    def parcels(self, sender: int, counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        """A row for each next node that owns some of the sorted keys, given for each order."""
+        compressor, ranges = zstandard.ZstdCompressor(1), self._ranges(self.number)
+        first = sender // self._ranges(self.number - 1) // self.fan * ranges
+        nothing, rows = [_pack(np.zeros(0), compressor)] * len(counted), {}
+        for length, (keys, counts) in enumerate(counted):
+            leading = keys >> (self.key_bits if length else WORD_BITS) - 32
+            nodes, sizes = np.unique(first + (leading * ranges >> 32), return_counts=True)
+            for node, (start, stop) in zip(nodes.tolist(), pairwise(offsets_of(sizes))):
+                row = rows.setdefault(node, {"keys": nothing[:], "counts": nothing[:]})
+                gaps = np.diff(keys[start:stop].view(np.int64), prepend=0)
+                row["keys"][length] = _pack(gaps, compressor)
+                row["counts"][length] = _pack(counts[start:stop], compressor)
+        return pa.Table.from_pylist([{"node": to, "sender": sender} | rows[to] for to in rows])
+
+
+def _totals(parcels: DataFrame, hops: list[_Hop]) -> tuple[DataFrame, GroupedData]:
+    """The answers to ``parcels`` with these ``hops`` still to go, and the shards at the end."""
+    nodes = parcels.groupBy("node")
+
+    def answer(received: pa.Table) -> pa.Table:
+        return _answers(received, None)
+
+    def relay(received: pa.Table) -> pa.Table:
+        return hops[0].parcels(received["node"][0].as_py(), [one[:2] for one in _merged(received)])
+
+    if not hops:
+        return nodes.applyInArrow(answer, ANSWERS), nodes
+    onward, shards = _totals(nodes.applyInArrow(relay, PARCELS), hops[1:])
+    return nodes.cogroup(onward.groupBy("asker")).applyInArrow(_answers, ANSWERS), shards
+
+
+def _counted(block: pa.Table, order: int, key_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the keys of a block's n-grams and their counts in its training texts."""
+    tokens = _tokens(block["text"])
     lengths = np.diff(np.flatnonzero(tokens == END))
     learned = 1 + np.flatnonzero(np.repeat(~block["held_out"].to_numpy(), lengths))
-    nothing, keys, counts = _pack(np.zeros(0), compressor), {}, {}
-    for length, level in enumerate(_grams(tokens, order, key_bits)):
-        count = np.bincount(level.at[learned] + 1, minlength=len(level.keys) + 1)[1:]
-        owners, sizes = np.unique((level.keys >> level.bits - 32) * shards >> 32, return_counts=True)
-        for shard, (start, stop) in zip(owners.tolist(), pairwise(offsets_of(sizes))):
-            gaps = np.diff(level.keys[start:stop].view(np.int64), prepend=0)
-            keys.setdefault(shard, [nothing] * order)[length] = _pack(gaps, compressor)
-            counts.setdefault(shard, [nothing] * order)[length] = _pack(count[start:stop], compressor)
-    return pa.table(
-        {
-            "shard": pa.array(list(keys), pa.int32()),
-            "block": pa.repeat(block["block"][0], len(keys)),
-            "keys": list(keys.values()),
-            "counts": list(counts.values()),
-        }
-    )
+    for level in _grams(tokens, order, key_bits):
+        yield level.keys, np.bincount(level.at[learned] + 1, minlength=len(level.keys) + 1)[1:]
 
 
 def _scores(block: pa.Table, answers: pa.Table, key_bits: int, smoothing: Smoothing) -> pa.Table:
-    packed = _by_order(answers.sort_by("shard")["counts"])
-    counts = [np.concatenate([_unpack(part) for part in parts]) for parts in packed]
+    counts = list(map(np.concatenate, _by_order(answers.sort_by("answerer"), "counts")))
     grams = list(_grams(_tokens(block["text"]), len(counts), key_bits))
     corpus = answers["corpus"][0].as_py()
     mass = corpus["tokens"] + 0.5 * (corpus["words"] + 1)
@@ -237,6 +275,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 3 << 20,
+    most_parcels: int = 512,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
@@ -247,26 +286,32 @@ def score_documents(
 
     A null or empty text is its end alone, and a null ``held_out`` is false. Null ids stay null, and
     repeated rows are counted and returned each time. Without training rows every score is 0.
+
+    A block holds about ``block_bytes`` of text, and no block or relay sends more than about
+    ``most_parcels``. Neither changes a result.
     """
-    if order < 1:
-        raise ValueError("The order is 1 at least.")
+    if order < 1 or most_parcels < 2:
+        raise ValueError("The order is 1 at least, and most_parcels 2.")
     use_small_batches(docs.sparkSession)
     rows = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), whole_text())
     size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     parts = size // block_bytes + 1
     key_bits = min(max(size.bit_length() + 18, 48), WORD_BITS)
+    depth = max(math.ceil(math.log(parts, most_parcels)), 1)
+    fan = next(fan for fan in range(1, most_parcels + 2) if fan**depth >= parts)
+    hops = [_Hop(number + 1, fan, key_bits) for number in range(depth)]
 
     def count(block: pa.Table) -> pa.Table:
-        return _parcels(block, order, key_bits, parts // 2 + 1)
+        return hops[0].parcels(block["block"][0].as_py(), list(_counted(block, order, key_bits)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, answers, key_bits, smoothing)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
     blocks = rows.withColumn("block", block).groupBy("block")
-    shards = blocks.applyInArrow(count, PARCELS).groupBy("shard")
+    answers, shards = _totals(blocks.applyInArrow(count, PARCELS), hops[1:])
     corpus = shards.applyInArrow(_vocabulary, "tokens long, words long").agg(
         F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))
     )
-    answers = shards.applyInArrow(_answer, ANSWERS).withColumn("corpus", corpus.scalar())
+    answers = answers.withColumn("corpus", corpus.scalar())
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
