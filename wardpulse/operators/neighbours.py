@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from wardpulse.functions.aggregates import sum_if
 from wardpulse.functions.geo import EARTH_RADIUS_METRES, great_circle_metres
 from wardpulse.operators.joins import Lookup
+from wardpulse.operators.ordered import with_preceding
 from wardpulse.session import materialize
 
 # A cell with more members than this is crowded, and is cut into SPLIT parts along every axis.
 CROWD = 256
 SPLIT = 4
+TASKS_PER_CORE = 4
 # Cells of this level are micrometres wide, and are opened whatever they hold.
 DEEPEST_LEVEL = 15
 # Metres allowed for rounding when a whole cell is taken to be in or out of reach, and the
 # resolution at which distances are compared.
 SLACK = 1e-5
 MILLIMETRE = 1e-3
-SEATS = 1 << 28
 
 _SPACE = ("x", "y", "z")
 _AXES = (*_SPACE, "t")
@@ -125,21 +126,22 @@ def _compare(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
 def _compare_in_crowds(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     """``_compare`` for the parts of crowded cells, where near members are many.
 
-    Members get seats in their cell in the order of their ids. Millimetres and seat make one number,
-    so a single join and plain sums and minimums give each visit's count and nearest member.
+    Members get seats in the order of their ids. Millimetres and seat make one number, so a single
+    join and a plain sum and minimum give each visitor's count and nearest member.
     """
-    seat = F.row_number().over(Window.partitionBy("cell").orderBy("member.id"))
-    cells = Lookup(members.withColumn("seat", seat), ["cell"])
+    seats = 2**62 // int(reach.metres / MILLIMETRE + 2)
+    seated = with_preceding(members.select("*", "member.id"), ["id"], sums={"seat": F.lit(1)})
+    cells = Lookup(seated.select("member", "cell", "seat"), ["cell"])
     metres = 2 * EARTH_RADIUS_METRES * F.asin(_chord_to_member(reach) / (2 * EARTH_RADIUS_METRES))
-    closest = F.min(F.floor(metres / MILLIMETRE + 0.5) * SEATS + F.col("seat"))
+    seat = F.min(F.floor(metres / MILLIMETRE + 0.5) * seats + F.col("seat")) % seats
     tallies = (
         cells.join(visits, condition=_is_near(reach))
-        .groupBy("point.id", "point.lat", "point.lon", "cell")
-        .agg(sum_if(F.col("uncounted"), "member.weight").alias("near"), closest.alias("closest"))
-        .withColumns({"point": F.struct("lat", "lon"), "seat": F.col("closest") % SEATS})
+        .groupBy("point.id", "point.lat", "point.lon")
+        .agg(sum_if(F.col("uncounted"), "member.weight").alias("near"), seat.alias("seat"))
+        .withColumn("point", F.struct("lat", "lon"))
     )
     nearest = _candidate(F.col("member.id"), _metres_to_member()).alias("nearest")
-    return tallies.join(cells.rows, ["cell", "seat"]).select("id", "near", nearest)
+    return tallies.join(cells.rows, "seat").select("id", "near", nearest)
 
 
 def _split_crowds(members: DataFrame, reach: Reach, crowd: int) -> DataFrame:
@@ -163,7 +165,7 @@ def _split_crowds(members: DataFrame, reach: Reach, crowd: int) -> DataFrame:
 def _parts(split: DataFrame) -> Lookup:
     """The weight, the bounds and one member of every ``part`` of every crowded cell."""
     member = F.col("member")
-    parts = split.groupBy("cell", "part", "is_sparse").agg(
+    parts = split.groupBy("cell", "part").agg(
         F.sum(member.weight).alias("weight"),
         F.struct(*[F.min(member[axis]).alias(axis) for axis in _AXES]).alias("low"),
         F.struct(*[F.max(member[axis]).alias(axis) for axis in _AXES]).alias("high"),
@@ -172,10 +174,10 @@ def _parts(split: DataFrame) -> Lookup:
     return Lookup(parts, ["cell"])
 
 
-def _descend(visits: DataFrame, parts: Lookup, reach: Reach) -> DataFrame:
+def _descend(visits: DataFrame, parts: Lookup, reach: Reach) -> tuple[DataFrame, DataFrame]:
     """Take visits from crowded cells down to each ``part`` of them that still matters.
 
-    A row has the number ``near`` that was counted wholesale, and a ``cell`` to visit next or null.
+    Returns for each ``id`` the number ``near`` that was counted wholesale, and the next visits.
     """
     point, low, high = map(F.col, ("point", "low", "high"))
     gap = {a: F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in _AXES}
@@ -186,22 +188,16 @@ def _descend(visits: DataFrame, parts: Lookup, reach: Reach) -> DataFrame:
     own_weight = F.when((closest == 0) & (gap["t"] == 0), point.weight).otherwise(0)
 
     uncounted = F.col("uncounted")
-    seen = parts.join(visits, condition=touched).select(
-        point.id.alias("id"),
-        point,
-        "part",
-        closest.alias("closest"),
-        _chord_to_member(reach).alias("witnessed"),
-        F.when(uncounted & covered, F.col("weight") - own_weight).alias("near"),
-        (uncounted & ~covered).alias("uncounted"),
-    )
-    best = F.coalesce(F.min("witnessed").over(Window.partitionBy("id")), F.lit(reach.chord))
-    matters = uncounted | (F.col("closest") <= best + MILLIMETRE + SLACK)
-    return (
-        seen.withColumn("cell", F.when(matters, F.col("part")))
-        .groupBy("id", "cell", uncounted)
-        .agg(F.any_value(point).alias("point"), F.sum("near").alias("near"))
+    near = F.sum(F.when(uncounted & covered, F.col("weight") - own_weight)).alias("near")
+    best = F.coalesce(F.min(_chord_to_member(reach)), F.lit(reach.chord)).alias("best")
+    seen = parts.join(visits, condition=touched)
+    tallies = Lookup(seen.groupBy("point.id").agg(near, best), ["id"])
+    informed = tallies.join(visits.select("*", "point.id"))
+    matters = (uncounted & ~covered) | (closest <= F.col("best") + MILLIMETRE + SLACK)
+    onward = parts.join(informed, condition=touched & matters).select(
+        point, F.col("part").alias("cell"), (uncounted & ~covered).alias("uncounted")
     )
+    return tallies.rows.drop("best"), onward
 
 
 def _findings(sites: DataFrame, reach: Reach, crowd: int) -> Iterator[DataFrame]:
@@ -216,10 +212,14 @@ def _findings(sites: DataFrame, reach: Reach, crowd: int) -> Iterator[DataFrame]
 
     split = materialize(_split_crowds(crowded.join(members, "semi"), reach, crowd))
     parts, arrivals = _parts(split), []
-    for _ in range(parts.rows.agg(F.max("part.level")).first()[0]):
-        descended = materialize(_descend(visits, parts, reach))
-        yield descended.select("id", "near")
-        visits = descended.where(F.col("cell").isNotNull()).select(*visits.columns)
+    # Visits to crowds are few bytes but much work, so their tasks are not sized by bytes.
+    tasks = TASKS_PER_CORE * sites.sparkSession.sparkContext.defaultParallelism
+    visits = crowded.join(visits, "semi").repartition(tasks, "point.id")
+    for levels_left in reversed(range(parts.rows.agg(F.max("part.level")).first()[0])):
+        counted, visits = _descend(visits, parts, reach)
+        yield counted
+        # The last visits are by far the most, and are used only once.
+        visits = materialize(visits) if levels_left else visits
         arrivals.append(visits)
     sparse = split.where("is_sparse").select("member", F.col("part").alias("cell"))
     yield _compare_in_crowds(reduce(DataFrame.union, arrivals), sparse, reach)
