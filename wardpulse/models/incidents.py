@@ -29,7 +29,7 @@ from wardpulse.sources.tables import read_table
 
 CONFIRMATION_HORIZON = 30 * MINUTE
 PART_OF_DAY = 3 * HOUR
-SLOTS = {"traits": 1 << 14, "words": 1 << 16}
+SLOTS = {"traits": 1 << 12, "words": 1 << 15}
 
 _KNOWN_AT_OPENING = ("type", "description", "source", "reporter")
 
@@ -136,7 +136,7 @@ def confirmation_model(
     examples = incidents.where(shifted("opened_ts", CONFIRMATION_HORIZON) < instant(test_start))
     model = _train(
         examples.withColumn("label", F.col("confirmed").cast("double")),
-        LogisticRegression(family="binomial", regParam=0.005, standardization=False, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=0.1, tol=1e-3),
         folder,
     )
     scored = predict_confirmation(model, incidents.where(F.col("opened_ts") >= instant(test_start)))
@@ -162,7 +162,7 @@ def resolution_time_model(
         .withColumn("label", F.log1p("actual_minutes"))
     )
     examples = incidents.where(F.col("closed_ts") < instant(test_start))
-    learner = LinearRegression(solver="l-bfgs", regParam=0.002, standardization=False, tol=1e-4)
+    learner = LinearRegression(solver="l-bfgs", regParam=0.05, tol=1e-3)
     model = _train(examples, learner, folder)
     scored = predict_minutes(model, incidents.where(F.col("opened_ts") >= instant(test_start)))
 
