@@ -18,6 +18,9 @@ from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import schema_of
 from wardpulse.session import materialize, rows_per_task
 
+# The most links that one task finishes, however high ``rows_per_task`` is set.
+FINISHING_LINKS = 100_000
+
 
 def _stored_links(links: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -65,7 +68,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _stored_links(links)
     passes = []
     for seed in itertools.count():
-        if links.count() <= rows_per_task(links.sparkSession):
+        if links.count() <= min(FINISHING_LINKS, rows_per_task(links.sparkSession)):
             break
         moves = Lookup(_moves(links, seed), ["node"])
         passes.append(moves.rows)

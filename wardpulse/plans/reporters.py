@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import max_if, min_if, sum_if
 from wardpulse.functions.rules import END, NEW, is_end, is_new
-from wardpulse.functions.time import HOUR, MINUTE, elapsed, shifted, slot_number, utc_date
+from wardpulse.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    elapsed,
+    floor_div,
+    shifted,
+    slot_number,
+    utc_date,
+)
 from wardpulse.operators.decisions import dated_reports, with_window
 from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.joins import Lookup
@@ -16,6 +25,7 @@ from wardpulse.sources.tables import read_table
 
 LEAST_REPORT_GAP = 2 * MINUTE
 SLOTS_PER_HOUR = HOUR // LEAST_REPORT_GAP
+SLOTS_PER_DAY = DAY // LEAST_REPORT_GAP
 
 NEUTRAL_TRUST = 0.5
 TRUST_ITERATIONS = 10
@@ -50,9 +60,11 @@ def _profiles(edges: DataFrame) -> DataFrame:
 
     As the start of an hour slides through a slot, that slot's reports leave the hour and those of
     the slot an hour later enter it. Within a slot, every report after the first comes too soon.
+    Slots meet day by day, those near midnight also as guests of the neighbouring day.
     """
     leaves = ~F.col("enters")
-    by_slot = Window.partitionBy("reporter_id").orderBy("slot")
+    by_slot = Window.partitionBy("reporter_id", "day_no").orderBy("slot")
+    days = [floor_div(F.col("slot") + step, SLOTS_PER_DAY) for step in (0, 1, 1 - SLOTS_PER_HOUR)]
     slots = (
         edges.groupBy(*_SLOT)
         .agg(
@@ -62,8 +74,10 @@ def _profiles(edges: DataFrame) -> DataFrame:
             F.greatest(F.max("gain"), F.lit(0)).alias("hour_gain"),
         )
         .where(F.col("reports") > 0)
+        .withColumn("day_no", F.explode(F.array_distinct(F.array(*days))))
         .withColumn("previous_ts", F.lag("last_ts").over(by_slot))
         .withColumn("in_hour", F.sum("reports").over(by_slot.rangeBetween(0, SLOTS_PER_HOUR - 1)))
+        .where(F.col("day_no") == days[0])
     )
     starts_day = ~utc_date("first_ts").eqNullSafe(utc_date("previous_ts"))
     starts_too_soon = elapsed("previous_ts", "first_ts") < LEAST_REPORT_GAP
@@ -93,7 +107,7 @@ def _profile_in_chunks(reports: DataFrame) -> DataFrame:
 def activity_profiles(archive: DataFrame) -> DataFrame:
     """Per reporter: reports (retries once), their span, active days, breaches and busiest hour.
 
-    A flooding reporter's reports are reduced to two-minute slots before they meet in one task.
+    A flooding reporter's reports are reduced to two-minute slots, of which only a day's meet.
     """
     reports = named_reports(archive).select("reporter_id", "report_id", "event_ts")
     return HotKeys(reports, ["reporter_id"]).apply(reports, _profile_whole, _profile_in_chunks)
