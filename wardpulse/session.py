@@ -12,6 +12,7 @@ BROADCAST_BYTES = "spark.wardpulse.broadcastBytes"
 CALLS_PER_TASK = "spark.wardpulse.callsPerTask"
 ROWS_PER_TASK = "spark.wardpulse.rowsPerTask"
 SENDING_TASKS = "spark.wardpulse.sendingTasks"
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +31,7 @@ def build_session() -> SparkSession:
     """A session with ``SESSION_DEFAULTS`` wherever the cluster or ``spark-submit`` sets nothing."""
     spark = (
         SparkSession.builder.appName("wardpulse")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(CLEAN_CHECKPOINTS, "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

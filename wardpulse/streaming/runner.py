@@ -1,5 +1,6 @@
 """Starting, finishing and stopping streaming queries."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,15 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardpulse.functions.time import instant
+from wardpulse.session import CLEAN_CHECKPOINTS
 from wardpulse.sinks.batches import KeyedTable
 from wardpulse.sources.tables import stream_files
 
 POLL_SECONDS = 0.1
 
+log = logging.getLogger(__name__)
+
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: str | None) -> StreamingQuery:
     """Start a query. With a ``trigger`` such as ``30 seconds`` it runs until it is stopped;
     without one it takes what is there and ends."""
+    if trigger and SparkSession.active().conf.get(CLEAN_CHECKPOINTS, "false") != "true":
+        log.warning("Without %s, each micro-batch leaves its working files", CLEAN_CHECKPOINTS)
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**timing).start()
 
