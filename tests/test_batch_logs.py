@@ -10,6 +10,7 @@ from wardpulse import files
 from wardpulse.operators.joins import Lookup
 from wardpulse.schemas import LONG, STRING, schema_of
 from wardpulse.session import BATCHES_PER_PACK
+from wardpulse.sinks import batches
 from wardpulse.sinks.batches import BatchLog, KeyedTable, PackedLog
 
 SCHEMA = schema_of(key=STRING, day_no=LONG, value=LONG)
@@ -57,6 +58,14 @@ def test_a_search_leaves_the_packs_of_other_days_unread(spark, frame, out):
         search(0)
 
 
+def test_a_backlog_is_packed_at_once(spark, frame, out, monkeypatch):
+    monkeypatch.setattr(batches, "LARGE_BATCH_BYTES", 1)
+    log = PackedLog(spark, out, SCHEMA, pack_by="day_no")
+    log.append(frame(*[("a", day_no, 1) for day_no in range(9)]), 0)
+    (opened,) = log.read_through(0, parts=[4]).inputFiles()
+    assert "_packs/day_no=4" in opened and log.read().count() == 9
+
+
 def test_an_interrupted_pack_is_finished_by_the_next_batch(spark, frame, out, monkeypatch):
     log = PackedLog(spark, out, SCHEMA, pack_by="day_no")
     expected = [(number, "a", number % 2, number) for number in range(4)]

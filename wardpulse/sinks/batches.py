@@ -19,6 +19,8 @@ from wardpulse.sinks.tables import read_folders, write_parquet_once
 
 # A search that touches more partitions than this reads them all instead of naming them.
 MOST_NAMED_PARTITIONS = 1_000
+# A larger batch, such as a backlog, is packed at once, so that the next ones needn't scan it.
+LARGE_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,12 @@ class PackedLog(BatchLog):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(rows, batch_id)
-        span = batches_per_pack(self.spark)
-        for packed in range(self._packed_through(batch_id), batch_id - span + 1, span):
-            self._pack(packed, packed + span)
+        span, packed = batches_per_pack(self.spark), self._packed_through(batch_id)
+        for last in range(packed + 1, batch_id + 1):
+            # The batch before may be large too, if its pack was interrupted.
+            if last - packed == span or (last >= batch_id - 1 and self._is_large(last)):
+                self._pack(packed, last)
+                packed = last
 
     def read(self) -> DataFrame:
         return self.read_through(max(self.batches(), default=-1))
@@ -134,6 +139,11 @@ class PackedLog(BatchLog):
             batch_id -= 1
         return batch_id
 
+    def _is_large(self, batch_id: int) -> bool:
+        folder = self._folder(batch_id)
+        is_searched = bool(self.pack_by) and self.has_batch(batch_id)
+        return is_searched and files.size_in_bytes(self.spark, folder) > LARGE_BATCH_BYTES
+
     def _loose(self, packed: int, batch_id: int) -> DataFrame:
         return self._read_batches(list(filter(self.has_batch, range(packed + 1, batch_id + 1))))
 
