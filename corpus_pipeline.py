@@ -5,6 +5,8 @@ that holds ``labels`` and ``benchmark``. All but the last return the columns of
 drop any others. A null text counts as empty, other nulls pass through, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from wardpulse.llm.near_duplicates import drop_near_duplicates
 from wardpulse.llm.queries import TOXICITY_FOLD, tokens_with_checksums
 from wardpulse.llm.repeats import remove_repeats
 from wardpulse.llm.toxicity import drop_toxic, train_tagger
-from wardpulse.session import output_folder
+from wardpulse.session import build_session, output_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a shared folder, which gets one for each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
