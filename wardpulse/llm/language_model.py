@@ -274,7 +274,7 @@ def score_documents(
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = 3 << 20,
+    block_bytes: int = 5 << 20,
     most_parcels: int = 512,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
