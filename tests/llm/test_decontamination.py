@@ -47,7 +47,8 @@ def test_the_common_subsequence_is_the_heaviest(item, text):
 
 def test_frequencies_and_singular_values_equal_those_of_the_dense_matrix(spark):
     texts = [prose(number % 9, 20 + 9 * (number % 9)) for number in range(140)]
-    rows = spark.createDataFrame([(text, 1.0) for text in texts], "text string, weight double")
+    rows = spark.createDataFrame(enumerate(texts), "seed long, text string")
+    rows = rows.selectExpr("*", "1d AS weight", "5 AS draws")
     terms = latent.Passages(pa.array(texts)).term_rows()
     used = np.unique(terms[terms < latent.TERMS])
     counts = (terms[:, :, None] == used).sum(axis=1)

@@ -5,6 +5,7 @@ space of ``latent``. Around each candidate, a longest common subsequence and a c
 answer decide. Words weigh by their inverse frequency there, so that function words prove nothing.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,7 +34,10 @@ LEAK = pa.struct(
 )
 LEAKS = from_arrow_type(pa.list_(LEAK)).simpleString()
 COMPARED_AT_ONCE = 1024
-PASSAGES_PER_TASK = 25_000
+# Each task hands on a sketch of fixed size, which should be small beside what it reads.
+PASSAGES_PER_TASK = 500_000
+# Few passages are each drawn several times, so that they fill the sketch evenly.
+LEAST_DRAWS = 100_000
 # The benchmark outweighs the corpus in the SVD, so that the space tells its items apart.
 BENCHMARK_WEIGHT = 5
 
@@ -139,13 +143,17 @@ class _Block:
         return pa.array([list(found.values()) for found in leaks], pa.list_(LEAK))
 
 
+def _for_svd(rows: DataFrame, weight: float, passages: float) -> DataFrame:
+    draws = F.lit(math.ceil(LEAST_DRAWS / passages)).alias("draws")
+    return rows.select("text", F.lit(weight).alias("weight"), draws, F.xxhash64("*").alias("seed"))
+
+
 class BenchmarkIndex:
     """A latent space fitted to a corpus and a benchmark of ``item_id`` and ``text``.
 
-    Inverse frequencies are counted over all of ``docs``. The SVD, of this ``rank``, is fitted on
-    the benchmark and on about ``fit_passages`` of the corpus, drawn by the hashes of whole texts.
-    Every passage is searched. The benchmark is measured, and reaches the tasks in blocks of about
-    ``block_bytes``, each with a scan of its own.
+    The inverse frequencies and the SVD, of this ``rank``, cover every passage of ``docs``, and the
+    SVD those of the benchmark too. The benchmark is measured, and reaches the tasks in blocks of
+    about ``block_bytes``, each with a scan of its own.
 
     ``answer`` may name a column of the items' answers. Null and wordless texts match nothing,
     repeated items count once, and null ids stay null.
@@ -158,7 +166,6 @@ class BenchmarkIndex:
         answer: str | None = None,
         criteria: Criteria = Criteria(),
         rank: int = 128,
-        fit_passages: int = 50_000,
         block_bytes: int = 4 << 20,
     ):
         spark = docs.sparkSession
@@ -169,15 +176,13 @@ class BenchmarkIndex:
             F.sum(F.octet_length("text") + F.octet_length("answer") + ROW_BYTES),
             F.sum(F.greatest(F.regexp_count("text", F.lit(r"\S+")) / STRIDE - 0.5, F.lit(1))),
         ).first()
-        texts = docs.select(whole_text())
+        texts = docs.select(doc_id(), whole_text())
         idf, passages = inverse_frequencies(texts)
-        share = min(fit_passages / max(passages, 1), 1)
-        is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < share * (1 << 52)
-        drawn = docs.where(is_drawn).select(whole_text(), F.lit(1.0).alias("weight")).distinct()
-        weight = (BENCHMARK_WEIGHT * max(share * passages, 1) / (sought or 1)) ** 0.5
-        fitted = drawn.union(items.select("text", F.lit(weight)))
-        tasks = int(share * passages + (sought or 0)) // PASSAGES_PER_TASK + 1
-        values, axes = randomised_svd(materialize(fitted.repartition(tasks)), idf, rank)
+        passages, sought = max(passages, 1), sought or 1
+        weight = (BENCHMARK_WEIGHT * passages / sought) ** 0.5
+        tasks = max(passages // PASSAGES_PER_TASK, spark.sparkContext.defaultParallelism)
+        fitted = _for_svd(texts, 1.0, passages).coalesce(tasks)
+        values, axes = randomised_svd(fitted.union(_for_svd(items, weight, sought)), idf, rank)
         # Axes stronger than one benchmark passage are levelled, lest common words rule a cosine.
         embedding = axes * idf[:, None].astype(np.float32) / values.clip(weight).astype(np.float32)
         self.idf, self._items, self._criteria = idf, items, criteria

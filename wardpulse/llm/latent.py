@@ -69,13 +69,12 @@ def _add_slices(key: tuple, slices: pa.Table) -> pa.Table:
 
 
 def _summed(rows: DataFrame, shape: tuple, add: Callable, number: str = "double") -> np.ndarray:
-    """The array that ``add(array, passages, weights)`` fills from all ``text`` and ``weight``."""
+    """The array that ``add(array, passages, slab)`` fills from the ``text`` of all rows."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, DTYPES[number])
         for slab in (batch[part] for batch in batches for part in slabs(batch["text"])):
-            passages = Passages(slab["text"])
-            add(total, passages, slab["weight"].to_numpy()[passages.owners])
+            add(total, Passages(slab["text"]), slab)
         for start in range(0, total.size, SLICE_NUMBERS):
             if (numbers := total.ravel()[start : start + SLICE_NUMBERS]).any():
                 yield _slice_row(slab["task"][0].as_py(), start, numbers)
@@ -101,7 +100,7 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         total[:TERMS] += np.bincount(terms.ravel(), minlength=TERMS)[:TERMS]
         total[TERMS] += len(terms)
 
-    counts = _summed(texts.select("text", F.lit(1.0).alias("weight")), (TERMS + 1,), count)
+    counts = _summed(texts.select("text"), (TERMS + 1,), count)
     weights = np.log1p((counts[TERMS] + 1) / (counts + 1))
     weights[TERMS] = 0
     return weights, int(counts[TERMS])
@@ -109,10 +108,10 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def _row_scales(terms: np.ndarray, idf: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The factors that give the passages' TF-IDF vectors the lengths ``weights``."""
-    columns = np.arange(terms.shape[1])
-    is_new = np.diff(terms, axis=1, prepend=-1) != 0
+    columns, is_new = np.arange(terms.shape[1], dtype=np.int8), np.ones(terms.shape, bool)
+    is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
     earlier = columns - np.maximum.accumulate(columns * is_new, axis=1)
-    return weights / np.sqrt((idf[terms] ** 2 * (2 * earlier + 1)).sum(axis=1))
+    return weights / np.sqrt(((idf**2).take(terms) * (2 * earlier + 1)).sum(axis=1))
 
 
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +123,26 @@ def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of the passages of ``text``.
 
-    A passage's TF-IDF vector has the length ``weight``. The first pass finds a range by mixing the
-    passages with random signs, which their content draws, so that a repeated task draws them again.
-    The second pass decomposes the matrix within that range.
+    A passage's TF-IDF vector has the length ``weight``. The first pass finds a range by adding each
+    passage, with random signs, to ``draws`` columns of a sketch; where passages are many, one is
+    enough (Clarkson and Woodruff, 2013). The row's ``seed`` picks them, so a task that is repeated
+    picks them again. The second pass decomposes the matrix within that range.
     """
     width = rank + OVERSAMPLING
 
-    def sketch(total: np.ndarray, passages: Passages, weights: np.ndarray) -> None:
-        terms = passages.term_rows()
-        seeds = mix(terms.astype(np.uint64) + 1).sum(axis=1)
-        values = (_row_scales(terms, idf, weights)[:, None] * idf[terms]).T.copy()
-        flat = terms.T.ravel().astype(np.intp)
-        for column in range(width):
-            signs = 1.0 - 2.0 * (mix(seeds + column) >> 63)
-            total[column] += np.bincount(flat, (values * signs).ravel(), TERMS + 1)
+    def sketch(total: np.ndarray, passages: Passages, slab: pa.RecordBatch) -> None:
+        weights, draws, seeds = (
+            slab[name].to_numpy()[passages.owners] for name in ("weight", "draws", "seed")
+        )
+        terms, draws = passages.term_rows(), np.minimum(draws, width)
+        seeds = mix(mix(seeds.astype(np.uint64)) + passages.numbers.astype(np.uint64))
+        scales = _row_scales(terms, idf, weights / np.sqrt(draws))
+        for draw in range(draws.max(initial=0)):
+            due = draws > draw
+            signs = 1.0 - 2.0 * (mix(seeds[due] + draw) >> 63)
+            starts = ((seeds[due] % width + draw) % width).astype(np.intp) * (TERMS + 1)
+            values = ((scales[due] * signs)[:, None] * idf.take(terms[due])).astype(total.dtype)
+            np.add.at(total.ravel(), (starts[:, None] + terms[due]).ravel(), values.ravel())
 
     mixed = _summed(rows, (width, TERMS + 1), sketch, "float")
     parts = (part.astype(float) for part in np.array_split(mixed, 16, axis=1))
@@ -145,9 +150,9 @@ def randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndar
     basis = mixed.T @ (axes / lengths).astype(np.float32)
     shared = rows.sparkSession.sparkContext.broadcast(basis * idf[:, None].astype(np.float32))
 
-    def project(total: np.ndarray, passages: Passages, weights: np.ndarray) -> None:
-        scales = _row_scales(passages.term_rows(), idf, weights)
-        reduced = passages.times(shared.value) * scales[:, None]
+    def project(total: np.ndarray, passages: Passages, slab: pa.RecordBatch) -> None:
+        scales = _row_scales(passages.term_rows(), idf, slab["weight"].to_numpy()[passages.owners])
+        reduced = passages.times(shared.value) * scales[:, None].astype(np.float32)
         total += reduced.T @ reduced
 
     values, rotation = _principal_axes(_summed(rows, (len(lengths), len(lengths)), project))
