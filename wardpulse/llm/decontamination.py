@@ -143,9 +143,10 @@ class _Block:
         return pa.array([list(found.values()) for found in leaks], pa.list_(LEAK))
 
 
-def _for_svd(rows: DataFrame, weight: float, passages: float) -> DataFrame:
+def _for_svd(rows: DataFrame, weight: float, passages: float, least_tasks: int = 1) -> DataFrame:
     draws = F.lit(math.ceil(LEAST_DRAWS / passages)).alias("draws")
-    return rows.select("text", F.lit(weight).alias("weight"), draws, F.xxhash64("*").alias("seed"))
+    rows = rows.select("text", F.lit(weight).alias("weight"), draws, F.xxhash64("*").alias("seed"))
+    return rows.coalesce(max(int(passages) // PASSAGES_PER_TASK, least_tasks))
 
 
 class BenchmarkIndex:
@@ -180,8 +181,7 @@ class BenchmarkIndex:
         idf, passages = inverse_frequencies(texts)
         passages, sought = max(passages, 1), sought or 1
         weight = (BENCHMARK_WEIGHT * passages / sought) ** 0.5
-        tasks = max(passages // PASSAGES_PER_TASK, spark.sparkContext.defaultParallelism)
-        fitted = _for_svd(texts, 1.0, passages).coalesce(tasks)
+        fitted = _for_svd(texts, 1.0, passages, spark.sparkContext.defaultParallelism)
         values, axes = randomised_svd(fitted.union(_for_svd(items, weight, sought)), idf, rank)
         # Axes stronger than one benchmark passage are levelled, lest common words rule a cosine.
         embedding = axes * idf[:, None].astype(np.float32) / values.clip(weight).astype(np.float32)
