@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import bytes_and_offsets, offsets_of, slabs, text_function
+from wardpulse.llm.copies import counted, each_copy, in_lots
 from wardpulse.llm.corpus import ROW_KEY, doc_id, row_key, use_small_batches, whole_text
 
 # The split pattern that belongs to the 50k rank files.
@@ -29,6 +30,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 LOOKAHEAD = 4
 REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 32
 CHUNK_CHARS, OVERLAP = 32_768, 256
+COPIES_PER_LOT = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -143,18 +145,14 @@ class Tokenizer:
 
         chunks = F.posexplode(text_function(cut, "array<string>")("text")).alias("number", "chunk")
         lengths = text_function(measure, "array<int>")("chunk").alias("lengths")
-        copies = F.count_if(F.col("part.number") == 0).cast("int").alias("copies")
-        once = F.filter("parts", lambda _, place: place % F.col("copies") == 0).alias("parts")
-        return (
-            docs.select("doc_id", *row_key(), "text")
-            .select("doc_id", *ROW_KEY, chunks)
-            .repartition("key", "number")
-            .select("doc_id", *ROW_KEY, F.struct("number", "chunk", lengths).alias("part"))
-            .repartition(*ROW_KEY)
-            .groupBy(*ROW_KEY, "doc_id")
-            .agg(F.sort_array(F.collect_list("part")).alias("parts"), copies)
-            .select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"), once)
-            .select("doc_id", F.col("parts.chunk").alias("chunks"), "parts.lengths")
+        names, part = ["doc_id", *ROW_KEY], F.struct("number", "chunk", lengths).alias("part")
+        distinct = counted(docs.select("doc_id", *row_key(), "text").select(*names, chunks))
+        return each_copy(
+            in_lots(distinct.select(*names, "copies", part), F.lit(COPIES_PER_LOT))
+            .repartition(*ROW_KEY, "lot")
+            .groupBy(*names, "lot", "copies")
+            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+            .select("doc_id", "copies", F.col("parts.chunk").alias("chunks"), "parts.lengths")
         )
 
     def _encoded(

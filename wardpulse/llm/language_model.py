@@ -26,7 +26,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardpulse.llm.arrays import mix, offsets_of, slabs
+from wardpulse.llm.arrays import ROW_BYTES, mix, offsets_of, slabs
+from wardpulse.llm.copies import counted, each_copy, has_repeated_ids, in_lots
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
 from wardpulse.llm.words import spaced_words
 
@@ -207,12 +208,12 @@ class _Hop:
     def _ranges(self, hops: int) -> int:
         return (self.fan**hops + 1) // 2
 
-    def parcels(self, sender: int, counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    def parcels(self, sender: int, orders: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
         """A row for each next node that owns some of the sorted keys, given for each order."""
         compressor, ranges = zstandard.ZstdCompressor(1), self._ranges(self.number)
         first = sender // self._ranges(self.number - 1) // self.fan * ranges
-        nothing, rows = [_pack(np.zeros(0), compressor)] * len(counted), {}
-        for length, (keys, counts) in enumerate(counted):
+        nothing, rows = [_pack(np.zeros(0), compressor)] * len(orders), {}
+        for length, (keys, counts) in enumerate(orders):
             leading = keys >> (self.key_bits if length else WORD_BITS) - 32
             nodes, sizes = np.unique(first + (leading * ranges >> 32), return_counts=True)
             for node, (start, stop) in zip(nodes.tolist(), pairwise(offsets_of(sizes))):
@@ -269,6 +270,15 @@ def _scores(block: pa.Table, answers: pa.Table, key_bits: int, smoothing: Smooth
     )
 
 
+def in_blocks(rows: DataFrame, blocks: int, block_bytes: int) -> DataFrame:
+    """Give each row one of so many ``block`` numbers; a much repeated row fills several."""
+    if not has_repeated_ids(rows):
+        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    lots = in_lots(counted(rows), F.ceil(block_bytes / 4 / (F.octet_length("text") + ROW_BYTES)))
+    dealt = lots.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", "lot"), F.lit(blocks)))
+    return each_copy(dealt.drop("lot").repartition(blocks, "block"))
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
@@ -307,8 +317,7 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, answers, key_bits, smoothing)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
-    blocks = rows.withColumn("block", block).groupBy("block")
+    blocks = in_blocks(rows, parts, block_bytes).groupBy("block")
     answers, shards = _totals(blocks.applyInArrow(count, PARCELS), hops[1:])
     corpus = shards.applyInArrow(_vocabulary, "tokens long, words long").agg(
         F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import offsets_of, unroll
+from wardpulse.llm.copies import has_repeated_ids
 from wardpulse.llm.corpus import ROW_KEY, doc_id, row_key, use_small_batches, whole_text
 from wardpulse.llm.fingerprints import simhash
 from wardpulse.llm.hamming import BUCKET_LIMIT, close_pairs
@@ -130,8 +131,11 @@ def drop_near_duplicates(
 
     It is the row with the least id, nulls last; of repeated rows only one stays.
     """
-    _, classes = _classes(docs, shingle_words, max_distance)
+    fingerprinted, classes = _classes(docs, shingle_words, max_distance)
     firsts = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    kept = docs.select(*row_key(), F.struct("*").alias("row")).join(firsts, ROW_KEY, "semi")
-    copies = Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.col("row").cast("string")))
-    return kept.withColumn("turn", F.row_number().over(copies)).where("turn = 1").select("row.*")
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    if has_repeated_ids(fingerprinted):
+        # Ahead of the join, Spark leaves one copy in each task before it shuffles.
+        copies = Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.col("row").cast("string")))
+        rows = rows.withColumn("turn", F.row_number().over(copies)).where("turn = 1")
+    return rows.join(firsts, ROW_KEY, "semi").select("row.*")

@@ -30,8 +30,9 @@ from wardpulse.llm.arrays import (
     struct_of,
     unroll,
 )
+from wardpulse.llm.copies import counted, each_copy, has_repeated_ids
 from wardpulse.llm.corpus import ROW_KEY, doc_id, in_few_files, row_key, use_small_batches
-from wardpulse.operators.joins import Lookup
+from wardpulse.operators.joins import Lookup, salted_join
 from wardpulse.session import materialize
 
 BUCKET_SUFFIXES = 1 << 18
@@ -190,13 +191,8 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield _findings(rows, owners[leads], places[leads], window, digests)
 
 
-def _with_repeats(docs: DataFrame, rest: Column, window: int, bucket_suffixes: int) -> DataFrame:
-    """``text`` as bytes, ``rest``, and the overlapping ``repeats`` of the text or null."""
-    if window < 1:
-        raise ValueError("A window has one byte at least.")
-    use_small_batches(docs.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(*row_key(), text.alias("text"), rest.alias("rest"))
+def _repeats(rows: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """The overlapping ``repeats`` of each text that has some."""
     findings = (
         rows.join(_unfinished_runs(rows, window, bucket_suffixes), ROW_KEY)
         .mapInArrow(partial(_snippets, window=window), SNIPPETS)
@@ -206,13 +202,26 @@ def _with_repeats(docs: DataFrame, rest: Column, window: int, bucket_suffixes: i
     )
     # A digest comes once from each bucket at most. Finished spans pass through, spread by text.
     peers = Window.partitionBy(F.when(F.isnull("digest"), F.col("key")), "digest")
-    repeats = (
+    return (
         findings.withColumn("peers", F.count("*").over(peers))
         .where(F.isnull("digest") | (F.col("peers") > 1))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
     )
-    return rows.join(repeats, ROW_KEY, "left")
+
+
+def _with_repeats(docs: DataFrame, rest: Column, window: int, bucket_suffixes: int) -> DataFrame:
+    """``text`` as bytes, ``rest``, and the overlapping ``repeats`` of the text or null."""
+    if window < 1:
+        raise ValueError("A window has one byte at least.")
+    use_small_batches(docs.sparkSession)
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    rows = docs.select(*row_key(), text.alias("text"), rest.alias("rest"))
+    if not has_repeated_ids(docs):
+        return rows.join(_repeats(rows, window, bucket_suffixes), ROW_KEY, "left")
+    # Two copies of a row repeat all that more would, and the spans found go to every copy.
+    texts = counted(rows.drop("rest")).withColumn("copies", F.least("copies", F.lit(2)))
+    return salted_join(rows, _repeats(each_copy(texts), window, bucket_suffixes), ROW_KEY, "left")
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> tuple[pa.ListArray, list[list[bytes]]]:
