@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tests.llm.texts import documents, in_order, odd_rows
-from wardpulse.llm.bpe import PATTERN, Tokenizer, merge, read_ranks, stitch
+from wardpulse.llm.bpe import PATTERN, Tokenizer, merge, pre_tokens, read_ranks, stitch
 from wardpulse.llm.corpus import read_corpus_table
 from wardpulse.llm.queries import token_round_trip
 
@@ -53,6 +53,22 @@ def test_odd_rows_encode_alike_in_any_chunks_and_decode_again(spark, encode, chu
     assert in_order(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_tiktoken_gives_it(kind):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    plain = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=plain, special_tokens={})
+    expected = set(bytes(matcher.encode_ordinary(text)).decode())
+    assert not expected.symmetric_difference(pre_tokens(text, regex.compile(kind)))
+
+
+def test_newer_letters_split_alike_in_whole_and_chunked_texts(spark, encode):
+    line = "it\U000323b0's \u088f'll 1\U00011de0'd " + "\ua7ce" * 40 + "'ve"
+    rows = [(1, line), (2, line * 9)]
+    found = Tokenizer(spark).encode(documents(spark, rows), chunk_chars=70, overlap=6)
+    assert dict(found.collect()) == {doc_id: encode(text) for doc_id, text in rows}
+
+
 def test_no_rows(spark):
     assert Tokenizer(spark).encode(documents(spark, [])).collect() == []
 

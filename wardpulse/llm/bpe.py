@@ -8,6 +8,7 @@ first boundary on which neighbours agree. Each pre-token is then merged into tok
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -26,6 +27,21 @@ from wardpulse.llm.corpus import ROW_KEY, doc_id, row_key, use_small_batches, wh
 # The split pattern that belongs to the 50k rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# The letters and digits that came after Unicode 16, which tiktoken splits like signs.
+NEWER_RANGES = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    r"\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+NEWER = re.compile(rf"[^\x00-\u0557](?<=[{NEWER_RANGES}])")
 # A boundary this close to a chunk's end may be due to the cut.
 LOOKAHEAD = 4
 REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 32
@@ -97,6 +113,19 @@ class _Decoder:
         return pa.array([data[start:stop].tobytes() for start, stop in pairwise(ends)], pa.binary())
 
 
+def _as_split(text: str) -> str:
+    """The text as the pattern should see it, with a sign in place of each newer character."""
+    return text if text.isascii() else NEWER.sub("\ufffd", text)
+
+
+def pre_tokens(text: str, splitter) -> list[str]:
+    """The matches of the pattern, with letters and digits as in Unicode 16."""
+    seen = _as_split(text)
+    if seen == text:
+        return splitter.findall(text)
+    return [text[found.start() : found.end()] for found in splitter.finditer(seen)]
+
+
 def stitch(chunks: list[str], lengths: list[np.ndarray], step: int, splitter) -> list[str]:
     """The pre-tokens of a text, from its chunks and the ``lengths`` of their own pre-tokens.
 
@@ -104,7 +133,7 @@ def stitch(chunks: list[str], lengths: list[np.ndarray], step: int, splitter) ->
     very long word, the scan goes on from the last sure boundary until a later chunk agrees.
     """
     text = "".join([chunk[:step] for chunk in chunks[:-1]] + chunks[-1:])
-    sure = [0]
+    seen, sure = _as_split(text), [0]
     for number, chunk in enumerate(chunks):
         start, stop = number * step, number * step + len(chunk)
         own = start + offsets_of(lengths[number])
@@ -113,7 +142,7 @@ def stitch(chunks: list[str], lengths: list[np.ndarray], step: int, splitter) ->
             if own[place] == sure[-1]:
                 sure += own[place + 1 :].tolist()
                 break
-            sure.append(splitter.match(text, sure[-1]).end())
+            sure.append(splitter.match(seen, sure[-1]).end())
     return [text[start:stop] for start, stop in pairwise(sure)]
 
 
@@ -140,7 +169,7 @@ class Tokenizer:
             return pa.array(chunks, pa.list_(pa.string()))
 
         def measure(chunks: pa.Array) -> pa.Array:
-            lengths = [list(map(len, splitter.findall(chunk))) for chunk in chunks.to_pylist()]
+            lengths = [list(map(len, pre_tokens(chunk, splitter))) for chunk in chunks.to_pylist()]
             return pa.array(lengths, pa.list_(pa.int32()))
 
         chunks = F.posexplode(text_function(cut, "array<string>")("text")).alias("number", "chunk")
@@ -163,7 +192,7 @@ class Tokenizer:
 
         def pieces(chunks: list[str], lengths: pa.ListScalar) -> list[str]:
             if not lengths.is_valid:
-                return splitter.findall(chunks[0])
+                return pre_tokens(chunks[0], splitter)
             return stitch(chunks, [one.values.to_numpy() for one in lengths], step, splitter)
 
         def encode(batches: Batches) -> Batches:
