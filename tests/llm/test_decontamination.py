@@ -45,6 +45,14 @@ def test_the_common_subsequence_is_the_heaviest(item, text):
     assert found == (heaviest(0, 0), run)
 
 
+def test_an_item_of_common_words_leaks_only_word_for_word():
+    words, gapped = hashed("what is the use of it to us"), hashed("so is the end of it all to us")
+    common, rare = (Item(1, words, hashed(""), np.full(latent.TERMS, idf)) for idf in (1.0, 8.0))
+    assert common.judge(words, Criteria())["kind"] == "copy"
+    assert common.judge(gapped, Criteria()) is None
+    assert rare.judge(gapped, Criteria())["kind"] == "copy"
+
+
 def test_frequencies_and_singular_values_equal_those_of_the_dense_matrix(spark):
     texts = [prose(number % 9, 20 + 9 * (number % 9)) for number in range(140)]
     rows = spark.createDataFrame(enumerate(texts), "seed long, text string")
@@ -114,6 +122,23 @@ def test_recall_against_judging_every_pair(spark, large_sample_dir, record_prope
     assert found <= expected
 
 
+def test_items_far_shorter_than_a_passage_are_found(spark, large_sample_dir, record_property):
+    corpus = read_corpus_table(spark, large_sample_dir, "documents")
+    whole = read_corpus_table(spark, large_sample_dir, "benchmark").collect()
+    items = [(n, " ".join(row.text.split()[: 8 + n % 7])) for n, row in enumerate(whole)]
+    hosts, draw, rows = corpus.take(800), random.Random(0), []
+    for doc_id, host in enumerate(hosts):
+        words = host.text.split()[:80]
+        words.insert(draw.randint(0, len(words)), items[doc_id % len(items)][1])
+        rows.append((doc_id, " ".join(words)))
+    index = BenchmarkIndex(corpus, spark.createDataFrame(items, BENCHMARK))
+    found = {row[:2] for row in index.find_leaks(documents(spark, rows)).collect()}
+    planted = {(doc_id, doc_id % len(items)) for doc_id, _ in rows}
+    record_property("recall", (len(found & planted), len(planted)))
+    assert len(found & planted) >= 0.97 * len(planted)
+    assert all(whole[item].text in hosts[doc_id].text for doc_id, item in found - planted)
+
+
 def test_sample_leaks_are_the_verbatim_ones(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents").collect()
     items = read_corpus_table(spark, sample_dir, "benchmark").collect()

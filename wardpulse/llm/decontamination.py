@@ -49,6 +49,9 @@ class Criteria:
     A passage is a candidate from ``cosine`` on. It is a ``copy`` from that overlap in order, a
     ``paraphrase`` from that one if ``answer`` of the answer is there in any order, and an excerpt
     with ``excerpt_words`` in a row. Items under ``least_words`` are too common to seek.
+
+    A share of a short item can match by chance. So unless the whole item is there word for word,
+    the inverse frequencies of the matched words must add up to ``least_surprise`` nats.
     """
 
     cosine: float = 0.6
@@ -57,6 +60,7 @@ class Criteria:
     answer: float = 0.6
     excerpt_words: int = 13
     least_words: int = 8
+    least_surprise: float = 25.0
 
 
 def common_subsequence(
@@ -81,7 +85,7 @@ class Item:
         self.weights, self.answer_weights = (
             weights / weights.sum() for weights in (idf[words % TERMS], idf[self.answer % TERMS])
         )
-        self._listed = words.tolist()
+        self._listed, self._surprise = words.tolist(), idf[words % TERMS].sum()
 
     def judge(self, text: np.ndarray, criteria: Criteria) -> dict | None:
         """The evidence, if the hashed words of ``text`` leak this item."""
@@ -91,9 +95,10 @@ class Item:
             return None
         overlap, run = common_subsequence(self.words, self.weights, text)
         overlap, answer = np.round([overlap, self.answer_weights @ np.isin(self.answer, text)], 9)
+        is_rare = overlap * self._surprise >= criteria.least_surprise
         kinds = {
-            "copy": overlap >= criteria.copy,
-            "paraphrase": overlap >= criteria.paraphrase and answer >= criteria.answer,
+            "copy": (is_rare and overlap >= criteria.copy) or run == len(self.words),
+            "paraphrase": is_rare and overlap >= criteria.paraphrase and answer >= criteria.answer,
             "excerpt": run >= criteria.excerpt_words,
         }
         evidence = {"item_id": self.item_id, "overlap": overlap, "answer_overlap": answer}
