@@ -71,8 +71,17 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert in_order(kept.select("doc_id", "text", "key").collect()) == expected
 
 
+def test_removal_leaves_a_text_without_repeats_byte_for_byte(spark):
+    # Made up for the test: a text that is deliberately not UTF-8.
+    broken = b"caf\xe9 \xff"
+    docs = spark.createDataFrame([(1, broken), (2, b" \n")], "doc_id long, text binary")
+    kept = remove_repeats(docs.withColumn("text", docs.text.cast("string")))
+    assert in_order(kept.select("doc_id", kept.text.cast("binary")).collect()) == docs.collect()
+
+
 def test_no_rows(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, [])).collect() == []
 
 
 def test_sample_documents(spark, sample_dir):

@@ -272,18 +272,18 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     """``docs`` with the spans of ``find_repeats`` cut from ``text``; other columns are unchanged.
 
     A character that a span splits goes wholly. A row goes if the cuts leave only white space; one
-    without repeats stays as it is, even if its text is null or empty.
+    without repeats stays as it is, even if its text is null or empty, and that text is not sent to
+    the Python worker that cuts.
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         kept = _cut(texts, repeats)[1]
-        left = ["".join([piece.decode(errors="ignore") for piece in pieces]) for pieces in kept]
-        is_gone = [len(pieces) > 1 and not text.strip() for pieces, text in zip(kept, left)]
-        return pa.array([[] if gone else [text] for gone, text in zip(is_gone, left)], kind)
-
-    kind = pa.list_(pa.string())
-    rest = F.struct("*").withField("text", F.isnotnull("text"))
-    left = F.explode(F.arrow_udf(cut, "array<string>")("text", "repeats")).alias("left")
-    text = F.when(F.col("rest.text"), F.col("left"))
+        left = ("".join([piece.decode(errors="ignore") for piece in pieces]) for pieces in kept)
+        return pa.array([[text] if text.strip() else [] for text in left], pa.list_(pa.string()))
+
+    rest, is_cut = F.struct("*").withField("text", F.isnotnull("text")), F.isnotnull("repeats")
+    shortened = F.arrow_udf(cut, "array<string>")(F.when(is_cut, F.col("text")), "repeats")
+    whole = F.array(F.when(F.col("rest.text"), F.col("text").cast("string")))
+    left = F.explode(F.when(is_cut, shortened).otherwise(whole)).alias("left")
     rows = _with_repeats(docs, rest, window, BUCKET_SUFFIXES).select("rest", left)
-    return rows.select(F.col("rest").withField("text", text).alias("row")).select("row.*")
+    return rows.select(F.col("rest").withField("text", F.col("left")).alias("row")).select("row.*")
