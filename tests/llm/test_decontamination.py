@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,53 @@ def test_items_far_shorter_than_a_passage_are_found(spark, large_sample_dir, rec
     assert all(whole[item].text in hosts[doc_id].text for doc_id, item in found - planted)
 
 
+def test_no_leak_is_lost_among_ten_thousand_items(spark, large_sample_dir, record_property):
+    # The benchmark is made up for the test from pieces of documents, and so are its leaks.
+    corpus = read_corpus_table(spark, large_sample_dir, "documents")
+    texts, draw = [row.text.split() for row in corpus.collect()], random.Random(0)
+    pieces = {tuple(text[at : at + 40]) for text in texts[1000:] for at in range(0, 200, 40)}
+    pieces = [piece for piece in sorted(pieces) if len(piece) == 40 and len(set(piece)) > 25]
+    pieces = draw.sample(pieces, 10_000)
+    items = [" ".join(piece[: 8 + n % 7] if n % 4 > 1 else piece) for n, piece in enumerate(pieces)]
+    cases, leaks, rows = ["excerpt", "reworded", "short", "short reworded"], [], []
+    for n, item in enumerate(items[:1000]):
+        leak = reworded(item, 0.3, draw) if n % 2 else item
+        leaks.append(leak if n % 4 else " ".join(pieces[n][draw.randrange(28) :][:13]))
+        words = texts[n][:80]
+        words.insert(draw.randint(0, len(words)), leaks[n])
+        rows.append((n, " ".join(words)))
+    index = BenchmarkIndex(corpus, spark.createDataFrame(enumerate(items), BENCHMARK))
+    found = {row[:2] for row in index.find_leaks(documents(spark, rows)).collect()}
+
+    sought = [Item(n, hashed(items[n]), hashed(""), index.idf) for n in range(len(leaks))]
+    due = [n for n, one in enumerate(sought) if one.judge(hashed(leaks[n]), Criteria())]
+    due = [n for n in due if len(sought[n].words) >= Criteria().least_words]
+    outcomes = {case: [(n, n) in found for n in due if cases[n % 4] == case] for case in cases}
+    recall = {case: (sum(hits), len(hits)) for case, hits in outcomes.items()}
+    record_property("recall", recall)
+    assert all(hits == planted > 100 for hits, planted in recall.values()), recall
+
+
+def test_without_cosines_the_leaks_are_those_of_judging_around_every_passage(spark):
+    # Items and their garbled copies are made up for the test.
+    draw, rules = random.Random(0), Criteria(cosine=2)
+    items = [(n, prose(f"item {n}", 8 + 3 * n)) for n in range(20)]
+    leaks = [reworded(items[n % 20][1], n // 20 * 0.15, draw) for n in range(120)]
+    rows = [(n, f"{prose(n, n % 50)} {leak} {prose(-n, n % 37)}") for n, leak in enumerate(leaks)]
+    docs = documents(spark, rows)
+    index = BenchmarkIndex(docs, spark.createDataFrame(items, BENCHMARK), criteria=rules)
+    found = {row[:2]: row.overlap for row in index.find_leaks(docs).collect()}
+
+    sought, expected = [Item(n, hashed(text), hashed(""), index.idf) for n, text in items], {}
+    for (n, words), one in product([(n, hashed(text)) for n, text in rows], sought):
+        for start in range(0, max(len(words) - latent.STRIDE, 1), latent.STRIDE):
+            reach, pair = len(one.words), (n, one.item_id)
+            around = words[max(start - reach, 0) : start + 2 * latent.STRIDE + reach]
+            if leak := one.judge(around, rules):
+                expected[pair] = max(leak["overlap"], expected.get(pair, 0))
+    assert len(expected) > 60 and found == expected
+
+
 def test_sample_leaks_are_the_verbatim_ones(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents").collect()
     items = read_corpus_table(spark, sample_dir, "benchmark").collect()

@@ -1,13 +1,18 @@
 """Finding benchmark items in documents, also reworded ones, by latent semantic retrieval.
 
 Every passage of every document is compared by cosine with the passages of the benchmark, in the
-space of ``latent``. Around each candidate, a longest common subsequence and a check for the item's
-answer decide. Words weigh by their inverse frequency there, so that function words prove nothing.
+space of ``latent``. That space blurs short leaks, the more so the larger the benchmark, so an exact
+lookup in ``postings`` adds every other passage that has enough of an item around it to be a leak.
+Around each candidate, a longest common subsequence and a check for the item's answer decide. Words
+weigh by their inverse frequency there, so that function words prove nothing.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardpulse.llm.arrays import ROW_BYTES, text_function
+from wardpulse.llm.arrays import ROW_BYTES, text_function, unroll
 from wardpulse.llm.corpus import doc_id, use_small_batches, whole_text
 from wardpulse.llm.latent import (
     STRIDE,
@@ -25,6 +30,7 @@ from wardpulse.llm.latent import (
     inverse_frequencies,
     randomised_svd,
 )
+from wardpulse.llm.postings import Clue, Postings, ngram_hashes
 from wardpulse.llm.words import plain_words
 from wardpulse.session import materialize
 
@@ -40,15 +46,19 @@ PASSAGES_PER_TASK = 500_000
 LEAST_DRAWS = 100_000
 # The benchmark outweighs the corpus in the SVD, so that the space tells its items apart.
 BENCHMARK_WEIGHT = 5
+# An item's commonest words are taken as present instead of looked up, for up to this share of the
+# weight that a leak needs. It trades lookups for candidates and has no effect on the result.
+PRESUMED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class Criteria:
     """What counts as a leak; overlaps are shares of the weight of the item's or the answer's words.
 
-    A passage is a candidate from ``cosine`` on. It is a ``copy`` from that overlap in order, a
-    ``paraphrase`` from that one if ``answer`` of the answer is there in any order, and an excerpt
-    with ``excerpt_words`` in a row. Items under ``least_words`` are too common to seek.
+    Passages from ``cosine`` on are judged first, but a leak is found at any cosine. It is a
+    ``copy`` from that overlap in order, a ``paraphrase`` from that one if ``answer`` of the answer
+    is there in any order, and an excerpt with ``excerpt_words`` in a row. Items under
+    ``least_words`` are too common to seek.
 
     A share of a short item can match by chance. So unless the whole item is there word for word,
     the inverse frequencies of the matched words must add up to ``least_surprise`` nats.
@@ -87,6 +97,19 @@ class Item:
         )
         self._listed, self._surprise = words.tolist(), idf[words % TERMS].sum()
 
+    def clues(self, criteria: Criteria) -> Iterator[Clue]:
+        """Every text that ``judge`` accepts meets one of these: a run of words, or their weight."""
+        length = min(len(self.words), criteria.excerpt_words)
+        runs = ngram_hashes(self.words, length)
+        yield Clue(length, runs, np.ones(len(runs)), 1)
+        overlap = min(criteria.copy, criteria.paraphrase)
+        needed = max(overlap, criteria.least_surprise / self._surprise)
+        if needed <= 1:
+            order = np.argsort(self.weights)
+            rare = order[np.cumsum(self.weights[order]) > PRESUMED_SHARE * needed]
+            presumed = 1 - self.weights[rare].sum()
+            yield Clue(1, self.words[rare], self.weights[rare], needed - presumed)
+
     def judge(self, text: np.ndarray, criteria: Criteria) -> dict | None:
         """The evidence, if the hashed words of ``text`` leak this item."""
         is_there = bytes(map(set(text.tolist()).__contains__, self._listed))
@@ -120,6 +143,11 @@ class _Block:
         self.items, self.criteria = [Item(*part, idf) for part in parts], criteria
         self.owners = passages.owners[is_sought]
         self.directions = directions(passages, embedding)[is_sought]
+        self.reaches, by_length = passages.words.counts, defaultdict(list)
+        for number in np.unique(self.owners):
+            for clue in self.items[number].clues(criteria):
+                by_length[clue.length].append((number, clue))
+        self.postings = list(map(Postings, by_length.values()))
 
     def _candidates(self, vectors: np.ndarray):
         """(passage, item, cosine) wherever the cosine reaches the threshold."""
@@ -132,18 +160,44 @@ class _Block:
                 items = self.owners[first + columns]
                 yield from zip((start + rows).tolist(), items.tolist(), cosines[hits].tolist())
 
+    def _looked_up(self, passages: Passages, vectors: np.ndarray):
+        """(passage, item, None) wherever the words around a passage meet a clue of the item."""
+        offsets = passages.words.offsets
+        bounds = passages.owners.searchsorted(np.arange(len(offsets)))
+        for items, firsts, lasts in chain(*(one.spans(passages.hashes) for one in self.postings)):
+            is_close = lasts - firsts < 2 * (STRIDE + self.reaches[items])
+            items, firsts, lasts = items[is_close], firsts[is_close], lasts[is_close]
+            texts, reaches = offsets.searchsorted(firsts, "right") - 1, self.reaches[items]
+            lows = bounds[texts] + ((lasts - offsets[texts] - reaches) // STRIDE - 1).clip(0)
+            highs = bounds[texts] + (firsts - offsets[texts] + reaches) // STRIDE + 1
+            highs = np.minimum(highs, bounds[texts + 1])
+            is_inside = lasts < offsets[texts + 1]
+            lows, highs = ((items * len(vectors) + edge)[is_inside] for edge in (lows, highs))
+            # The ranges ascend, so one that starts after the one before names no passage twice.
+            lows[1:] = np.maximum(lows[1:], highs[:-1])
+            ranges, steps = unroll((highs - lows).clip(0))
+            for pair in (lows[ranges] + steps).tolist():
+                yield pair % len(vectors), pair // len(vectors), None
+
+    def _cosine(self, vector: np.ndarray, number: int) -> float:
+        """The cosine with the closest passage of an item."""
+        first, stop = self.owners.searchsorted([number, number + 1])
+        return float((self.directions[first:stop] @ vector).max())
+
     def search(self, texts: pa.Array, embedding: np.ndarray) -> pa.Array:
         """For each text, the best evidence of each item that it leaks."""
         passages = Passages(texts)
         words = np.split(passages.hashes, passages.words.offsets[1:-1])
-        leaks = [{} for _ in words]
-        for passage, number, cosine in self._candidates(directions(passages, embedding)):
+        leaks, vectors = [{} for _ in words], directions(passages, embedding)
+        candidates = chain(self._candidates(vectors), self._looked_up(passages, vectors))
+        for passage, number, cosine in candidates:
             item, owner = self.items[number], passages.owners[passage]
             start, reach = int(passages.numbers[passage]) * STRIDE, len(item.words)
             around = words[owner][max(start - reach, 0) : start + 2 * STRIDE + reach]
             known = leaks[owner].get(number, {"overlap": 0})["overlap"]
             leak = known < 1 and item.judge(around, self.criteria)
             if leak and leak["overlap"] > known:
+                cosine = cosine or self._cosine(vectors[passage], number)
                 leaks[owner][number] = leak | {"cosine": min(cosine, 1)}
         return pa.array([list(found.values()) for found in leaks], pa.list_(LEAK))
 
