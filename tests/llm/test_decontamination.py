@@ -15,7 +15,7 @@ from wardpulse.llm import latent
 from wardpulse.llm.corpus import read_corpus_table
 from wardpulse.llm.decontamination import BenchmarkIndex, Criteria, Item, common_subsequence
 from wardpulse.llm.queries import benchmark_leaks
-from wardpulse.llm.words import plain_words
+from wardpulse.llm.words import plain_words, word_pieces
 
 BENCHMARK = "item_id long, text string"
 
@@ -160,7 +160,6 @@ def test_no_leak_is_lost_among_ten_thousand_items(spark, large_sample_dir, recor
 
     sought = [Item(n, hashed(items[n]), hashed(""), index.idf) for n in range(len(leaks))]
     due = [n for n, one in enumerate(sought) if one.judge(hashed(leaks[n]), Criteria())]
-    due = [n for n in due if len(sought[n].words) >= Criteria().least_words]
     outcomes = {case: [(n, n) in found for n in due if cases[n % 4] == case] for case in cases}
     recall = {case: (sum(hits), len(hits)) for case, hits in outcomes.items()}
     record_property("recall", recall)
@@ -187,6 +186,35 @@ def test_without_cosines_the_leaks_are_those_of_judging_around_every_passage(spa
     assert len(expected) > 60 and found == expected
 
 
+def test_scripts_without_spaces_are_cut_into_pieces():
+    words, sizes = word_pieces(pa.array(["Año漢𠀀，の12。😀", None, "กขคงจ", "ฉช longer"]))
+    pieces = [bytes(words.data[a:b]).decode() for a, b in zip(words.starts, words.stops)]
+    assert pieces == "año 漢 𠀀 の 12 😀 กขคง ขคงจ ฉช longer".split()
+    assert words.counts.tolist() == [6, 0, 2, 2]
+    assert sizes.tolist() == [1, 0.5, 0.5, 0.25, 1, 1, 0.25, 0.25, 0.25, 1]
+
+
+def test_short_and_unspaced_items_leak_unless_they_are_stock_phrases(spark):
+    # The questions and the sentences around them are made up for the test.
+    short = "Which quokka painted Zanzibar harbour during eclipse"
+    chinese = "紫色骆驼搬走了几块月亮石头，剩下多少"
+    japanese = "つぎのうちただしいものはどれですか。紫色駱駝が毎朝北極灯台で温泉卵を量産する理由と経済効果を説明せよ"
+    thai = "อูฐสีม่วงขนหินจากดวงจันทร์กี่ก้อน"
+    leaks = [
+        f"{prose(1, 70)} {short} {prose(2, 70)}",
+        f"今天的题目是{chinese.replace('，', ', ')}请大家回答",
+        f"きょうは{japanese}というもんだい",
+        f"คำถามวันนี้คือ{thai}โปรดตอบ",
+    ]
+    clean = [f"{prose(3, 5000)} ka lo", "大家你好", "つぎのうちただしいものはどれですか。犬", thai[::-1]]
+    docs = documents(spark, list(enumerate(leaks + clean)))
+    items = enumerate([short, chinese, japanese, thai, "ka lo", "你好"])
+    index = BenchmarkIndex(docs, spark.createDataFrame(items, BENCHMARK))
+    found = index.find_leaks(docs).select("doc_id", "item_id", "kind").collect()
+    assert in_order(found) == [(n, n, "copy") for n in range(len(leaks))]
+    assert {row.text for row in index.drop_leaks(docs).collect()} == set(clean)
+
+
 def test_sample_leaks_are_the_verbatim_ones(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents").collect()
     items = read_corpus_table(spark, sample_dir, "benchmark").collect()

@@ -31,7 +31,7 @@ from wardpulse.llm.latent import (
     randomised_svd,
 )
 from wardpulse.llm.postings import Clue, Postings, ngram_hashes
-from wardpulse.llm.words import plain_words
+from wardpulse.llm.words import word_pieces
 from wardpulse.session import materialize
 
 LEAK = pa.struct(
@@ -57,11 +57,12 @@ class Criteria:
 
     Passages from ``cosine`` on are judged first, but a leak is found at any cosine. It is a
     ``copy`` from that overlap in order, a ``paraphrase`` from that one if ``answer`` of the answer
-    is there in any order, and an excerpt with ``excerpt_words`` in a row. Items under
-    ``least_words`` are too common to seek.
+    is there in any order, and an excerpt with ``excerpt_words`` in a row. In scripts without
+    spaces, several characters count as one word.
 
     A share of a short item can match by chance. So unless the whole item is there word for word,
-    the inverse frequencies of the matched words must add up to ``least_surprise`` nats.
+    the inverse frequencies of the matched words must add up to ``least_surprise`` nats. An item
+    that has neither that weight nor ``least_words`` is a stock phrase, and no leak even verbatim.
     """
 
     cosine: float = 0.6
@@ -74,29 +75,43 @@ class Criteria:
 
 
 def common_subsequence(
-    item: np.ndarray, weights: np.ndarray, text: np.ndarray
-) -> tuple[float, int]:
-    """The weight of the heaviest common subsequence, and the length of the longest common run."""
-    best, runs, longest = np.zeros(len(text) + 1), np.zeros(len(text) + 1, int), 0
-    for word, weight in zip(item, weights):
+    item: np.ndarray, weights: np.ndarray, text: np.ndarray, sizes: np.ndarray | float = 1
+) -> tuple[float, float]:
+    """The weight of the heaviest common subsequence, and the longest common run by ``sizes``."""
+    best, runs, longest = np.zeros(len(text) + 1), np.zeros(len(text) + 1), 0
+    for word, weight, size in zip(item, weights, np.broadcast_to(sizes, len(item))):
         is_equal = text == word
         best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight * is_equal))
-        runs[1:] = (runs[:-1] + 1) * is_equal
+        runs[1:] = (runs[:-1] + size) * is_equal
         longest = max(longest, runs.max())
     return best[-1], longest
 
 
 class Item:
-    """A benchmark item's hashed words. Without a given answer, its last quarter stands for one."""
+    """A benchmark item's hashed words. Without a given answer, its last quarter stands for one.
 
-    def __init__(self, item_id: int | None, words: np.ndarray, answer: np.ndarray, idf: np.ndarray):
-        self.item_id, self.words = item_id, words
+    ``sizes`` says how much of a word each is, for the pieces of scripts without spaces.
+    """
+
+    def __init__(
+        self,
+        item_id: int | None,
+        words: np.ndarray,
+        answer: np.ndarray,
+        idf: np.ndarray,
+        sizes: np.ndarray | float = 1,
+    ):
+        self.item_id, self.words, self.sizes = item_id, words, np.broadcast_to(sizes, len(words))
         self.answer = answer if len(answer) else words[-max(len(words) // 4, 6) :]
         self.weights, self.answer_weights = (
             weights / weights.sum() for weights in (idf[words % TERMS], idf[self.answer % TERMS])
         )
         self._listed, self._surprise = words.tolist(), idf[words % TERMS].sum()
 
+    def is_distinctive(self, criteria: Criteria) -> bool:
+        """Whether the item is too rare or too long to stand in a text by chance."""
+        return self._surprise >= criteria.least_surprise or self.sizes.sum() >= criteria.least_words
+
     def clues(self, criteria: Criteria) -> Iterator[Clue]:
         """Every text that ``judge`` accepts meets one of these: a run of words, or their weight."""
         length = min(len(self.words), criteria.excerpt_words)
@@ -116,11 +131,11 @@ class Item:
         at_most = self.weights @ np.frombuffer(is_there, np.uint8)
         if at_most < criteria.paraphrase and b"\1" * criteria.excerpt_words not in is_there:
             return None
-        overlap, run = common_subsequence(self.words, self.weights, text)
+        overlap, run = common_subsequence(self.words, self.weights, text, self.sizes)
         overlap, answer = np.round([overlap, self.answer_weights @ np.isin(self.answer, text)], 9)
         is_rare = overlap * self._surprise >= criteria.least_surprise
         kinds = {
-            "copy": (is_rare and overlap >= criteria.copy) or run == len(self.words),
+            "copy": (is_rare and overlap >= criteria.copy) or run == self.sizes.sum(),
             "paraphrase": is_rare and overlap >= criteria.paraphrase and answer >= criteria.answer,
             "excerpt": run >= criteria.excerpt_words,
         }
@@ -133,14 +148,16 @@ class _Block:
 
     def __init__(self, items: pa.Table, idf: np.ndarray, embedding: np.ndarray, criteria: Criteria):
         passages = Passages(items["text"].combine_chunks())
-        answers = plain_words(items["answer"].combine_chunks())
+        answers, _ = word_pieces(items["answer"].combine_chunks())
         parts = zip(
             items["item_id"].to_pylist(),
             np.split(passages.hashes, passages.words.offsets[1:-1]),
             np.split(answers.hashes(), answers.offsets[1:-1]),
         )
-        is_sought = passages.words.counts[passages.owners] >= criteria.least_words
-        self.items, self.criteria = [Item(*part, idf) for part in parts], criteria
+        sizes, self.criteria = np.split(passages.sizes, passages.words.offsets[1:-1]), criteria
+        self.items = [Item(*part, idf, size) for part, size in zip(parts, sizes)]
+        is_distinctive = np.array([item.is_distinctive(criteria) for item in self.items], bool)
+        is_sought = is_distinctive[passages.owners]
         self.owners = passages.owners[is_sought]
         self.directions = directions(passages, embedding)[is_sought]
         self.reaches, by_length = passages.words.counts, defaultdict(list)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import mix, offsets_of, slabs, unroll
-from wardpulse.llm.words import plain_words
+from wardpulse.llm.words import word_pieces
 
 TERMS = 1 << 15
 STRIDE = 16
@@ -31,7 +31,7 @@ class Passages:
     """
 
     def __init__(self, texts: pa.Array):
-        self.words = plain_words(texts)
+        self.words, self.sizes = word_pieces(texts)
         self.hashes = self.words.hashes()
         self.terms = (self.hashes & TERMS - 1).astype(np.int32)
         counts = self.words.counts

@@ -1,6 +1,7 @@
 """The words of a slab of texts, as spans of its lower-cased bytes."""
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,18 @@ import pyarrow.compute as pc
 from wardpulse.llm.arrays import bytes_and_offsets, hash_spans
 
 WORDS_AT_ONCE = 1 << 15
+SPACED, SIGN, IDEOGRAPH, KANA, LETTER = range(5)
+# Code points of the scripts without spaces; the letters are Thai, Lao, Myanmar and Khmer.
+UNSPACED = {
+    IDEOGRAPH: "3005-3007 3400-4DBF 4E00-9FFF F900-FAFF 20000-3FFFF",
+    KANA: "3040-30FF 31F0-31FF FF66-FF9F",
+    LETTER: "0E00-0EFF 1000-109F 1780-17FF",
+    SIGN: "0F0B-0F12 104A-104B 17D4-17D6 3000-3004 3008-3020 3030-3030 30FB-30FB FE10-FE1F"
+    " FE30-FE6F FF01-FF0F FF1A-FF20 FF3B-FF40 FF5B-FF65",
+}
+LETTERS_PER_WORD = 4
+# About how much of a word a piece of each kind is.
+WORD_SHARES = np.array([1, 0, 0.5, 0.25, 1 / LETTERS_PER_WORD])
 
 
 @dataclass(frozen=True)
@@ -48,10 +61,10 @@ class Words:
         return positions - origins - skipped
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, *breaks: np.ndarray) -> Words:
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
+    joined[np.concatenate([offsets, *breaks])] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     stops = np.flatnonzero(inside & ~joined[1:]) + 1
     return Words(data, offsets, starts, stops, np.searchsorted(starts, offsets))
@@ -63,15 +76,59 @@ def spaced_words(texts: pa.Array) -> Words:
     return _runs(data, offsets, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
 
 
+def _in_letters(data: np.ndarray) -> np.ndarray:
+    inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+    signs, symbols = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+    punctuation = symbols[data[symbols + 1] == 0x80]
+    inside[signs[:, None] + np.arange(2)] = False
+    inside[punctuation[:, None] + np.arange(3)] = False
+    return inside
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case, so that case and punctuation don't matter.
 
     Beyond ASCII everything is a letter, except the Latin-1 signs and general punctuation.
     """
     data, offsets = bytes_and_offsets(pc.utf8_lower(texts))
-    inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
-    signs, symbols = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    punctuation = symbols[data[symbols + 1] == 0x80]
-    inside[signs[:, None] + np.arange(2)] = False
-    inside[punctuation[:, None] + np.arange(3)] = False
-    return _runs(data, offsets, inside)
+    return _runs(data, offsets, _in_letters(data))
+
+
+@cache
+def _kinds() -> np.ndarray:
+    kinds = np.full(0x110000, SPACED, np.uint8)
+    for kind, ranges in UNSPACED.items():
+        for first, last in (one.split("-") for one in ranges.split()):
+            kinds[int(first, 16) : int(last, 16) + 1] = kind
+    return kinds
+
+
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and kind of each character of ``UNSPACED``."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data.take(starts + step, mode="clip").astype(np.int32) for step in range(4))
+    codes, is_long = (lead & 15) << 12 | (rest[0] & 63) << 6 | rest[1] & 63, lead >= 0xF0
+    kinds = _kinds()[np.where(is_long, codes << 6 | rest[2] & 63, codes)]
+    return tuple(values[kinds != SPACED] for values in (starts, starts + 3 + is_long, kinds))
+
+
+def word_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """``plain_words`` with the scripts without spaces cut up, and how much of a word each piece is.
+
+    An ideograph or a kana is a piece. Single letters would match by chance, so they form
+    overlapping pieces of ``LETTERS_PER_WORD``. The punctuation of these scripts is left out.
+    """
+    data, offsets = bytes_and_offsets(pc.utf8_lower(texts))
+    inside, (starts, stops, kinds) = _in_letters(data), _unspaced(data)
+    inside[starts[kinds == SIGN, None] + np.arange(3)] = False
+    words, kind_at = _runs(data, offsets, inside, starts, stops), np.zeros(len(data), np.uint8)
+    kind_at[starts] = kinds
+    starts, stops, kinds = words.starts, words.stops, kind_at[words.starts]
+    if (is_letter := kinds == LETTER).any():
+        goes_on = np.append(False, is_letter[1:] & is_letter[:-1] & (starts[1:] == stops[:-1]))
+        goes_on &= ~np.isin(starts, offsets)
+        origins, full = np.maximum.accumulate(starts * ~goes_on), stops - 3 * LETTERS_PER_WORD
+        kept = (full >= origins) | ~np.append(goes_on[1:], False)
+        starts, kinds = np.where(goes_on, np.maximum(origins, full), starts)[kept], kinds[kept]
+        words = Words(data, offsets, starts, stops[kept], np.searchsorted(starts, offsets))
+    return words, WORD_SHARES[kinds]
