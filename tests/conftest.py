@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.support import settings, write_tables
 from tests.tangled import tangled_tables
 from wardpulse.schemas import TABLE_SCHEMAS
-from wardpulse.session import ROWS_PER_TASK
+from wardpulse.session import ROWS_PER_TASK, shared_folder
 
 # On tables this small, a job's time goes into planning and compiling it.
 QUICK_PLANNING = {
@@ -56,6 +56,20 @@ def either_scale(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def cluster_mount(spark, tmp_path, monkeypatch):
+    """Act as on a cluster whose ``spark.checkpoint.dir`` is a mount named without a scheme."""
+    # The context keeps its first checkpoint folder for good, so that must not be this test's.
+    shared_folder(spark)
+    monkeypatch.setattr("wardpulse.session._is_local", lambda spark: False)
+    mount = str(tmp_path / "mount")
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": mount}),
+    ):
+        yield mount
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

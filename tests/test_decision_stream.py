@@ -19,6 +19,7 @@ from wardpulse.streaming.decisions import (
     decisions_live_service,
     decisions_stream_restart,
     deliveries_log,
+    run_service,
     start_decisions,
 )
 from wardpulse.streaming.decisions_sql import STREAMED_PAYLOADS
@@ -228,6 +229,23 @@ def test_the_service_skips_history_and_catches_up_after_an_unfinished_batch(spar
     assert delivered_after(record(9, report("new", 6, type="c"))) == ["a", "b", "c"]
 
 
+def test_the_service_runs_in_a_clusters_shared_folder(spark, tables, cluster_mount):
+    data_dir = tables(report_topic=[record(0, report("new", 1, incident_lat=1))])
+    calls = decisions_live_service(spark, data_dir, starting_offsets="earliest")
+    assert rows(calls, "event_id", "status_code") == [("D_N_leak_1741564800000", 201)]
+    assert files_in(cluster_mount)
+
+
+@pytest.mark.parametrize("way_out", ["-other", "/../other", "/.."])
+def test_the_service_refuses_local_folders_outside_the_shared_one(job, cluster_mount, way_out):
+    inside = replace(job.config, output_dir=cluster_mount, checkpoint_dir=f"{cluster_mount}/state")
+    outside = cluster_mount + way_out
+    for setting in ("output_dir", "checkpoint_dir"):
+        with pytest.raises(ValueError) as refusal:
+            run_service(job.spark, replace(inside, **{setting: outside}), dry_run)
+        assert str(refusal.value).startswith(f"{outside} is on each machine's own disk")
+
+
 def test_a_first_start_on_an_empty_topic_skips_nothing_later(job):
     job.config = replace(job.config, starting_offsets="latest")
     Path(job.config.source_dir).mkdir(parents=True)

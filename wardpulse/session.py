@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,12 +72,20 @@ def calls_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(CALLS_PER_TASK, "8"))
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def require_shared(spark: SparkSession, folder: str) -> None:
     """On a cluster, refuse a folder that would lie on each machine's own disk.
 
-    A mount that all machines share is accepted if it is named with ``file:``.
+    A mount that all machines share is accepted if it is named with ``file:``, or if the folder lies
+    in ``spark.checkpoint.dir``, which the session already names as shared.
     """
-    is_implied_local = files.qualified(spark, folder).startswith("file:") and "file:" not in folder
+    path, shared = files.qualified(spark, folder), _checkpoint_dir(spark)
+    if shared and PurePosixPath(path).is_relative_to(files.qualified(spark, shared)):
+        return
+    is_implied_local = path.startswith("file:") and "file:" not in folder
     if is_implied_local and not _is_local(spark):
         raise ValueError(f"{folder} is on each machine's own disk; name a folder that all share")
 
@@ -87,7 +96,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = _checkpoint_dir(spark)
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
