@@ -77,6 +77,16 @@ def test_the_system_stores_refusals_and_a_restart_sends_nothing(spark, tables, o
     ]
 
 
+def test_the_system_runs_in_a_clusters_shared_folder(spark, tables, cluster_mount):
+    signals = [signal(1, "fresh", 1), signal(2, "reuse", 2), signal(3, "end", 12)]
+    decided = signals_to_api_stream(spark, tables(citizen_signals=signals))
+    assert rows(decided, "window_start", "decision_reason", "status") == [
+        (at(0), "consensus_new", "active"),
+        (at(10), "resolved_only", "closed"),
+    ]
+    assert files_in(cluster_mount)
+
+
 def test_the_running_system_takes_signals_until_it_is_stopped(spark, tables, out):
     data_dir, deadline = tables(citizen_signals=[]), time.monotonic() + 120
     later = [signal(1, "fresh", 1, lat=1.0)]
