@@ -1,9 +1,12 @@
 """Fixtures: one local session, and folders of tables."""
 
 import os
+import time
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import settings, write_tables
 from tests.tangled import tangled_tables
@@ -70,6 +73,30 @@ def cluster_mount(spark, tmp_path, monkeypatch):
         yield mount
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder on a ``viewfs:`` mount, whose listings fail when they are interrupted."""
+    name, hadoop = f"mount-{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    link = f"fs.viewfs.mounttable.{name}.link./test"
+    hadoop.set(link, tmp_path.as_uri())
+    yield f"viewfs://{name}/test"
+    hadoop.unset(link)
+
+
+@pytest.fixture
+def late_stops(monkeypatch):
+    """Act as on a busy machine, where a stop arrives once the query is listing its source again."""
+    stop = StreamingQuery.stop
+
+    def stop_late(query):
+        while query.isActive and not query.status["message"].startswith("Getting offsets"):
+            time.sleep(0.001)
+        time.sleep(0.02)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", stop_late)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

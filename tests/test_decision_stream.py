@@ -229,6 +229,36 @@ def test_the_service_skips_history_and_catches_up_after_an_unfinished_batch(spar
     assert delivered_after(record(9, report("new", 6, type="c"))) == ["a", "b", "c"]
 
 
+def test_the_service_catches_up_without_interrupting_a_listing(job, out, mounted, late_stops):
+    def delivered():
+        return rows(decisions_live_service(job.spark, f"{mounted}/data", out), "event_id")
+
+    for _ in range(40):
+        job.add(report(type="history"))
+    assert delivered() == []
+    job.add(report())
+    assert delivered() == [("D_N_leak_1741564800000",)]
+    assert not job.spark.streams.active
+
+
+def test_the_service_takes_what_arrives_while_it_catches_up(job, out):
+    job.add(report(type="meanwhile"))
+    (arrival,) = Path(job.config.source_dir).iterdir()
+    hidden = arrival.rename(arrival.with_name("_hidden"))
+    job.add(report(type="waiting"))
+
+    def send(body):
+        if hidden.exists():
+            hidden.rename(arrival)
+        return 200
+
+    run_service(job.spark, job.config, send)
+    assert rows(deliveries_log(job.spark, out).read(), "event_id", "ok") == [
+        ("D_N_meanwhile_1741564800000", True),
+        ("D_N_waiting_1741564800000", True),
+    ]
+
+
 def test_the_service_runs_in_a_clusters_shared_folder(spark, tables, cluster_mount):
     data_dir = tables(report_topic=[record(0, report("new", 1, incident_lat=1))])
     calls = decisions_live_service(spark, data_dir, starting_offsets="earliest")

@@ -27,7 +27,7 @@ from wardpulse.sinks.batches import BatchLog, KeyedTable
 from wardpulse.sinks.decision_csv import append_csv_batch
 from wardpulse.sources.tables import on_all_cores, table_path
 from wardpulse.sources.topic import read_topic
-from wardpulse.streaming.runner import finish, replay_in_two, run_until, start
+from wardpulse.streaming.runner import finish, replay_in_two, run_until, run_until_caught_up, start
 
 DEFAULT_RESTART_AT = "2025-04-04T19:05:00Z"
 
@@ -118,14 +118,10 @@ def run_service(
     for folder in (config.output_dir, config.checkpoint_dir):
         require_shared(spark, folder)
     if should_stop is None:
-        config = replace(config, trigger="0 seconds")
-    query = start_decisions(read_topic(spark, config), config, send)
-
-    def has_caught_up() -> bool:
-        query.processAllAvailable()
-        return True
-
-    run_until(query, should_stop=should_stop or has_caught_up)
+        once = replace(config, trigger=None)
+        run_until_caught_up(lambda: start_decisions(read_topic(spark, once), once, send))
+    else:
+        run_until(start_decisions(read_topic(spark, config), config, send), should_stop)
 
 
 def _table_config(

@@ -38,6 +38,18 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def run_until_caught_up(start_query: Callable[[], StreamingQuery]) -> None:
+    """Run a query without a trigger again and again, until a run finds nothing waiting.
+
+    Each run ends by itself. Stopping one that keeps polling would interrupt it, which can fail it.
+    """
+    while True:
+        finish(query := start_query())
+        sources = [source for progress in query.recentProgress for source in progress.sources]
+        if all(source.startOffset == source.endOffset for source in sources):
+            return
+
+
 def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
     """Let a query run until ``should_stop``, then stop it once its current micro-batch is done."""
     try:
