@@ -4,6 +4,7 @@ import json
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import at, files_in, forget_last_commit, rows, settings, signal
 from tests.tangled import tangled_tables
@@ -87,6 +88,31 @@ def test_the_system_runs_in_a_clusters_shared_folder(spark, tables, cluster_moun
     assert files_in(cluster_mount)
 
 
+def test_a_stop_that_interrupts_a_listing_is_no_failure(spark, tables, out, mounted, late_stops):
+    for number in range(40):
+        tables(citizen_signals=[signal(number, "reuse", 1, lat=1.0)])
+    signals = stream_table(spark, f"{mounted}/data", "citizen_signals")
+    config = JobConfig(output_dir=out, checkpoint_dir=f"{out}/checkpoint", trigger="1 second")
+    for _ in range(5):
+        run_system(signals, config, dry_run, lambda: deliveries_log(spark, out).has_batch(0))
+    assert rows(groups_table(spark, out).read(), "new_count") == [(40,)]
+    assert rows(deliveries_log(spark, out).read(), "status_code") == [(201,)]
+    assert not spark.streams.active
+
+
+def test_a_failure_before_the_stop_is_raised(spark, tables, out, monkeypatch):
+    def emit_batch(*_):
+        # The error is made up for the test.
+        raise OSError("the disk said java.lang.InterruptedException")
+
+    monkeypatch.setattr("wardpulse.streaming.decisions.emit_batch", emit_batch)
+    data_dir = tables(citizen_signals=[signal(1, "fresh", 1)])
+    config = JobConfig(output_dir=out, checkpoint_dir=f"{out}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="the disk said"):
+        run_system(stream_table(spark, data_dir, "citizen_signals"), config, dry_run, lambda: False)
+    assert not spark.streams.active
+
+
 def test_the_running_system_takes_signals_until_it_is_stopped(spark, tables, out):
     data_dir, deadline = tables(citizen_signals=[]), time.monotonic() + 120
     later = [signal(1, "fresh", 1, lat=1.0)]

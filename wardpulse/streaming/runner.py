@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -58,9 +59,16 @@ def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
         done = _last_batch(query)
         while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == done:
             time.sleep(POLL_SECONDS)
+        had_failed = query.exception() is not None
     finally:
         query.stop()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        # The stop may interrupt the next trigger, which some file systems report as an error.
+        if had_failed or "java.lang.InterruptedException" not in str(error):
+            raise
+        log.info("The stop interrupted a trigger; the next start repeats it")
 
 
 def _last_batch(query: StreamingQuery) -> int | None:
