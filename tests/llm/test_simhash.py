@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.texts import documents, in_order, odd_rows, prose
+from tests.support import physical_plan, settings
 from wardpulse.llm.corpus import read_corpus_table
 from wardpulse.llm.fingerprints import (
     fingerprint_documents,
@@ -25,6 +26,7 @@ from wardpulse.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from wardpulse.llm.queries import near_duplicates
+from wardpulse.session import ROWS_PER_TASK
 
 
 def signed(bits):
@@ -125,6 +127,38 @@ def test_anchors_lose_no_link(spark, max_distance, bucket_limit):
     assert set(map(tuple, found)) == all_links(clustered(3), max_distance)
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 2])
+def test_anchors_link_whichever_bits_differ(spark, max_distance):
+    draw, fingerprints = random.Random(4), {0, 1, -1, -2, -(2**63), 2**63 - 1}
+    for flips in [*combinations(range(64), 1), *combinations(range(64), 2)]:
+        one = draw.getrandbits(64)
+        fingerprints |= {signed(one), signed(one ^ sum(1 << bit for bit in flips))}
+    found = anchor_links(table_of(spark, fingerprints), max_distance).collect()
+    assert set(map(tuple, found)) == all_links(fingerprints, max_distance)
+
+
+def test_unrelated_fingerprints_travel_little_and_seldom_meet(spark, monkeypatch):
+    monkeypatch.setattr("wardpulse.llm.near_duplicates.close_pairs", lambda *sides, **_: sides)
+    draw, size = random.Random(5), 20_000
+    table = table_of(spark, [signed(draw.getrandbits(64)) for _ in range(size)])
+    hosts, visitors, *_ = anchor_links(table)
+    assert hosts.count() + visitors.count() < 13 * size
+    strangers = hosts.toDF("bucket", "host").join(visitors, "bucket").where("host != fingerprint")
+    assert strangers.count() < 8 * size**2 / 2**24
+
+
+@pytest.mark.parametrize("task_rows, join", [(1000, "ShuffledHashJoin"), (20, "SortMergeJoin")])
+def test_hosts_are_held_in_memory_only_if_a_task_gets_few(spark, task_rows, join):
+    with settings(spark, {ROWS_PER_TASK: str(task_rows)}):
+        assert join in physical_plan(anchor_links(table_of(spark, clustered(3))))
+
+
+def test_texts_without_words_or_ids_are_grouped_like_any_other(spark):
+    rows = [(None, None), (7, ""), (7, ""), (5, " "), (None, "no id"), (5, "one id twice")]
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert in_order(found) == in_order(plain_groups(rows))
+
+
 def test_groups_of_near_copies_and_odd_rows(spark, either_scale):
     rows = near_copies() + odd_rows() + [(number, "the same") for number in range(100, 150)]
     found = near_duplicate_groups(documents(spark, rows)).collect()

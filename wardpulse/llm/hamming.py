@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.llm.corpus import in_few_files
 from wardpulse.operators.joins import Lookup
+from wardpulse.session import rows_per_task
 
 BUCKET_LIMIT = 512
 
@@ -40,8 +41,19 @@ def _split(rows: DataFrame, crowded: Lookup) -> DataFrame:
     return crowded.join(rows, "left").select(F.explode(buckets).alias("bucket"), "fingerprint")
 
 
+def _hashed_if_few(hosts: DataFrame) -> DataFrame:
+    """Spare a join sorting the many visitors, if the hosts count few enough for each partition."""
+    spark = hosts.sparkSession
+    room = int(spark.conf.get("spark.sql.shuffle.partitions")) * rows_per_task(spark)
+    return hosts.hint("shuffle_hash") if hosts.count() <= room else hosts
+
+
 def close_pairs(
-    hosts: DataFrame, visitors: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT
+    hosts: DataFrame,
+    visitors: DataFrame,
+    radius: int,
+    bucket_limit: int = BUCKET_LIMIT,
+    mutual: bool = True,
 ) -> DataFrame:
     """Each host ``a`` and greater visitor ``b`` of one bucket that lie within ``radius`` bits.
 
@@ -49,6 +61,8 @@ def close_pairs(
     most ``bucket_limit`` hosts. The bits that vary in a fuller bucket are dealt to ``radius + 1``
     masks, each of which splits it: close fingerprints agree under one mask at least, so no pair is
     lost, though one may come several times.
+
+    Unless visits are ``mutual``, a lesser visitor counts too, and then is the pair's ``a``.
     """
     bucket_limit = max(bucket_limit, 2**radius)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
@@ -60,7 +74,10 @@ def close_pairs(
         if crowded.is_empty:
             break
         hosts, visitors = _split(hosts, crowded), _split(visitors, crowded)
-    met = hosts.withColumnRenamed("fingerprint", "a").join(
-        visitors.withColumnRenamed("fingerprint", "b"), "bucket"
-    )
-    return met.where((F.col("a") < F.col("b")) & (distance("a", "b") <= radius)).select("a", "b")
+    hosts = hosts.withColumnRenamed("fingerprint", "a")
+    visitors = visitors.withColumnRenamed("fingerprint", "b")
+    a, b, is_close = F.col("a"), F.col("b"), distance("a", "b") <= radius
+    if mutual:
+        return hosts.join(visitors, "bucket").where((a < b) & is_close).select(a, b)
+    met = _hashed_if_few(hosts).join(visitors, "bucket").where((a != b) & is_close)
+    return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))

@@ -2,16 +2,21 @@
 
 The anchors are a covering code: two Golay code words of 23 bits, followed by any 18 bits. Every
 fingerprint has a home anchor within the covering radius of 6, so whatever lies within ``d`` bits of
-it lies within ``6 + d`` of that anchor. Each fingerprint visits all anchors that near, and is
-compared with those at home there. Anchors that differ only in their 18 free bits share a bucket,
-which leaves 16.7 million buckets and, for ``d = 2``, 78 visits per fingerprint on average.
+it lies within ``6 + d`` of that anchor. Each fingerprint visits the anchors where a neighbour can
+be at home, and is compared with those at home there.
+
+One visit serves many anchors. An anchor has three parts, the two code words and the free bits, and
+lies in three buckets, each of which leaves one part open. Two fingerprints meet in the bucket that
+leaves open the highest part in which they differ. That takes care of one differing bit, so visits
+need to bridge only ``d - 1``. For ``d = 2`` a fingerprint makes 9.5 visits on average.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.llm.arrays import offsets_of, unroll
@@ -25,6 +30,11 @@ from wardpulse.session import materialize
 
 # The binary Golay code: its length, check bits, covering radius and generator polynomial.
 LENGTH, CHECK_BITS, RADIUS, GENERATOR = 23, 11, 3, 0b110001110101
+# The bits of an anchor's three parts, and the lowest bit of each.
+LOW_WORD = (1 << LENGTH) - 1
+HIGH_WORD = LOW_WORD << LENGTH
+FREE_BITS = ~(LOW_WORD | HIGH_WORD)
+LOWEST_BITS = {LOW_WORD: 1, HIGH_WORD: 1 << LENGTH, FREE_BITS: 1 << 2 * LENGTH}
 FINGERPRINTS_AT_ONCE = 2048
 
 
@@ -43,7 +53,7 @@ class Anchors:
     """
 
     def __init__(self, max_distance: int):
-        self.reach = 2 * RADIUS + max_distance
+        self.max_distance, self.reach = max_distance, 2 * RADIUS + max_distance
         patterns = np.zeros(1, np.int32)
         for bit in range(LENGTH):
             lighter = patterns[np.bitwise_count(patterns) < self.reach]
@@ -77,23 +87,61 @@ class Anchors:
         high = self.patterns[self.firsts[high_half[owner]] + place]
         return self._flipped(fingerprints[owner], low[choice], high), fingerprints[owner]
 
+    def visits(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The anchors ``around`` each fingerprint that it must visit, its home, and itself.
+
+        A neighbour can be at home only where ``max_distance`` flips come within the radius of both
+        code words. And of two neighbours, only the one with the lesser home goes to see the other.
+        """
+        anchors, visitors = self.around(fingerprints)
+        homes, _ = self.home(visitors)
+        flips = sum(
+            np.maximum(np.bitwise_count((anchors ^ visitors) & word), RADIUS) - RADIUS
+            for word in (LOW_WORD, HIGH_WORD)
+        )
+        needed = (flips <= self.max_distance) & (anchors >= homes)
+        return anchors[needed], homes[needed], visitors[needed]
+
+
+def _bucket(open_part: int) -> Column:
+    """The code words of ``anchor`` and the free bits of ``fingerprint``, with one part left open.
+
+    That part is set to 1. This is no code word, so buckets with different open parts stay apart.
+    """
+    anchor = F.col("anchor").bitwiseOR(F.col("fingerprint").bitwiseAND(FREE_BITS))
+    return anchor.bitwiseAND(~open_part).bitwiseOR(LOWEST_BITS[open_part])
+
 
 def anchor_links(
     distinct: DataFrame, max_distance: int = 2, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """The pairs ``a < b`` within ``max_distance`` bits among distinct values of ``fingerprint``."""
-    anchors = Anchors(max_distance)
+    """The pairs ``a < b`` within ``max_distance`` bits among distinct values of ``fingerprint``.
+
+    A pair may come several times.
+    """
+    anchors = Anchors(max(max_distance - 1, 0))
 
-    def placed(find) -> DataFrame:
+    def placed(find, *columns: str) -> DataFrame:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), FINGERPRINTS_AT_ONCE):
                     some = batch[0].slice(start, FINGERPRINTS_AT_ONCE).to_numpy()
-                    yield pa.record_batch(list(find(some)), ["bucket", "fingerprint"])
-
-        return distinct.select("fingerprint").mapInArrow(place, "bucket long, fingerprint long")
-
-    return close_pairs(placed(anchors.home), placed(anchors.around), max_distance, bucket_limit)
+                    yield pa.record_batch(list(find(some)), list(columns))
+
+        schema = ", ".join(f"{name} long" for name in columns)
+        return distinct.select("fingerprint").mapInArrow(place, schema)
+
+    homes = materialize(placed(anchors.home, "anchor", "fingerprint"))
+    hosts = reduce(
+        DataFrame.union,
+        [homes.select(_bucket(part).alias("bucket"), "fingerprint") for part in LOWEST_BITS],
+    )
+    # Those who meet in a bucket agree above its open part, so a visit leaves home only below it.
+    away = F.col("anchor").bitwiseXOR(F.col("home"))
+    buckets = [F.when(away < lowest, _bucket(part)) for part, lowest in LOWEST_BITS.items()]
+    visits = placed(anchors.visits, "anchor", "home", "fingerprint")
+    visitors = visits.select(F.explode(F.array(*buckets)).alias("bucket"), "fingerprint").dropna()
+    return close_pairs(hosts, visitors, max_distance, bucket_limit, mutual=False)
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
