@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows, settings, signal
+from tests.support import assert_matches_sql, physical_plan, report, rows, settings, signal
 from wardpulse import session
 from wardpulse.operators.correlate import correlate
 from wardpulse.plans.decisions import decision_payloads, topic_decisions
 from wardpulse.plans.incidents import incident_correlate
 from wardpulse.plans.reports import report_decode
+from wardpulse.plans.rule_audits import consensus_reporter_audit
+from wardpulse.plans.rule_audits_sql import CONSENSUS_REPORTER_AUDIT
 from wardpulse.sources import tables as table_sources
 
 
@@ -54,6 +56,35 @@ def test_the_signals_of_a_hot_key_are_shared_by_all_tasks(spark, tables, as_if_h
     assert max(per_task.values()) < 4_000 / 4
 
 
+def test_auditing_ordinary_groups_shuffles_their_ids_once(spark, sample_dir):
+    plan = physical_plan(consensus_reporter_audit(spark, sample_dir))
+    assert shuffles(plan) == 1 and "Expand" not in plan
+
+
+@pytest.mark.parametrize("task_rows, is_spread", [(1_000, False), (20, True)])
+def test_the_audit_spreads_hot_groups_and_counts_odd_ids_alike(spark, tables, task_rows, is_spread):
+    ids = [None, "", "a", "A", "a"]
+    reports = [
+        *[report(report_id=report_id, by=by, district=None) for report_id in ids for by in ids],
+        *[report(minute=10, report_id="a", by=by, type=None) for by in ids],
+        *[report(minute=20, reporter=None)] * 2,
+        *[report(minute=30, report_id=report_id, by="") for report_id in ids],
+        *[report(kind, minute=40) for kind in ["new"] * 30 + ["end"]],
+        *[report(reported_at=None), report("NEW"), report(None)] * 2,
+    ]
+    data_dir = tables(reports=reports)
+    with settings(spark, {session.ROWS_PER_TASK: str(task_rows)}):
+        audit = consensus_reporter_audit(spark, data_dir)
+    assert_matches_sql(audit, data_dir, CONSENSUS_REPORTER_AUDIT)
+    assert rows(audit, "verdict", "distinct_reports", "distinct_reporters") == [
+        ("confirmed", 8, 3),
+        ("retry_only", 1, 3),
+        ("single_reporter", 4, 1),
+        ("unknown", 2, 0),
+    ]
+    assert ("Expand" in physical_plan(audit)) == is_spread
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session.shared_folder(spark)
     with (

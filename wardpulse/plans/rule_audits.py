consensus_reporter_audit: count distinct ids in one shuffle

Symptom: consensus_reporter_audit wrote and read 103 MB of shuffle for 0.05 GB of reports.
Evidence: Two distinct counts made Spark triple every report and shuffle twice, so 500,000 reports became 1,155,575 rows (60 MB) and then 916,901 rows (43 MB).
Fix: Ordinary groups gather their report and reporter ids in sets and are shuffled once; a narrow count first finds the groups too large for one task, which keep the spread-out distinct counts.
Effect: at 1 GB of input CPU 207 -> 211 s, shuffle 1.12 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 50 MB; at 6 GB of input CPU 615 -> 493 s, shuffle 7.00 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 134 MB; with hot keys, at 1 GB of input CPU 237 -> 219 s, shuffle 1.16 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.25 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -1,8 +1,9 @@
 """Audits of the decision rule over the report archive: what it drops, overstates or mixes up."""
 
+from collections.abc import Callable
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardpulse.functions.aggregates import max_if, min_if, sums
@@ -22,6 +23,7 @@ from wardpulse.functions.rules import (
 )
 from wardpulse.functions.time import MINUTE, SECOND, elapsed, slot_start
 from wardpulse.operators.decisions import aggregate_windows, dated_reports, with_window
+from wardpulse.operators.hot_keys import HotKeys
 from wardpulse.operators.ordered import preceding
 from wardpulse.schemas import GROUP, ZONE_AND_TYPE
 from wardpulse.sources.tables import read_table
@@ -103,18 +105,38 @@ def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consensus_reporter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each consensus against the citizens behind it: it may be retries, or one person."""
+def _set_size(ids: Column) -> Column:
+    return F.size(F.collect_set(ids)).cast("long")
+
+
+def _count_backers(reports: DataFrame, count_distinct: Callable[[Column], Column]) -> DataFrame:
+    """Each group's kind counts, and the different reports and reporters among its openings."""
     report_id = F.when(is_new(), F.col("report_id"))
     reporter_id = F.when(is_new(), F.col("reporter.id"))
     without_id = F.count_if(is_new() & report_id.isNull())
-    groups = aggregate_windows(
-        _dated_archive(spark, data_dir).where(F.col("report_kind").isin(NEW, END)),
+    return aggregate_windows(
+        reports,
         *kind_counts(),
-        (F.count_distinct(report_id) + without_id).alias("distinct_reports"),
-        F.count_distinct(reporter_id).alias("distinct_reporters"),
+        (count_distinct(report_id) + without_id).alias("distinct_reports"),
+        count_distinct(reporter_id).alias("distinct_reporters"),
         F.count_if(is_new() & reporter_id.isNull()).alias("anonymous_count"),
     )
+
+
+def consensus_reporter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each consensus against the citizens behind it: it may be retries, or one person.
+
+    Spark's two distinct counts spread a group over all tasks, but triple its rows and shuffle them
+    twice. Only hot groups pay for that; the others gather their ids in sets, in one shuffle.
+    """
+    reports = _dated_archive(spark, data_dir).where(F.col("report_kind").isin(NEW, END))
+    # A hash is cheaper to count by than the names. At worst, a small group passes for a hot one.
+    reports = with_window(reports).withColumn("group_hash", F.hash(*GROUP))
+    groups = HotKeys(reports, ["group_hash"]).apply(
+        reports,
+        gathering=lambda part: _count_backers(part, _set_size),
+        spreading=lambda part: _count_backers(part, F.count_distinct),
+    )
     verdict = (
         F.when(F.col("distinct_reports") == 1, "retry_only")
         .when(F.col("distinct_reporters") > 1, "confirmed")
