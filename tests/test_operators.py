@@ -12,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     at,
     ordered,
+    physical_plan,
     record,
     report,
     rows,
@@ -178,3 +179,68 @@ def test_crowds_of_neighbours_are_counted_exactly(spark):
     found = nearby(frame, Reach(2_000, 30 * MINUTE), crowd=8)
     flat = found.select("id", "near_count", F.col("nearest.id").alias("other"), "nearest.metres")
     assert_same_rows(rows(flat), ordered(expected))
+
+
+def neighbours_of(spark, events, **options):
+    frame = spark.createDataFrame(
+        events, "id string, category string, t long, lat double, lon double"
+    )
+    found = nearby(frame, Reach(2_000, 30 * MINUTE), **options)
+    return found.select("id", "near_count", F.col("nearest.id").alias("other"), "nearest.metres")
+
+
+def neighbours_by_every_pair(events):
+    for event in events:
+        near = [
+            (round(metres, 3), other[0], metres)
+            for other in events
+            if other is not event and other[1] == event[1]
+            if abs(other[2] - event[2]) <= 30 * MINUTE
+            if (metres := metres_between(event, other)) <= 2_000
+        ]
+        yield event[0], len(near), *min(near, default=[None] * 3)[1:]
+
+
+def scattered_events():
+    """Events that thin out around a town, the date line and a pole; every tenth has a twin."""
+    draw, events = random.Random(1), []
+    for number in range(1_200):
+        lat, lon, width = draw.choice([(26.0, -55.0, 0.04), (0.0, 180.0, 0.04), (90.0, 0.0, 90)])
+        lat, lon = draw.gauss(lat, 0.04), draw.gauss(lon, width)
+        time = 10 * round(draw.gauss(2, 6)) * MINUTE
+        site = draw.choice(["a", "a", "", None]), time, min(lat, 180 - lat), (lon + 180) % 360 - 180
+        events += [(f"{name}{number}", *site) for name in ("e" if number % 10 else "ed")]
+    return events
+
+
+def test_events_in_quiet_blocks_are_shuffled_once_and_never_broadcast(spark, either_scale):
+    events = scattered_events()
+    found = neighbours_of(spark, events)
+    plan = physical_plan(found)
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+    assert_same_rows(rows(found), ordered(neighbours_by_every_pair(events)))
+
+
+def test_neighbours_are_found_between_busy_and_quiet_blocks(spark, either_scale):
+    events = scattered_events()
+    found = neighbours_of(spark, events, crowd=60)
+    assert "Union" in physical_plan(found)
+    assert_same_rows(rows(found), ordered(neighbours_by_every_pair(events)))
+
+
+@pytest.mark.parametrize(
+    "odd, expected",
+    [
+        (("a", "x", 0, 1.0, 1.0), [("a", 1, None, None)]),
+        (("a", "x", 0, 50.0, 1.0), [("a", 0, None, None)]),
+        ((None, "x", 0, 1.0, 1.0), [("a", 1, None, None)]),
+        (("b", "x", None, 1.0, 1.0), [("a", 0, None, None), ("b", 0, None, None)]),
+        (("b", "x", 0, None, 1.0), [("a", 0, None, None), ("b", 0, None, None)]),
+    ],
+)
+def test_neighbours_beside_a_repeated_id_or_a_missing_value(spark, odd, expected):
+    assert rows(neighbours_of(spark, [("a", "x", 0, 1.0, 1.0), odd])) == expected
+
+
+def test_no_events_have_no_neighbours(spark):
+    assert rows(neighbours_of(spark, [])) == []
